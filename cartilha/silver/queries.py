@@ -56,13 +56,17 @@ def targets(spark: SparkSession, folder: str) -> DataFrame:
 def students(spark: SparkSession, folder: str, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Store and return one scored result per student and year."""
     work = FolderWorkspace(spark, folder)
-    return _stored_students(work.raw("alunos"), work.lake, cutoff)
+    table, history = work.lake.silver["alunos"], work.raw("alunos")
+    write_students(history, table, cutoff)
+    return table.read().select(*history.columns, LITERATE)
 
 
 def students_with_stream(spark: SparkSession, folder: str, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Store and return each student's best result from either the history or the streamed measurements."""
     work = FolderWorkspace(spark, folder)
-    return _stored_students(unite_results(work.raw("alunos"), work.raw("alunos_streaming")), work.lake, cutoff)
+    table, history = work.lake.silver["alunos"], work.raw("alunos")
+    write_students(unite_results(history, work.raw("alunos_streaming")), table, cutoff)
+    return table.read().select(*history.columns, LITERATE, "origin")
 
 
 def student_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,9 +108,3 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     work = FolderWorkspace(spark, folder)
     write_silver_tables(work.raw, work.lake.silver)
     return check_silver(work.lake.silver, work.raw("diretorio_municipio"))
-
-
-def _stored_students(results: DataFrame, lake: Lake, cutoff: float) -> DataFrame:
-    table = lake.silver["alunos"]
-    write_students(results, table, cutoff)
-    return table.read().select(*results.columns, LITERATE)
