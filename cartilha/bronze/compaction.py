@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.operators.joins import join_null_safe
 from cartilha.sources.files import Files
 from cartilha.sources.scratch import scratch_folder, small_frame
-from cartilha.sources.tables import BATCH, Table
+from cartilha.sources.tables import BATCH, Table, with_batch_id
 
 TARGET_FILE_BYTES = 128 * 1024**2
 _ROWS_TO_MEASURE = 200_000
@@ -25,7 +25,7 @@ def compact(table: Table, divide_by: str = "ano", target_file_bytes: int = TARGE
     rows, partition_by = table.read(), [divide_by]
     if BATCH in rows.columns:
         # Filing every row under the last batch keeps the record of which batches are already stored.
-        rows = rows.withColumn(BATCH, F.lit(rows.agg(F.max(BATCH)).first()[0]).cast("bigint"))
+        rows = with_batch_id(rows, rows.agg(F.max(BATCH)).first()[0])
         partition_by.append(BATCH)
 
     def verify(rewritten: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.estimates.sketches import STATE_YEAR, with_state
 from cartilha.functions.numbers import percent
+from cartilha.session import shuffle_partitions
 from cartilha.silver.students import LITERATE
 
 _HASH_BITS = 64
@@ -25,14 +26,13 @@ def indicator_error(students: DataFrame, directory: DataFrame, resamples: int =
     is_original = resample == 0
     copies = F.when(is_original, alike).otherwise(2 * _heads(alike, F.xxhash64("kind", resample)))
     weight = F.col("copies") * F.col("peso_aluno")
-    tasks = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         with_state(students.where("peso_aluno > 0"), directory)
         .groupBy(*kind)
         .agg(F.count("*").alias("alike"))
         .withColumn("kind", F.xxhash64(F.lit(seed), *kind))
         # These rows are few but about to multiply; a fixed number of tasks keeps Spark from merging them into one.
-        .repartition(tasks, "kind")
+        .repartition(shuffle_partitions(students.sparkSession), "kind")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("copies", copies)
         .groupBy(*STATE_YEAR, "resample")
@@ -52,6 +52,7 @@ def indicator_error(students: DataFrame, directory: DataFrame, resamples: int =
 def _heads(tosses: Column, random_bits: Column) -> Column:
     """The heads among ``tosses`` fair coins: one bit each while the bits last, then by normal approximation."""
     exact = F.bit_count(F.call_function("shiftrightunsigned", random_bits, (_HASH_BITS - tosses).cast("int")))
-    first, second = ((half + 0.5) / 2**32 for half in (F.shiftrightunsigned(random_bits, 32), F.pmod(random_bits, 2**32)))
+    halves = F.shiftrightunsigned(random_bits, 32), F.pmod(random_bits, 2**32)
+    first, second = ((half + 0.5) / 2**32 for half in halves)
     normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
     return F.when(tosses <= _HASH_BITS, exact).otherwise((tosses + F.sqrt(tosses) * normal) / 2)

@@ -1,4 +1,8 @@
-"""Ready-made estimates. ``data`` is a folder of source tables or a lake; see ``cartilha.workspace``."""
+"""Ready-made estimates.
+
+``data`` is a folder of source tables or a lake; see ``cartilha.workspace``. ``options`` go to the function that
+computes the estimate.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +26,17 @@ def score_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     return sketches.score_quantiles(work.students(), work.directory())
 
 
-def indicator_error(spark: SparkSession, data: Data) -> DataFrame:
+def indicator_error(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each state's weighted indicator with its bootstrap standard error."""
     work = workspace(spark, data)
-    return bootstrap.indicator_error(work.students(), work.directory())
+    return bootstrap.indicator_error(work.students(), work.directory(), **options)
 
 
-def nonresponse_factors(spark: SparkSession, data: Data) -> DataFrame:
+def nonresponse_factors(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The factors that let scored students stand for all listed ones."""
-    return adjustment.nonresponse_factors(workspace(spark, data).raw("alunos"))
+    return adjustment.nonresponse_factors(workspace(spark, data).raw("alunos"), **options)
 
 
-def municipality_effects(spark: SparkSession, data: Data) -> DataFrame:
+def municipality_effects(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipality's lead in score, adjusted for its mix of networks and years."""
-    return adjustment.municipality_effects(workspace(spark, data).students("rede"))
+    return adjustment.municipality_effects(workspace(spark, data).students("rede"), **options)

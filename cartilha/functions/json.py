@@ -1,6 +1,8 @@
 """Strict reading of texts that should each hold exactly one JSON object."""
 
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
 
@@ -32,6 +35,15 @@ def json_object(text: Column, shape: StructType | MapType) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def quote_numbers(text: Column, names: Iterable[str]) -> Column:
+    """The JSON text with the bare numbers of the named members put in quotes, so that they keep their spelling.
+
+    Asked for text, ``from_json`` would spell the code ``600010007.0`` as ``6.00010007E8``.
+    """
+    member = rf'"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+'
+    return F.regexp_replace(text, f"({member})({_JSON_NUMBER})", '$1"$2"')
+
+
 def json_members(text: Column) -> Column:
     """The top-level members of a JSON object, in written order, as an array of ``(name, json_type)``.
 

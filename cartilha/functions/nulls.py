@@ -3,10 +3,19 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this condition is pushed down to the files."""
     return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
+def where_parsed(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a column that is costly to compute is not null.
+
+    Spark would push a plain filter below the parsing and so parse each value several times. It does not push
+    one through a generator, and a generator of one value per row costs next to nothing.
+    """
+    return rows.withColumn(name, F.explode(F.array(name))).where(present(name))

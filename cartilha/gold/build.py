@@ -1,16 +1,13 @@
 """Writing the core Gold tables, in full or only where new measurements change them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import STUDENT_KEY
-from cartilha.functions.nulls import present
-from cartilha.functions.numbers import percent
 from cartilha.gold.indicator import indicator_rows, municipality_indicator
-from cartilha.gold.tallies import TALLY_COLUMNS, municipal_years
+from cartilha.gold.tallies import TALLY_COLUMNS, mean_score, municipal_years, rate
 from cartilha.gold.targets import target_vs_actual
 from cartilha.gold.trends import indicator_evolution
-from cartilha.operators.merge import DELETE, merge_changes, partitions_of, read_partitions
+from cartilha.operators.merge import DELETE, merge_changes, partitions_of
 from cartilha.session import run_together
 from cartilha.silver.student_table import upsert_events
 from cartilha.sources.tables import Namespace, Table
@@ -21,6 +18,9 @@ TARGET_COMPARISON = "target_vs_actual"
 
 _INDICATOR_KEY = ["id_municipio", "ano"]
 
+# Two means of the same scores can differ by this much, merely from summing in another order.
+_SUMMING_NOISE = 1e-9
+
 
 def build_gold(silver: Namespace, gold: Namespace, directory: DataFrame) -> dict[str, int]:
     """Overwrite the indicator, its evolution and the target comparison. Returns the rows stored per table."""
@@ -51,46 +51,33 @@ def refresh_indicator(
 ) -> DataFrame:
     """Take new measurements into the Silver students and into the Gold rows that they affect.
 
-    Returns the municipalities and years whose counts changed. Gold is written first, and from recounts instead
-    of increments, so running again after a stop at any point ends in the same tables as a full rebuild.
+    Returns the municipalities and years whose counts changed, as recorded in ``audit``. The events' years are
+    counted again rather than incremented, so running again after a stop at any point equals a full rebuild.
     """
-
-    def update_gold(changes: DataFrame) -> None:
-        recounts = audit.publish(_recount(changes, students, indicator))
-        rows = indicator_rows(recounts, directory).withColumn(DELETE, F.col("students") == 0)
-        merge_changes(indicator, rows, _INDICATOR_KEY, ["ano"])
-
-    upsert_events(students, events, before_applying=update_gold)
-    return (
-        audit.read()
-        .where("students != students_before OR literate != literate_before")
-        .select(
-            *_INDICATOR_KEY,
-            "students_before",
-            "literate_before",
-            F.col("students").alias("students_after"),
-            F.col("literate").alias("literate_after"),
-            percent("literate", "students").alias("rate_after"),
-            _merge_action().alias("merge_action"),
-        )
+    upsert_events(students, events)
+    years = partitions_of(events, ["ano"])
+    recounts = municipal_years(students.read_partitions(years))
+    outdated = audit.publish(_outdated(indicator.read_partitions(years), recounts))
+    is_new, is_gone = F.col("students_before") == 0, F.col("students") == 0
+    merge_changes(indicator, indicator_rows(outdated, directory).withColumn(DELETE, is_gone), _INDICATOR_KEY, ["ano"])
+    return outdated.where("counts_differ").select(
+        *_INDICATOR_KEY,
+        "students_before",
+        "literate_before",
+        F.col("students").alias("students_after"),
+        F.col("literate").alias("literate_after"),
+        rate().alias("rate_after"),
+        F.when(is_new, "inserted").when(is_gone, "deleted").otherwise("updated").alias("merge_action"),
     )
 
 
-def _recount(changes: DataFrame, students: Table, indicator: Table) -> DataFrame:
-    """The stored counts and the new tally of each municipality and year that a student enters or leaves."""
-    years = partitions_of(changes, ["ano"])
-    affected = changes.select(*_INDICATOR_KEY).where(present("id_municipio")).distinct()
-    unchanged = read_partitions(students, years).join(changes.select(*STUDENT_KEY), list(STUDENT_KEY), "left_anti")
-    after = municipal_years(unchanged.unionByName(changes.where("sign = 1").drop("sign")))
-    before = read_partitions(indicator, years).select(
-        *_INDICATOR_KEY, F.col("students").alias("students_before"), F.col("literate").alias("literate_before")
-    )
+def _outdated(stored: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The stored figures and the new tally of each municipality and year for which the two disagree."""
+    before = [F.col(name).alias(f"{name}_before") for name in ("students", "literate", "mean_score")]
     return (
-        affected.join(before, _INDICATOR_KEY, "left")
-        .join(after, _INDICATOR_KEY, "left")
+        stored.select(*_INDICATOR_KEY, *before)
+        .join(tallies, _INDICATOR_KEY, "full")
         .fillna(0, ["students_before", "literate_before", *TALLY_COLUMNS])
+        .withColumn("counts_differ", F.expr("students != students_before OR literate != literate_before"))
+        .where(F.col("counts_differ") | (F.abs(mean_score() - F.col("mean_score_before")) > _SUMMING_NOISE))
     )
-
-
-def _merge_action() -> Column:
-    return F.when(F.col("students_before") == 0, "inserted").when(F.col("students") == 0, "deleted").otherwise("updated")

@@ -1,12 +1,14 @@
-"""Ready-made Gold reports. ``data`` is a folder of source tables or a lake; see ``cartilha.workspace``."""
+"""Ready-made Gold reports.
+
+``data`` is a folder of source tables or a lake; see ``cartilha.workspace``. ``options`` go to the function that
+computes the report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.gold import build, indicator, inequality, rankings, scores, targets, trends
 from cartilha.gold.tallies import municipal_years
-from cartilha.silver.student_table import write_students
-from cartilha.silver.students import unite_results
-from cartilha.workspace import Data, FolderWorkspace, workspace
+from cartilha.workspace import Data, workspace
 
 
 def municipality_indicator(spark: SparkSession, data: Data) -> DataFrame:
@@ -43,14 +45,11 @@ def dashboard_table(spark: SparkSession, data: Data) -> DataFrame:
     return work.lake.gold["dashboard"].publish(rows)
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store Silver and Gold from the history, take in the streamed measurements, and return what changed."""
-    work = FolderWorkspace(spark, folder)
-    students, stored, directory = work.lake.silver["alunos"], work.lake.gold[build.INDICATOR], work.directory()
-    write_students(unite_results(work.raw("alunos")), students)
-    build.write_indicator(students.read(), directory, stored)
-    audit = work.lake.ops["indicator_refresh"]
-    return build.refresh_indicator(work.raw("alunos_streaming"), students, stored, directory, audit)
+def incremental_refresh(spark: SparkSession, data: Data) -> DataFrame:
+    """Take the ingested measurements into the stored students and indicator, and return what changed in it."""
+    work = workspace(spark, data)
+    events, audit = work.loaded("alunos_streaming"), work.lake.ops["indicator_refresh"]
+    return build.refresh_indicator(events, work.student_table(), work.indicator_table(), work.directory(), audit)
 
 
 def indicator_rollup(spark: SparkSession, data: Data) -> DataFrame:
@@ -70,21 +69,21 @@ def smoothed_indicator(spark: SparkSession, data: Data) -> DataFrame:
     return indicator.smoothed_indicator(work.students(), work.directory())
 
 
-def cutoff_sensitivity(spark: SparkSession, data: Data) -> DataFrame:
+def cutoff_sensitivity(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each state's indicator and rank if the cutoff were moved."""
     work = workspace(spark, data)
-    return indicator.cutoff_sensitivity(work.students(), work.directory())
+    return indicator.cutoff_sensitivity(work.students(), work.directory(), **options)
 
 
-def decline_streaks(spark: SparkSession, data: Data) -> DataFrame:
+def decline_streaks(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The municipalities whose indicator fell at least two years running."""
-    return trends.decline_streaks(municipal_years(workspace(spark, data).students()))
+    return trends.decline_streaks(municipal_years(workspace(spark, data).students()), **options)
 
 
-def trend_projection(spark: SparkSession, data: Data) -> DataFrame:
+def trend_projection(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipal network's trend carried on to 2030, against that year's target."""
     work = workspace(spark, data)
-    return trends.trend_projection(work.students("rede"), work.targets("municipio"))
+    return trends.trend_projection(work.students("rede"), work.targets("municipio"), **options)
 
 
 def state_target_vs_actual(spark: SparkSession, data: Data) -> DataFrame:
@@ -96,7 +95,7 @@ def state_target_vs_actual(spark: SparkSession, data: Data) -> DataFrame:
 def effort_to_target(spark: SparkSession, data: Data) -> DataFrame:
     """The children and points that each missed municipal target lacked."""
     work = workspace(spark, data)
-    return targets.effort_to_target(work.students("rede"), work.targets("municipio"))
+    return targets.effort_to_target(work.students("rede"), work.targets("municipio"), work.cutoff)
 
 
 def region_gap(spark: SparkSession, data: Data) -> DataFrame:
@@ -123,10 +122,10 @@ def inequality_decomposition(spark: SparkSession, data: Data) -> DataFrame:
     return inequality.inequality_decomposition(work.students(), work.directory())
 
 
-def score_distribution(spark: SparkSession, data: Data) -> DataFrame:
+def score_distribution(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each region's scores in 25-point bands."""
     work = workspace(spark, data)
-    return scores.score_distribution(work.students(), work.directory())
+    return scores.score_distribution(work.students(), work.directory(), cutoff=work.cutoff, **options)
 
 
 def score_percentiles(spark: SparkSession, data: Data) -> DataFrame:
@@ -139,19 +138,19 @@ def student_percentile_ranks(spark: SparkSession, data: Data) -> DataFrame:
     return scores.student_percentile_ranks(workspace(spark, data).students())
 
 
-def municipality_ranking(spark: SparkSession, data: Data) -> DataFrame:
+def municipality_ranking(spark: SparkSession, data: Data, **options) -> DataFrame:
     """National and state ranks of the municipalities, with their movement."""
     work = workspace(spark, data)
-    return rankings.municipality_ranking(work.students(), work.directory())
+    return rankings.municipality_ranking(work.students(), work.directory(), **options)
 
 
-def priority_municipalities(spark: SparkSession, data: Data) -> DataFrame:
+def priority_municipalities(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The fewest municipalities that hold half of each state's children below the cutoff."""
     work = workspace(spark, data)
-    return rankings.priority_municipalities(work.students(), work.directory())
+    return rankings.priority_municipalities(work.students(), work.directory(), **options)
 
 
-def peer_comparison(spark: SparkSession, data: Data) -> DataFrame:
+def peer_comparison(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipality against those of similar size in its state."""
     work = workspace(spark, data)
-    return rankings.peer_comparison(work.students(), work.directory())
+    return rankings.peer_comparison(work.students(), work.directory(), **options)

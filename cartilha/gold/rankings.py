@@ -66,4 +66,5 @@ def peer_comparison(students: DataFrame, directory: DataFrame, reach: int = 5) -
 
 
 def _municipalities(students: DataFrame, directory: DataFrame, measures: Sequence) -> DataFrame:
-    return located(municipal_years(students), directory, "sigla_uf").select("id_municipio", "ano", "sigla_uf", *measures)
+    tallies = located(municipal_years(students), directory, "sigla_uf")
+    return tallies.select("id_municipio", "ano", "sigla_uf", *measures)

@@ -19,6 +19,16 @@ def tally(students: DataFrame, *group: Column | str) -> DataFrame:
     )
 
 
+def net_tally(changes: DataFrame, *group: Column | str) -> DataFrame:
+    """The tally of results that carry a ``sign``: what each group gains, less what it loses."""
+    sign = F.col("sign")
+    return changes.groupBy(*group).agg(
+        F.sum(sign).alias("students"),
+        F.sum(sign * F.col(LITERATE).cast("int")).alias("literate"),
+        F.sum(sign * F.col("proficiencia")).alias("score_sum"),
+    )
+
+
 def add_up(tallies: DataFrame, *group: Column | str) -> DataFrame:
     """Sum tallies into coarser groups."""
     return tallies.groupBy(*group).agg(*[F.sum(name).alias(name) for name in TALLY_COLUMNS])

@@ -1,6 +1,5 @@
 """The risk that a municipal network misses its literacy target, by logistic regression."""
 
-from datetime import UTC, datetime
 from posixpath import dirname
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,7 +12,7 @@ from cartilha.functions.numbers import clamp
 from cartilha.gold.tallies import network_years
 from cartilha.models.history import feature_vector, track_records, with_neutral_examples
 from cartilha.silver.targets import targets_in_force
-from cartilha.sources.files import Files
+from cartilha.sources.files import Files, dated_name
 
 NETWORK = ["id_municipio", "rede"]
 
@@ -46,7 +45,7 @@ def train(cases: DataFrame, before_year: int) -> LogisticRegressionModel:
 
 def save(model: LogisticRegressionModel, folder: str) -> None:
     """Store the model as the newest version in ``folder``, beside the earlier ones."""
-    model.save(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    model.save(f"{folder}/{dated_name()}")
 
 
 def load_latest(spark: SparkSession, folder: str) -> LogisticRegressionModel:

@@ -37,7 +37,8 @@ def volume_alerts(events: DataFrame, weeks: int = 3, factor: float = 4, min_expe
         every_hour.join(counts, "hour", "left")
         .withColumn("received", F.zeroifnull("count"))
         .withColumn("expected", F.avg(received).over(earlier_weeks))
-        .select(F.timestamp_micros(hour * MICROS_PER_HOUR).alias("hour_start"), received, expected, alert.alias("alert"))
+        .withColumn("hour_start", F.timestamp_micros(hour * MICROS_PER_HOUR))
+        .select("hour_start", received, expected, alert.alias("alert"))
     )
 
 
@@ -49,7 +50,6 @@ def schema_drift(files: DataFrame) -> DataFrame:
     declared = {f.name: "string" if isinstance(f.dataType, StringType) else "number" for f in EVENT_SCHEMA}
     # The last member of a name counts, so listing each declared field as absent first makes that its default.
     defaults = F.array([F.struct(F.lit(name).alias("name"), F.lit("absent").alias("json_type")) for name in declared])
-    last_first = F.reverse(F.concat(defaults, json_members(F.col("conteudo"))))
     members, name, json_type = F.col("members"), F.col("field_name"), F.col("json_type")
     expected_type = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))[name]
     status = (
@@ -58,15 +58,18 @@ def schema_drift(files: DataFrame) -> DataFrame:
         .when(json_type == expected_type, "expected")
         .otherwise("other_type")
     )
+    # Nearly all files have one of a few shapes, so counting those first leaves little to take apart.
+    shapes = (
+        files.select("recebido_em", json_members(F.col("conteudo")).alias("members"))
+        .groupBy(members)
+        .agg(F.count("*").alias("files"), F.min("recebido_em").alias("first"), F.max("recebido_em").alias("last"))
+    )
     return (
-        files.select("recebido_em", last_first.alias("members"))
+        shapes.withColumn("members", F.reverse(F.concat(defaults, members)))
         .withColumn("names", members["name"])
         .withColumn("field_name", F.explode(F.array_distinct("names")))
-        .groupBy(name, F.element_at(members, F.array_position("names", name).cast("int"))["json_type"].alias("json_type"))
-        .agg(
-            F.count("*").alias("file_count"),
-            F.min("recebido_em").alias("first_seen"),
-            F.max("recebido_em").alias("last_seen"),
-        )
+        .withColumn("json_type", F.element_at(members, F.array_position("names", name).cast("int"))["json_type"])
+        .groupBy(name, json_type)
+        .agg(F.sum("files").alias("file_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("status", status)
     )

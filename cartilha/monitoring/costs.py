@@ -12,6 +12,7 @@ from cartilha.sources.tables import Table
 
 _TABLE = ["layer", "table_name"]
 _SUMMED = ("row_count", "file_count", "small_files", "bytes", "superseded_bytes", "write_seconds")
+_LAST_DATED_NAME = r".*/(\d{8}T\d{6}\.\d{6}Z)-"
 
 
 def storage_costs(
@@ -23,12 +24,9 @@ def storage_costs(
     target size, and ``superseded_bytes`` lie in earlier versions. ``write_seconds`` is the wall-clock time
     that computing and writing the current files took; tables that were written side by side each count theirs.
     """
-    tables = [(layer, table) for layer, namespace in lake.layers.items() for table in namespace.tables()]
-    if not tables:
-        raise LookupError(f"The lake at {lake.root} has no tables yet.")
-    row_counts = [_named(table.read().agg(F.count("*").alias("row_count")), layer, table) for layer, table in tables]
+    row_counts = [_row_count(layer, table) for layer, table in _tables(lake)]
     totals = (
-        union_aligned([_writes(lake, tables), *row_counts])
+        union_aligned([_writes(lake), *row_counts])
         .groupingSets([_TABLE, ["layer"]], *_TABLE)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _SUMMED], F.max("last_written").alias("last_written"))
     )
@@ -44,6 +42,19 @@ def storage_costs(
     )
 
 
+def superseded_folders(lake: Lake) -> DataFrame:
+    """The folders whose files no table uses any more, for an operator to expire while no job is writing.
+
+    The jobs themselves never delete what an earlier run wrote.
+    """
+    return (
+        _data_files(lake)
+        .where(~F.col("is_current"))
+        .groupBy(*_TABLE, "folder")
+        .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_written"))
+    )
+
+
 def _advice(is_stale: Column) -> Column:
     return (
         F.when(F.col("superseded_bytes") > 2 * F.col("bytes"), "expire earlier versions")
@@ -53,30 +64,46 @@ def _advice(is_stale: Column) -> Column:
     )
 
 
-def _writes(lake: Lake, tables: list[tuple[str, Table]]) -> DataFrame:
-    """The files of each write that is still stored, from a listing alone: no data file is opened."""
-    spark = lake.spark
-    current = small_frame(spark, [(folder, True) for _, t in tables for folder in t.current_folders()], "folder string, is_current boolean")
-    listing = spark.read.load([table.location for _, table in tables], "binaryFile", recursiveFileLookup=True)
-    root = lake.bronze.files.qualified(lake.root)
-    levels = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
-    size, is_current = F.col("length"), F.col("is_current").isNotNull()
-    last_written = F.max(F.when(is_current, F.col("modificationTime")))
-    started = F.try_to_timestamp(F.concat(F.substring_index("write", "-", 1), F.lit("Z")), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
+def _writes(lake: Lake) -> DataFrame:
+    """The files of each write that is still stored. A write's folder is named after the time at which it began."""
+    size, is_current = F.col("length"), F.col("is_current")
+    began = F.try_to_timestamp(F.regexp_extract("folder", _LAST_DATED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
     return (
-        listing.withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
-        .join(current, "folder", "left")
-        .groupBy(*[levels[depth].alias(name) for depth, name in enumerate([*_TABLE, "write"])])
+        _data_files(lake)
+        .groupBy(*_TABLE, began.alias("began"))
         .agg(
             F.count_if(is_current).alias("file_count"),
             F.count_if(is_current & (size < TARGET_FILE_BYTES / 4)).alias("small_files"),
             F.sum(F.when(is_current, size)).alias("bytes"),
             F.sum(F.when(~is_current, size)).alias("superseded_bytes"),
-            last_written.alias("last_written"),
+            F.max(F.when(is_current, F.col("modificationTime"))).alias("last_written"),
         )
-        .withColumn("write_seconds", (F.unix_micros("last_written") - F.unix_micros(started)) / MICROS_PER_SECOND)
+        .withColumn("write_seconds", (F.unix_micros("last_written") - F.unix_micros("began")) / MICROS_PER_SECOND)
     )
 
 
-def _named(rows: DataFrame, layer: str, table: Table) -> DataFrame:
-    return rows.withColumns({"layer": F.lit(layer), "table_name": F.lit(table.short_name)})
+def _data_files(lake: Lake) -> DataFrame:
+    """Every data file of the lake's tables and whether it ``is_current``, from a listing alone: none is opened."""
+    tables = [table for _, table in _tables(lake)]
+    folders = [(folder, True) for table in tables for folder in table.current_folders()]
+    listing = lake.spark.read.load([table.location for table in tables], "binaryFile", recursiveFileLookup=True)
+    below_root = F.split(F.substr("path", F.lit(len(lake.bronze.files.qualified(lake.root)) + 2)), "/")
+    return (
+        listing.drop("content")
+        .withColumns({"layer": below_root[0], "table_name": below_root[1]})
+        .withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+        .join(small_frame(lake.spark, folders, "folder string, is_current boolean"), "folder", "left")
+        .fillna(False, "is_current")
+    )
+
+
+def _tables(lake: Lake) -> list[tuple[str, Table]]:
+    tables = [(layer, table) for layer, namespace in lake.layers.items() for table in namespace.tables()]
+    if not tables:
+        raise LookupError(f"The lake at {lake.root} has no tables yet.")
+    return tables
+
+
+def _row_count(layer: str, table: Table) -> DataFrame:
+    counted = table.read().agg(F.count("*").alias("row_count"))
+    return counted.withColumns({"layer": F.lit(layer), "table_name": F.lit(table.short_name)})

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.monitoring import arrivals, costs
 from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, run_medallion
-from cartilha.sources.folder import read_table
-from cartilha.sources.lake import Lake
 from cartilha.workspace import Data, workspace
 
 
-def volume_alerts(spark: SparkSession, data: Data) -> DataFrame:
+def volume_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The hourly volume of ingested events, with outages and bursts flagged."""
-    return arrivals.volume_alerts(workspace(spark, data).raw("alunos_streaming"))
+    return arrivals.volume_alerts(workspace(spark, data).raw("alunos_streaming"), **options)
 
 
-def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How the landed events depart from the declared schema."""
-    return arrivals.schema_drift(read_table(spark, folder, "landing_eventos"))
+    return arrivals.schema_drift(workspace(spark, data).landed_files(streaming=False))
 
 
 def storage_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Files, bytes, freshness and cost per table and layer of a lake, or of one built from a source folder."""
     lake = workspace(spark, data).lake
-    if not isinstance(data, Lake):
+    if isinstance(data, str):
         run_medallion(lake, data, manifest=MANIFEST_WITH_EARLIER_EVENTS)
     return costs.storage_costs(lake)

@@ -51,21 +51,21 @@ def keep_best(rows: DataFrame, key: Sequence[str], preference: Preference = Pref
     return best.select([name if name in key else preference.value(F.col("_best"), name) for name in rows.columns])
 
 
-def mark_best(rows: DataFrame, key: Sequence[str], preference: Preference, eligible: Column) -> DataFrame:
-    """Keep all rows, adding ``is_best``: true for exactly one copy of the best eligible row of each key.
+def all_but_best(rows: DataFrame, key: Sequence[str], preference: Preference = Preference()) -> DataFrame:
+    """The rows that :func:`keep_best` leaves out, further copies of the best row included.
 
     Rows first compete with the rows of their key that came from the same input partition. Only the winners
     of those heats meet in a final, so the rows of a hot key are never brought together.
     """
-    order = preference.sort_key([name for name in rows.columns if name not in key])
-    heat = Window.partitionBy(*key, "_heat").orderBy(F.desc("is_best"), order)
-    wins = F.col("is_best") & (F.row_number().over(heat) == 1)
+    order = preference.sort_key([name for name in rows.columns if name not in key] or key)
+    wins = F.row_number().over(Window.partitionBy(*key, "_heat").orderBy(order)) == 1
+    final = -1
     return (
-        rows.withColumns({"is_best": eligible, "_heat": F.spark_partition_id()})
-        .withColumn("is_best", wins)
-        .withColumn("_heat", F.when(~F.col("is_best"), F.col("_heat")))
-        .withColumn("is_best", wins)
-        .drop("_heat")
+        rows.withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))
+        .withColumn("_is_best", wins & (F.col("_heat") == final))
+        .where(~F.col("_is_best"))
+        .select(rows.columns)
     )
 
 

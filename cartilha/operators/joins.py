@@ -48,6 +48,18 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def matching_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a stored or cached frame. They are not shuffled if its keys measure small."""
+    keys = other.select(*key)
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi").select(rows.columns)
+
+
+def sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key occurs more than once. Where these are few, costly work can start from them."""
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key)
+    return attach(rows, repeated, key, "left_semi").select(rows.columns)
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
     renamed = {name: f"_other_{name}" for name in on}

@@ -2,42 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import join_null_safe
+from cartilha.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_null_safe
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import Table
+from cartilha.sources.tables import Partition, Table
 
 # Optional boolean column of a change: the key is to be removed, not written.
 DELETE = "_delete"
 
 
-def merge_changes(table: Table, changes: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> None:
+def merge_changes(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    partition_by: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> None:
     """Write each change over the stored row with its key, creating the table if it is missing.
 
     Changes are unique by key, and the key decides the partition. Only the partitions that hold a change are
-    read and rewritten. Applying the same changes twice equals applying them once.
+    read and rewritten, and their rows are not shuffled if the changed keys are few enough to broadcast.
+    Applying the same changes twice equals applying them once.
     """
+
+    def by_partition(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *partition_by)
+
     table.create_if_missing(changes.drop(DELETE).schema, partition_by)
     with cached(changes):
         touched = partitions_of(changes, partition_by)
         if not touched:
             return
-        untouched_rows = join_null_safe(read_partitions(table, touched), changes.select(*key), key, "left_anti")
+        stored, keys = table.read_partitions(touched), changes.select(*key)
         written = changes.where(~F.col(DELETE)).drop(DELETE) if DELETE in changes.columns else changes
-        merged = untouched_rows.unionByName(written).hint("rebalance", *partition_by)
-        table.replace_partitions(merged, also_if_empty=touched)
+        if stored.isEmpty():
+            merged = by_partition(written)
+        elif fits_broadcast(keys, max_broadcast_bytes):
+            merged = join_null_safe(stored, F.broadcast(keys), key, "left_anti").unionByName(by_partition(written))
+        else:
+            merged = by_partition(join_null_safe(stored, keys, key, "left_anti").unionByName(written))
+        table.replace_partitions(merged, even_if_absent=touched)
 
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """The partitions that the rows fall into: one local value per folder, never per row."""
-    return rows.select(*partition_by).distinct().collect()
-
-
-def read_partitions(table: Table, partitions: Sequence[Row]) -> DataFrame:
-    """Scan only the given partitions, whose values are whole numbers, dates or null."""
-    if not partitions:
-        return table.read().limit(0)
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit(str(None))) for name in partitions[0].asDict()]
-    return table.read().where(F.concat_ws("/", *texts).isin(["/".join(map(str, values)) for values in partitions]))
+    values = rows.select(*partition_by).distinct()
+    return [row.asDict() for row in values.select([F.col(name).cast("string") for name in partition_by]).collect()]

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import join_null_safe
+from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
 _SLICE = "_slice"
 _OPENS_SLICE = "_opens_slice"
+_UP_TO_THE_ROW = Window.unboundedPreceding, Window.currentRow
+_WHOLE_PIECE = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def running_totals(
@@ -29,17 +32,30 @@ def running_totals(
     Amounts must not be null. Rows that tie in ``order`` are taken in any order.
     """
     slices = _Slices(rows, group, order)
-    return slices.accumulate(slices.scan(), group, amounts).drop(_SLICE)
+    piece = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    totals = []
+    for name, amount in amounts.items():
+        so_far, whole = (F.sum(amount).over(piece.rowsBetween(*frame)) for frame in (_UP_TO_THE_ROW, _WHOLE_PIECE))
+        totals += [
+            (so_far + F.col(f"{name}_earlier")).alias(f"{name}_so_far"),
+            (whole + F.col(f"{name}_elsewhere")).alias(f"{name}_total"),
+        ]
+    return slices.with_other_slices(slices.scan(), group, amounts).select(*rows.columns, *totals)
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add how many rows of the group have a ``lower``, the ``same`` (this row too) and a ``higher`` value."""
     slices = _Slices(rows, group, [value])
-    in_group = slices.accumulate(slices.scan(), group, {"_group": F.lit(1)})
-    in_tie = slices.accumulate(in_group, [*group, value], {"_tie": F.lit(1)})
-    lower, same = F.col("_group_so_far") - F.col("_tie_so_far"), F.col("_tie_total")
-    higher = F.col("_group_total") - lower - same
-    return in_tie.select(*rows.columns, lower.alias("lower"), same.alias("same"), higher.alias("higher"))
+    of_group = slices.with_other_slices(slices.scan(), group, {"_group": F.lit(1)})
+    of_group_and_tie = slices.with_other_slices(of_group, [*group, value], {"_tie": F.lit(1)})
+    piece = Window.partitionBy(_SLICE, *group).orderBy(value)
+    lower_here, not_higher_here = F.rank().over(piece) - 1, F.count("*").over(piece)
+    return of_group_and_tie.select(
+        *rows.columns,
+        (lower_here + F.col("_group_earlier") - F.col("_tie_earlier")).alias("lower"),
+        (not_higher_here - lower_here + F.col("_tie_elsewhere")).alias("same"),
+        (F.count("*").over(piece.rowsBetween(*_WHOLE_PIECE)) + F.col("_group_elsewhere")).alias("_all"),
+    ).select(*rows.columns, "lower", "same", (F.col("_all") - F.col("lower") - F.col("same")).alias("higher"))
 
 
 def value_standings(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -104,8 +120,7 @@ class _Slices:
     """Rows sorted by group and order, stored in numbered slices."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]):
-        self._order = order
-        self._most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._most_slices = shuffle_partitions(rows.sparkSession)
         # The input partition comes last in the sort, so that even a run of equal values can be cut.
         cut = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(*group, *order, "_input")
         # The lower 33 bits of this id number the rows of a partition.
@@ -120,19 +135,14 @@ class _Slices:
         """The rows, with each slice in a task of its own."""
         return self._stored.drop(_OPENS_SLICE).repartitionById(self._most_slices, _SLICE)
 
-    def accumulate(self, rows: DataFrame, run: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-        """Add running totals to the rows of a scan. They restart whenever the leading sort columns ``run`` change."""
-        piece = Window.partitionBy(_SLICE, *run).orderBy(*self._order)
-        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = []
-        for name, amount in amounts.items():
-            totals += [
-                (F.sum(amount).over(so_far) + F.zeroifnull(f"{name}_earlier")).alias(f"{name}_so_far"),
-                (F.sum(amount).over(whole) + F.zeroifnull(f"{name}_elsewhere")).alias(f"{name}_total"),
-            ]
+    def with_other_slices(self, rows: DataFrame, run: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+        """Add to the rows of a scan what their run holds in ``<name>_earlier`` slices and ``<name>_elsewhere``.
+
+        A run is the rows that agree in the leading sort columns ``run``.
+        """
         carried = F.broadcast(self._in_other_slices(run, amounts))
-        return join_null_safe(rows, carried, [_SLICE, *run], "left").select(*rows.columns, *totals)
+        added = [f"{name}_{where}" for name in amounts for where in ("earlier", "elsewhere")]
+        return join_null_safe(rows, carried, [_SLICE, *run], "left").fillna(0, added)
 
     def _in_other_slices(self, run: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
         """For each piece of a run that opens a slice, the amounts in its earlier pieces and in all others.

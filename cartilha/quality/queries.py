@@ -1,4 +1,8 @@
-"""Ready-made quality reports. ``data`` is a folder of source tables or a lake; see ``cartilha.workspace``."""
+"""Ready-made quality reports.
+
+``data`` is a folder of source tables or a lake; see ``cartilha.workspace``. ``options`` go to the function that
+computes the report.
+"""
 
 from collections.abc import Iterable
 from functools import partial
@@ -6,13 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import INTENDED_KEYS
-from cartilha.gold.build import INDICATOR
-from cartilha.gold.tallies import municipal_years, rate
 from cartilha.quality import profiles, publications, students
 from cartilha.session import run_together
-from cartilha.silver.student_table import write_students
 from cartilha.silver.students import unite_results
-from cartilha.workspace import Data, FolderWorkspace, workspace
+from cartilha.workspace import Data, workspace
 
 
 def null_profile(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,19 +37,20 @@ def value_ranges(spark: SparkSession, data: Data) -> DataFrame:
     return profiles.value_ranges(_raw_tables(spark, data, profiles.EXPECTED_DOMAINS))
 
 
-def layer_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the Silver students and their Gold counts, then reconcile both with the raw results per year."""
-    work = FolderWorkspace(spark, folder)
-    results, silver, gold = work.raw("alunos"), work.lake.silver["alunos"], work.lake.gold[INDICATOR]
-    write_students(results, silver)
-    gold.overwrite(municipal_years(silver.read()).withColumn("rate", rate()))
-    return students.layer_consistency(results, silver.read(), gold.read())
+def layer_consistency(spark: SparkSession, data: Data, with_events: bool = False) -> DataFrame:
+    """The raw results of each year reconciled with the stored Silver students and the stored Gold indicator.
+
+    Set ``with_events`` where the students are meant to include the streamed measurements.
+    """
+    work = workspace(spark, data)
+    results = unite_results(work.raw("alunos"), *([work.raw("alunos_streaming")] if with_events else []))
+    return students.layer_consistency(results, work.student_table().read(), work.indicator_table().read())
 
 
 def student_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """The students whose results of one year differ, across history and stream."""
     work = workspace(spark, data)
-    return students.student_conflicts(unite_results(work.raw("alunos"), work.raw("alunos_streaming")))
+    return students.student_conflicts(unite_results(work.raw("alunos"), work.raw("alunos_streaming")), work.cutoff)
 
 
 def score_participation(spark: SparkSession, data: Data) -> DataFrame:
@@ -56,15 +58,15 @@ def score_participation(spark: SparkSession, data: Data) -> DataFrame:
     return students.score_participation(workspace(spark, data).raw("alunos"))
 
 
-def school_outliers(spark: SparkSession, data: Data) -> DataFrame:
+def school_outliers(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The schools with an implausible mean score, for audit."""
-    return students.school_outliers(workspace(spark, data).students("id_escola"))
+    return students.school_outliers(workspace(spark, data).students("id_escola"), **options)
 
 
-def published_vs_computed(spark: SparkSession, data: Data) -> DataFrame:
+def published_vs_computed(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The published municipal rates against those computed from the students."""
     work = workspace(spark, data)
-    return publications.published_vs_computed(work.students("rede"), work.raw("municipio"))
+    return publications.published_vs_computed(work.students("rede"), work.raw("municipio"), **options)
 
 
 def target_revisions(spark: SparkSession, data: Data) -> DataFrame:
@@ -72,11 +74,11 @@ def target_revisions(spark: SparkSession, data: Data) -> DataFrame:
     return publications.target_revisions(workspace(spark, data).targets("municipio"))
 
 
-def coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
+def coverage_gaps(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The municipalities and years without students, a published rate or a target."""
     work = workspace(spark, data)
     return publications.coverage_gaps(
-        work.directory(), work.raw("alunos"), work.raw("municipio"), work.targets("municipio")
+        work.directory(), work.raw("alunos"), work.raw("municipio"), work.targets("municipio"), **options
     )
 
 

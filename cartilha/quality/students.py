@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present
 from cartilha.functions.numbers import percent
-from cartilha.operators.joins import attach
+from cartilha.operators.joins import attach, sharing_a_key
 from cartilha.operators.ordering import exact_percentiles
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.students import typed_results, usable_results
@@ -49,7 +49,7 @@ def layer_consistency(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
 def student_conflicts(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """The students with several different results in one year. ``results`` come from ``unite_results``."""
     distinct_results = (
-        usable_results(results)
+        sharing_a_key(usable_results(results), STUDENT_KEY)
         .groupBy(*STUDENT_KEY, "id_municipio", "proficiencia", "peso_aluno")
         .agg(*[F.bool_or(F.col("origin") == origin).alias(origin) for origin in ("batch", "stream")])
     )

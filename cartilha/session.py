@@ -27,6 +27,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before Spark merges the small ones."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent jobs side by side, so that small tables do not leave the cluster idle.
 

@@ -20,6 +20,8 @@ from cartilha.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
+SILVER_TABLES = ("alunos", "uf", "municipio", "metas")
+
 
 class SilverReport(NamedTuple):
     """Rows in and out per table, and the outcome of each check."""
@@ -69,8 +71,7 @@ def write_silver_tables(
         source_rows = union_aligned(source.select(F.lit(1)) for source in sources.values()).count()
         return RowFlow(source_rows, silver["metas"].overwrite(clean_targets(sources), ["abrangencia"]))
 
-    jobs = {"alunos": students, "uf": states, "municipio": municipalities, "metas": targets}
     silver.create()
-    flows = zip(jobs, run_together(silver.spark, jobs.values()), strict=True)
-    lines = [(name, *flow) for name, flow in flows]
+    flows = run_together(silver.spark, [students, states, municipalities, targets])
+    lines = [(name, *flow) for name, flow in zip(SILVER_TABLES, flows, strict=True)]
     return small_frame(silver.spark, lines, "table_name string, bronze_rows bigint, silver_rows bigint")

@@ -27,6 +27,11 @@ def municipality_directory(register: DataFrame) -> DataFrame:
     return register.select("id_municipio", F.col("nome").alias("nome_municipio"), "sigla_uf", "nome_uf", "nome_regiao")
 
 
+def figures_of(indicators: DataFrame) -> list[str]:
+    """The published figures that this download has."""
+    return [name for name in (*FIGURES, *LATER_FIGURES) if name in indicators.columns]
+
+
 def clean_states(indicators: DataFrame, register: DataFrame) -> DataFrame:
     """One row per state, year, network and grade, with the state's name and region."""
     return _clean(indicators, state_directory(register), INTENDED_KEYS["uf"])
@@ -92,16 +97,12 @@ def _merge_plan(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _figures_of(indicators: DataFrame) -> list[str]:
-    return [name for name in (*FIGURES, *LATER_FIGURES) if name in indicators.columns]
-
-
 def _with_finite_figures(indicators: DataFrame) -> DataFrame:
-    return with_finite(indicators, *_figures_of(indicators))
+    return with_finite(indicators, *figures_of(indicators))
 
 
 def _clean(indicators: DataFrame, directory: DataFrame, key: Sequence[str]) -> DataFrame:
     """Where a key has several rows, the one with the highest finite figures survives, unchanged."""
-    ranks = {f"_finite_{name}": finite(name) for name in _figures_of(indicators)}
+    ranks = {f"_finite_{name}": finite(name) for name in figures_of(indicators)}
     ranked = indicators.withColumns(ranks)
     return enrich_from_directory(ranked, directory, key[0], key, Preference(highest=tuple(ranks))).drop(*ranks)

@@ -1,99 +1,91 @@
-"""Ready-made Silver jobs. Each reads a folder of source tables and stores its tables in a scratch lake."""
+"""Ready-made Silver jobs. ``data`` is a folder of source tables or a lake; see ``cartilha.workspace``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.bronze.ingest import ingest
 from cartilha.domain import INTENDED_KEYS, LITERACY_CUTOFF, TARGET_LEVELS, target_table
-from cartilha.silver.build import build_silver, write_silver_tables
+from cartilha.session import run_together
+from cartilha.silver import indicators
+from cartilha.silver.build import SILVER_TABLES, build_silver, write_silver_tables
 from cartilha.silver.checks import check_silver
-from cartilha.silver.indicators import (
-    FIGURES,
-    LATER_FIGURES,
-    clean_municipalities,
-    clean_states,
-    merge_municipalities,
-)
-from cartilha.silver.student_table import backfill_year, write_students
-from cartilha.silver.students import LITERATE, unite_results
+from cartilha.silver.student_table import backfill_year, describe_years, write_students
+from cartilha.silver.students import LITERATE, rejected_results, unite_results
 from cartilha.silver.targets import clean_targets
 from cartilha.sources.lake import Lake
 from cartilha.sources.manifest import DEFAULT_MANIFEST
-from cartilha.workspace import FolderWorkspace
+from cartilha.workspace import Data, workspace
 
 
-def states(spark: SparkSession, folder: str) -> DataFrame:
+def states(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the state indicators, one row per key, with name and region."""
-    work = FolderWorkspace(spark, folder)
-    return work.lake.silver["uf"].publish(clean_states(work.raw("uf"), work.raw("diretorio_uf")))
+    work = workspace(spark, data)
+    return work.lake.silver["uf"].publish(indicators.clean_states(work.loaded("uf"), work.raw("diretorio_uf")))
 
 
-def municipalities(spark: SparkSession, folder: str) -> DataFrame:
+def municipalities(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the municipal indicators, one row per key, with name, state and region."""
-    work = FolderWorkspace(spark, folder)
-    cleaned = clean_municipalities(work.raw("municipio"), work.raw("diretorio_municipio"))
+    work = workspace(spark, data)
+    cleaned = indicators.clean_municipalities(work.loaded("municipio"), work.raw("diretorio_municipio"))
     return work.lake.silver["municipio"].publish(cleaned)
 
 
-def municipalities_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the municipal indicators, merge their later download in, and return what became of each key."""
-    work = FolderWorkspace(spark, folder)
-    table, register = work.lake.silver["municipio"], work.raw("diretorio_municipio")
-    table.overwrite(clean_municipalities(work.raw("municipio"), register))
-    merged = merge_municipalities(table, work.raw("municipio_recarga"), register, work.lake.ops["municipio_merge"])
-    return merged.select(
-        *INTENDED_KEYS["municipio"], *FIGURES, *LATER_FIGURES, "nome_municipio", "sigla_uf", "merge_action"
-    )
+def municipalities_merge(spark: SparkSession, data: Data, download: str = "municipio_recarga") -> DataFrame:
+    """Merge a later download into the stored municipal indicators, and return what became of each key."""
+    work = workspace(spark, data)
+    table, audit = work.lake.silver["municipio"], work.lake.ops["municipio_merge"]
+    if not table.exists():
+        municipalities(spark, work)
+    merged = indicators.merge_municipalities(table, work.loaded(download), work.raw("diretorio_municipio"), audit)
+    figures = indicators.figures_of(merged)
+    return merged.select(*INTENDED_KEYS["municipio"], *figures, "nome_municipio", "sigla_uf", "merge_action")
 
 
-def targets(spark: SparkSession, folder: str) -> DataFrame:
+def targets(spark: SparkSession, data: Data) -> DataFrame:
     """Store and return the national, state and municipal targets with a row per target year."""
-    work = FolderWorkspace(spark, folder)
+    work = workspace(spark, data)
     cleaned = clean_targets({level: work.raw(target_table(level)) for level in TARGET_LEVELS})
     return work.lake.silver["metas"].publish(cleaned, ["abrangencia"])
 
 
-def students(spark: SparkSession, folder: str, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
-    """Store and return one scored result per student and year."""
-    work = FolderWorkspace(spark, folder)
-    table, history = work.lake.silver["alunos"], work.raw("alunos")
-    write_students(history, table, cutoff)
+def students(spark: SparkSession, data: Data, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
+    """Store and return one scored result per student and year, from the history alone."""
+    work = workspace(spark, data)
+    table, history = work.lake.silver["alunos"], work.loaded("alunos")
+    write_students(unite_results(history), table, cutoff)
     return table.read().select(*history.columns, LITERATE)
 
 
-def students_with_stream(spark: SparkSession, folder: str, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
+def students_with_stream(spark: SparkSession, data: Data, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Store and return each student's best result from either the history or the streamed measurements."""
-    work = FolderWorkspace(spark, folder)
-    table, history = work.lake.silver["alunos"], work.raw("alunos")
-    write_students(unite_results(history, work.raw("alunos_streaming")), table, cutoff)
+    work = workspace(spark, data)
+    table, history = work.lake.silver["alunos"], work.loaded("alunos")
+    write_students(unite_results(history, work.loaded("alunos_streaming")), table, cutoff)
     return table.read().select(*history.columns, LITERATE, "origin")
 
 
-def student_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the students, and return the quarantine of discarded rows with their reasons."""
-    work = FolderWorkspace(spark, folder)
-    quarantine = work.lake.silver["alunos_rejects"]
-    write_students(work.raw("alunos"), work.lake.silver["alunos"], quarantine=quarantine)
-    return quarantine.read()
-
-
-def students_year_backfill(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
-    """Store the historical students, rebuild one year with its streamed corrections, and describe every year."""
-    work = FolderWorkspace(spark, folder)
-    table, history = work.lake.silver["alunos"], work.raw("alunos")
-    write_students(unite_results(history), table)
-    backfill_year(table, unite_results(history, work.raw("alunos_streaming")), year)
-    return (
-        table.read()
-        .groupBy("ano")
-        .agg(
-            F.count("*").alias("students"),
-            F.count_if(LITERATE).alias("literate"),
-            F.count_if(F.col("origin") == "stream").alias("from_stream"),
-            F.avg("proficiencia").alias("mean_score"),
-        )
-        .withColumn("rebuilt", F.col("ano") == year)
-    )
+def student_rejects(spark: SparkSession, data: Data) -> DataFrame:
+    """Beside the stored students, store and return the historical rows that cleaning discards, with the reason."""
+    work = workspace(spark, data)
+    quarantine, rejects = work.lake.silver["alunos_rejects"], rejected_results(work.loaded("alunos"))
+    _, stored = run_together(spark, [work.student_table, lambda: quarantine.publish(rejects)])
+    return stored
+
+
+def students_year_backfill(spark: SparkSession, data: Data, year: int = 2025) -> DataFrame:
+    """Rebuild one year of the stored students with its streamed corrections, and describe every year."""
+    work = workspace(spark, data)
+    table = work.student_table()
+    backfill_year(table, unite_results(work.loaded("alunos"), work.loaded("alunos_streaming")), year)
+    return describe_years(table.read()).withColumn("rebuilt", F.col("ano") == year)
+
+
+def quality_checks(spark: SparkSession, data: Data) -> DataFrame:
+    """The outcome of the four checks on the stored Silver tables, which are built first if they are missing."""
+    work = workspace(spark, data)
+    if not all(work.lake.silver[name].exists() for name in SILVER_TABLES):
+        write_silver_tables(work.loaded, work.lake.silver)
+    return check_silver(work.lake.silver, work.raw("diretorio_municipio"))
 
 
 def build(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +93,3 @@ def build(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     ingest(DEFAULT_MANIFEST, folder, lake.bronze)
     return build_silver(lake.bronze, lake.silver).tables
-
-
-def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the four Silver tables and return the outcome of the checks on them."""
-    work = FolderWorkspace(spark, folder)
-    write_silver_tables(work.raw, work.lake.silver)
-    return check_silver(work.lake.silver, work.raw("diretorio_municipio"))

@@ -5,24 +5,25 @@ one year, and an upsert only the shards in which a result changed.
 """
 
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.operators.merge import merge_changes, partitions_of, read_partitions
-from cartilha.session import run_together
-from cartilha.silver.students import clean_students, flag_literate, judge_results, result_changes
+from cartilha.operators.joins import matching_keys
+from cartilha.operators.merge import merge_changes, partitions_of
+from cartilha.session import run_together, shuffle_partitions
+from cartilha.silver.students import LITERATE, clean_students, result_changes, usable_results
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import Table
+from cartilha.sources.tables import Table, in_partitions
 
 log = logging.getLogger(__name__)
 
 SHARD = "_shard"
-PARTITION_BY = ("ano", SHARD)
-ROWS_PER_SHARD = 20_000_000
+ROWS_PER_SHARD = 50_000_000
+
+_KEY = list(STUDENT_KEY)
 
 
 class RowFlow(NamedTuple):
@@ -37,74 +38,75 @@ class RowFlow(NamedTuple):
 
 
 def write_students(
-    results: DataFrame,
-    table: Table,
-    cutoff: float = LITERACY_CUTOFF,
-    quarantine: Table | None = None,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    results: DataFrame, table: Table, cutoff: float = LITERACY_CUTOFF, rows_per_shard: int = ROWS_PER_SHARD
 ) -> RowFlow:
-    """Overwrite the table with the clean students of ``results``.
-
-    With a ``quarantine``, every discarded row is stored there with its reason, to be corrected at the source.
-    """
+    """Overwrite the table with the clean students of ``results``, and report the rows before and after."""
     rows_before = results.count()
-    properties = {"cutoff": cutoff, "shards": _shard_count(results, rows_before / rows_per_shard)}
-
-    def store(students: DataFrame) -> int:
-        return table.overwrite(_with_shard(students, properties["shards"]), PARTITION_BY, properties)
-
-    if quarantine is None:
-        rows_after = store(clean_students(results, cutoff))
-    else:
-        with cached(judge_results(results)) as judged:
-            kept = flag_literate(judged.where("reason IS NULL").select(results.columns), cutoff)
-            rejects = judged.where("reason IS NOT NULL").withColumn("proficiencia", F.col("raw_score"))
-            rows_after, _ = run_together(
-                table.spark, [lambda: store(kept), lambda: quarantine.overwrite(rejects.drop("raw_score"))]
-            )
-    flow = RowFlow(rows_before, rows_after)
+    shards = _shard_count(shuffle_partitions(table.spark), rows_before / rows_per_shard)
+    students = _with_shard(clean_students(results, cutoff), shards)
+    partition_by = [name for name in ("ano", SHARD) if name in students.columns]
+    flow = RowFlow(rows_before, table.overwrite(students, partition_by, {"cutoff": cutoff, "shards": shards}))
     log.info("%s: %d rows before, %d after, %d discarded", table.name, *flow, flow.rows_discarded)
     return flow
 
 
 def backfill_year(table: Table, results: DataFrame, year: int) -> None:
     """Rebuild one year from ``results``. The files of the other years are neither read nor written."""
-    every_shard = [(year, shard) for shard in range(table.layout().properties["shards"])]
-    table.replace_partitions(_as_stored(table, results.where(F.col("ano") == year)), every_shard)
-
-
-def upsert_events(
-    table: Table, events: DataFrame, before_applying: Callable[[DataFrame], None] | None = None
-) -> None:
-    """Merge streamed measurements into the table under the best-result rule. Repeating it changes nothing.
-
-    ``before_applying`` is given the changes (see ``result_changes``) while the table is still as it was.
-    """
-    measured = events.select([name for name in table.read().columns if name in events.columns])
-    with cached(_as_stored(table, measured.withColumn("origin", F.lit("stream")))) as challengers:
-        standing = read_partitions(table, partitions_of(challengers, PARTITION_BY))
-        with cached(result_changes(standing, challengers)) as changes:
-            if before_applying:
-                before_applying(changes)
-            merge_changes(table, changes.where("sign = 1").drop("sign"), STUDENT_KEY, PARTITION_BY)
+    table.replace_partitions(_as_stored(table, results.where(F.col("ano") == year)), [{"ano": str(year)}])
+
+
+def upsert_events(table: Table, events: DataFrame) -> None:
+    """Merge streamed measurements into the table under the best-result rule. Repeating it changes nothing."""
+    with cached(_as_stored(table, events.withColumn("origin", F.lit("stream")))) as challengers:
+        partition_by = table.layout().partition_by
+        standing = matching_keys(table.read_partitions(partitions_of(challengers, partition_by)), challengers, _KEY)
+        winners = result_changes(standing, challengers).where("sign = 1").drop("sign")
+        merge_changes(table, winners, _KEY, partition_by)
+
+
+def upsert_outcomes(table: Table, events: DataFrame) -> DataFrame:
+    """The stored row of each student whom the events score, with its ``merge_action`` since the last full write."""
+    measured = usable_results(events).select(_KEY).distinct()
+    in_their_years = in_partitions(partitions_of(events, ["ano"]))
+    now, at_start = table.read().where(in_their_years), table.read_version(-1).where(in_their_years)
+    result, before = F.struct([name for name in now.columns if name not in _KEY]), F.col("_before")
+    action = F.when(before.isNull(), "inserted").when(before == result, "unchanged").otherwise("updated")
+    return (
+        now.join(measured, _KEY, "left_semi")
+        .join(at_start.select(*_KEY, result.alias("_before")), _KEY, "left")
+        .select(*now.columns, action.alias("merge_action"))
+    )
+
+
+def describe_years(students: DataFrame) -> DataFrame:
+    """Per year: the students, the literate ones, those whose result was streamed, and their mean score."""
+    return students.groupBy("ano").agg(
+        F.count("*").alias("students"),
+        F.count_if(LITERATE).alias("literate"),
+        F.count_if(F.col("origin") == "stream").alias("from_stream"),
+        F.avg("proficiencia").alias("mean_score"),
+    )
 
 
 def _as_stored(table: Table, results: DataFrame) -> DataFrame:
-    """Clean results with the cutoff and the shards that the table was written with."""
-    properties = table.layout().properties
-    same_years = results.withColumn("ano", F.col("ano").cast(table.read().schema["ano"].dataType))
-    return _with_shard(clean_students(same_years, properties["cutoff"]), properties["shards"])
+    """Clean results with the columns, the cutoff and the shards that the table was written with."""
+    schema, properties = table.read().schema, table.layout().properties
+    shared = results.select([name for name in schema.names if name in results.columns])
+    # The shard is a hash, which differs between a year as int and the same year as bigint.
+    same_years = shared.withColumn("ano", F.col("ano").cast(schema["ano"].dataType))
+    students = _with_shard(clean_students(same_years, properties["cutoff"]), properties["shards"])
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in students.columns}
+    return students.withColumns(lacking)
 
 
 def _with_shard(students: DataFrame, shards: int) -> DataFrame:
-    return students.withColumn(SHARD, F.pmod(F.hash(*STUDENT_KEY), shards))
+    return students.withColumn(SHARD, F.pmod(F.hash(*_KEY), shards)) if shards > 1 else students
 
 
-def _shard_count(results: DataFrame, wanted: float) -> int:
-    """A divisor of the number of shuffle partitions, at least ``wanted`` if there is such a one.
+def _shard_count(partitions: int, wanted: float) -> int:
+    """The smallest divisor of the number of shuffle partitions that is at least ``wanted``, else the largest.
 
-    Cleaning shuffles by the same hash, so each of its tasks then holds a single shard and the write needs no
-    shuffle of its own.
+    Cleaning shuffles by the same hash, so each of its partitions then holds a single shard and the write needs
+    no shuffle of its own.
     """
-    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return next((n for n in range(1, partitions) if n >= wanted and partitions % n == 0), partitions)

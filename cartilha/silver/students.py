@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.functions.nulls import present
+from cartilha.functions.nulls import present, where_parsed
 from cartilha.functions.numbers import with_finite
-from cartilha.operators.dedup import Preference, keep_best, mark_best
+from cartilha.operators.dedup import Preference, all_but_best, keep_best
+from cartilha.operators.joins import sharing_a_key
 from cartilha.operators.reshape import union_aligned
 
 LITERATE = "atingiu_ponto_corte"
 
 # Of a student's results in a year, the one with the highest sampling weight counts, then the highest score.
 # The rest only makes the choice repeatable; "batch" sorts before "stream", so history wins a full tie.
-BEST_RESULT = Preference(
-    highest=("peso_aluno", "proficiencia"), lowest=("id_municipio", "rede", "id_escola", "origin")
-)
+BEST_RESULT = Preference(highest=("peso_aluno", "proficiencia"), lowest=("id_municipio", "rede", "id_escola", "origin"))
 
 
 def typed_results(results: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def typed_results(results: DataFrame) -> DataFrame:
 
 def usable_results(results: DataFrame) -> DataFrame:
     """The typed rows that have a student, a year and a score, repeats included."""
-    return typed_results(results).where(present(*STUDENT_KEY, "proficiencia"))
+    return where_parsed(typed_results(results.where(present(*STUDENT_KEY))), "proficiencia")
 
 
 def unite_results(history: DataFrame, *events: DataFrame) -> DataFrame:
@@ -41,34 +40,32 @@ def clean_students(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataF
 
 
 def flag_literate(scored: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
+    """Add whether the score reaches the cutoff; null without a score."""
     return scored.withColumn(LITERATE, F.col("proficiencia") >= cutoff)
 
 
-def judge_results(results: DataFrame) -> DataFrame:
-    """Every row, typed, with the ``reason`` why cleaning discards it; the reason is null for kept rows.
-
-    ``raw_score`` holds the score as the source wrote it.
-    """
-    score, raw_score = F.col("proficiencia"), F.col("raw_score")
-    typed = typed_results(results.withColumn("raw_score", score))
-    reason = (
+def rejected_results(results: DataFrame) -> DataFrame:
+    """Every row that :func:`clean_students` discards, with its score as the source wrote it and the ``reason``."""
+    as_written = F.col("_as_written")
+    typed = typed_results(results.withColumn("_as_written", F.col("proficiencia")))
+    fault = (
         F.when(~present(*STUDENT_KEY), "missing_key")
-        .when(raw_score.isNull() | (F.trim(raw_score.cast("string")) == ""), "missing_score")
-        .when(score.isNull(), "invalid_score")
-        .when(~F.col("is_best"), "duplicate")
+        .when(as_written.isNull() | (F.trim(as_written.cast("string")) == ""), "missing_score")
+        .otherwise("invalid_score")
     )
-    marked = mark_best(typed, STUDENT_KEY, BEST_RESULT, eligible=present(*STUDENT_KEY, "proficiencia"))
-    return marked.withColumn("reason", reason).drop("is_best")
+    unusable = typed.where(~present(*STUDENT_KEY, "proficiencia")).withColumn("reason", fault)
+    outdone = all_but_best(sharing_a_key(usable_results(typed), STUDENT_KEY), STUDENT_KEY, BEST_RESULT)
+    rejects = unusable.unionByName(outdone.withColumn("reason", F.lit("duplicate")))
+    return rejects.withColumn("proficiencia", as_written).drop("_as_written")
 
 
 def result_changes(standing: DataFrame, challengers: DataFrame) -> DataFrame:
-    """What new results change, given two sets of clean students.
+    """What new results change, given as clean students along with the ``standing`` results of the same students.
 
     A challenger that beats the standing result, or has none to beat, is returned with ``sign`` 1, and the
     result that it displaces with ``sign`` -1. A tie leaves the standing result, so a repeat changes nothing.
     """
-    contested = standing.join(challengers.select(*STUDENT_KEY), list(STUDENT_KEY), "left_semi")
-    duels = union_aligned([contested.withColumn("sign", F.lit(-1)), challengers.withColumn("sign", F.lit(1))])
+    duels = union_aligned([standing.withColumn("sign", F.lit(-1)), challengers.withColumn("sign", F.lit(1))])
     compared = [name for name in (*BEST_RESULT.highest, *BEST_RESULT.lowest) if name in standing.columns]
     place = F.row_number().over(Window.partitionBy(*STUDENT_KEY).orderBy(BEST_RESULT.sort_key(compared), "sign"))
     return (

@@ -1,5 +1,8 @@
 """Folder listings and marker files on any file system that the session can reach."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +52,11 @@ class Files:
         self._system.delete(self._path(path), True)
 
 
+def dated_name() -> str:
+    """A folder name that was never used before and sorts after the earlier ones: the UTC time, then a random part."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -1,11 +1,12 @@
 """A folder of source tables, each a Parquet file or a folder of them named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.sources.files import escape_glob
 
 # Upper bound on the input of one micro-batch, so that a long backlog is taken in steps that each commit.
-MAX_BATCH_BYTES = 64 * 1024**3
+_BATCH_BYTES = 64 * 1024**3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,5 +17,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its files."""
     # A file stream takes a folder or a pattern, never the plain path of a file; the braces make it a pattern.
     pattern = f"{escape_glob(str(folder))}/{{{name}.parquet}}"
-    schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return file_stream_reader(spark).schema(read_table(spark, folder, name).schema).parquet(pattern)
+
+
+def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, in batches of bounded size."""
+    limit = ("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else ("maxBytesPerTrigger", _BATCH_BYTES)
+    # By default Spark skips a file that is dated a week before the newest one, even if it never read it.
+    return spark.readStream.option(*limit).option("maxFileAge", "36500d")

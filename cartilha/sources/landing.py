@@ -4,13 +4,16 @@ A stream of landed files has the columns ``arquivo`` (file name), ``recebido_em`
 ``conteudo`` (its whole text). Landed files must keep their name and content: a name is read only once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, VariantType
 
-from cartilha.functions.json import is_blank, json_object
+from cartilha.functions.json import is_blank, json_object, quote_numbers
 from cartilha.functions.times import parse_instant
-from cartilha.sources.folder import MAX_BATCH_BYTES
+from cartilha.sources.folder import file_stream_reader
 
 # The declared fields of an event. Those that are not nullable are required.
 EVENT_SCHEMA = (
@@ -25,28 +28,37 @@ EVENT_SCHEMA = (
 )
 EVENT_FIELDS = tuple(EVENT_SCHEMA.names)
 
+RECEIVED_EVENT_SCHEMA = EVENT_SCHEMA.toNullable().add("recebido_em", "timestamp")
 LANDED_FILE_SCHEMA = "arquivo string, recebido_em timestamp, conteudo string"
 
 
-def stream_landing(
-    spark: SparkSession, folder: str, bundled: bool = False, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the files of a landing folder.
+class Landing(NamedTuple):
+    """A landing folder.
 
     A sender with many events can land them ``bundled``: as Parquet files with one row per event file.
     That spares the file system from listing and opening a file per event.
     """
-    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    reader = spark.readStream.options(**(limit or {"maxBytesPerTrigger": MAX_BATCH_BYTES}))
-    # By default Spark skips a file that is dated a week before the newest one, even if it never read it.
-    reader = reader.option("maxFileAge", "36500d")
-    if bundled:
-        return reader.schema(LANDED_FILE_SCHEMA).parquet(folder)
-    return reader.text(folder, wholetext=True).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("arquivo"),
-        F.col("_metadata.file_modification_time").alias("recebido_em"),
-        F.col("value").alias("conteudo"),
-    )
+
+    folder: str
+    bundled: bool = False
+    max_files_per_batch: int | None = None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The landed files as a stream."""
+        return self._load(file_stream_reader(spark, self.max_files_per_batch))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All files that lie in the folder now."""
+        return self._load(spark.read)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if self.bundled:
+            return reader.schema(LANDED_FILE_SCHEMA).parquet(self.folder)
+        return reader.text(self.folder, wholetext=True).select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("arquivo"),
+            F.col("_metadata.file_modification_time").alias("recebido_em"),
+            F.col("value").alias("conteudo"),
+        )
 
 
 def parse_events(files: DataFrame) -> DataFrame:
@@ -58,9 +70,8 @@ def parse_events(files: DataFrame) -> DataFrame:
     shape = StructType([StructField(f.name, f.dataType if _is_text(f) else VariantType()) for f in EVENT_SCHEMA])
     text, event = F.col("conteudo"), F.col("event")
     fields = [(event[f.name] if _is_text(f) else _typed(event[f.name], f)).alias(f.name) for f in EVENT_SCHEMA]
-    return files.where(~is_blank(text)).withColumn("event", json_object(text, shape)).select(
-        "arquivo", *fields, "recebido_em"
-    )
+    parsed = json_object(quote_numbers(text, [f.name for f in EVENT_SCHEMA if _is_text(f)]), shape)
+    return files.where(~is_blank(text)).withColumn("event", parsed).select("arquivo", *fields, "recebido_em")
 
 
 def judge_events(files: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Named catalog tables that stay readable while they are replaced.
 
-Overwriting a folder of Parquet files in place destroys the old rows before the new ones exist. Here every
-write goes to a new folder, and only then is the table, or one of its partitions, pointed at that folder::
+Overwriting a folder of Parquet files in place destroys the old rows before the new ones exist. So Spark writes
+to a new folder each time, and only then is the table, or one of its partitions, pointed at that folder::
 
-    <namespace>/<table>/<time>/_table.json     a finished write of the whole table
-    <namespace>/<table>/<time>/_partitions     a finished write of some of its partitions
+    <table>/versions/<time>/              a write of the whole table
+    <table>/updates/<version>/<time>/     a later write of some of that version's partitions
 
-The catalog says what is current. The two marker files let a session without a lasting metastore register
-the table again. A table has one writer at a time.
+The catalog says what is current. A marker file in each finished folder lets a session without a lasting
+metastore register the table again. A table has one writer at a time.
 """
 
 import json
@@ -16,24 +16,26 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 from functools import cached_property
-from posixpath import dirname
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.sources.files import Files
+from cartilha.sources.files import Files, dated_name
 
 log = logging.getLogger(__name__)
 
 # Partition column of tables that a stream appends to: the micro-batch that stored the row.
 BATCH = "_batch"
 
-_WHOLE_MARKER = "_table.json"
-_PARTIAL_MARKER = "_partitions"
+# Values of some or all partition columns, as text or None, such as {"ano": "2025"}.
+type Partition = Mapping[str, str | None]
+
+_VERSION_MARKER = "_table.json"
+_UPDATE_MARKER = "_finished"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,7 +44,7 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.name = name
+        self.name = _checked_name(name)
         self.file_format = file_format
         self._location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
         self._tables: dict[str, Table] = {}
@@ -64,8 +66,8 @@ class Namespace:
 
     def tables(self) -> list["Table"]:
         """The tables that have been written to the namespace's folder, by name."""
-        markers = self.files.matching(self.location, f"*/*/{_WHOLE_MARKER}")
-        return [self[name] for name in sorted({marker.split("/")[-3] for marker in markers})]
+        markers = self.files.matching(self.location, f"*/versions/*/{_VERSION_MARKER}")
+        return [self[name] for name in sorted({marker.split("/")[-4] for marker in markers})]
 
     def __getitem__(self, name: str) -> "Table":
         return self._tables.setdefault(name, Table(self, name))
@@ -87,10 +89,8 @@ class Table:
     def __init__(self, namespace: Namespace, name: str):
         self.namespace = namespace
         self.spark = namespace.spark
-        self.short_name = name
+        self.short_name = _checked_name(name)
         self.name = f"{namespace.name}.{name}"
-        if not all(part.isascii() and part.isidentifier() for part in self.name.split(".")):
-            raise ValueError(f"{self.name!r} is not a valid table name.")
         self.location = f"{namespace.location}/{name}"
         self._files = namespace.files
         self._own_partition_copies: dict[str, list[str]] = defaultdict(list)
@@ -106,26 +106,28 @@ class Table:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            raise LookupError(f"Table {self.name} does not exist; run the job that writes it first.")
+            raise LookupError(f"Table {self.name} has not been written yet.")
         return self.spark.table(self.name)
 
+    def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
+        return self.read().where(in_partitions(partitions))
+
     def versions(self) -> list[str]:
         """The folders of all finished whole-table writes, oldest first."""
-        return [dirname(marker) for marker in self._files.matching(self.location, f"*/{_WHOLE_MARKER}")]
+        return [dirname(marker) for marker in self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}")]
 
     def read_version(self, index: int) -> DataFrame:
         """The table as one whole-table write left it: 0 is the first, -1 the latest, -2 the one before."""
         return self._scan(self.versions()[index], self.layout(index))
 
     def layout(self, index: int = -1) -> Layout:
-        return Layout(**json.loads(self._files.read_text(f"{self.versions()[index]}/{_WHOLE_MARKER}")))
+        return Layout(**json.loads(self._files.read_text(f"{self.versions()[index]}/{_VERSION_MARKER}")))
 
     def partition_folders(self) -> dict[str, str]:
         """The latest finished folder of each partition, by names such as ``ano=2025``."""
-        whole, layout = self.versions()[-1], self.layout()
-        partial = map(dirname, self._files.matching(self.location, f"*/{_PARTIAL_MARKER}"))
-        folders: dict[str, str] = {}
-        for folder in [whole, *(folder for folder in partial if folder > whole)]:
+        updates = map(dirname, self._files.matching(self._updates_folder(), f"*/{_UPDATE_MARKER}"))
+        layout, folders = self.layout(), {}
+        for folder in [self.versions()[-1], *updates]:
             folders |= self._partitions_in(folder, layout)
         return folders
 
@@ -144,8 +146,8 @@ class Table:
 
         ``verify`` is shown the written files before they become the table, and may raise to prevent that.
         """
-        layout = self._layout_for(rows.schema, partition_by, properties)
-        folder = self._write(rows, layout)
+        folder, layout = self._new_version_folder(), self._layout_for(rows.schema, partition_by, properties)
+        rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
         written = self._scan(folder, layout)
         if verify:
             verify(written)
@@ -162,32 +164,32 @@ class Table:
     def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
-            self._switch_to(self._new_folder(), self._layout_for(schema, partition_by))
+            self._switch_to(self._new_version_folder(), self._layout_for(schema, partition_by))
 
-    def replace_partitions(self, rows: DataFrame, also_if_empty: Sequence[Sequence] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, even_if_absent: Sequence[Partition] = ()) -> None:
         """Replace the partitions that occur in ``rows``; the files of all others are not touched.
 
-        Partitions listed in ``also_if_empty``, as tuples of numbers or dates, are emptied if ``rows`` lacks them.
+        Stored partitions that match one of ``even_if_absent`` are emptied if ``rows`` has nothing for them.
         """
-        columns, layout = self.read().columns, self.layout()
-        folder = self._write(rows.select(columns), layout)
-        for values in also_if_empty:
-            texts = (_NULL_PARTITION if value is None else value for value in values)
-            self._files.make_folder("/".join([folder, *map("{}={}".format, layout.partition_by, texts)]))
+        rows, layout = rows.select(self.read().columns), self.layout()
+        folder, stored = f"{self._updates_folder()}/{dated_name()}", self._stored_partitions()
+        rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
+        for name, values in stored.items():
+            if any(wanted.items() <= values.items() for wanted in even_if_absent):
+                self._files.make_folder(f"{folder}/{name}")
         written = self._partitions_in(folder, layout)
-        known = set(self._partition_names())
-        self._files.write_text(f"{folder}/{_PARTIAL_MARKER}", "")
-        self._add_partitions(self.name, {name: path for name, path in written.items() if name not in known})
-        for name in known.intersection(written):
+        self._files.write_text(f"{folder}/{_UPDATE_MARKER}", "")
+        self._add_partitions(self.name, {name: path for name, path in written.items() if name not in stored})
+        for name in written.keys() & stored.keys():
             self.spark.sql(f"ALTER TABLE {self.name} {_partition(name)} SET LOCATION {_literal(written[name])}")
         self._drop_own_stale_copies(written)
         log.info("%s: %d partitions replaced", self.name, len(written))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Append one micro-batch exactly once. Returns false, storing nothing, for a batch that is offered again."""
-        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        rows = with_batch_id(rows, batch_id)
         self.create_if_missing(rows.schema, [BATCH])
-        if any(int(_partition_values(name)[BATCH]) >= batch_id for name in self._partition_names()):
+        if any(int(values[BATCH]) >= batch_id for values in self._stored_partitions().values()):
             log.info("%s: batch %d is already stored", self.name, batch_id)
             return False
         self.replace_partitions(rows)
@@ -204,19 +206,17 @@ class Table:
         columns = schema.toNullable().toDDL()
         return Layout(columns, self.namespace.file_format, list(partition_by), dict(properties or {}))
 
-    def _new_folder(self) -> str:
-        return f"{self.location}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    def _new_version_folder(self) -> str:
+        return f"{self.location}/versions/{dated_name()}"
 
-    def _write(self, rows: DataFrame, layout: Layout) -> str:
-        folder = self._new_folder()
-        rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
-        return folder
+    def _updates_folder(self) -> str:
+        return f"{self.location}/updates/{basename(self.versions()[-1])}"
 
     def _scan(self, folder: str, layout: Layout) -> DataFrame:
         return self.spark.read.load(folder, layout.file_format, layout.columns)
 
     def _switch_to(self, folder: str, layout: Layout) -> None:
-        self._files.write_text(f"{folder}/{_WHOLE_MARKER}", json.dumps(asdict(layout)))
+        self._files.write_text(f"{folder}/{_VERSION_MARKER}", json.dumps(asdict(layout)))
         self._register(folder, layout, self._partitions_in(folder, layout))
 
     def _register(self, folder: str, layout: Layout, partitions: Mapping[str, str]) -> None:
@@ -225,8 +225,7 @@ class Table:
         divided = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
         self.namespace.create()
         self.spark.sql(
-            f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} "
-            f"LOCATION {_literal(folder)}"
+            f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} LOCATION {_literal(folder)}"
         )
         self._add_partitions(draft, partitions)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -237,8 +236,9 @@ class Table:
             clauses = (f"{_partition(name)} LOCATION {_literal(path)}" for name, path in partitions.items())
             self.spark.sql(f"ALTER TABLE {table_name} ADD {' '.join(clauses)}")
 
-    def _partition_names(self) -> list[str]:
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+    def _stored_partitions(self) -> dict[str, Partition]:
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name: _partition_values(name) for (name,) in names}
 
     def _partitions_in(self, folder: str, layout: Layout) -> dict[str, str]:
         if not layout.partition_by:
@@ -258,7 +258,27 @@ class Table:
                 self._files.remove(copies.pop(0))
 
 
-def _partition_values(name: str) -> dict[str, str | None]:
+def in_partitions(partitions: Sequence[Partition]) -> Column:
+    """A condition that limits a scan to the given partitions, whose values are whole numbers, dates or null."""
+    if not partitions:
+        return F.lit(False)
+    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partitions[0]]
+    wanted = ["/".join(value or "" for value in partition.values()) for partition in partitions]
+    return F.concat_ws("/", *texts).isin(wanted)
+
+
+def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+
+def _checked_name(name: str) -> str:
+    """Names become part of SQL statements and of paths, so only plain identifiers will do."""
+    if not all(part.isascii() and part.isidentifier() for part in name.split(".")):
+        raise ValueError(f"{name!r} is not a valid name for a namespace or table.")
+    return name
+
+
+def _partition_values(name: str) -> Partition:
     pairs = (level.split("=", 1) for level in name.split("/"))
     return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
 

@@ -1,16 +1,15 @@
 """Testing activity over event time: by hour, by rolling week and by session."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.domain import LITERACY_CUTOFF
-from cartilha.functions.nulls import present
+from cartilha.functions.nulls import present, where_parsed
 from cartilha.functions.numbers import percent
-from cartilha.functions.times import utc_date
+from cartilha.functions.times import MICROS_PER_MINUTE, utc_date
 from cartilha.gold.tallies import known_places
 from cartilha.operators.joins import lookup
 from cartilha.operators.merge import merge_changes
@@ -19,13 +18,15 @@ from cartilha.sources.landing import EVENT_FIELDS, event_time
 from cartilha.sources.tables import Table
 from cartilha.streaming.runner import Schedule, start_stream
 
-SESSION_PAUSE = timedelta(minutes=30)
+SESSION_PAUSE_MINUTES = 30
 
 # Partition column of the activity tables: the Monday of the week in which a row's window starts.
 WEEK = "week"
 
 
-def start_hourly_activity(events: DataFrame, directory: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def start_hourly_activity(
+    events: DataFrame, directory: DataFrame, table: Table, schedule: Schedule, cutoff: float = LITERACY_CUTOFF
+) -> StreamingQuery:
     """Count the rows of each state, null if unknown, and UTC hour of testing. Repeats count too."""
     hours = (
         lookup(_timed(events), known_places(directory, "sigla_uf"), ["id_municipio"])
@@ -33,7 +34,7 @@ def start_hourly_activity(events: DataFrame, directory: DataFrame, table: Table,
         .agg(
             F.count("*").alias("event_count"),
             F.count("proficiencia").alias("scored"),
-            _literate(),
+            _literate(cutoff),
             F.avg("proficiencia").alias("mean_score"),
         )
     )
@@ -41,23 +42,32 @@ def start_hourly_activity(events: DataFrame, directory: DataFrame, table: Table,
 
 
 def start_rolling_indicator(
-    events: DataFrame, directory: DataFrame, table: Table, schedule: Schedule, days: int = 7
+    events: DataFrame,
+    directory: DataFrame,
+    table: Table,
+    schedule: Schedule,
+    cutoff: float = LITERACY_CUTOFF,
+    days: int = 7,
 ) -> StreamingQuery:
     """Each region's share of distinct measurements reaching the cutoff, over windows that start every UTC midnight."""
     measured = _timed(events).where(present("proficiencia")).dropDuplicates(list(EVENT_FIELDS))
     windows = (
         lookup(measured, known_places(directory, "nome_regiao"), ["id_municipio"], "inner")
         .groupBy("nome_regiao", F.window("event_time", f"{days} days", "1 day").start.alias("window_start"))
-        .agg(F.count("*").alias("event_count"), _literate())
+        .agg(F.count("*").alias("event_count"), _literate(cutoff))
         .withColumn("rate", percent("literate", "event_count"))
     )
     return _keep_current(windows, ["nome_regiao", "window_start"], table, schedule)
 
 
 def start_session_slots(
-    events: DataFrame, slots: Table, schedule: Schedule, pause: timedelta = SESSION_PAUSE
+    events: DataFrame,
+    slots: Table,
+    schedule: Schedule,
+    cutoff: float = LITERACY_CUTOFF,
+    pause_minutes: int = SESSION_PAUSE_MINUTES,
 ) -> StreamingQuery:
-    """Summarise each municipality's distinct events per time slot of length ``pause``.
+    """Summarise each municipality's distinct events per time slot of ``pause_minutes``.
 
     No session can end inside such a slot, so :func:`assessment_sessions` needs only these summaries. Spark's
     ``session_window`` would instead bring all events of a municipality into one task, and drop late ones.
@@ -65,12 +75,12 @@ def start_session_slots(
     per_slot = (
         _timed(events.where(present("id_municipio")))
         .dropDuplicates(list(EVENT_FIELDS))
-        .groupBy("id_municipio", F.window("event_time", f"{pause.total_seconds()} seconds").start.alias("slot_start"))
+        .groupBy("id_municipio", F.window("event_time", f"{pause_minutes} minutes").start.alias("slot_start"))
         .agg(
             F.min("event_time").alias("first_event"),
             F.max("event_time").alias("last_event"),
             F.count("*").alias("event_count"),
-            _literate(),
+            _literate(cutoff),
             F.count("proficiencia").alias("scored"),
             F.sum("proficiencia").alias("score_sum"),
         )
@@ -78,15 +88,15 @@ def start_session_slots(
     return _keep_current(per_slot, ["id_municipio", "slot_start"], slots, schedule)
 
 
-def assessment_sessions(slots: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
-    """Join slots into sessions: a municipality's session ends when no event follows within ``pause``.
+def assessment_sessions(slots: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES) -> DataFrame:
+    """Join slots into sessions: a municipality's session ends when no event follows within ``pause_minutes``.
 
-    ``pause`` must not be shorter than the slots. The window holds one row per slot, however many events came.
+    The pause must not be shorter than the slots. The window holds one row per slot, however many events came.
     """
     in_order = Window.partitionBy("id_municipio").orderBy("slot_start")
     silence = F.unix_micros("first_event") - F.unix_micros(F.lag("last_event").over(in_order))
     return (
-        slots.withColumn("after_pause", silence > pause // timedelta(microseconds=1))
+        slots.withColumn("after_pause", silence > pause_minutes * MICROS_PER_MINUTE)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("id_municipio", "session")
         .agg(
@@ -102,11 +112,11 @@ def assessment_sessions(slots: DataFrame, pause: timedelta = SESSION_PAUSE) -> D
 
 def _timed(events: DataFrame) -> DataFrame:
     """Typed events with their ``event_time``; those without one are left out."""
-    return typed_results(events).withColumn("event_time", event_time()).where(present("event_time"))
+    return where_parsed(typed_results(events).withColumn("event_time", event_time()), "event_time")
 
 
-def _literate() -> Column:
-    return F.count_if(F.col("proficiencia") >= LITERACY_CUTOFF).alias("literate")
+def _literate(cutoff: float) -> Column:
+    return F.count_if(F.col("proficiencia") >= cutoff).alias("literate")
 
 
 def _keep_current(windows: DataFrame, key: Sequence[str], table: Table, schedule: Schedule) -> StreamingQuery:

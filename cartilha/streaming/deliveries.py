@@ -1,7 +1,5 @@
 """How events are delivered: copies that are sent again, and delays."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,13 +39,13 @@ def start_event_dedup(events: DataFrame, table: Table, schedule: Schedule) -> St
 
 
 def start_delay_tracking(
-    events: DataFrame, counts: Table, late_rows: Table, schedule: Schedule, allowed: timedelta = timedelta(hours=24)
+    events: DataFrame, counts: Table, late_rows: Table, schedule: Schedule, allowed_hours: float = 24
 ) -> StreamingQuery:
-    """Set aside the rows that arrive more than ``allowed`` after their test, and count delays per test day.
+    """Set aside the rows that arrive more than ``allowed_hours`` after their test, and count delays per test day.
 
     Each batch appends its own counts, so the job holds no state; :func:`delays_per_day` adds them up.
     """
-    delay, limit = F.col("delay_seconds"), allowed.total_seconds()
+    delay, limit = F.col("delay_seconds"), allowed_hours * 3600
     timed = events.withColumn("event_time", event_time()).withColumn(
         "delay_seconds", (F.unix_micros("recebido_em") - F.unix_micros("event_time")) / MICROS_PER_SECOND
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.bronze.ingest import RUN, with_lineage
 from cartilha.session import run_together
-from cartilha.sources.landing import EVENT_FIELDS, judge_events, parse_events, stream_landing
+from cartilha.sources.landing import EVENT_FIELDS, Landing, judge_events, parse_events
 from cartilha.sources.scratch import cached
 from cartilha.sources.tables import BATCH, Table
 from cartilha.streaming.runner import Schedule, start_stream
@@ -44,16 +44,9 @@ class IngestReport:
     duration_ms: int = 0
 
 
-def ingest_landing(
-    landing: str,
-    checkpoint: str,
-    table: Table,
-    continuous: bool = False,
-    bundled: bool = False,
-    max_files_per_batch: int | None = None,
-) -> IngestReport:
+def ingest_landing(landing: Landing | str, checkpoint: str, table: Table, continuous: bool = False) -> IngestReport:
     """Append the files of a landing folder that no earlier run took, then stop, or run on if ``continuous``."""
-    files = stream_landing(table.spark, landing, bundled, max_files_per_batch)
+    files = (landing if isinstance(landing, Landing) else Landing(landing)).stream(table.spark)
     return ingest_events(files, table, Schedule(checkpoint, continuous))
 
 
@@ -70,10 +63,10 @@ def ingest_events(
     """
     run_id, report = run_id or uuid.uuid4().hex, IngestReport()
 
-    def store(events: DataFrame, batch_id: int) -> None:
+    def store(landed: DataFrame, batch_id: int) -> None:
         started_at, clock = datetime.now(UTC), time.monotonic()
-        stamped = with_lineage(events, EVENT_ORIGIN, started_at).withColumn(RUN, F.lit(run_id))
-        is_new = table.append_batch(stamped, batch_id)
+        events = with_lineage(parse_events(_in_even_tasks(landed)), EVENT_ORIGIN, started_at)
+        is_new = table.append_batch(events.withColumn(RUN, F.lit(run_id)), batch_id)
         rows = table.read().where(F.col(BATCH) == batch_id).count() if is_new else 0
         batch = BatchReport(run_id, batch_id, started_at, rows, int(1000 * (time.monotonic() - clock)))
         log.info("run %s, batch %d, started %s: %d rows in %d ms", *batch)
@@ -83,7 +76,7 @@ def ingest_events(
         if after_batch:
             after_batch(batch)
 
-    start_stream(parse_events(files), store, schedule, fills=[table]).awaitTermination()
+    start_stream(files, store, schedule, fills=[table]).awaitTermination()
     if table.exists():
         report.total_rows = table.read().count()
         log.info("%s: %d rows added, %d in all", table.name, report.rows_processed, report.total_rows)
@@ -93,11 +86,12 @@ def ingest_events(
 
 
 def start_quarantine(files: DataFrame, accepted: Table, quarantine: Table, schedule: Schedule) -> StreamingQuery:
-    """Append valid events, typed, to ``accepted``, and every other file, with its text and status, to ``quarantine``."""
+    """Append valid events, typed, to ``accepted``, and all other files, with text and status, to ``quarantine``."""
 
-    def route(batch: DataFrame, batch_id: int) -> None:
+    def route(landed: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("status") == "accepted"
-        with cached(batch.withColumn("conteudo", F.when(~is_accepted, F.col("conteudo")))) as judged:
+        text_if_needed = F.when(~is_accepted, F.col("conteudo"))
+        with cached(judge_events(_in_even_tasks(landed)).withColumn("conteudo", text_if_needed)) as judged:
             good = judged.where(is_accepted).select("arquivo", *EVENT_FIELDS, "recebido_em")
             bad = judged.where(~is_accepted).select(*files.columns, "status", "field_name")
             run_together(
@@ -105,4 +99,13 @@ def start_quarantine(files: DataFrame, accepted: Table, quarantine: Table, sched
                 [lambda: accepted.append_batch(good, batch_id), lambda: quarantine.append_batch(bad, batch_id)],
             )
 
-    return start_stream(judge_events(files), route, schedule, fills=[accepted, quarantine])
+    return start_stream(files, route, schedule, fills=[accepted, quarantine])
+
+
+def _in_even_tasks(landed: DataFrame) -> DataFrame:
+    """Regroup a batch by bytes, which costs far less than parsing it.
+
+    As read, a task holds a few dozen single events, or one large bundle. The first would leave a tiny stored
+    file each, and the second would be parsed on one core.
+    """
+    return landed.hint("rebalance")

@@ -1,47 +1,70 @@
 """Tables that follow each student's best result as measurements come in."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartilha.domain import STUDENT_KEY
+from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present
-from cartilha.gold.tallies import TALLY_COLUMNS, add_up, known_places, mean_score, rate
+from cartilha.gold.tallies import TALLY_COLUMNS, add_up, known_places, mean_score, net_tally, rate
 from cartilha.gold.targets import TARGET_KEY
-from cartilha.operators.joins import join_null_safe
-from cartilha.operators.merge import DELETE, merge_changes, partitions_of, read_partitions
+from cartilha.operators.joins import join_null_safe, matching_keys
+from cartilha.operators.merge import DELETE, merge_changes, partitions_of
 from cartilha.silver.student_table import upsert_events
-from cartilha.silver.students import LITERATE, clean_students, result_changes
+from cartilha.silver.students import clean_students, result_changes
 from cartilha.silver.targets import targets_in_force
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table
+from cartilha.sources.tables import BATCH, Table, with_batch_id
 from cartilha.streaming.runner import Schedule, start_stream
 
 
+class Ledger(NamedTuple):
+    """A table of the results that each batch made count (``sign`` 1) and of those that they displaced (-1).
+
+    It is only ever appended to. A student's standing result is the best of those that it lists.
+    """
+
+    table: Table
+    cutoff: float = LITERACY_CUTOFF
+
+    def record(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Enter a batch of events and return its entries; a batch that is offered again gives the same ones."""
+        measured = events.select(*STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno")
+        with cached(clean_students(measured, self.cutoff)) as challengers:
+            entry = with_batch_id(challengers.withColumn("sign", F.lit(1)), batch_id)
+            self.table.create_if_missing(entry.schema, ["ano", BATCH])
+            entries = self.table.read_partitions(partitions_of(challengers, ["ano"]))
+            earlier = entries.where((F.col("sign") == 1) & (F.col(BATCH) < batch_id)).select(measured.columns)
+            standing = clean_students(matching_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
+            self.table.append_batch(result_changes(standing, challengers), batch_id)
+        return self.table.read().where(F.col(BATCH) == batch_id)
+
+
 def start_student_upserts(events: DataFrame, students: Table, schedule: Schedule) -> StreamingQuery:
     """Merge every batch of measurements into the stored Silver students."""
     return start_stream(events, lambda batch, _: upsert_events(students, batch), schedule)
 
 
 def start_live_indicator(
-    events: DataFrame, directory: DataFrame, ledger: Table, indicator: Table, schedule: Schedule
+    events: DataFrame, directory: DataFrame, ledger: Ledger, indicator: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Keep the indicator of each state, null if unknown, and year, counting each streamed student once."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        per_municipality = _net_changes(_record_changes(ledger, batch, batch_id), "id_municipio", "ano")
+        per_municipality = net_tally(ledger.record(batch, batch_id), "id_municipio", "ano")
         per_state = per_municipality.join(known_places(directory, "sigla_uf"), "id_municipio", "left")
         _apply_net_changes(indicator, add_up(per_state, "sigla_uf", "ano"), ["sigla_uf", "ano"], batch_id)
 
-    return start_stream(events, update, schedule, fills=[ledger, indicator])
+    return start_stream(events, update, schedule, fills=[ledger.table, indicator])
 
 
 def start_target_alerts(
     events: DataFrame,
     targets: DataFrame,
-    ledger: Table,
+    ledger: Ledger,
     networks: Table,
     alerts: Table,
     schedule: Schedule,
@@ -51,48 +74,20 @@ def start_target_alerts(
 
     ``networks`` holds the running tally of every network. A batch looks again only at those that it changed.
     """
-    network = ["id_municipio", "rede", "ano"]
+    network, goals = ["id_municipio", "rede", "ano"], targets_in_force(targets, "municipio")
+    is_open = (F.col("students") >= min_students) & (F.col("rate") < F.col("target"))
+    shortfall = (F.col("target") - F.col("rate")).alias("shortfall")
+    cleared = (~is_open.eqNullSafe(True)).alias(DELETE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = _record_changes(ledger, batch, batch_id).where(present(*network))
-        _apply_net_changes(networks, _net_changes(changes, *network), network, batch_id)
+        changes = ledger.record(batch, batch_id).where(present(*network))
+        _apply_net_changes(networks, net_tally(changes, *network), network, batch_id)
         changed = changes.select(*network).distinct().join(networks.read(), network, "left")
-        is_open = (F.col("students") >= min_students) & (F.col("rate") < F.col("target"))
-        verdicts = changed.withColumnRenamed("ano", "ano_meta").join(targets_in_force(targets, "municipio"), TARGET_KEY)
-        shortfall = (F.col("target") - F.col("rate")).alias("shortfall")
-        cleared = (~is_open.eqNullSafe(True)).alias(DELETE)
-        rows = verdicts.select(*TARGET_KEY, "target", "students", "rate", shortfall, cleared)
-        merge_changes(alerts, rows, TARGET_KEY, ["ano_meta"])
-
-    return start_stream(events, update, schedule, fills=[ledger, networks, alerts])
+        compared = changed.withColumnRenamed("ano", "ano_meta").join(goals, TARGET_KEY)
+        verdicts = compared.select(*TARGET_KEY, "target", "students", "rate", shortfall, cleared)
+        merge_changes(alerts, verdicts, TARGET_KEY, ["ano_meta"])
 
-
-def _record_changes(ledger: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append to the ledger the results that this batch makes count and those that it displaces, and return them.
-
-    The ledger is never rewritten. A student's standing result is the best of those that it lists.
-    """
-    measured = batch.select(*STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno")
-    with cached(clean_students(measured)) as challengers:
-        entry = challengers.withColumns({"sign": F.lit(1), BATCH: F.lit(batch_id).cast("bigint")})
-        ledger.create_if_missing(entry.schema, ["ano", BATCH])
-        earlier = (
-            read_partitions(ledger, partitions_of(challengers, ["ano"]))
-            .where((F.col("sign") == 1) & (F.col(BATCH) < batch_id))
-            .join(challengers.select(*STUDENT_KEY), list(STUDENT_KEY), "left_semi")
-        )
-        ledger.append_batch(result_changes(clean_students(earlier.select(measured.columns)), challengers), batch_id)
-    return ledger.read().where(F.col(BATCH) == batch_id)
-
-
-def _net_changes(changes: DataFrame, *group: str) -> DataFrame:
-    """The tally of signed results: what each group gains, less what it loses."""
-    sign = F.col("sign")
-    return changes.groupBy(*group).agg(
-        F.sum(sign).alias("students"),
-        F.sum(sign * F.col(LITERATE).cast("int")).alias("literate"),
-        F.sum(sign * F.col("proficiencia")).alias("score_sum"),
-    )
+    return start_stream(events, update, schedule, fills=[ledger.table, networks, alerts])
 
 
 def _apply_net_changes(table: Table, net: DataFrame, key: Sequence[str], batch_id: int) -> None:
@@ -100,12 +95,15 @@ def _apply_net_changes(table: Table, net: DataFrame, key: Sequence[str], batch_i
 
     Each row names the last batch that it includes, so a batch that is offered again is not added twice.
     """
-    tally_rows = [*key, *TALLY_COLUMNS, rate(), mean_score(), F.lit(batch_id).cast("bigint").alias(BATCH)]
-    table.create_if_missing(net.select(tally_rows).schema, ["ano"])
-    stored = table.read().select(*key, F.struct(*TALLY_COLUMNS, BATCH).alias("stored"))
+
+    def as_stored(tallies: DataFrame) -> DataFrame:
+        return with_batch_id(tallies.select(*key, *TALLY_COLUMNS, rate(), mean_score()), batch_id)
+
+    table.create_if_missing(as_stored(net).schema, ["ano"])
+    stored = F.col("stored")
     totals = (
-        join_null_safe(net, stored, key, "left")
-        .where(F.col("stored").isNull() | (F.col("stored")[BATCH] < batch_id))
-        .withColumns({name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in TALLY_COLUMNS})
+        join_null_safe(net, table.read().select(*key, F.struct(*TALLY_COLUMNS, BATCH).alias("stored")), key, "left")
+        .where(stored.isNull() | (stored[BATCH] < batch_id))
+        .withColumns({name: F.col(name) + F.zeroifnull(stored[name]) for name in TALLY_COLUMNS})
     )
-    merge_changes(table, totals.select(*tally_rows, (F.col("students") <= 0).alias(DELETE)), key, ["ano"])
+    merge_changes(table, as_stored(totals).withColumn(DELETE, F.col("students") <= 0), key, ["ano"])

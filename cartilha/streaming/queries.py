@@ -1,4 +1,8 @@
-"""Ready-made streaming jobs. Each streams a table of a source folder to its end into a scratch lake."""
+"""Ready-made streaming jobs. Each takes in what is new, updates its stored tables and returns their content.
+
+``data`` is a folder of source tables, or a lake with a landing folder; see ``cartilha.workspace``.
+``options`` go to the function that starts the stream.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,115 +10,110 @@ from pyspark.sql import functions as F
 from cartilha.domain import LANDED_EVENTS, STUDENT_KEY
 from cartilha.gold.targets import TARGET_KEY
 from cartilha.operators.reshape import union_aligned
-from cartilha.silver.student_table import write_students
-from cartilha.silver.students import LITERATE, unite_results, usable_results
-from cartilha.sources.folder import stream_table
+from cartilha.silver.student_table import upsert_outcomes
+from cartilha.silver.students import LITERATE
 from cartilha.sources.landing import EVENT_FIELDS
 from cartilha.sources.tables import BATCH
 from cartilha.streaming import activity, deliveries, ingest, live, retests
-from cartilha.streaming.runner import Schedule
-from cartilha.workspace import FolderWorkspace
+from cartilha.workspace import Data, workspace
 
 
-def event_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def event_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """Ingest the landed files under the declared schema, and return the Bronze events."""
-    work, files, schedule = _open(spark, folder, "landing_eventos")
+    work = workspace(spark, data)
     table = work.lake.bronze[LANDED_EVENTS]
-    ingest.ingest_events(files, table, schedule)
+    ingest.ingest_events(work.landed_files(streaming=True), table, work.schedule(LANDED_EVENTS))
     return table.read().select("arquivo", *EVENT_FIELDS)
 
 
-def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def event_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """Validate the landed files, and return the status under which each was stored."""
-    work, files, schedule = _open(spark, folder, "landing_eventos")
+    work = workspace(spark, data)
+    files, schedule = work.landed_files(streaming=True), work.schedule("event_quarantine")
     accepted, quarantine = work.lake.silver["eventos_accepted"], work.lake.silver["eventos_quarantine"]
     ingest.start_quarantine(files, accepted, quarantine, schedule).awaitTermination()
     both = union_aligned([quarantine.read(), accepted.read().withColumn("status", F.lit("accepted"))])
     return both.select("arquivo", "status", "field_name")
 
 
-def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def event_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct events, each with how often it was delivered."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
+    work = workspace(spark, data)
     table = work.lake.silver["eventos_distinct"]
-    deliveries.start_event_dedup(events, table, schedule).awaitTermination()
+    deliveries.start_event_dedup(work.event_stream(), table, work.schedule("event_dedup")).awaitTermination()
     return table.read().drop("event_day")
 
 
-def late_events(spark: SparkSession, folder: str) -> DataFrame:
+def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
     """How many measurements of each test day came early, on time and late."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("late_events")
     counts, late_rows = work.lake.ops["event_delays"], work.lake.silver["eventos_late"]
-    deliveries.start_delay_tracking(events, counts, late_rows, schedule).awaitTermination()
+    deliveries.start_delay_tracking(events, counts, late_rows, schedule, **options).awaitTermination()
     return deliveries.delays_per_day(counts.read())
 
 
-def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_activity(spark: SparkSession, data: Data) -> DataFrame:
     """The measurements of each state and hour."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("hourly_activity")
     table = work.lake.gold["hourly_activity"]
-    activity.start_hourly_activity(events, work.directory(), table, schedule).awaitTermination()
+    activity.start_hourly_activity(events, work.directory(), table, schedule, work.cutoff).awaitTermination()
     return table.read().drop(activity.WEEK)
 
 
-def rolling_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each region's share of measurements reaching the cutoff over rolling weeks."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
-    table = work.lake.gold["rolling_indicator"]
-    activity.start_rolling_indicator(events, work.directory(), table, schedule).awaitTermination()
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("rolling_indicator")
+    directory, table = work.directory(), work.lake.gold["rolling_indicator"]
+    activity.start_rolling_indicator(events, directory, table, schedule, work.cutoff, **options).awaitTermination()
     return table.read().drop(activity.WEEK)
 
 
-def assessment_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def assessment_sessions(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipality's testing sessions."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("assessment_sessions")
     slots = work.lake.silver["session_slots"]
-    activity.start_session_slots(events, slots, schedule).awaitTermination()
-    return activity.assessment_sessions(slots.read())
+    activity.start_session_slots(events, slots, schedule, work.cutoff, **options).awaitTermination()
+    return activity.assessment_sessions(slots.read(), **options)
 
 
-def retest_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def retest_pairs(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The tests of a student that lie within a week of each other, with the change of verdict."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("retest_pairs")
     tests, pairs = work.lake.silver["distinct_tests"], work.lake.gold["retest_pairs"]
-    retests.start_retest_matching(events, tests, pairs, schedule).awaitTermination()
+    retests.start_retest_matching(events, tests, pairs, schedule, work.cutoff, **options).awaitTermination()
     return pairs.read().drop(BATCH)
 
 
-def live_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def live_indicator(spark: SparkSession, data: Data) -> DataFrame:
     """The indicator of each state from the streamed students."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
-    ledger, table = work.lake.silver["live_indicator_ledger"], work.lake.gold["live_indicator"]
+    work = workspace(spark, data)
+    events, schedule = work.event_stream(), work.schedule("live_indicator")
+    ledger = live.Ledger(work.lake.silver["live_indicator_ledger"], work.cutoff)
+    table = work.lake.gold["live_indicator"]
     live.start_live_indicator(events, work.directory(), ledger, table, schedule).awaitTermination()
     return table.read().select("sigla_uf", "ano", "students", "literate", "rate", "mean_score")
 
 
-def target_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def target_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The municipal networks whose streamed students fall short of their target."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
-    ledger = work.lake.silver["target_alerts_ledger"]
+    work = workspace(spark, data)
+    events, targets, schedule = work.event_stream(), work.targets("municipio"), work.schedule("target_alerts")
+    ledger = live.Ledger(work.lake.silver["target_alerts_ledger"], work.cutoff)
     networks, alerts = work.lake.gold["live_networks"], work.lake.gold["target_alerts"]
-    live.start_target_alerts(events, work.targets("municipio"), ledger, networks, alerts, schedule).awaitTermination()
+    live.start_target_alerts(events, targets, ledger, networks, alerts, schedule, **options).awaitTermination()
     return alerts.read().select(*TARGET_KEY, "target", "students", "rate", "shortfall")
 
 
-def student_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the historical students, stream the measurements into them, and return each measured student."""
-    work, events, schedule = _open(spark, folder, "alunos_streaming")
-    table, key = work.lake.silver["alunos"], list(STUDENT_KEY)
-    write_students(unite_results(work.raw("alunos")), table)
-    live.start_student_upserts(events, table, schedule).awaitTermination()
-    measured = usable_results(work.raw("alunos_streaming")).select(key).distinct()
-    at_start = table.read_version(0).join(measured, key, "left_semi").select(*key, F.lit(True).alias("was_stored"))
-    action = F.when(F.col("origin") == "batch", "unchanged").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return (
-        table.read()
-        .join(measured, key, "left_semi")
-        .join(at_start, key, "left")
-        .select(*key, "id_municipio", "rede", "proficiencia", "peso_aluno", LITERATE, action.alias("merge_action"))
+def student_upserts(spark: SparkSession, data: Data) -> DataFrame:
+    """Stream the measurements into the stored students, and return what became of each measured student."""
+    work = workspace(spark, data)
+    table = work.student_table()
+    live.start_student_upserts(work.event_stream(), table, work.schedule("student_upserts")).awaitTermination()
+    return upsert_outcomes(table, work.raw("alunos_streaming")).select(
+        *STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno", LITERATE, "merge_action"
     )
-
-
-def _open(spark: SparkSession, folder: str, table: str) -> tuple[FolderWorkspace, DataFrame, Schedule]:
-    work = FolderWorkspace(spark, folder)
-    return work, stream_table(spark, folder, table), Schedule(work.lake.checkpoint(table))

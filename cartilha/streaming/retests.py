@@ -1,57 +1,53 @@
 """Measurements of the same student taken close together."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.functions.nulls import present
-from cartilha.operators.joins import band_join
+from cartilha.functions.nulls import where_parsed
+from cartilha.functions.times import MICROS_PER_DAY
+from cartilha.operators.joins import band_join, matching_keys, sharing_a_key
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import event_time
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table
+from cartilha.sources.tables import BATCH, Table, with_batch_id
 from cartilha.streaming.runner import Schedule, start_stream
 
 
 def start_retest_matching(
-    events: DataFrame, tests: Table, pairs: Table, schedule: Schedule, within: timedelta = timedelta(days=7)
+    events: DataFrame, tests: Table, pairs: Table, schedule: Schedule, cutoff: float = LITERACY_CUTOFF, days: int = 7
 ) -> StreamingQuery:
-    """Append to ``pairs`` every two tests of one student and year that lie at most ``within`` apart.
+    """Append to ``pairs`` every two tests of one student and year that lie at most ``days`` apart.
 
     ``tests`` keeps each distinct test. A pair is found, once, by the batch that brings the last of its two
     tests, which looks only at the stored tests near it in time.
     """
-    reach = within // timedelta(microseconds=1)
-    taken = (
-        usable_results(events)
-        .select(*STUDENT_KEY, F.unix_micros(event_time()).alias("micros"), F.col("proficiencia").alias("score"))
-        .where(present("micros"))
-    )
+    reach = days * MICROS_PER_DAY
+    timed = where_parsed(usable_results(events).withColumn("micros", F.unix_micros(event_time())), "micros")
+    taken = timed.select(*STUDENT_KEY, "micros", F.col("proficiencia").alias("score"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        tests.create_if_missing(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).schema, [BATCH])
-        with cached(batch.distinct()) as delivered:
+        tests.create_if_missing(with_batch_id(batch, batch_id).schema, [BATCH])
+        with cached(batch.distinct()) as delivered, cached(delivered.select(*STUDENT_KEY).distinct()) as students:
             earliest, latest = delivered.agg(F.min("micros") - reach, F.max("micros") + reach).first()
             is_near = F.col("micros").between(earliest, latest)
             tests.append_batch(delivered.join(tests.read().where(is_near), taken.columns, "left_anti"), batch_id)
-        pairs.append_batch(_pairs_completed_by(tests.read().where(is_near), batch_id, reach), batch_id)
+            of_these_students = matching_keys(tests.read().where(is_near), students, STUDENT_KEY)
+            with cached(sharing_a_key(of_these_students, STUDENT_KEY)) as retested:
+                pairs.append_batch(_pairs_completed_by(retested, batch_id, reach, cutoff), batch_id)
 
     return start_stream(taken, match, schedule, fills=[tests, pairs])
 
 
-def _pairs_completed_by(tests: DataFrame, batch_id: int, reach: int) -> DataFrame:
+def _pairs_completed_by(tests: DataFrame, batch_id: int, reach: int, cutoff: float) -> DataFrame:
     new = tests.where(F.col(BATCH) == batch_id).drop(BATCH)
-    others = tests.join(new.select(*STUDENT_KEY).distinct(), list(STUDENT_KEY), "left_semi").withColumnsRenamed(
-        {"micros": "other_micros", "score": "other_score"}
-    )
+    others = tests.withColumnsRenamed({"micros": "other_micros", "score": "other_score"})
     gap = F.col("other_micros") - F.col("micros")
     one = F.struct("micros", "score")
     other = F.struct(F.col("other_micros").alias("micros"), F.col("other_score").alias("score"))
     first, second = F.least(one, other), F.greatest(one, other)
-    was_literate, is_literate = first["score"] >= LITERACY_CUTOFF, second["score"] >= LITERACY_CUTOFF
+    was_literate, is_literate = first["score"] >= cutoff, second["score"] >= cutoff
     return (
         band_join(new, others, STUDENT_KEY, ("micros", "other_micros"), reach)
         # Two new tests meet from both sides; only the meeting in which the other one is later is kept.

@@ -1,65 +1,140 @@
 """Where a query finds its inputs and leaves its tables.
 
-A report can run in two ways. Given a :class:`Lake`, it reads the stored Bronze and Silver tables and writes
-into that lake. Given the path of a source folder, it cleans what it needs on the fly and writes into a new
-scratch lake, which suits one-off questions.
+Most queries can run in two ways. On a lake, they read the stored Bronze and Silver tables and write into that
+lake. On the path of a source folder, they clean what they need on the fly and write into a new scratch lake,
+which suits one-off questions.
 """
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.bronze.ingest import LINEAGE_COLUMNS
-from cartilha.domain import EARLIER_EVENTS, EVENT_TABLES, STUDENT_KEY, target_table
+from cartilha.domain import EARLIER_EVENTS, EVENT_TABLES, LITERACY_CUTOFF, STUDENT_KEY, target_table
+from cartilha.gold.build import INDICATOR, write_indicator
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.indicators import municipality_directory
-from cartilha.silver.students import BEST_RESULT, clean_students
+from cartilha.silver.student_table import write_students
+from cartilha.silver.students import BEST_RESULT, clean_students, unite_results
 from cartilha.silver.targets import long_targets
-from cartilha.sources.folder import read_table
+from cartilha.sources.folder import read_table, stream_table
 from cartilha.sources.lake import Lake
+from cartilha.sources.landing import RECEIVED_EVENT_SCHEMA, Landing, parse_events
+from cartilha.sources.scratch import small_frame
+from cartilha.sources.tables import Table
+from cartilha.streaming.runner import Schedule
 
-type Data = str | Lake
+_LANDED_FILES = "landing_eventos"
 
 
-class LakeWorkspace:
-    """Inputs from the stored tables of a lake."""
+class Workspace(ABC):
+    """The inputs of the queries, and the ``lake`` that takes their tables."""
 
-    def __init__(self, lake: Lake):
-        self.lake = lake
+    lake: Lake
+    cutoff: float = LITERACY_CUTOFF
+    continuous: bool = False
 
-    def raw(self, name: str) -> DataFrame:
-        """A source table as its publisher gave it. The earlier events come with those that landed since."""
-        bronze = self.lake.bronze
-        parts = [table for table in EVENT_TABLES if bronze[table].exists()] if name == EARLIER_EVENTS else []
-        return union_aligned(bronze[table].read() for table in parts or [name]).drop("arquivo", *LINEAGE_COLUMNS)
+    @abstractmethod
+    def loaded(self, name: str) -> DataFrame:
+        """A source table, with the lineage columns if it has any. ``alunos_streaming`` gives all ingested events."""
 
+    @abstractmethod
     def students(self, down_to: str = "id_municipio") -> DataFrame:
         """The Silver students, located at least ``down_to`` ``id_municipio``, ``rede`` or ``id_escola``."""
-        return self.lake.silver["alunos"].read()
 
+    @abstractmethod
     def targets(self, *levels: str) -> DataFrame:
-        """The Silver targets of the given levels."""
-        targets = self.lake.silver["metas"].read()
-        return targets.where(targets["abrangencia"].isin(*levels))
+        """The targets of the given levels, with a row per target year."""
+
+    @abstractmethod
+    def landed_files(self, streaming: bool) -> DataFrame:
+        """The name, arrival and text of each landed file."""
+
+    @abstractmethod
+    def event_stream(self) -> DataFrame:
+        """The measurement events as a stream."""
+
+    def raw(self, name: str) -> DataFrame:
+        """A source table as its publisher gave it."""
+        return self.loaded(name).drop(*LINEAGE_COLUMNS)
+
+    def student_table(self) -> Table:
+        """The table of the Silver students, written from the history first if it is missing."""
+        table = self.lake.silver["alunos"]
+        if not table.exists():
+            write_students(unite_results(self.loaded("alunos")), table)
+        return table
+
+    def indicator_table(self) -> Table:
+        """The table of the Gold indicator, written from the stored students first if it is missing."""
+        table = self.lake.gold[INDICATOR]
+        if not table.exists():
+            write_indicator(self.student_table().read(), self.directory(), table)
+        return table
 
     def directory(self) -> DataFrame:
         """The register of municipalities."""
         return municipality_directory(self.raw("diretorio_municipio"))
 
+    def schedule(self, stream_name: str) -> Schedule:
+        return Schedule(self.lake.checkpoint(stream_name), self.continuous)
+
+
+class LakeWorkspace(Workspace):
+    """The stored tables of a lake. Streams follow its ``landing`` folder, and run on if ``continuous``."""
+
+    def __init__(self, lake: Lake, landing: Landing | None = None, continuous: bool = False):
+        self.lake = lake
+        self.continuous = continuous
+        self._landing = landing
+
+    @cached_property
+    def cutoff(self) -> float:
+        """The cutoff that the Silver students were flagged with, so that all reports agree with them."""
+        students = self.lake.silver["alunos"]
+        return students.layout().properties["cutoff"] if students.exists() else LITERACY_CUTOFF
+
+    def loaded(self, name: str) -> DataFrame:
+        bronze = self.lake.bronze
+        if name != EARLIER_EVENTS:
+            return bronze[name].read()
+        no_events = small_frame(self.lake.spark, [], RECEIVED_EVENT_SCHEMA)
+        stored = [bronze[table].read() for table in EVENT_TABLES if bronze[table].exists()]
+        return union_aligned([no_events, *stored]).drop("arquivo")
+
+    def students(self, down_to: str = "id_municipio") -> DataFrame:
+        return self.lake.silver["alunos"].read()
+
+    def targets(self, *levels: str) -> DataFrame:
+        return self.lake.silver["metas"].read().where(F.col("abrangencia").isin(*levels))
+
+    def landed_files(self, streaming: bool) -> DataFrame:
+        if self._landing is None:
+            raise ValueError("This query reads landed files, but no landing folder was given.")
+        return self._landing.stream(self.lake.spark) if streaming else self._landing.read(self.lake.spark)
+
+    def event_stream(self) -> DataFrame:
+        return parse_events(self.landed_files(streaming=True)).select(RECEIVED_EVENT_SCHEMA.names)
 
-class FolderWorkspace:
-    """The same inputs as :class:`LakeWorkspace` offers, computed from a folder of source tables."""
+
+class FolderWorkspace(Workspace):
+    """A folder of source tables, with the events in ``alunos_streaming`` and the files in ``landing_eventos``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     @cached_property
     def lake(self) -> Lake:
         return Lake.scratch(self._spark)
 
-    def raw(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._folder, name)
+    def loaded(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._folder, name)
+        return self._tables[name]
 
     def students(self, down_to: str = "id_municipio") -> DataFrame:
         # A later tie-breaker cannot change an earlier one, so unneeded ones are neither read nor shuffled.
@@ -69,9 +144,18 @@ class FolderWorkspace:
     def targets(self, *levels: str) -> DataFrame:
         return long_targets({level: self.raw(target_table(level)) for level in levels})
 
-    def directory(self) -> DataFrame:
-        return municipality_directory(self.raw("diretorio_municipio"))
+    def landed_files(self, streaming: bool) -> DataFrame:
+        return stream_table(self._spark, self._folder, _LANDED_FILES) if streaming else self.raw(_LANDED_FILES)
+
+    def event_stream(self) -> DataFrame:
+        return stream_table(self._spark, self._folder, EARLIER_EVENTS)
+
+
+type Data = str | Lake | Workspace
 
 
-def workspace(spark: SparkSession, data: Data) -> LakeWorkspace | FolderWorkspace:
+def workspace(spark: SparkSession, data: Data) -> Workspace:
+    """The workspace of a source folder or of a lake."""
+    if isinstance(data, Workspace):
+        return data
     return LakeWorkspace(data) if isinstance(data, Lake) else FolderWorkspace(spark, data)
