@@ -8,6 +8,9 @@ Source columns keep their Portuguese names: ``id_aluno`` (student), ``ano`` (yea
 # A child with at least this score counts as literate.
 LITERACY_CUTOFF = 743
 
+# The range in which scores normally lie.
+SCORE_SCALE = (400, 950)
+
 # The grade that sits the assessment.
 ASSESSED_GRADE = 2
 

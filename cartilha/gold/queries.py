@@ -80,6 +80,17 @@ def decline_streaks(spark: SparkSession, data: Data, **options) -> DataFrame:
     return trends.decline_streaks(municipal_years(workspace(spark, data).students()), **options)
 
 
+def change_decomposition(spark: SparkSession, data: Data) -> DataFrame:
+    """How much of each state's yearly change is progress within its municipalities, and how much a shift of mix."""
+    work = workspace(spark, data)
+    return trends.change_decomposition(work.students(), work.directory())
+
+
+def grade_repeaters(spark: SparkSession, data: Data) -> DataFrame:
+    """The children of each municipality who repeat the grade, and how many of them catch up."""
+    return trends.grade_repeaters(workspace(spark, data).students())
+
+
 def trend_projection(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipal network's trend carried on to 2030, against that year's target."""
     work = workspace(spark, data)

@@ -5,10 +5,11 @@ A state or a year can hold any number of municipalities, so none of this uses a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import percent
+from cartilha.functions.years import year_before
 from cartilha.gold.tallies import located, municipal_years, rate
 from cartilha.operators.ordering import neighbour_totals, running_totals, with_standing
 
@@ -24,14 +25,12 @@ def municipality_ranking(students: DataFrame, directory: DataFrame, min_students
     # Everyone enters two leagues, the state's and the nation's (null), so that one sort ranks them all.
     entries = entrants.withColumn("league", F.explode(F.array("sigla_uf", F.lit(None))))
     rank, national = F.col("higher") + 1, F.col("league").isNull()
-    over_years = Window.partitionBy("id_municipio").orderBy("ano")
-    rank_before = F.when(F.lag("ano").over(over_years) == F.col("ano") - 1, F.lag("state_rank").over(over_years))
     return (
         with_standing(entries, ["league", "ano"], "rate")
         .repartition("id_municipio")
         .groupBy(*entrants.columns)
         .agg(F.max(F.when(national, rank)).alias("national_rank"), F.max(F.when(~national, rank)).alias("state_rank"))
-        .withColumn("places_gained", rank_before - F.col("state_rank"))
+        .withColumn("places_gained", year_before("state_rank", "id_municipio") - F.col("state_rank"))
     )
 
 

@@ -1,11 +1,14 @@
-"""How the indicator moves over the years. Windows here span the years of one municipality."""
+"""How the indicator moves over the years. Windows here hold one row per year."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import TARGET_YEARS
-from cartilha.functions.numbers import clamp
-from cartilha.gold.tallies import municipal_years, network_years, rate
+from cartilha.functions.nulls import present
+from cartilha.functions.numbers import clamp, percent
+from cartilha.functions.years import year_before
+from cartilha.gold.tallies import located, municipal_years, network_years, rate
+from cartilha.silver.students import LITERATE
 from cartilha.silver.targets import targets_in_force
 
 
@@ -31,10 +34,9 @@ def indicator_evolution(yearly: DataFrame) -> DataFrame:
 def decline_streaks(yearly: DataFrame, min_falls: int = 2) -> DataFrame:
     """The longest runs of calendar years in which a municipality's indicator fell, if ``min_falls`` or longer."""
     over_years = Window.partitionBy("id_municipio").orderBy("ano")
-    follows_directly = F.lag("ano").over(over_years) == F.col("ano") - 1
     falls = (
         yearly.select("id_municipio", "ano", rate())
-        .withColumn("rate_before", F.when(follows_directly, F.lag("rate").over(over_years)))
+        .withColumn("rate_before", year_before("rate", "id_municipio"))
         .where("rate < rate_before")
     )
     # Within a streak the year and the number of falls so far rise together, so their difference names it.
@@ -72,3 +74,56 @@ def trend_projection(
     )
     goals = targets_in_force(targets, "municipio").where(F.col("ano_meta") == horizon).select(*network, "target")
     return lines.join(goals, network, "left").withColumn("gap", F.col("projected_rate") - F.col("target"))
+
+
+def change_decomposition(students: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each state's change of indicator since the year before, split in two by Kitagawa's (1955) method.
+
+    ``within_municipalities`` is the changes of its municipalities, each weighted by its mean share of the state's
+    students. ``from_composition`` is the rest: students shifting between municipalities, or some going untested.
+    """
+    municipalities = municipal_years(students).withColumns(
+        {
+            "change": rate() - year_before(rate(), "id_municipio"),
+            "students_before": year_before("students", "id_municipio"),
+        }
+    )
+    change = rate() - year_before(rate(), "sigla_uf")
+    within = (F.col("by_new_size") / F.col("students") + F.col("by_old_size") / year_before("students", "sigla_uf")) / 2
+    return (
+        located(municipalities, directory, "sigla_uf")
+        .groupBy("sigla_uf", "ano")
+        .agg(
+            F.sum("students").alias("students"),
+            F.sum("literate").alias("literate"),
+            F.zeroifnull(F.sum(F.col("change") * F.col("students"))).alias("by_new_size"),
+            F.zeroifnull(F.sum(F.col("change") * F.col("students_before"))).alias("by_old_size"),
+        )
+        .select("sigla_uf", "ano", rate(), change.alias("rate_change"), within.alias("within_municipalities"))
+        .where(present("rate_change"))
+        .withColumn("from_composition", F.col("rate_change") - F.col("within_municipalities"))
+    )
+
+
+def grade_repeaters(students: DataFrame) -> DataFrame:
+    """Per municipality and year, the ``repeaters``: its students who were also assessed, anywhere, the year before.
+
+    ``recovered`` are those of them who were ``below_before`` and are literate now.
+    """
+    repeats = students.withColumns(
+        {
+            "gain": F.col("proficiencia") - year_before("proficiencia", "id_aluno"),
+            "was_below": ~year_before(LITERATE, "id_aluno"),
+        }
+    )
+    return (
+        repeats.where(present("id_municipio", "gain"))
+        .groupBy("id_municipio", "ano")
+        .agg(
+            F.count("*").alias("repeaters"),
+            F.avg("gain").alias("mean_gain"),
+            F.count_if("was_below").alias("below_before"),
+            F.count_if(F.col("was_below") & F.col(LITERATE)).alias("recovered"),
+        )
+        .withColumn("recovery_rate", percent("recovered", "below_before"))
+    )

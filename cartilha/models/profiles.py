@@ -30,7 +30,7 @@ def municipality_profiles(students: DataFrame, profiles: int = 5, min_students:
     traits = {"rate": F.col("rate"), "score_sd": F.col("score_sd"), "size": F.log("students")}
     moments = [F.struct(F.avg(trait).alias("mean"), F.stddev_pop(trait).alias("sd")) for trait in traits.values()]
     count, *scales = municipalities.agg(F.count("*"), *moments).first()
-    if not count:
+    if not count or all(map(_is_constant, scales)):
         return municipalities.withColumn("profile_id", F.lit(0))
 
     standardised = dict(zip(traits, map(_standardise, traits.values(), scales), strict=True))
@@ -41,13 +41,17 @@ def municipality_profiles(students: DataFrame, profiles: int = 5, min_students:
         .select(feature_vector(standardised))
     )
     model = KMeans(k=profiles, seed=seed, maxIter=50, tol=0.02).fit(points)
-    by_rate = sorted(range(len(model.clusterCenters())), key=[tuple(c) for c in model.clusterCenters()].__getitem__)
+    centres = model.clusterCenters()
+    by_rate = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     profile_id = (F.array_position(F.lit(by_rate), F.col("prediction")) - 1).cast("int")
     return model.transform(municipalities.select("*", feature_vector(standardised))).select(
         *municipalities.columns, profile_id.alias("profile_id")
     )
 
 
+def _is_constant(scale: Row) -> bool:
+    return scale.sd <= 1e-9 * max(1.0, abs(scale.mean))
+
+
 def _standardise(trait: Column, scale: Row) -> Column:
-    is_constant = scale.sd <= 1e-9 * max(1.0, abs(scale.mean))
-    return F.lit(0.0) if is_constant else (trait - scale.mean) / scale.sd
+    return F.lit(0.0) if _is_constant(scale) else (trait - scale.mean) / scale.sd

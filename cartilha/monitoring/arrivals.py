@@ -1,11 +1,16 @@
-"""The volume and the shape of incoming events."""
+"""The volume, the shape and the scores of incoming events."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cartilha.domain import SCORE_SCALE
 from cartilha.functions.json import json_members
+from cartilha.functions.numbers import clamp
 from cartilha.functions.times import MICROS_PER_HOUR, period_number
+from cartilha.gold.tallies import known_places
+from cartilha.operators.joins import lookup
+from cartilha.silver.students import usable_results
 from cartilha.sources.landing import EVENT_SCHEMA
 
 _HOURS_PER_WEEK = 7 * 24
@@ -73,3 +78,33 @@ def schema_drift(files: DataFrame) -> DataFrame:
         .agg(F.sum("files").alias("file_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("status", status)
     )
+
+
+def score_drift(results: DataFrame, directory: DataFrame, band_width: int = 50, threshold: float = 0.25) -> DataFrame:
+    """Per state and year with both sources: whether streamed scores are distributed unlike the historical ones.
+
+    ``results`` come from ``unite_results``. ``stability_index`` is the population stability index over score bands.
+    Small samples differ by chance, so a state has ``drifted`` only if its index exceeds ``threshold`` by three
+    times the index that chance alone would give.
+    """
+    band = F.floor(clamp(F.col("proficiencia"), *SCORE_SCALE) / band_width).alias("band")
+    # Half a result more in every band keeps the logarithm finite.
+    batch, stream = F.col("batch") + 0.5, F.col("stream") + 0.5
+    contrast = F.log(stream / batch)
+    index = F.sum(stream * contrast) / F.sum(stream) - F.sum(batch * contrast) / F.sum(batch)
+    by_chance = (F.col("bands") - 1) * (1 / F.col("batch_results") + 1 / F.col("stream_results"))
+    return (
+        lookup(usable_results(results), known_places(directory, "sigla_uf"), ["id_municipio"], "inner")
+        .groupBy("sigla_uf", "ano", band)
+        .agg(*[F.count_if(F.col("origin") == origin).alias(origin) for origin in ("batch", "stream")])
+        .groupBy("sigla_uf", "ano")
+        .agg(
+            F.sum("batch").alias("batch_results"),
+            F.sum("stream").alias("stream_results"),
+            index.alias("stability_index"),
+            F.count("*").alias("bands"),
+        )
+        .where("batch_results > 0 AND stream_results > 0")
+        .withColumn("drifted", F.col("stability_index") > threshold + 3 * by_chance)
+        .drop("bands")
+    )

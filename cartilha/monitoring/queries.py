@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.monitoring import arrivals, costs
 from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, run_medallion
+from cartilha.silver.students import unite_results
 from cartilha.workspace import Data, workspace
 
 
@@ -17,9 +18,16 @@ def schema_drift(spark: SparkSession, data: Data) -> DataFrame:
     return arrivals.schema_drift(workspace(spark, data).landed_files(streaming=False))
 
 
-def storage_costs(spark: SparkSession, data: Data) -> DataFrame:
+def score_drift(spark: SparkSession, data: Data, **options) -> DataFrame:
+    """Whether each state's streamed scores look like its historical ones of the same year."""
+    work = workspace(spark, data)
+    results = unite_results(work.raw("alunos"), work.raw("alunos_streaming"))
+    return arrivals.score_drift(results, work.directory(), **options)
+
+
+def storage_costs(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Files, bytes, freshness and cost per table and layer of a lake, or of one built from a source folder."""
     lake = workspace(spark, data).lake
     if isinstance(data, str):
         run_medallion(lake, data, manifest=MANIFEST_WITH_EARLIER_EVENTS)
-    return costs.storage_costs(lake)
+    return costs.storage_costs(lake, **options)

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.dedup import Preference, keep_best
+from cartilha.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 SALTS = 16
 
+_KEY_HASH = "_key_hash"
+
 
 def lookup(
     rows: DataFrame,
@@ -48,16 +51,29 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def matching_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in a stored or cached frame. They are not shuffled if its keys measure small."""
-    keys = other.select(*key)
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi").select(rows.columns)
+def narrow_to_keys(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Leave out rows whose key, null included, does not occur in a stored or cached frame, ahead of exact work.
+
+    Keys are compared by a 64-bit hash, so a stray row may stay, but none is lost. The rows are not shuffled if
+    the hashes measure small.
+    """
+    alike_typed = [F.col(name).cast(rows.schema[name].dataType) for name in key]
+    return _having_hash(rows, key, other.select(F.xxhash64(*alike_typed).alias(_KEY_HASH)), max_broadcast_bytes)
+
+
+def narrow_to_repeated_keys(
+    rows: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Leave out rows that are alone with their key, ahead of work on the few others; see :func:`narrow_to_keys`."""
+    repeated = rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count().where("count > 1").drop("count")
+    return _having_hash(rows, key, materialize(repeated), max_broadcast_bytes)
 
 
-def sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose non-null key occurs more than once. Where these are few, costly work can start from them."""
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key)
-    return attach(rows, repeated, key, "left_semi").select(rows.columns)
+def _having_hash(rows: DataFrame, key: Sequence[str], hashes: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    wanted = F.broadcast(hashes) if fits_broadcast(hashes, max_broadcast_bytes) else hashes
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*key)).join(wanted, _KEY_HASH, "left_semi").drop(_KEY_HASH)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Inserting, updating and deleting rows of a stored table by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_null_safe
+from cartilha.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_null_safe, narrow_to_keys
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import Partition, Table
+from cartilha.sources.tables import BATCH, Partition, Table, with_batch_id
 
 # Optional boolean column of a change: the key is to be removed, not written.
 DELETE = "_delete"
@@ -46,6 +46,42 @@ def merge_changes(
         table.replace_partitions(merged, even_if_absent=touched)
 
 
+def accumulate(
+    table: Table,
+    increments: DataFrame,
+    batch_id: int,
+    key: Sequence[str],
+    partition_by: Sequence[str],
+    combine: Mapping[str, Callable[[Column, Column], Column]],
+    derived: Sequence[Column] = (),
+) -> None:
+    """Fold a micro-batch's increments, unique by key, into the stored totals, so that a stream needs no state.
+
+    ``combine`` tells how the stored and the new value of each column give its total. ``derived`` columns, which
+    may include ``DELETE``, are computed from the totals. Each row names the last batch that it includes, so a
+    batch that is offered again is not added twice.
+    """
+
+    def store(totals: DataFrame) -> None:
+        merge_changes(table, with_batch_id(totals.select(*increments.columns, *derived), batch_id), key, partition_by)
+
+    if not table.exists():
+        store(increments)
+        return
+    with cached(increments):
+        known = narrow_to_keys(table.read_partitions(partitions_of(increments, partition_by)), increments, key)
+        earlier = F.col("_earlier")
+        folded = {
+            name: F.when(earlier.isNull(), F.col(name)).otherwise(fold(earlier[name], F.col(name)))
+            for name, fold in combine.items()
+        }
+        store(
+            join_null_safe(increments, known.select(*key, F.struct(*combine, BATCH).alias("_earlier")), key, "left")
+            .where(earlier.isNull() | (earlier[BATCH] < batch_id))
+            .withColumns(folded)
+        )
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """The partitions that the rows fall into: one local value per folder, never per row."""
     values = rows.select(*partition_by).distinct()

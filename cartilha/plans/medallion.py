@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cartilha.bronze.ingest import ingest
-from cartilha.domain import EARLIER_EVENTS, EVENT_TABLES, LANDED_EVENTS, LITERACY_CUTOFF
+from cartilha.domain import EARLIER_EVENTS, LANDED_EVENTS, LITERACY_CUTOFF
 from cartilha.gold.build import build_gold
 from cartilha.plans.run_log import RunLog
-from cartilha.silver.build import write_silver_tables
-from cartilha.silver.checks import check_silver
+from cartilha.silver.build import stored_event_tables, write_silver_tables
+from cartilha.silver.checks import report_checks
 from cartilha.silver.indicators import municipality_directory
 from cartilha.sources.lake import Lake
 from cartilha.sources.manifest import DEFAULT_MANIFEST, Source
@@ -43,26 +43,25 @@ def run_medallion(
         return _counts(ingest(manifest, sources, lake.bronze), "table_name", "row_count")
 
     def load_events() -> dict[str, int]:
+        if landed_files is None:
+            return {}
         schedule = Schedule(lake.checkpoint(LANDED_EVENTS))
         report = ingest_events(landed_files, lake.bronze[LANDED_EVENTS], schedule, run.run_id)
         return {LANDED_EVENTS: report.rows_processed}
 
     def clean() -> dict[str, int]:
-        event_tables = [name for name in EVENT_TABLES if lake.bronze[name].exists()]
-        return _counts(write_silver_tables(raw, lake.silver, event_tables, cutoff), "table_name", "silver_rows")
+        tables = write_silver_tables(raw, lake.silver, stored_event_tables(lake.bronze), cutoff)
+        return _counts(tables, "table_name", "silver_rows")
 
     def check() -> dict[str, int]:
-        return _counts(check_silver(lake.silver, raw("diretorio_municipio")), "check_name", "violations")
+        return _counts(report_checks(lake.silver, raw("diretorio_municipio")), "check_name", "violations")
 
     def aggregate() -> dict[str, int]:
         return build_gold(lake.silver, lake.gold, municipality_directory(raw("diretorio_municipio")))
 
-    run.stage("bronze", load_sources)
-    if landed_files is not None:
-        run.stage("events", load_events)
-    run.stage("silver", clean)
-    run.stage("checks", check)
-    run.stage("gold", aggregate)
+    run.stages(bronze=load_sources, events=load_events)
+    run.stages(silver=clean)
+    run.stages(checks=check, gold=aggregate)
     return run.run_id
 
 

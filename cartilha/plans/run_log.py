@@ -1,18 +1,24 @@
 """A table that records how each stage of each run went."""
 
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from cartilha.session import run_together
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# A stage does its work and returns a count per table or check.
+type Stage = Callable[[], Mapping[str, int]]
+
 _SCHEMA = (
     "run_id string, stage string, status string, started_at timestamp, seconds double, "
     "item string, row_count bigint, error string"
@@ -25,13 +31,17 @@ class RunLog:
     def __init__(self, table: Table, run_id: str | None = None):
         self.run_id = run_id or uuid.uuid4().hex
         self._table = table
+        self._one_writer = threading.Lock()
         self._finished: set[str] = set()
         if run_id and table.exists():
             succeeded = table.read().where((F.col("run_id") == run_id) & (F.col("status") == "succeeded"))
             self._finished = {row.stage for row in succeeded.select("stage").distinct().collect()}
 
-    def stage(self, name: str, work: Callable[[], Mapping[str, int]]) -> None:
-        """Do the work, which returns a count per table or check, and record those counts or its failure."""
+    def stages(self, **stages: Stage) -> None:
+        """Run the named stages side by side, and record the counts or the failure of each."""
+        run_together(self._table.spark, [partial(self._run, name, work) for name, work in stages.items()])
+
+    def _run(self, name: str, work: Stage) -> None:
         if name in self._finished:
             log.info("run %s: stage %s is already done", self.run_id, name)
             return
@@ -40,7 +50,8 @@ class RunLog:
         def record(status: str, counts: Mapping[str, int], error: str | None = None) -> None:
             stage = (self.run_id, name, status, started_at, time.monotonic() - clock)
             lines = [(*stage, item, count, error) for item, count in counts.items() or [(None, None)]]
-            self._table.append(small_frame(self._table.spark, lines, _SCHEMA).coalesce(1))
+            with self._one_writer:
+                self._table.append(small_frame(self._table.spark, lines, _SCHEMA).coalesce(1))
             log.info("run %s: stage %s %s %s", self.run_id, name, status, dict(counts))
 
         try:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import INTENDED_KEYS, NETWORKS, TARGET_YEARS, target_column
+from cartilha.domain import INTENDED_KEYS, NETWORKS, SCORE_SCALE, TARGET_YEARS, target_column
 from cartilha.functions.numbers import percent, with_finite
 from cartilha.operators.joins import orphan_codes
 from cartilha.operators.reshape import union_aligned
@@ -29,9 +29,12 @@ class ForeignKey(NamedTuple):
     directory: str
     directory_column: str
 
+    def listed_codes(self, tables: Tables) -> DataFrame:
+        return tables[self.directory].select(F.col(self.directory_column).alias("code"))
+
 
 _PERCENTAGE = Between(0, 100)
-_RESULT_DOMAINS = {"proficiencia": Between(400, 950), "peso_aluno": Between(0.5, 2), "rede": set(NETWORKS)}
+_RESULT_DOMAINS = {"proficiencia": Between(*SCORE_SCALE), "peso_aluno": Between(0.5, 2), "rede": set(NETWORKS)}
 _INDICATOR_DOMAINS = {"taxa_alfabetizacao": _PERCENTAGE, "rede": set(NETWORKS)}
 
 # Per table and column, the expected range or the set of allowed words.
@@ -142,8 +145,7 @@ def orphan_keys(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEY
 
     def check(link: ForeignKey) -> DataFrame:
         used = tables[link.table].select(F.col(link.column).alias("code"))
-        listed = tables[link.directory].select(F.col(link.directory_column).alias("code"))
-        return orphan_codes(used, listed, "code").select(
+        return orphan_codes(used, link.listed_codes(tables), "code").select(
             F.lit(link.table).alias("table_name"),
             F.lit(link.column).alias("column_name"),
             "code",
@@ -154,6 +156,21 @@ def orphan_keys(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEY
     return union_aligned(map(check, foreign_keys))
 
 
+def code_repairs(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """The unknown codes that are only a listed ``proposed_code`` misspelt: padded, in lower case or ending in ``.0``.
+
+    Silver compares codes exactly and repairs nothing, so this is a list of corrections to send to the source.
+    """
+    tidied = F.regexp_replace(F.upper(F.trim("code")), r"\.0+\z", "").alias("proposed_code")
+
+    def check(link: ForeignKey) -> DataFrame:
+        proposals = orphan_keys(tables, [link]).select("table_name", "column_name", "code", tidied, "row_count")
+        listed = link.listed_codes(tables).toDF("proposed_code")
+        return proposals.join(listed, "proposed_code", "left_semi").select(proposals.columns)
+
+    return union_aligned(map(check, foreign_keys))
+
+
 def _row_per_column(table: str, rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Evaluate the aggregates of all columns in one pass, and lay them out with a row per column."""
     lines = [

@@ -15,6 +15,8 @@ from cartilha.session import run_together
 from cartilha.silver.students import unite_results
 from cartilha.workspace import Data, workspace
 
+_LINKED_TABLES = {name for link in profiles.FOREIGN_KEYS for name in (link.table, link.directory)}
+
 
 def null_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The missing values in every column of the batch sources and the streamed events."""
@@ -28,8 +30,12 @@ def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The municipality and state codes that the directories lack."""
-    names = {name for link in profiles.FOREIGN_KEYS for name in (link.table, link.directory)}
-    return profiles.orphan_keys(_raw_tables(spark, data, names))
+    return profiles.orphan_keys(_raw_tables(spark, data, _LINKED_TABLES))
+
+
+def code_repairs(spark: SparkSession, data: Data) -> DataFrame:
+    """The unknown codes that are plain misspellings of listed ones, with the correction."""
+    return profiles.code_repairs(_raw_tables(spark, data, _LINKED_TABLES))
 
 
 def value_ranges(spark: SparkSession, data: Data) -> DataFrame:
@@ -63,6 +69,12 @@ def school_outliers(spark: SparkSession, data: Data, **options) -> DataFrame:
     return students.school_outliers(workspace(spark, data).students("id_escola"), **options)
 
 
+def cutoff_bunching(spark: SparkSession, data: Data, **options) -> DataFrame:
+    """Whether implausibly many of a municipality's students only just reach the cutoff, for audit."""
+    work = workspace(spark, data)
+    return students.cutoff_bunching(work.students(), work.cutoff, **options)
+
+
 def published_vs_computed(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The published municipal rates against those computed from the students."""
     work = workspace(spark, data)

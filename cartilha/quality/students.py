@@ -1,15 +1,15 @@
 """Checks of the student results: what cleaning discards, where results disagree, and what looks implausible."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present
 from cartilha.functions.numbers import percent
-from cartilha.operators.joins import attach, sharing_a_key
+from cartilha.operators.joins import attach
 from cartilha.operators.ordering import exact_percentiles
 from cartilha.operators.reshape import union_aligned
-from cartilha.silver.students import typed_results, usable_results
+from cartilha.silver.students import contested_results, typed_results
 from cartilha.sources.scratch import materialize
 
 
@@ -49,7 +49,7 @@ def layer_consistency(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
 def student_conflicts(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """The students with several different results in one year. ``results`` come from ``unite_results``."""
     distinct_results = (
-        sharing_a_key(usable_results(results), STUDENT_KEY)
+        contested_results(results)
         .groupBy(*STUDENT_KEY, "id_municipio", "proficiencia", "peso_aluno")
         .agg(*[F.bool_or(F.col("origin") == origin).alias(origin) for origin in ("batch", "stream")])
     )
@@ -114,5 +114,32 @@ def school_outliers(students: DataFrame, min_students: int = 10, threshold: floa
     )
 
 
+def cutoff_bunching(
+    students: DataFrame, cutoff: float = LITERACY_CUTOFF, width: float = 10, min_near: int = 20, threshold: float = 3
+) -> DataFrame:
+    """Per municipality and year with ``min_near`` students within ``width`` of the cutoff: do too many just pass?
+
+    Honest scores are spread smoothly, so a step at the cutoff suggests that marks were rounded up (McCrary, 2008).
+    ``excess`` is that step, less the slope that the next band on either side shows; ``z_score`` is in standard errors.
+    """
+    score = F.col("proficiencia")
+    bands = {"further_below": -2, "just_below": -1, "just_above": 0, "further_above": 1}
+    further_below, just_below, just_above, further_above = map(F.col, bands)
+
+    def within(first: int, last: int) -> Column:
+        return (score >= cutoff + first * width) & (score < cutoff + (last + 1) * width)
+
+    excess = just_above - just_below - (further_above - further_below) / 3
+    z_score = excess / F.sqrt(just_above + just_below + (further_above + further_below) / 9)
+    return (
+        students.where(present("id_municipio") & within(-2, 1))
+        .groupBy("id_municipio", "ano")
+        .agg(*[F.count_if(within(band, band)).alias(name) for name, band in bands.items()])
+        .where(just_below + just_above >= max(1, min_near))
+        .select("id_municipio", "ano", just_below, just_above, excess.alias("excess"), z_score.alias("z_score"))
+        .withColumn("suspicious", F.col("z_score") > threshold)
+    )
+
+
 def _median(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
     return exact_percentiles(rows, group, value, [50]).select(*group, F.col("p50").alias(name))

@@ -1,16 +1,15 @@
 """The Silver job: four tables from Bronze, then the checks."""
 
-import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import LITERACY_CUTOFF, TARGET_LEVELS, target_table
+from cartilha.domain import EVENT_TABLES, LITERACY_CUTOFF, TARGET_LEVELS, target_table
 from cartilha.operators.reshape import union_aligned
 from cartilha.session import run_together
-from cartilha.silver.checks import check_silver
+from cartilha.silver.checks import report_checks
 from cartilha.silver.indicators import clean_municipalities, clean_states
 from cartilha.silver.student_table import RowFlow, write_students
 from cartilha.silver.students import unite_results
@@ -18,8 +17,6 @@ from cartilha.silver.targets import clean_targets
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Namespace
 
-log = logging.getLogger(__name__)
-
 SILVER_TABLES = ("alunos", "uf", "municipio", "metas")
 
 
@@ -38,11 +35,12 @@ def build_silver(
     The Bronze tables named in ``event_tables`` add their streamed measurements to the students.
     """
     tables = write_silver_tables(lambda name: bronze[name].read(), silver, event_tables, cutoff)
-    checks = check_silver(silver, bronze["diretorio_municipio"].read())
-    outcomes = checks.collect()
-    for name, violations, passed in outcomes:
-        log.log(logging.INFO if passed else logging.WARNING, "check %s: %d violations", name, violations)
-    return SilverReport(tables, small_frame(silver.spark, outcomes, checks.schema))
+    return SilverReport(tables, report_checks(silver, bronze["diretorio_municipio"].read()))
+
+
+def stored_event_tables(bronze: Namespace) -> list[str]:
+    """The names of the event tables that Bronze has so far."""
+    return [name for name in EVENT_TABLES if bronze[name].exists()]
 
 
 def write_silver_tables(

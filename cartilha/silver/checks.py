@@ -1,5 +1,7 @@
 """The checks that close the Silver job. They report; they never fail the run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from cartilha.operators.dedup import duplicate_excess
 from cartilha.operators.joins import orphan_codes
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.targets import PLACE_COLUMNS
+from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Namespace
 
+log = logging.getLogger(__name__)
+
 
 def check_silver(silver: Namespace, municipality_register: DataFrame) -> DataFrame:
     """One row per check of the stored Silver tables, with its ``violations`` and whether it ``passed``.
@@ -27,3 +32,12 @@ def check_silver(silver: Namespace, municipality_register: DataFrame) -> DataFra
         count.toDF("violations").select(F.lit(name).alias("check_name"), "violations") for name, count in counts.items()
     )
     return results.withColumn("passed", F.col("violations") == 0)
+
+
+def report_checks(silver: Namespace, municipality_register: DataFrame) -> DataFrame:
+    """Run the checks now, log each outcome, failures as warnings, and return them."""
+    checks = check_silver(silver, municipality_register)
+    outcomes = checks.collect()
+    for name, violations, passed in outcomes:
+        log.log(logging.INFO if passed else logging.WARNING, "check %s: %d violations", name, violations)
+    return small_frame(silver.spark, outcomes, checks.schema)

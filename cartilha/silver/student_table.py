@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.operators.joins import matching_keys
+from cartilha.operators.joins import narrow_to_keys
 from cartilha.operators.merge import merge_changes, partitions_of
-from cartilha.session import run_together, shuffle_partitions
+from cartilha.session import shuffle_partitions
 from cartilha.silver.students import LITERATE, clean_students, result_changes, usable_results
 from cartilha.sources.scratch import cached
 from cartilha.sources.tables import Table, in_partitions
@@ -59,7 +59,7 @@ def upsert_events(table: Table, events: DataFrame) -> None:
     """Merge streamed measurements into the table under the best-result rule. Repeating it changes nothing."""
     with cached(_as_stored(table, events.withColumn("origin", F.lit("stream")))) as challengers:
         partition_by = table.layout().partition_by
-        standing = matching_keys(table.read_partitions(partitions_of(challengers, partition_by)), challengers, _KEY)
+        standing = narrow_to_keys(table.read_partitions(partitions_of(challengers, partition_by)), challengers, _KEY)
         winners = result_changes(standing, challengers).where("sign = 1").drop("sign")
         merge_changes(table, winners, _KEY, partition_by)
 

@@ -7,7 +7,7 @@ from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present, where_parsed
 from cartilha.functions.numbers import with_finite
 from cartilha.operators.dedup import Preference, all_but_best, keep_best
-from cartilha.operators.joins import sharing_a_key
+from cartilha.operators.joins import narrow_to_repeated_keys
 from cartilha.operators.reshape import union_aligned
 
 LITERATE = "atingiu_ponto_corte"
@@ -27,6 +27,11 @@ def usable_results(results: DataFrame) -> DataFrame:
     return where_parsed(typed_results(results.where(present(*STUDENT_KEY))), "proficiencia")
 
 
+def contested_results(results: DataFrame) -> DataFrame:
+    """The usable results that may have a rival. Most students have one row a year, which is never even parsed."""
+    return usable_results(narrow_to_repeated_keys(results.where(present(*STUDENT_KEY)), STUDENT_KEY))
+
+
 def unite_results(history: DataFrame, *events: DataFrame) -> DataFrame:
     """Historical results and streamed events, typed, under the history's columns and told apart by ``origin``."""
     sources = [(history, "batch"), *((frame, "stream") for frame in events)]
@@ -47,14 +52,14 @@ def flag_literate(scored: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFra
 def rejected_results(results: DataFrame) -> DataFrame:
     """Every row that :func:`clean_students` discards, with its score as the source wrote it and the ``reason``."""
     as_written = F.col("_as_written")
-    typed = typed_results(results.withColumn("_as_written", F.col("proficiencia")))
+    raw = results.withColumn("_as_written", F.col("proficiencia"))
     fault = (
         F.when(~present(*STUDENT_KEY), "missing_key")
         .when(as_written.isNull() | (F.trim(as_written.cast("string")) == ""), "missing_score")
         .otherwise("invalid_score")
     )
-    unusable = typed.where(~present(*STUDENT_KEY, "proficiencia")).withColumn("reason", fault)
-    outdone = all_but_best(sharing_a_key(usable_results(typed), STUDENT_KEY), STUDENT_KEY, BEST_RESULT)
+    unusable = typed_results(raw).where(~present(*STUDENT_KEY, "proficiencia")).withColumn("reason", fault)
+    outdone = all_but_best(contested_results(raw), STUDENT_KEY, BEST_RESULT)
     rejects = unusable.unionByName(outdone.withColumn("reason", F.lit("duplicate")))
     return rejects.withColumn("proficiencia", as_written).drop("_as_written")
 

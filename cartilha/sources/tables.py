@@ -22,6 +22,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
 from cartilha.sources.files import Files, dated_name
@@ -113,8 +114,10 @@ class Table:
         return self.read().where(in_partitions(partitions))
 
     def versions(self) -> list[str]:
-        """The folders of all finished whole-table writes, oldest first."""
-        return [dirname(marker) for marker in self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}")]
+        """The folders of the whole-table writes, oldest first. One that stopped short of the catalog is left out."""
+        finished = map(dirname, self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}"))
+        entry = self._catalog_entry()
+        return [folder for folder in finished if not entry or basename(folder) <= (entry.description or "")]
 
     def read_version(self, index: int) -> DataFrame:
         """The table as one whole-table write left it: 0 is the first, -1 the latest, -2 the one before."""
@@ -146,6 +149,9 @@ class Table:
 
         ``verify`` is shown the written files before they become the table, and may raise to prevent that.
         """
+        entry = self._catalog_entry()
+        if entry and entry.tableType == "MANAGED":
+            raise RuntimeError(f"{self.name} is a managed table; replacing it would delete files that others wrote.")
         folder, layout = self._new_version_folder(), self._layout_for(rows.schema, partition_by, properties)
         rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
         written = self._scan(folder, layout)
@@ -200,6 +206,10 @@ class Table:
         self.create_if_missing(rows.schema)
         rows.select(self.read().columns).write.insertInto(self.name)
 
+    def _catalog_entry(self) -> CatalogEntry | None:
+        catalog = self.spark.catalog
+        return catalog.getTable(self.name) if catalog.tableExists(self.name) else None
+
     def _layout_for(
         self, schema: StructType, partition_by: Sequence[str], properties: Mapping[str, float] | None = None
     ) -> Layout:
@@ -225,7 +235,8 @@ class Table:
         divided = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
         self.namespace.create()
         self.spark.sql(
-            f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} LOCATION {_literal(folder)}"
+            f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} "
+            f"LOCATION {_literal(folder)} COMMENT {_literal(basename(folder))}"
         )
         self._add_partitions(draft, partitions)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

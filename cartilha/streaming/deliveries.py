@@ -1,12 +1,14 @@
 """How events are delivered: copies that are sent again, and delays."""
 
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.functions.nulls import present
 from cartilha.functions.times import MICROS_PER_SECOND, utc_date
-from cartilha.operators.merge import merge_changes
+from cartilha.operators.merge import accumulate
 from cartilha.session import run_together
 from cartilha.silver.students import typed_results
 from cartilha.sources.landing import EVENT_FIELDS, event_time
@@ -20,22 +22,21 @@ _DELAY_COUNTS = ("event_count", "early", "on_time", "late")
 def start_event_dedup(events: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep one row per distinct event of a student, with its number of ``deliveries`` and the first arrival.
 
-    A retest differs in some field and stays. The table is partitioned by the day of the test, so a batch
-    rewrites only the days that it brings news of.
+    A retest differs in some field and stays. The table itself is the record of what has been seen, so a copy is
+    recognised however late it comes. It is partitioned by the day of the test, and a batch reads and rewrites
+    only the days that it brings news of.
     """
-    deliveries = (
-        typed_results(events.where(present("id_aluno")))
-        .groupBy(*EVENT_FIELDS)
-        .agg(F.count("*").alias("deliveries"), F.min("recebido_em").alias("first_received"))
-        .withColumn("event_day", utc_date(event_time()))
-    )
-    return start_stream(
-        deliveries,
-        lambda updated, _: merge_changes(table, updated, EVENT_FIELDS, ["event_day"]),
-        schedule,
-        fills=[table],
-        output_mode="update",
-    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        delivered = (
+            batch.groupBy(*EVENT_FIELDS)
+            .agg(F.count("*").alias("deliveries"), F.min("recebido_em").alias("first_received"))
+            .withColumn("event_day", utc_date(event_time()))
+        )
+        combine = {"deliveries": add, "first_received": F.least}
+        accumulate(table, delivered, batch_id, EVENT_FIELDS, ["event_day"], combine)
+
+    return start_stream(typed_results(events.where(present("id_aluno"))), update, schedule, fills=[table])
 
 
 def start_delay_tracking(

@@ -1,6 +1,7 @@
 """Tables that follow each student's best result as measurements come in."""
 
 from collections.abc import Sequence
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present
 from cartilha.gold.tallies import TALLY_COLUMNS, add_up, known_places, mean_score, net_tally, rate
 from cartilha.gold.targets import TARGET_KEY
-from cartilha.operators.joins import join_null_safe, matching_keys
-from cartilha.operators.merge import DELETE, merge_changes, partitions_of
+from cartilha.operators.joins import narrow_to_keys
+from cartilha.operators.merge import DELETE, accumulate, merge_changes, partitions_of
 from cartilha.silver.student_table import upsert_events
 from cartilha.silver.students import clean_students, result_changes
 from cartilha.silver.targets import targets_in_force
@@ -38,7 +39,7 @@ class Ledger(NamedTuple):
             self.table.create_if_missing(entry.schema, ["ano", BATCH])
             entries = self.table.read_partitions(partitions_of(challengers, ["ano"]))
             earlier = entries.where((F.col("sign") == 1) & (F.col(BATCH) < batch_id)).select(measured.columns)
-            standing = clean_students(matching_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
+            standing = clean_students(narrow_to_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
             self.table.append_batch(result_changes(standing, challengers), batch_id)
         return self.table.read().where(F.col(BATCH) == batch_id)
 
@@ -91,19 +92,6 @@ def start_target_alerts(
 
 
 def _apply_net_changes(table: Table, net: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Add a batch's net changes to the stored tallies, and remove groups that have no student left.
-
-    Each row names the last batch that it includes, so a batch that is offered again is not added twice.
-    """
-
-    def as_stored(tallies: DataFrame) -> DataFrame:
-        return with_batch_id(tallies.select(*key, *TALLY_COLUMNS, rate(), mean_score()), batch_id)
-
-    table.create_if_missing(as_stored(net).schema, ["ano"])
-    stored = F.col("stored")
-    totals = (
-        join_null_safe(net, table.read().select(*key, F.struct(*TALLY_COLUMNS, BATCH).alias("stored")), key, "left")
-        .where(stored.isNull() | (stored[BATCH] < batch_id))
-        .withColumns({name: F.col(name) + F.zeroifnull(stored[name]) for name in TALLY_COLUMNS})
-    )
-    merge_changes(table, as_stored(totals).withColumn(DELETE, F.col("students") <= 0), key, ["ano"])
+    """Add a batch's net changes to the stored tallies, and remove groups that have no student left."""
+    derived = [rate(), mean_score(), (F.col("students") <= 0).alias(DELETE)]
+    accumulate(table, net, batch_id, key, ["ano"], dict.fromkeys(TALLY_COLUMNS, add), derived)

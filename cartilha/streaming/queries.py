@@ -39,15 +39,16 @@ def event_quarantine(spark: SparkSession, data: Data) -> DataFrame:
 def event_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct events, each with how often it was delivered."""
     work = workspace(spark, data)
+    events, schedule = work.events(streaming=True), work.schedule("event_dedup")
     table = work.lake.silver["eventos_distinct"]
-    deliveries.start_event_dedup(work.event_stream(), table, work.schedule("event_dedup")).awaitTermination()
-    return table.read().drop("event_day")
+    deliveries.start_event_dedup(events, table, schedule).awaitTermination()
+    return table.read().drop("event_day", BATCH)
 
 
 def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
     """How many measurements of each test day came early, on time and late."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("late_events")
+    events, schedule = work.events(streaming=True), work.schedule("late_events")
     counts, late_rows = work.lake.ops["event_delays"], work.lake.silver["eventos_late"]
     deliveries.start_delay_tracking(events, counts, late_rows, schedule, **options).awaitTermination()
     return deliveries.delays_per_day(counts.read())
@@ -56,7 +57,7 @@ def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
 def hourly_activity(spark: SparkSession, data: Data) -> DataFrame:
     """The measurements of each state and hour."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("hourly_activity")
+    events, schedule = work.events(streaming=True), work.schedule("hourly_activity")
     table = work.lake.gold["hourly_activity"]
     activity.start_hourly_activity(events, work.directory(), table, schedule, work.cutoff).awaitTermination()
     return table.read().drop(activity.WEEK)
@@ -65,7 +66,7 @@ def hourly_activity(spark: SparkSession, data: Data) -> DataFrame:
 def rolling_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each region's share of measurements reaching the cutoff over rolling weeks."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("rolling_indicator")
+    events, schedule = work.events(streaming=True), work.schedule("rolling_indicator")
     directory, table = work.directory(), work.lake.gold["rolling_indicator"]
     activity.start_rolling_indicator(events, directory, table, schedule, work.cutoff, **options).awaitTermination()
     return table.read().drop(activity.WEEK)
@@ -74,7 +75,7 @@ def rolling_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
 def assessment_sessions(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Each municipality's testing sessions."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("assessment_sessions")
+    events, schedule = work.events(streaming=True), work.schedule("assessment_sessions")
     slots = work.lake.silver["session_slots"]
     activity.start_session_slots(events, slots, schedule, work.cutoff, **options).awaitTermination()
     return activity.assessment_sessions(slots.read(), **options)
@@ -83,7 +84,7 @@ def assessment_sessions(spark: SparkSession, data: Data, **options) -> DataFrame
 def retest_pairs(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The tests of a student that lie within a week of each other, with the change of verdict."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("retest_pairs")
+    events, schedule = work.events(streaming=True), work.schedule("retest_pairs")
     tests, pairs = work.lake.silver["distinct_tests"], work.lake.gold["retest_pairs"]
     retests.start_retest_matching(events, tests, pairs, schedule, work.cutoff, **options).awaitTermination()
     return pairs.read().drop(BATCH)
@@ -92,7 +93,7 @@ def retest_pairs(spark: SparkSession, data: Data, **options) -> DataFrame:
 def live_indicator(spark: SparkSession, data: Data) -> DataFrame:
     """The indicator of each state from the streamed students."""
     work = workspace(spark, data)
-    events, schedule = work.event_stream(), work.schedule("live_indicator")
+    events, schedule = work.events(streaming=True), work.schedule("live_indicator")
     ledger = live.Ledger(work.lake.silver["live_indicator_ledger"], work.cutoff)
     table = work.lake.gold["live_indicator"]
     live.start_live_indicator(events, work.directory(), ledger, table, schedule).awaitTermination()
@@ -102,7 +103,7 @@ def live_indicator(spark: SparkSession, data: Data) -> DataFrame:
 def target_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The municipal networks whose streamed students fall short of their target."""
     work = workspace(spark, data)
-    events, targets, schedule = work.event_stream(), work.targets("municipio"), work.schedule("target_alerts")
+    events, targets, schedule = work.events(streaming=True), work.targets("municipio"), work.schedule("target_alerts")
     ledger = live.Ledger(work.lake.silver["target_alerts_ledger"], work.cutoff)
     networks, alerts = work.lake.gold["live_networks"], work.lake.gold["target_alerts"]
     live.start_target_alerts(events, targets, ledger, networks, alerts, schedule, **options).awaitTermination()
@@ -112,8 +113,9 @@ def target_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
 def student_upserts(spark: SparkSession, data: Data) -> DataFrame:
     """Stream the measurements into the stored students, and return what became of each measured student."""
     work = workspace(spark, data)
+    events, schedule = work.events(streaming=True), work.schedule("student_upserts")
     table = work.student_table()
-    live.start_student_upserts(work.event_stream(), table, work.schedule("student_upserts")).awaitTermination()
-    return upsert_outcomes(table, work.raw("alunos_streaming")).select(
+    live.start_student_upserts(events, table, schedule).awaitTermination()
+    return upsert_outcomes(table, work.events(streaming=False)).select(
         *STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno", LITERATE, "merge_action"
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import where_parsed
 from cartilha.functions.times import MICROS_PER_DAY
-from cartilha.operators.joins import band_join, matching_keys, sharing_a_key
+from cartilha.operators.joins import band_join, narrow_to_keys, narrow_to_repeated_keys
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import event_time
 from cartilha.sources.scratch import cached
@@ -29,12 +29,12 @@ def start_retest_matching(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         tests.create_if_missing(with_batch_id(batch, batch_id).schema, [BATCH])
-        with cached(batch.distinct()) as delivered, cached(delivered.select(*STUDENT_KEY).distinct()) as students:
+        with cached(batch.distinct()) as delivered:
             earliest, latest = delivered.agg(F.min("micros") - reach, F.max("micros") + reach).first()
             is_near = F.col("micros").between(earliest, latest)
             tests.append_batch(delivered.join(tests.read().where(is_near), taken.columns, "left_anti"), batch_id)
-            of_these_students = matching_keys(tests.read().where(is_near), students, STUDENT_KEY)
-            with cached(sharing_a_key(of_these_students, STUDENT_KEY)) as retested:
+            of_these_students = narrow_to_keys(tests.read().where(is_near), delivered, STUDENT_KEY)
+            with cached(narrow_to_repeated_keys(of_these_students, STUDENT_KEY)) as retested:
                 pairs.append_batch(_pairs_completed_by(retested, batch_id, reach, cutoff), batch_id)
 
     return start_stream(taken, match, schedule, fills=[tests, pairs])

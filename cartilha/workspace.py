@@ -53,8 +53,8 @@ class Workspace(ABC):
         """The name, arrival and text of each landed file."""
 
     @abstractmethod
-    def event_stream(self) -> DataFrame:
-        """The measurement events as a stream."""
+    def events(self, streaming: bool) -> DataFrame:
+        """The measurement events that the streaming jobs follow."""
 
     def raw(self, name: str) -> DataFrame:
         """A source table as its publisher gave it."""
@@ -115,8 +115,8 @@ class LakeWorkspace(Workspace):
             raise ValueError("This query reads landed files, but no landing folder was given.")
         return self._landing.stream(self.lake.spark) if streaming else self._landing.read(self.lake.spark)
 
-    def event_stream(self) -> DataFrame:
-        return parse_events(self.landed_files(streaming=True)).select(RECEIVED_EVENT_SCHEMA.names)
+    def events(self, streaming: bool) -> DataFrame:
+        return parse_events(self.landed_files(streaming)).select(RECEIVED_EVENT_SCHEMA.names)
 
 
 class FolderWorkspace(Workspace):
@@ -147,8 +147,8 @@ class FolderWorkspace(Workspace):
     def landed_files(self, streaming: bool) -> DataFrame:
         return stream_table(self._spark, self._folder, _LANDED_FILES) if streaming else self.raw(_LANDED_FILES)
 
-    def event_stream(self) -> DataFrame:
-        return stream_table(self._spark, self._folder, EARLIER_EVENTS)
+    def events(self, streaming: bool) -> DataFrame:
+        return stream_table(self._spark, self._folder, EARLIER_EVENTS) if streaming else self.raw(EARLIER_EVENTS)
 
 
 type Data = str | Lake | Workspace

@@ -8,6 +8,9 @@ from tests.hostile_data import write_hostile_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run many tiny jobs, which end before an optimising compiler would pay off.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -35,6 +38,14 @@ def lake(spark):
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plan joins as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -50,3 +61,9 @@ def hostile_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("hostile")
     write_hostile_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def folder(request):
+    """The folder of source tables whose fixture a parametrised test names."""
+    return request.getfixturevalue(request.param)

@@ -49,7 +49,8 @@ def write_hostile_tables(folder, seed=0):
         pq.write_table(pa.concat_tables(copies), f"{folder}/{name}.parquet")
 
     def instant():
-        return datetime(2026, 9, 28, 22, tzinfo=UTC) + timedelta(days=pick([0, 1, 7, 8, 22]), minutes=15 * pick(range(14)))
+        later = timedelta(days=pick([0, 1, 7, 8, 22]), minutes=15 * pick(range(14)))
+        return datetime(2026, 9, 28, 22, tzinfo=UTC) + later
 
     def time_text():
         at = instant() + timedelta(microseconds=pick([0, 0, 0, 1]))

@@ -1,21 +1,38 @@
 """Building small frames and comparing results."""
 
+import json
 import math
+import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cartilha.silver.students import clean_students
 from cartilha.sources.csv import DECLARED_SCHEMAS
+from cartilha.sources.lake import Lake
+from cartilha.sources.landing import RECEIVED_EVENT_SCHEMA
 from cartilha.sources.scratch import small_frame
 from cartilha.sql import expand
 
-EVENT_ROW_SCHEMA = (
-    "id_aluno string, id_municipio string, ano int, rede string, proficiencia double, peso_aluno double, "
-    "timestamp_evento string, recebido_em timestamp"
-)
+# A valid event, made up for the tests.
+EVENT = {
+    "id_aluno": "s1",
+    "id_municipio": "A",
+    "ano": 2026,
+    "rede": "municipal",
+    "proficiencia": 750.5,
+    "peso_aluno": 1.25,
+    "timestamp_evento": "2026-10-01T12:00:00Z",
+}
+
+
+def event_text(**changes):
+    """The text of an event file."""
+    return json.dumps(EVENT | changes)
 
 
 def result(student, score, weight=1.0, town="A", year=2025, network="municipal", school=1):
@@ -30,7 +47,17 @@ def event(student, score, weight=1.0, town="A", year=2026, at="2026-10-01T12:00:
 
 def source(spark, table, records):
     """A frame with the columns of a source table."""
-    return small_frame(spark, records, EVENT_ROW_SCHEMA if table == "alunos_streaming" else DECLARED_SCHEMAS[table])
+    return small_frame(spark, records, {**DECLARED_SCHEMAS, "alunos_streaming": RECEIVED_EVENT_SCHEMA}[table])
+
+
+def students_scoring(spark, scores):
+    """Silver students with the given scores per (municipality, year). Each municipality and year is one school."""
+    results = [
+        result(f"{town} {year} {number}", score, town=town, year=year, school=school)
+        for school, ((town, year), marks) in enumerate(scores.items())
+        for number, score in enumerate(marks)
+    ]
+    return clean_students(source(spark, "alunos", results))
 
 
 def register(spark, **states):
@@ -72,6 +99,27 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame):
+    """The fraction of the rows that the busiest task of the frame's last stage gets."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def files_of(table, condition="true"):
+    """The files that hold the table's rows that meet the condition."""
+    return rows(table.read().where(condition).select("_metadata.file_path").distinct())
+
+
+def reopened(lake):
+    """The same folders as a later session would see them, with nothing in the catalog."""
+    return Lake(lake.spark, lake.root, prefix=f"later_{uuid.uuid4().hex}_")
+
+
+def stop(*_):
+    """Stands in for a step at which a job dies."""
+    raise RuntimeError("planned stop")
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
