@@ -9,34 +9,38 @@ from pyspark.sql import functions as F
 from cartilha.operators.joins import join_null_safe
 from cartilha.sources.files import Files
 from cartilha.sources.scratch import scratch_folder, small_frame
-from cartilha.sources.tables import BATCH, Table, with_batch_id
+from cartilha.sources.tables import BATCH, Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 _ROWS_TO_MEASURE = 200_000
 
 
-def compact(table: Table, divide_by: str = "ano", target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the table, partitioned by ``divide_by``, into files of about ``target_file_bytes``.
+def compact(table: Table, divide_by: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the table into files of about ``target_file_bytes``, partitioned by ``divide_by`` or else by year.
 
     The new files become the table only after their row counts have been checked against it, so a stop at
     any point leaves it complete. A stream that appends to the table must be stopped meanwhile, and can go
     on from its checkpoint afterwards.
     """
-    rows, partition_by = table.read(), [divide_by]
-    if BATCH in rows.columns:
-        # Filing every row under the last batch keeps the record of which batches are already stored.
-        rows = with_batch_id(rows, rows.agg(F.max(BATCH)).first()[0])
-        partition_by.append(BATCH)
+    rows, layout = table.read(), table.layout()
+    divide_by = divide_by or ("ano" if "ano" in rows.columns else BATCH)
+    if not set(layout.partition_by) <= {divide_by, BATCH}:
+        raise ValueError(f"The jobs that write {table.name} rely on its partitions {layout.partition_by}.")
+    partition_by = list(dict.fromkeys([divide_by, *layout.partition_by]))
+    if BATCH in partition_by:
+        # All batches become one but the last, which the stream may be offered again and must then recognise.
+        last_batch = rows.agg(F.zeroifnull(F.max(BATCH))).first()[0]
+        rows = rows.withColumn(BATCH, F.greatest(BATCH, F.lit(last_batch - 1)))
+    row_counts = _rows_per_division(rows, divide_by)
 
     def verify(rewritten: DataFrame) -> None:
-        if _rows_per_division(rewritten, divide_by) != _rows_per_division(table.read(), divide_by):
+        if _rows_per_division(rewritten, divide_by) != row_counts or table.read().count() != sum(row_counts.values()):
             raise RuntimeError(f"The rewritten files do not hold the rows of {table.name}; it was left as it is.")
 
-    row_counts = _rows_per_division(rows, divide_by)
     fits_one_file = table.namespace.files.size(table.location) <= target_file_bytes
     row_bytes = 0 if fits_one_file else _bytes_per_row(rows, table.namespace.file_format)
     file_counts = {value: max(1, math.ceil(n * row_bytes / target_file_bytes)) for value, n in row_counts.items()}
-    table.overwrite(_one_task_per_file(rows, divide_by, file_counts), partition_by, verify=verify)
+    table.overwrite(_one_task_per_file(rows, divide_by, file_counts), partition_by, layout.properties, verify)
 
 
 def describe_event_years(events: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def _bytes_per_row(rows: DataFrame, file_format: str) -> float:
 
 
 def _one_task_per_file(rows: DataFrame, divide_by: str, file_counts: dict[object, int]) -> DataFrame:
-    """Give each division a range of tasks of its own, and deal its rows out among them in turn."""
+    """Give each division a range of tasks, broadcast as one row per folder, and deal its rows out among them."""
     first_tasks = accumulate(file_counts.values(), initial=0)
     ranges = small_frame(
         rows.sparkSession,
@@ -79,7 +83,7 @@ def _one_task_per_file(rows: DataFrame, divide_by: str, file_counts: dict[object
     task = F.col("_first_task") + (F.col("_turn") % F.col("_tasks")).cast("int")
     numbered = rows.withColumn("_turn", F.monotonically_increasing_id() % 2**33 + F.spark_partition_id())
     return (
-        join_null_safe(numbered, ranges, [divide_by], "left")
+        join_null_safe(numbered, F.broadcast(ranges), [divide_by], "left")
         .repartitionById(max(1, sum(file_counts.values())), F.zeroifnull(task))
         .select(rows.columns)
     )

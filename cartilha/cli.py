@@ -19,7 +19,7 @@ from cartilha.monitoring.costs import superseded_folders
 from cartilha.plans.medallion import RUN_LOG, run_medallion
 from cartilha.session import build_session
 from cartilha.silver.build import build_silver, stored_event_tables
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import LAYERS, Lake
 from cartilha.sources.landing import Landing
 from cartilha.sources.manifest import CSV_MANIFEST, DEFAULT_MANIFEST, Source, load_manifest
 from cartilha.streaming.ingest import ingest_landing
@@ -72,8 +72,8 @@ def _changes(arguments: Arguments) -> None:
 
 
 def _compact(arguments: Arguments) -> None:
-    """Rewrite the small files of a Bronze table into few large ones. Stop its stream first."""
-    compact(_lake(arguments).bronze[arguments.table], arguments.by, arguments.file_mb * 1024**2)
+    """Rewrite the small files that a stream appended to a table into few large ones. Stop the stream first."""
+    compact(_lake(arguments).layers[arguments.layer][arguments.table], arguments.by, arguments.file_mb * 1024**2)
 
 
 def _superseded(arguments: Arguments) -> None:
@@ -123,8 +123,9 @@ def _parser() -> ArgumentParser:
     silver.add_argument("--history-only", action="store_true", help="leave the streamed measurements out")
     command(_gold)
     command(_changes).add_argument("table", help="name of the Bronze table")
-    compaction.add_argument("table", nargs="?", default=LANDED_EVENTS, help="name of the Bronze table")
-    compaction.add_argument("--by", default="ano", help="column to partition by")
+    compaction.add_argument("table", nargs="?", default=LANDED_EVENTS, help="name of the table")
+    compaction.add_argument("--layer", default="bronze", choices=LAYERS)
+    compaction.add_argument("--by", help="column to partition by, instead of the year")
     compaction.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES // 1024**2, help="size of the new files")
     command(_superseded)
     command(_jobs, needs_lake=False)

@@ -68,7 +68,8 @@ def upsert_outcomes(table: Table, events: DataFrame) -> DataFrame:
     """The stored row of each student whom the events score, with its ``merge_action`` since the last full write."""
     measured = usable_results(events).select(_KEY).distinct()
     in_their_years = in_partitions(partitions_of(events, ["ano"]))
-    now, at_start = table.read().where(in_their_years), table.read_version(-1).where(in_their_years)
+    now = narrow_to_keys(table.read().where(in_their_years), events, _KEY)
+    at_start = narrow_to_keys(table.read_version(-1).where(in_their_years), events, _KEY)
     result, before = F.struct([name for name in now.columns if name not in _KEY]), F.col("_before")
     action = F.when(before.isNull(), "inserted").when(before == result, "unchanged").otherwise("updated")
     return (

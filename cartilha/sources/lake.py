@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from cartilha.sources.scratch import scratch_folder
 from cartilha.sources.tables import Namespace
 
+LAYERS = ("bronze", "silver", "gold", "ops")
+
 
 class Lake:
     """Bronze (raw), Silver (clean) and Gold (analysis) namespaces, and ``ops`` for logs and check results.
@@ -17,10 +19,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.layers = {
-            layer: Namespace(spark, prefix + layer, f"{self.root}/{layer}", file_format)
-            for layer in ("bronze", "silver", "gold", "ops")
-        }
+        self.layers = {layer: Namespace(spark, prefix + layer, f"{self.root}/{layer}", file_format) for layer in LAYERS}
         self.bronze, self.silver, self.gold, self.ops = self.layers.values()
 
     @classmethod

@@ -191,10 +191,10 @@ class Table:
         self._drop_own_stale_copies(written)
         log.info("%s: %d partitions replaced", self.name, len(written))
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> bool:
+    def append_batch(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
         """Append one micro-batch exactly once. Returns false, storing nothing, for a batch that is offered again."""
         rows = with_batch_id(rows, batch_id)
-        self.create_if_missing(rows.schema, [BATCH])
+        self.create_if_missing(rows.schema, [*partition_by, BATCH])
         if any(int(values[BATCH]) >= batch_id for values in self._stored_partitions().values()):
             log.info("%s: batch %d is already stored", self.name, batch_id)
             return False
@@ -278,7 +278,7 @@ def in_partitions(partitions: Sequence[Partition]) -> Column:
     return F.concat_ws("/", *texts).isin(wanted)
 
 
-def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 

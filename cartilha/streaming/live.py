@@ -18,7 +18,7 @@ from cartilha.silver.student_table import upsert_events
 from cartilha.silver.students import clean_students, result_changes
 from cartilha.silver.targets import targets_in_force
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table, with_batch_id
+from cartilha.sources.tables import BATCH, Table
 from cartilha.streaming.runner import Schedule, start_stream
 
 
@@ -34,13 +34,15 @@ class Ledger(NamedTuple):
     def record(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch of events and return its entries; a batch that is offered again gives the same ones."""
         measured = events.select(*STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno")
-        with cached(clean_students(measured, self.cutoff)) as challengers:
-            entry = with_batch_id(challengers.withColumn("sign", F.lit(1)), batch_id)
-            self.table.create_if_missing(entry.schema, ["ano", BATCH])
-            entries = self.table.read_partitions(partitions_of(challengers, ["ano"]))
-            earlier = entries.where((F.col("sign") == 1) & (F.col(BATCH) < batch_id)).select(measured.columns)
-            standing = clean_students(narrow_to_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
-            self.table.append_batch(result_changes(standing, challengers), batch_id)
+        challengers = clean_students(measured, self.cutoff)
+        if not self.table.exists():
+            self.table.append_batch(challengers.withColumn("sign", F.lit(1)), batch_id, ["ano"])
+        else:
+            with cached(challengers):
+                entries = self.table.read_partitions(partitions_of(challengers, ["ano"]))
+                earlier = entries.where((F.col("sign") == 1) & (F.col(BATCH) < batch_id)).select(measured.columns)
+                standing = clean_students(narrow_to_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
+                self.table.append_batch(result_changes(standing, challengers), batch_id)
         return self.table.read().where(F.col(BATCH) == batch_id)
 
 

@@ -87,7 +87,7 @@ def retest_pairs(spark: SparkSession, data: Data, **options) -> DataFrame:
     events, schedule = work.events(streaming=True), work.schedule("retest_pairs")
     tests, pairs = work.lake.silver["distinct_tests"], work.lake.gold["retest_pairs"]
     retests.start_retest_matching(events, tests, pairs, schedule, work.cutoff, **options).awaitTermination()
-    return pairs.read().drop(BATCH)
+    return pairs.read().select(*STUDENT_KEY, "first_time", "first_score", "second_time", "second_score", "verdict")
 
 
 def live_indicator(spark: SparkSession, data: Data) -> DataFrame:

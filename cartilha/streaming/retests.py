@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import where_parsed
 from cartilha.functions.times import MICROS_PER_DAY
-from cartilha.operators.joins import band_join, narrow_to_keys, narrow_to_repeated_keys
+from cartilha.operators.joins import attach, band_join, narrow_to_keys
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import event_time
 from cartilha.sources.scratch import cached
@@ -34,12 +34,17 @@ def start_retest_matching(
             is_near = F.col("micros").between(earliest, latest)
             tests.append_batch(delivered.join(tests.read().where(is_near), taken.columns, "left_anti"), batch_id)
             of_these_students = narrow_to_keys(tests.read().where(is_near), delivered, STUDENT_KEY)
-            with cached(narrow_to_repeated_keys(of_these_students, STUDENT_KEY)) as retested:
+            with cached(_of_retested_students(of_these_students)) as retested:
                 pairs.append_batch(_pairs_completed_by(retested, batch_id, reach, cutoff), batch_id)
 
     return start_stream(taken, match, schedule, fills=[tests, pairs])
 
 
+def _of_retested_students(tests: DataFrame) -> DataFrame:
+    retested = tests.groupBy(*STUDENT_KEY).count().where("count > 1").drop("count")
+    return attach(tests, retested, STUDENT_KEY, "left_semi")
+
+
 def _pairs_completed_by(tests: DataFrame, batch_id: int, reach: int, cutoff: float) -> DataFrame:
     new = tests.where(F.col(BATCH) == batch_id).drop(BATCH)
     others = tests.withColumnsRenamed({"micros": "other_micros", "score": "other_score"})

@@ -1,5 +1,6 @@
 """Starting a stream that writes to tables."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class Schedule(NamedTuple):
@@ -43,7 +45,7 @@ def start_stream(
         require_paired(table, schedule.checkpoint)
     trigger = {"processingTime": CONTINUOUS_INTERVAL} if schedule.continuous else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
-    with _default_settings(rows.sparkSession, _STATE_ON_DISK):
+    with _ONE_START_AT_A_TIME, _default_settings(rows.sparkSession, _STATE_ON_DISK):
         return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 

@@ -3,6 +3,7 @@
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -115,6 +116,17 @@ def reopened(lake):
     return Lake(lake.spark, lake.root, prefix=f"later_{uuid.uuid4().hex}_")
 
 
+def side_by_side(request, compute):
+    """Call ``compute`` with the parameters of each selected test of a module, several at a time.
+
+    Tiny jobs leave most cores idle. The function that is returned gives one result, or raises its failure.
+    """
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        outcomes = {frozenset(parameters.items()): pool.submit(compute, **parameters) for parameters in selected}
+    return lambda **parameters: outcomes[frozenset(parameters.items())].result()
+
+
 def stop(*_):
     """Stands in for a step at which a job dies."""
     raise RuntimeError("planned stop")

@@ -68,3 +68,9 @@ def test_a_rewrite_that_loses_rows_never_becomes_the_table(scattered, monkeypatc
     with pytest.raises(RuntimeError, match="left as it is"):
         compact(scattered)
     assert files_of(scattered) == before
+
+
+def test_compaction_does_not_undo_partitions_that_other_jobs_rely_on(scattered):
+    scattered.overwrite(scattered.read().coalesce(1), ["rede"])
+    with pytest.raises(ValueError, match="rely on its partitions"):
+        compact(scattered)

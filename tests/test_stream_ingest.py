@@ -73,16 +73,16 @@ def test_table_and_checkpoint_must_belong_together(tmp_path, lake, checkpoint, t
 
 
 def test_an_interrupted_ingest_goes_on_after_compaction(spark, tmp_path, checkpoint, table):
-    land(tmp_path, "a")
-    ingest_landing(str(tmp_path), checkpoint, table)
-    land(tmp_path, "b")
+    land(tmp_path, "a", "b", "c")
+    ingest_landing(Landing(str(tmp_path), max_files_per_batch=1), checkpoint, table)
+    land(tmp_path, "interrupted")
     with pytest.raises(StreamingQueryException, match="planned"):
         ingest_events(Landing(str(tmp_path)).stream(spark), table, Schedule(checkpoint), after_batch=stop)
     compact(table)
-    assert len(files_of(table)) == 1
-    land(tmp_path, "c")
+    assert len(files_of(table, "arquivo != 'interrupted'")) == 1
+    land(tmp_path, "later")
     ingest_landing(str(tmp_path), checkpoint, table)
-    assert stored_names(table) == ["a", "b", "c"]
+    assert stored_names(table) == ["a", "b", "c", "interrupted", "later"]
 
 
 def test_the_continuous_mode_takes_files_that_land_while_it_runs(spark, tmp_path, checkpoint, table, monkeypatch):
