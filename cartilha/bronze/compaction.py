@@ -16,14 +16,17 @@ _ROWS_TO_MEASURE = 200_000
 
 
 def compact(table: Table, divide_by: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the table into files of about ``target_file_bytes``, partitioned by ``divide_by`` or else by year.
+    """Rewrite the table into files of about ``target_file_bytes``, partitioned by ``divide_by``.
+
+    By default that is the column that already divides the table, or else the year.
 
     The new files become the table only after their row counts have been checked against it, so a stop at
     any point leaves it complete. A stream that appends to the table must be stopped meanwhile, and can go
     on from its checkpoint afterwards.
     """
     rows, layout = table.read(), table.layout()
-    divide_by = divide_by or ("ano" if "ano" in rows.columns else BATCH)
+    usual_divisions = (name for name in (*layout.partition_by, "ano") if name != BATCH and name in rows.columns)
+    divide_by = divide_by or next(usual_divisions, BATCH)
     if not set(layout.partition_by) <= {divide_by, BATCH}:
         raise ValueError(f"The jobs that write {table.name} rely on its partitions {layout.partition_by}.")
     partition_by = list(dict.fromkeys([divide_by, *layout.partition_by]))

@@ -7,6 +7,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_WEEK = 7 * MICROS_PER_DAY
 
 # The two parts of an ISO-8601 date-time in extended format.
 ISO_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?"

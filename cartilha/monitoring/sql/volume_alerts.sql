@@ -1,5 +1,7 @@
 WITH arrivals AS (
-    SELECT date_trunc('hour', recebido_em) AS hour_start, count(*) AS arrived FROM ${streaming.timed_events} GROUP BY ALL
+    SELECT date_trunc('hour', recebido_em) AS hour_start, count(*) AS arrived
+    FROM ${streaming.timed_events}
+    GROUP BY ALL
 ), span AS (
     SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM arrivals
 ), hourly AS (

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_null_safe, narrow_to_keys
+from cartilha.sources.catalog import Partition
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Partition, Table, with_batch_id
+from cartilha.sources.tables import BATCH, Table, with_batch_id
 
 # Optional boolean column of a change: the key is to be removed, not written.
 DELETE = "_delete"
@@ -37,7 +38,7 @@ def merge_changes(
             return
         stored, keys = table.read_partitions(touched), changes.select(*key)
         written = changes.where(~F.col(DELETE)).drop(DELETE) if DELETE in changes.columns else changes
-        if stored.isEmpty():
+        if not any(partition in touched for partition in table.partitions().values()):
             merged = by_partition(written)
         elif fits_broadcast(keys, max_broadcast_bytes):
             merged = join_null_safe(stored, F.broadcast(keys), key, "left_anti").unionByName(by_partition(written))

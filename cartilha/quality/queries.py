@@ -43,14 +43,21 @@ def value_ranges(spark: SparkSession, data: Data) -> DataFrame:
     return profiles.value_ranges(_raw_tables(spark, data, profiles.EXPECTED_DOMAINS))
 
 
-def layer_consistency(spark: SparkSession, data: Data, with_events: bool = False) -> DataFrame:
+def layer_consistency(spark: SparkSession, data: Data) -> DataFrame:
     """The raw results of each year reconciled with the stored Silver students and the stored Gold indicator.
 
-    Set ``with_events`` where the students are meant to include the streamed measurements.
+    The ingested events count among the raw results if any stored student comes from them.
     """
     work = workspace(spark, data)
-    results = unite_results(work.raw("alunos"), *([work.raw("alunos_streaming")] if with_events else []))
-    return students.layer_consistency(results, work.student_table().read(), work.indicator_table().read())
+    stored = work.student_table().read()
+    events = [] if stored.where("origin = 'stream'").isEmpty() else [work.raw("alunos_streaming")]
+    return students.layer_consistency(unite_results(work.raw("alunos"), *events), stored, work.indicator_table().read())
+
+
+def orphan_students(spark: SparkSession, data: Data) -> DataFrame:
+    """The students whom no state's figures include, because their municipality is missing or unknown."""
+    work = workspace(spark, data)
+    return students.orphan_students(work.students("id_escola"), work.directory())
 
 
 def student_conflicts(spark: SparkSession, data: Data) -> DataFrame:

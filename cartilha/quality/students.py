@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import present
 from cartilha.functions.numbers import percent
-from cartilha.operators.joins import attach
+from cartilha.operators.dedup import Preference, keep_best
+from cartilha.operators.joins import attach, lookup
 from cartilha.operators.ordering import exact_percentiles
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.students import contested_results, typed_results
@@ -46,6 +47,26 @@ def layer_consistency(bronze: DataFrame, silver: DataFrame, gold: DataFrame) ->
     return counts.groupBy("ano").agg(*totals).withColumn("consistent", consistent)
 
 
+def orphan_students(students: DataFrame, directory: DataFrame) -> DataFrame:
+    """The students whose municipality the directory lacks, each with the ``likely_municipality``, if there is one.
+
+    That is the listed municipality of most students of the same school and year.
+    """
+    school = ["id_escola", "ano"]
+    listed = directory.select("id_municipio")
+    schoolmates = (
+        students.where(present("id_escola"))
+        .groupBy(*school, "id_municipio")
+        .agg(F.count("*").alias("schoolmates"))
+        .join(listed, "id_municipio", "left_semi")
+        .withColumnRenamed("id_municipio", "likely_municipality")
+    )
+    likeliest = keep_best(schoolmates, school, Preference(highest=["schoolmates"]))
+    return attach(lookup(students, listed, ["id_municipio"], "left_anti"), likeliest, school, "left").select(
+        *STUDENT_KEY, "id_municipio", "id_escola", "likely_municipality", "schoolmates"
+    )
+
+
 def student_conflicts(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """The students with several different results in one year. ``results`` come from ``unite_results``."""
     distinct_results = (

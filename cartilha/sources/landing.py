@@ -2,6 +2,8 @@
 
 A stream of landed files has the columns ``arquivo`` (file name), ``recebido_em`` (when it landed) and
 ``conteudo`` (its whole text). Landed files must keep their name and content: a name is read only once.
+Spark does not see files of zero bytes, nor those whose name begins with ``.`` or ``_``; a sender can write under
+such a name and then rename the file.
 """
 
 from typing import NamedTuple

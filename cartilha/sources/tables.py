@@ -12,19 +12,18 @@ metastore register the table again. A table has one writer at a time.
 
 import json
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import cached_property
 from posixpath import basename, dirname
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
+from cartilha.sources import catalog
+from cartilha.sources.catalog import Layout, Partition
 from cartilha.sources.files import Files, dated_name
 
 log = logging.getLogger(__name__)
@@ -32,12 +31,8 @@ log = logging.getLogger(__name__)
 # Partition column of tables that a stream appends to: the micro-batch that stored the row.
 BATCH = "_batch"
 
-# Values of some or all partition columns, as text or None, such as {"ano": "2025"}.
-type Partition = Mapping[str, str | None]
-
 _VERSION_MARKER = "_table.json"
 _UPDATE_MARKER = "_finished"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Namespace:
@@ -45,7 +40,7 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.name = _checked_name(name)
+        self.name = catalog.checked_name(name)
         self.file_format = file_format
         self._location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
         self._tables: dict[str, Table] = {}
@@ -62,7 +57,7 @@ class Namespace:
     def create(self) -> None:
         """Create the namespace if it is missing."""
         if not self._created:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION {_literal(self.location)}")
+            catalog.create_namespace(self.spark, self.name, self.location)
             self._created = True
 
     def tables(self) -> list["Table"]:
@@ -74,23 +69,13 @@ class Namespace:
         return self._tables.setdefault(name, Table(self, name))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What ``CREATE TABLE`` needs to know about a table, and settings that its later writers must share."""
-
-    columns: str
-    file_format: str
-    partition_by: list[str]
-    properties: dict[str, float]
-
-
 class Table:
     """An external table in a :class:`Namespace`."""
 
     def __init__(self, namespace: Namespace, name: str):
         self.namespace = namespace
         self.spark = namespace.spark
-        self.short_name = _checked_name(name)
+        self.short_name = catalog.checked_name(name)
         self.name = f"{namespace.name}.{name}"
         self.location = f"{namespace.location}/{name}"
         self._files = namespace.files
@@ -110,13 +95,17 @@ class Table:
             raise LookupError(f"Table {self.name} has not been written yet.")
         return self.spark.table(self.name)
 
+    def partitions(self) -> dict[str, Partition]:
+        """The partitions that the catalog lists, by names such as ``ano=2025``."""
+        return catalog.list_partitions(self.spark, self.name)
+
     def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
         return self.read().where(in_partitions(partitions))
 
     def versions(self) -> list[str]:
         """The folders of the whole-table writes, oldest first. One that stopped short of the catalog is left out."""
         finished = map(dirname, self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}"))
-        entry = self._catalog_entry()
+        entry = catalog.entry(self.spark, self.name)
         return [folder for folder in finished if not entry or basename(folder) <= (entry.description or "")]
 
     def read_version(self, index: int) -> DataFrame:
@@ -127,7 +116,7 @@ class Table:
         return Layout(**json.loads(self._files.read_text(f"{self.versions()[index]}/{_VERSION_MARKER}")))
 
     def partition_folders(self) -> dict[str, str]:
-        """The latest finished folder of each partition, by names such as ``ano=2025``."""
+        """The latest finished folder of each partition."""
         updates = map(dirname, self._files.matching(self._updates_folder(), f"*/{_UPDATE_MARKER}"))
         layout, folders = self.layout(), {}
         for folder in [self.versions()[-1], *updates]:
@@ -149,7 +138,7 @@ class Table:
 
         ``verify`` is shown the written files before they become the table, and may raise to prevent that.
         """
-        entry = self._catalog_entry()
+        entry = catalog.entry(self.spark, self.name)
         if entry and entry.tableType == "MANAGED":
             raise RuntimeError(f"{self.name} is a managed table; replacing it would delete files that others wrote.")
         folder, layout = self._new_version_folder(), self._layout_for(rows.schema, partition_by, properties)
@@ -178,16 +167,16 @@ class Table:
         Stored partitions that match one of ``even_if_absent`` are emptied if ``rows`` has nothing for them.
         """
         rows, layout = rows.select(self.read().columns), self.layout()
-        folder, stored = f"{self._updates_folder()}/{dated_name()}", self._stored_partitions()
+        folder, stored = f"{self._updates_folder()}/{dated_name()}", self.partitions()
         rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
         for name, values in stored.items():
             if any(wanted.items() <= values.items() for wanted in even_if_absent):
                 self._files.make_folder(f"{folder}/{name}")
         written = self._partitions_in(folder, layout)
         self._files.write_text(f"{folder}/{_UPDATE_MARKER}", "")
-        self._add_partitions(self.name, {name: path for name, path in written.items() if name not in stored})
+        catalog.add_partitions(self.spark, self.name, {name: written[name] for name in written.keys() - stored.keys()})
         for name in written.keys() & stored.keys():
-            self.spark.sql(f"ALTER TABLE {self.name} {_partition(name)} SET LOCATION {_literal(written[name])}")
+            catalog.move_partition(self.spark, self.name, name, written[name])
         self._drop_own_stale_copies(written)
         log.info("%s: %d partitions replaced", self.name, len(written))
 
@@ -195,7 +184,7 @@ class Table:
         """Append one micro-batch exactly once. Returns false, storing nothing, for a batch that is offered again."""
         rows = with_batch_id(rows, batch_id)
         self.create_if_missing(rows.schema, [*partition_by, BATCH])
-        if any(int(values[BATCH]) >= batch_id for values in self._stored_partitions().values()):
+        if any(int(values[BATCH]) >= batch_id for values in self.partitions().values()):
             log.info("%s: batch %d is already stored", self.name, batch_id)
             return False
         self.replace_partitions(rows)
@@ -206,10 +195,6 @@ class Table:
         self.create_if_missing(rows.schema)
         rows.select(self.read().columns).write.insertInto(self.name)
 
-    def _catalog_entry(self) -> CatalogEntry | None:
-        catalog = self.spark.catalog
-        return catalog.getTable(self.name) if catalog.tableExists(self.name) else None
-
     def _layout_for(
         self, schema: StructType, partition_by: Sequence[str], properties: Mapping[str, float] | None = None
     ) -> Layout:
@@ -230,26 +215,8 @@ class Table:
         self._register(folder, layout, self._partitions_in(folder, layout))
 
     def _register(self, folder: str, layout: Layout, partitions: Mapping[str, str]) -> None:
-        """Define the table under a draft name first, so that its own name never shows it half defined."""
-        draft = f"{self.name}_draft_{uuid.uuid4().hex[:8]}"
-        divided = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
         self.namespace.create()
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} "
-            f"LOCATION {_literal(folder)} COMMENT {_literal(basename(folder))}"
-        )
-        self._add_partitions(draft, partitions)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
-
-    def _add_partitions(self, table_name: str, partitions: Mapping[str, str]) -> None:
-        if partitions:
-            clauses = (f"{_partition(name)} LOCATION {_literal(path)}" for name, path in partitions.items())
-            self.spark.sql(f"ALTER TABLE {table_name} ADD {' '.join(clauses)}")
-
-    def _stored_partitions(self) -> dict[str, Partition]:
-        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {name: _partition_values(name) for (name,) in names}
+        catalog.register(self.spark, self.name, layout, folder, partitions)
 
     def _partitions_in(self, folder: str, layout: Layout) -> dict[str, str]:
         if not layout.partition_by:
@@ -280,24 +247,3 @@ def in_partitions(partitions: Sequence[Partition]) -> Column:
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-
-
-def _checked_name(name: str) -> str:
-    """Names become part of SQL statements and of paths, so only plain identifiers will do."""
-    if not all(part.isascii() and part.isidentifier() for part in name.split(".")):
-        raise ValueError(f"{name!r} is not a valid name for a namespace or table.")
-    return name
-
-
-def _partition_values(name: str) -> Partition:
-    pairs = (level.split("=", 1) for level in name.split("/"))
-    return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
-
-
-def _partition(name: str) -> str:
-    values = _partition_values(name).items()
-    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in values)})"
-
-
-def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

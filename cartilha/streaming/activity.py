@@ -1,6 +1,8 @@
-"""Testing activity over event time: by hour, by rolling week and by session."""
+"""Testing activity over event time: by hour, by rolling week and by session.
 
-from collections.abc import Sequence
+By default an event counts however late it comes, so the streams forget nothing. Given a ``max_delay`` such as
+``"30 days"`` they keep state for only that long, and pass over events that come later.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.domain import LITERACY_CUTOFF
 from cartilha.functions.nulls import present, where_parsed
 from cartilha.functions.numbers import percent
-from cartilha.functions.times import MICROS_PER_MINUTE, utc_date
+from cartilha.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date
 from cartilha.gold.tallies import known_places
 from cartilha.operators.joins import lookup
 from cartilha.operators.merge import merge_changes
@@ -23,14 +25,22 @@ SESSION_PAUSE_MINUTES = 30
 # Partition column of the activity tables: the Monday of the week in which a row's window starts.
 WEEK = "week"
 
+# The time follows from the fields; naming it lets a watermark expire the record of an event.
+_SAME_EVENT = [*EVENT_FIELDS, "event_time"]
+
 
 def start_hourly_activity(
-    events: DataFrame, directory: DataFrame, table: Table, schedule: Schedule, cutoff: float = LITERACY_CUTOFF
+    events: DataFrame,
+    directory: DataFrame,
+    table: Table,
+    schedule: Schedule,
+    cutoff: float = LITERACY_CUTOFF,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Count the rows of each state, null if unknown, and UTC hour of testing. Repeats count too."""
     hours = (
-        lookup(_timed(events), known_places(directory, "sigla_uf"), ["id_municipio"])
-        .groupBy("sigla_uf", F.window("event_time", "1 hour").start.alias("hour_start"))
+        lookup(_timed(events, max_delay), known_places(directory, "sigla_uf"), ["id_municipio"])
+        .groupBy("sigla_uf", F.window("event_time", "1 hour"))
         .agg(
             F.count("*").alias("event_count"),
             F.count("proficiencia").alias("scored"),
@@ -38,7 +48,7 @@ def start_hourly_activity(
             F.avg("proficiencia").alias("mean_score"),
         )
     )
-    return _keep_current(hours, ["sigla_uf", "hour_start"], table, schedule)
+    return _keep_current(hours, "sigla_uf", "hour_start", table, schedule)
 
 
 def start_rolling_indicator(
@@ -47,17 +57,18 @@ def start_rolling_indicator(
     table: Table,
     schedule: Schedule,
     cutoff: float = LITERACY_CUTOFF,
+    max_delay: str | None = None,
     days: int = 7,
 ) -> StreamingQuery:
     """Each region's share of distinct measurements reaching the cutoff, over windows that start every UTC midnight."""
-    measured = _timed(events).where(present("proficiencia")).dropDuplicates(list(EVENT_FIELDS))
+    measured = _timed(events, max_delay).where(present("proficiencia")).dropDuplicates(_SAME_EVENT)
     windows = (
         lookup(measured, known_places(directory, "nome_regiao"), ["id_municipio"], "inner")
-        .groupBy("nome_regiao", F.window("event_time", f"{days} days", "1 day").start.alias("window_start"))
+        .groupBy("nome_regiao", F.window("event_time", f"{days} days", "1 day"))
         .agg(F.count("*").alias("event_count"), _literate(cutoff))
         .withColumn("rate", percent("literate", "event_count"))
     )
-    return _keep_current(windows, ["nome_regiao", "window_start"], table, schedule)
+    return _keep_current(windows, "nome_regiao", "window_start", table, schedule)
 
 
 def start_session_slots(
@@ -65,17 +76,18 @@ def start_session_slots(
     slots: Table,
     schedule: Schedule,
     cutoff: float = LITERACY_CUTOFF,
+    max_delay: str | None = None,
     pause_minutes: int = SESSION_PAUSE_MINUTES,
 ) -> StreamingQuery:
     """Summarise each municipality's distinct events per time slot of ``pause_minutes``.
 
     No session can end inside such a slot, so :func:`assessment_sessions` needs only these summaries. Spark's
-    ``session_window`` would instead bring all events of a municipality into one task, and drop late ones.
+    ``session_window`` would instead bring all events of a municipality into one task, and needs a watermark.
     """
     per_slot = (
-        _timed(events.where(present("id_municipio")))
-        .dropDuplicates(list(EVENT_FIELDS))
-        .groupBy("id_municipio", F.window("event_time", f"{pause_minutes} minutes").start.alias("slot_start"))
+        _timed(events.where(present("id_municipio")), max_delay)
+        .dropDuplicates(_SAME_EVENT)
+        .groupBy("id_municipio", F.window("event_time", f"{pause_minutes} minutes"))
         .agg(
             F.min("event_time").alias("first_event"),
             F.max("event_time").alias("last_event"),
@@ -85,7 +97,7 @@ def start_session_slots(
             F.sum("proficiencia").alias("score_sum"),
         )
     )
-    return _keep_current(per_slot, ["id_municipio", "slot_start"], slots, schedule)
+    return _keep_current(per_slot, "id_municipio", "slot_start", slots, schedule)
 
 
 def assessment_sessions(slots: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES) -> DataFrame:
@@ -110,20 +122,26 @@ def assessment_sessions(slots: DataFrame, pause_minutes: int = SESSION_PAUSE_MIN
     )
 
 
-def _timed(events: DataFrame) -> DataFrame:
+def _timed(events: DataFrame, max_delay: str | None) -> DataFrame:
     """Typed events with their ``event_time``; those without one are left out."""
-    return where_parsed(typed_results(events).withColumn("event_time", event_time()), "event_time")
+    timed = where_parsed(typed_results(events).withColumn("event_time", event_time()), "event_time")
+    if max_delay is None:
+        return timed
+    # One clock that runs far ahead would carry the watermark past all honest events.
+    plausible = F.unix_micros("event_time") <= F.unix_micros("recebido_em") + MICROS_PER_DAY
+    return timed.where(plausible).withWatermark("event_time", max_delay)
 
 
 def _literate(cutoff: float) -> Column:
     return F.count_if(F.col("proficiencia") >= cutoff).alias("literate")
 
 
-def _keep_current(windows: DataFrame, key: Sequence[str], table: Table, schedule: Schedule) -> StreamingQuery:
-    """Merge the windows that each batch changed into the table. The last key column is the window's start."""
+def _keep_current(windows: DataFrame, place: str, start: str, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Merge the windows that each batch changed into the table, which names them by ``place`` and ``start``."""
+    named = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", start)
     return start_stream(
-        windows.withColumn(WEEK, F.trunc(utc_date(key[-1]), "week")),
-        lambda updated, _: merge_changes(table, updated, key, [WEEK]),
+        named.withColumn(WEEK, F.trunc(utc_date(start), "week")),
+        lambda updated, _: merge_changes(table, updated, [place, start], [WEEK]),
         schedule,
         fills=[table],
         output_mode="update",

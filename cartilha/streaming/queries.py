@@ -54,12 +54,12 @@ def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
     return deliveries.delays_per_day(counts.read())
 
 
-def hourly_activity(spark: SparkSession, data: Data) -> DataFrame:
+def hourly_activity(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The measurements of each state and hour."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("hourly_activity")
     table = work.lake.gold["hourly_activity"]
-    activity.start_hourly_activity(events, work.directory(), table, schedule, work.cutoff).awaitTermination()
+    activity.start_hourly_activity(events, work.directory(), table, schedule, work.cutoff, **options).awaitTermination()
     return table.read().drop(activity.WEEK)
 
 
@@ -72,13 +72,15 @@ def rolling_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
     return table.read().drop(activity.WEEK)
 
 
-def assessment_sessions(spark: SparkSession, data: Data, **options) -> DataFrame:
+def assessment_sessions(
+    spark: SparkSession, data: Data, max_delay: str | None = None, pause_minutes: int = activity.SESSION_PAUSE_MINUTES
+) -> DataFrame:
     """Each municipality's testing sessions."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("assessment_sessions")
     slots = work.lake.silver["session_slots"]
-    activity.start_session_slots(events, slots, schedule, work.cutoff, **options).awaitTermination()
-    return activity.assessment_sessions(slots.read(), **options)
+    activity.start_session_slots(events, slots, schedule, work.cutoff, max_delay, pause_minutes).awaitTermination()
+    return activity.assessment_sessions(slots.read(), pause_minutes)
 
 
 def retest_pairs(spark: SparkSession, data: Data, **options) -> DataFrame:

@@ -1,13 +1,16 @@
 """Measurements of the same student taken close together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import where_parsed
-from cartilha.functions.times import MICROS_PER_DAY
+from cartilha.functions.times import MICROS_PER_DAY, MICROS_PER_WEEK, period_number
 from cartilha.operators.joins import attach, band_join, narrow_to_keys
+from cartilha.operators.merge import partitions_of
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import event_time
 from cartilha.sources.scratch import cached
@@ -20,21 +23,29 @@ def start_retest_matching(
 ) -> StreamingQuery:
     """Append to ``pairs`` every two tests of one student and year that lie at most ``days`` apart.
 
-    ``tests`` keeps each distinct test. A pair is found, once, by the batch that brings the last of its two
-    tests, which looks only at the stored tests near it in time.
+    ``tests`` keeps each distinct test, partitioned by week. A pair is found, once, by the batch that brings the
+    last of its two tests, which reads only the weeks within reach of its own.
     """
-    reach = days * MICROS_PER_DAY
-    timed = where_parsed(usable_results(events).withColumn("micros", F.unix_micros(event_time())), "micros")
-    taken = timed.select(*STUDENT_KEY, "micros", F.col("proficiencia").alias("score"))
+    reach, weeks = days * MICROS_PER_DAY, math.ceil(days / 7)
+    taken = where_parsed(usable_results(events).withColumn("time", event_time()), "time").select(
+        *STUDENT_KEY,
+        F.unix_micros("time").alias("micros"),
+        F.col("proficiencia").alias("score"),
+        period_number("time", MICROS_PER_WEEK).alias("week"),
+    )
+    weeks_in_reach = F.explode(F.sequence(F.col("week") - weeks, F.col("week") + weeks)).alias("week")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        tests.create_if_missing(with_batch_id(batch, batch_id).schema, [BATCH])
+        tests.create_if_missing(with_batch_id(batch, batch_id).schema, ["week", BATCH])
         with cached(batch.distinct()) as delivered:
-            earliest, latest = delivered.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-            is_near = F.col("micros").between(earliest, latest)
-            tests.append_batch(delivered.join(tests.read().where(is_near), taken.columns, "left_anti"), batch_id)
-            of_these_students = narrow_to_keys(tests.read().where(is_near), delivered, STUDENT_KEY)
-            with cached(_of_retested_students(of_these_students)) as retested:
+            nearby = partitions_of(delivered.select(weeks_in_reach), ["week"])
+
+            def stored_candidates() -> DataFrame:
+                return narrow_to_keys(tests.read_partitions(nearby), delivered, STUDENT_KEY)
+
+            unseen = delivered.join(stored_candidates(), taken.columns, "left_anti")
+            tests.append_batch(unseen.hint("rebalance", "week"), batch_id)
+            with cached(_of_retested_students(stored_candidates().drop("week"))) as retested:
                 pairs.append_batch(_pairs_completed_by(retested, batch_id, reach, cutoff), batch_id)
 
     return start_stream(taken, match, schedule, fills=[tests, pairs])

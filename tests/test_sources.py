@@ -5,6 +5,7 @@ import math
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from cartilha.sources.csv import read_csv, write_csv
 from cartilha.sources.landing import EVENT_FIELDS, Landing, judge_events, parse_events
@@ -39,6 +40,23 @@ def test_a_manifest_file_names_formats_paths_and_options(spark, tmp_path):
     assert [rows(source.read(spark, str(tmp_path)), "code") for source in manifest] == [[("007",)]] * 3
 
 
+def test_any_other_format_is_a_connector_set_up_through_options(spark):
+    class Reader(DataSourceReader):
+        def __init__(self, code):
+            self.code = code
+
+        def read(self, partition):
+            yield (self.code,)
+
+    class Publisher(DataSource):
+        def reader(self, schema):
+            return Reader(self.options["code"])
+
+    spark.dataSource.register(Publisher)
+    source = Source("d", "s", "t", format="Publisher", schema="code string", options={"code": "007"})
+    assert rows(source.read(spark, "unused")) == [("007",)]
+
+
 def test_a_csv_source_needs_a_schema(spark):
     with pytest.raises(ValueError, match="needs a schema"):
         Source("d", "s", "t", format="csv").read(spark, "anywhere")

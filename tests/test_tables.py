@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.sources import catalog
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import small_frame
-from cartilha.sources.tables import Namespace, Table
+from cartilha.sources.tables import Namespace
 from tests.support import assert_same_rows, reopened, rows, stop
 
 
@@ -35,7 +36,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 def test_a_version_that_never_reached_the_catalog_is_ignored(table, figures, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned"):
-        patch.setattr(Table, "_register", stop)
+        patch.setattr(catalog, "register", stop)
         table.overwrite(figures((7, 2030)))
     table.replace_partitions(figures((3, 2025)))
     assert rows(table.read()) == [(1, 2024), (3, 2025)]
