@@ -8,10 +8,10 @@ from cartilha.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from cartilha.operators.reshape import union_aligned
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import small_frame
-from cartilha.sources.tables import Table
+from cartilha.sources.tables import BATCH, IS_LOG, Table
 
 _TABLE = ["layer", "table_name"]
-_SUMMED = ("row_count", "file_count", "small_files", "bytes", "superseded_bytes", "write_seconds")
+_SUMMED = ("row_count", "file_count", "small_files", "appended_files", "bytes", "superseded_bytes", "write_seconds")
 _LAST_DATED_NAME = r".*/(\d{8}T\d{6}\.\d{6}Z)-"
 
 
@@ -20,9 +20,10 @@ def storage_costs(
 ) -> DataFrame:
     """One row per table of the lake, and one per layer with a null ``table_name``.
 
-    ``bytes`` and ``file_count`` describe the current files, ``small_files`` are those under a quarter of the
-    target size, and ``superseded_bytes`` lie in earlier versions. ``write_seconds`` is the wall-clock time
-    that computing and writing the current files took; tables that were written side by side each count theirs.
+    ``bytes`` and ``file_count`` describe the current files. Of those, ``small_files`` are under a quarter of the
+    target size and ``appended_files`` came from a stream. ``superseded_bytes`` lie in earlier versions.
+    ``write_seconds`` is the wall-clock time that computing and writing the current files took; tables that were
+    written side by side each count theirs, and logs count none.
     """
     row_counts = [_row_count(layer, table) for layer, table in _tables(lake)]
     totals = (
@@ -39,7 +40,7 @@ def storage_costs(
             "run_cost": F.col("write_seconds") / 3600 * price_per_cluster_hour,
             "advice": F.when(F.col("table_name").isNotNull(), _advice(age > stale_hours)),
         }
-    )
+    ).orderBy(*_TABLE)
 
 
 def superseded_folders(lake: Lake) -> DataFrame:
@@ -56,9 +57,11 @@ def superseded_folders(lake: Lake) -> DataFrame:
 
 
 def _advice(is_stale: Column) -> Column:
+    is_scattered = (F.col("small_files") >= 32) & (2 * F.col("small_files") > F.col("file_count"))
     return (
         F.when(F.col("superseded_bytes") > 2 * F.col("bytes"), "expire earlier versions")
-        .when((F.col("small_files") >= 32) & (2 * F.col("small_files") > F.col("file_count")), "compact")
+        .when(is_scattered & (F.col("appended_files") > 0), "compact")
+        .when(is_scattered, "write fewer files")
         .when(is_stale, "refresh")
         .otherwise("none")
     )
@@ -70,10 +73,11 @@ def _writes(lake: Lake) -> DataFrame:
     began = F.try_to_timestamp(F.regexp_extract("folder", _LAST_DATED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
     return (
         _data_files(lake)
-        .groupBy(*_TABLE, began.alias("began"))
+        .groupBy(*_TABLE, F.when(~F.col("is_log"), began).alias("began"))
         .agg(
             F.count_if(is_current).alias("file_count"),
             F.count_if(is_current & (size < TARGET_FILE_BYTES / 4)).alias("small_files"),
+            F.count_if(is_current & F.col("folder").contains(f"/{BATCH}=")).alias("appended_files"),
             F.sum(F.when(is_current, size)).alias("bytes"),
             F.sum(F.when(~is_current, size)).alias("superseded_bytes"),
             F.max(F.when(is_current, F.col("modificationTime"))).alias("last_written"),
@@ -85,14 +89,15 @@ def _writes(lake: Lake) -> DataFrame:
 def _data_files(lake: Lake) -> DataFrame:
     """Every data file of the lake's tables and whether it ``is_current``, from a listing alone: none is opened."""
     tables = [table for _, table in _tables(lake)]
-    folders = [(folder, True) for table in tables for folder in table.current_folders()]
+    logs = [table for table in tables if IS_LOG in table.layout().properties]
+    folders = [(folder, True, table in logs) for table in tables for folder in table.current_folders()]
     listing = lake.spark.read.load([table.location for table in tables], "binaryFile", recursiveFileLookup=True)
     below_root = F.split(F.substr("path", F.lit(len(lake.bronze.files.qualified(lake.root)) + 2)), "/")
     return (
         listing.drop("content")
         .withColumns({"layer": below_root[0], "table_name": below_root[1]})
         .withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
-        .join(small_frame(lake.spark, folders, "folder string, is_current boolean"), "folder", "left")
+        .join(small_frame(lake.spark, folders, "folder string, is_current boolean, is_log boolean"), "folder", "left")
         .fillna(False, "is_current")
     )
 

@@ -48,7 +48,7 @@ class RunLog:
         started_at, clock = datetime.now(UTC), time.monotonic()
 
         def record(status: str, counts: Mapping[str, int], error: str | None = None) -> None:
-            stage = (self.run_id, name, status, started_at, time.monotonic() - clock)
+            stage = (self.run_id, name, status, started_at, round(time.monotonic() - clock, 3))
             lines = [(*stage, item, count, error) for item, count in counts.items() or [(None, None)]]
             with self._one_writer:
                 self._table.append(small_frame(self._table.spark, lines, _SCHEMA).coalesce(1))

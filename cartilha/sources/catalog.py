@@ -6,15 +6,15 @@ Partitions go by the names that Spark gives their folders, such as ``ano=2025/_b
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from posixpath import basename
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.catalog import Table as Entry
 
 # Values of some or all partition columns, as text or None, such as {"ano": "2025"}.
 type Partition = Mapping[str, str | None]
 
+_COMMENT = "Current version: "
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -28,6 +28,13 @@ class Layout:
     properties: dict[str, float]
 
 
+class Entry(NamedTuple):
+    """A listed table. ``folder`` is the one that it was registered with here, and empty if others defined it."""
+
+    folder: str
+    is_managed: bool
+
+
 def checked_name(name: str) -> str:
     """Names become part of SQL statements and of paths, so only plain identifiers will do."""
     if not all(part.isascii() and part.isidentifier() for part in name.split(".")):
@@ -40,8 +47,12 @@ def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
 
 
 def entry(spark: SparkSession, table: str) -> Entry | None:
-    """What the catalog knows of the table. For one registered here, the description is the name of its folder."""
-    return spark.catalog.getTable(table) if spark.catalog.tableExists(table) else None
+    """What the catalog knows of the table, if anything."""
+    if not spark.catalog.tableExists(table):
+        return None
+    listed = spark.catalog.getTable(table)
+    _, _, folder = (listed.description or "").partition(_COMMENT)
+    return Entry(folder, listed.tableType == "MANAGED")
 
 
 def register(spark: SparkSession, table: str, layout: Layout, folder: str, partitions: Mapping[str, str]) -> None:
@@ -50,7 +61,7 @@ def register(spark: SparkSession, table: str, layout: Layout, folder: str, parti
     divided = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
     spark.sql(
         f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} "
-        f"LOCATION {_literal(folder)} COMMENT {_literal(basename(folder))}"
+        f"LOCATION {_literal(folder)} COMMENT {_literal(_COMMENT + folder)}"
     )
     add_partitions(spark, draft, partitions)
     spark.sql(f"DROP TABLE IF EXISTS {table}")

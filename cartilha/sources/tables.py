@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.sources import catalog
-from cartilha.sources.catalog import Layout, Partition
+from cartilha.sources.catalog import Entry, Layout, Partition
 from cartilha.sources.files import Files, dated_name
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # Partition column of tables that a stream appends to: the micro-batch that stored the row.
 BATCH = "_batch"
 
+# Property of tables that are appended to in place.
+IS_LOG = "is_log"
+
 _VERSION_MARKER = "_table.json"
 _UPDATE_MARKER = "_finished"
 
@@ -83,7 +86,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table exists. One that the catalog has forgotten is registered again from its folders."""
-        if self.spark.catalog.tableExists(self.name):
+        if self._entry():
             return True
         versions = self.versions()
         if versions:
@@ -105,8 +108,8 @@ class Table:
     def versions(self) -> list[str]:
         """The folders of the whole-table writes, oldest first. One that stopped short of the catalog is left out."""
         finished = map(dirname, self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}"))
-        entry = catalog.entry(self.spark, self.name)
-        return [folder for folder in finished if not entry or basename(folder) <= (entry.description or "")]
+        entry = self._entry()
+        return [folder for folder in finished if not entry or folder <= entry.folder]
 
     def read_version(self, index: int) -> DataFrame:
         """The table as one whole-table write left it: 0 is the first, -1 the latest, -2 the one before."""
@@ -138,8 +141,8 @@ class Table:
 
         ``verify`` is shown the written files before they become the table, and may raise to prevent that.
         """
-        entry = catalog.entry(self.spark, self.name)
-        if entry and entry.tableType == "MANAGED":
+        entry = self._entry()
+        if entry and entry.is_managed:
             raise RuntimeError(f"{self.name} is a managed table; replacing it would delete files that others wrote.")
         folder, layout = self._new_version_folder(), self._layout_for(rows.schema, partition_by, properties)
         rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
@@ -156,10 +159,12 @@ class Table:
         self.overwrite(rows, partition_by)
         return self.read().select(rows.columns)
 
-    def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create_if_missing(
+        self, schema: StructType, partition_by: Sequence[str] = (), properties: Mapping[str, float] | None = None
+    ) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
-            self._switch_to(self._new_version_folder(), self._layout_for(schema, partition_by))
+            self._switch_to(self._new_version_folder(), self._layout_for(schema, partition_by, properties))
 
     def replace_partitions(self, rows: DataFrame, even_if_absent: Sequence[Partition] = ()) -> None:
         """Replace the partitions that occur in ``rows``; the files of all others are not touched.
@@ -191,10 +196,16 @@ class Table:
         return True
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to an undivided table, such as a log."""
-        self.create_if_missing(rows.schema)
+        """Add rows to a log: an undivided table that only grows."""
+        self.create_if_missing(rows.schema, properties={IS_LOG: True})
         rows.select(self.read().columns).write.insertInto(self.name)
 
+    def _entry(self) -> Entry | None:
+        entry = catalog.entry(self.spark, self.name)
+        if entry and entry.folder and not entry.folder.startswith(f"{self.location}/"):
+            raise RuntimeError(f"{self.name} belongs to another lake, at {entry.folder}; give this one a prefix.")
+        return entry
+
     def _layout_for(
         self, schema: StructType, partition_by: Sequence[str], properties: Mapping[str, float] | None = None
     ) -> Layout:

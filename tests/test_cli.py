@@ -1,6 +1,8 @@
 """The command line, each command with a catalog that knows nothing yet, as a new process would have."""
 
+import re
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,3 +75,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(ready_made_jobs())
+
+
+def test_the_documentation_describes_exactly_the_jobs_that_exist():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `([\w.]+)`", text, re.MULTILINE)) == sorted(ready_made_jobs())

@@ -33,16 +33,19 @@ def test_costs_agree_with_the_files_on_disk(spark, lake):
     def bytes_on_disk(folder):
         return sum(path.stat().st_size for path in Path(lake.root, folder).rglob("part-*.parquet"))
 
-    lake.bronze["scattered"].overwrite(spark.range(0, 400, 1, 40))
+    lake.bronze["scattered"].append_batch(spark.range(0, 400, 1, 40), 0)
+    lake.silver["finely_written"].overwrite(spark.range(0, 400, 1, 40))
+    lake.ops["log"].append(spark.range(1))
     for _ in range(4):
         lake.gold["rewritten"].overwrite(spark.range(0, 10, 1, 1).selectExpr("id", "id % 2 AS ano"), ["ano"])
-    report = {(line.layer, line.table_name): line for line in storage_costs(lake).collect()}
-    scattered, rewritten = report["bronze", "scattered"], report["gold", "rewritten"]
+    report = {line.table_name or line.layer: line for line in storage_costs(lake).collect()}
+    scattered, rewritten = report["scattered"], report["rewritten"]
     assert (scattered.row_count, scattered.file_count, scattered.advice) == (400, 40, "compact")
-    assert scattered.bytes == report["bronze", None].bytes == bytes_on_disk("bronze")
+    assert scattered.bytes == report["bronze"].bytes == bytes_on_disk("bronze")
+    assert report["finely_written"].advice == "write fewer files"
     assert (rewritten.file_count, rewritten.advice) == (2, "expire earlier versions")
     assert rewritten.bytes + rewritten.superseded_bytes == bytes_on_disk("gold")
-    assert all(0 <= line.age_hours < 1 and line.run_cost > 0 for line in report.values())
+    assert all(0 <= line.age_hours < 1 and (line.run_cost > 0) == (line.layer != "ops") for line in report.values())
     expirable = {folder for (folder,) in rows(superseded_folders(lake), "folder")}
     assert len(expirable) == 6 and expirable.isdisjoint(lake.gold["rewritten"].current_folders())
 

@@ -84,6 +84,13 @@ def test_a_managed_table_of_someone_else_is_read_but_never_replaced(spark, lake,
     assert rows(theirs.read()) == [(1, 2024)]
 
 
+def test_a_second_lake_cannot_take_over_the_names_of_the_first(spark, table, figures, tmp_path):
+    namesake = Namespace(spark, table.namespace.name, str(tmp_path))["figures"]
+    for use in (namesake.read, lambda: namesake.overwrite(figures())):
+        with pytest.raises(RuntimeError, match="another lake"):
+            use()
+
+
 def test_a_missing_table_is_reported_by_name(lake):
     with pytest.raises(LookupError, match="nothing has not been written"):
         lake.gold["nothing"].read()
