@@ -17,6 +17,9 @@ ASSESSED_GRADE = 2
 ASSESSMENT_YEARS = range(2022, 2027)
 TARGET_YEARS = range(2024, 2031)
 
+# The source tables name the column of each year's target with this, followed by the year.
+TARGET_PREFIX = "meta_alfabetizacao_"
+
 NETWORKS = ("municipal", "estadual", "privada")
 
 # Values of ``abrangencia``, the level that a target is set for, each with the columns that name its place.
@@ -46,7 +49,7 @@ INTENDED_KEYS = {
 
 def target_column(year: int) -> str:
     """The column in which the source tables give the target for ``year``."""
-    return f"meta_alfabetizacao_{year}"
+    return f"{TARGET_PREFIX}{year}"
 
 
 def target_table(level: str) -> str:

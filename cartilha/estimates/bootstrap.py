@@ -32,7 +32,8 @@ def indicator_error(students: DataFrame, directory: DataFrame, resamples: int =
         .agg(F.count("*").alias("alike"))
         .withColumn("kind", F.xxhash64(F.lit(seed), *kind))
         # These rows are few but about to multiply; a fixed number of tasks keeps Spark from merging them into one.
-        .repartition(shuffle_partitions(students.sparkSession), "kind")
+        # By range, a task meets few states and so has few sums to pass on.
+        .repartitionByRange(shuffle_partitions(students.sparkSession), *STATE_YEAR, "kind")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("copies", copies)
         .groupBy(*STATE_YEAR, "resample")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.monitoring import arrivals, costs
 from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, run_medallion
 from cartilha.silver.students import unite_results
-from cartilha.workspace import Data, workspace
+from cartilha.workspace import Data, FolderWorkspace, workspace
 
 
 def volume_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
@@ -27,7 +27,7 @@ def score_drift(spark: SparkSession, data: Data, **options) -> DataFrame:
 
 def storage_costs(spark: SparkSession, data: Data, **options) -> DataFrame:
     """Files, bytes, freshness and cost per table and layer of a lake, or of one built from a source folder."""
-    lake = workspace(spark, data).lake
-    if isinstance(data, str):
-        run_medallion(lake, data, manifest=MANIFEST_WITH_EARLIER_EVENTS)
-    return costs.storage_costs(lake, **options)
+    work = workspace(spark, data)
+    if isinstance(work, FolderWorkspace):
+        run_medallion(work.lake, work.folder, manifest=MANIFEST_WITH_EARLIER_EVENTS)
+    return costs.storage_costs(work.lake, **options)

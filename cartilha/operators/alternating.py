@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import MAX_BROADCAST_BYTES, attach, fits_broadcast
+from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import cached, materialize
 
+_MIN_CELLS_PER_TASK = 10_000
+
+# Each pass adds to the plan, so the coarse parameters are written out after this many.
 _PASSES_PER_PLAN = 5
 
 
@@ -51,7 +55,9 @@ def fit_alternately(
         ratio = F.sum(coarse.numerator) / F.sum(coarse.denominator)
         return with_fine.groupBy(*coarse.group).agg(ratio.alias(coarse.name))
 
-    with cached(materialize(cells).repartition(*fine.group).sortWithinPartitions(*fine.group)) as base:
+    stored = materialize(cells)
+    tasks = min(1 + stored.count() // _MIN_CELLS_PER_TASK, shuffle_partitions(cells.sparkSession))
+    with cached(stored.repartition(tasks, *fine.group).sortWithinPartitions(*fine.group)) as base:
         small = fits_broadcast(base.select(*coarse.group).distinct(), max_broadcast_bytes)
         join = _joiner(coarse.group, small)
         if fine_first:

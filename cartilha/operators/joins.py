@@ -72,8 +72,10 @@ def narrow_to_repeated_keys(
 
 
 def _having_hash(rows: DataFrame, key: Sequence[str], hashes: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    wanted = F.broadcast(hashes) if fits_broadcast(hashes, max_broadcast_bytes) else hashes
-    return rows.withColumn(_KEY_HASH, F.xxhash64(*key)).join(wanted, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
+    if fits_broadcast(hashes, max_broadcast_bytes):
+        return hashed.join(F.broadcast(hashes), _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    return attach(hashed, hashes.distinct(), [_KEY_HASH], "left_semi").drop(_KEY_HASH)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

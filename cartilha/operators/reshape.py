@@ -1,17 +1,18 @@
 """Changing the shape of tables: wide to long, several into one, and one against another."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot_years(
-    wide: DataFrame, keep: Sequence[str], year_columns: Mapping[int, str], year_name: str, value_name: str
-) -> DataFrame:
-    """Turn a column per year into a row per year. Values become doubles, and null values keep their row."""
-    values = [F.col(column).cast("double").alias(str(year)) for year, column in year_columns.items()]
+def unpivot_years(wide: DataFrame, keep: Sequence[str], prefix: str, year_name: str, value_name: str) -> DataFrame:
+    """Turn the columns ``<prefix><year>`` into a row per year. Values become doubles, and nulls keep their row."""
+    years = [name.removeprefix(prefix) for name in wide.columns if name.startswith(prefix)]
+    values = [F.col(prefix + year).cast("double").alias(year) for year in years if year.isdecimal()]
+    if not values:
+        raise ValueError(f"No column is named {prefix}<year>.")
     long = wide.select(*keep, *values).unpivot(list(keep), None, year_name, value_name)
     return long.withColumn(year_name, F.col(year_name).cast("int"))
 

@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.files.openCostInBytes": "1m",
     # The jobs share most of their generated code and load no classes of their own, so it is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",

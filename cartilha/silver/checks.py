@@ -1,6 +1,7 @@
 """The checks that close the Silver job. They report; they never fail the run."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,20 @@ from cartilha.sources.tables import Namespace
 log = logging.getLogger(__name__)
 
 
-def check_silver(silver: Namespace, municipality_register: DataFrame) -> DataFrame:
+def check_silver(
+    silver: Namespace, municipality_register: DataFrame, target_key: Sequence[str] = (*PLACE_COLUMNS, "ano_meta")
+) -> DataFrame:
     """One row per check of the stored Silver tables, with its ``violations`` and whether it ``passed``.
 
-    ``targets_duplicated`` counts all rows beyond one per place and target year, so other networks and later
-    issues of a target show up in it; the report on target revisions tells which of them disagree.
+    ``targets_duplicated`` counts all rows beyond one per ``target_key``. By default that is the place and target
+    year, so other networks and later issues show up in it; with ``rede`` and ``ano`` added, only conflicts do.
     """
     orphans = orphan_codes(silver["alunos"].read(), municipality_register, "id_municipio")
     counts = {
         "states_unmatched": silver["uf"].read().where("nome_uf IS NULL").groupBy().count(),
         "municipalities_unmatched": silver["municipio"].read().where("nome_municipio IS NULL").groupBy().count(),
         "students_orphaned": orphans.agg(F.zeroifnull(F.sum("row_count"))),
-        "targets_duplicated": duplicate_excess(silver["metas"].read(), [*PLACE_COLUMNS, "ano_meta"]),
+        "targets_duplicated": duplicate_excess(silver["metas"].read(), target_key),
     }
     results = union_aligned(
         count.toDF("violations").select(F.lit(name).alias("check_name"), "violations") for name, count in counts.items()

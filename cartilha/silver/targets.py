@@ -1,11 +1,11 @@
 """Literacy targets with a row per target year, instead of the sources' column per year."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import TARGET_LEVELS, TARGET_YEARS, target_column
+from cartilha.domain import TARGET_LEVELS, TARGET_PREFIX
 from cartilha.functions.nulls import present
 from cartilha.functions.numbers import with_finite
 from cartilha.operators.dedup import Preference, keep_best
@@ -17,21 +17,20 @@ PLACE_COLUMNS = ("abrangencia", "sigla_uf", "id_municipio")
 LATEST_ISSUE = Preference(highest=("base_year", "target"))
 
 
-def long_targets(sources: Mapping[str, DataFrame], years: Iterable[int] = TARGET_YEARS) -> DataFrame:
+def long_targets(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The target tables, given by level, as one table with a row per source row and target year."""
-    year_columns = {year: target_column(year) for year in years}
     kept = [*PLACE_COLUMNS, "ano", "rede", "taxa_alfabetizacao"]
     parts = []
     for level, wide in sources.items():
         unused = {name: F.lit(None).cast("string") for name in PLACE_COLUMNS if name not in TARGET_LEVELS[level]}
         placed = wide.withColumns(unused | {"abrangencia": F.lit(level)})
-        parts.append(unpivot_years(placed, kept, year_columns, "ano_meta", "meta_percentual"))
+        parts.append(unpivot_years(placed, kept, TARGET_PREFIX, "ano_meta", "meta_percentual"))
     return with_finite(union_aligned(parts), "taxa_alfabetizacao", "meta_percentual")
 
 
-def clean_targets(sources: Mapping[str, DataFrame], years: Iterable[int] = TARGET_YEARS) -> DataFrame:
+def clean_targets(sources: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`long_targets` without repeated rows. Revisions and conflicting values all stay."""
-    return long_targets(sources, years).distinct()
+    return long_targets(sources).distinct()
 
 
 def targets_in_force(targets: DataFrame, level: str, issued_ahead: bool = False) -> DataFrame:

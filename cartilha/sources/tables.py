@@ -12,6 +12,7 @@ metastore register the table again. A table has one writer at a time.
 
 import json
 import logging
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
@@ -82,16 +83,18 @@ class Table:
         self.name = f"{namespace.name}.{name}"
         self.location = f"{namespace.location}/{name}"
         self._files = namespace.files
+        self._registering = threading.Lock()
         self._own_partition_copies: dict[str, list[str]] = defaultdict(list)
 
     def exists(self) -> bool:
         """Whether the table exists. One that the catalog has forgotten is registered again from its folders."""
-        if self._entry():
-            return True
-        versions = self.versions()
-        if versions:
-            self._register(versions[-1], self.layout(), self.partition_folders())
-        return bool(versions)
+        with self._registering:
+            if self._entry():
+                return True
+            versions = self.versions()
+            if versions:
+                self._register(versions[-1], self.layout(), self.partition_folders())
+            return bool(versions)
 
     def read(self) -> DataFrame:
         if not self.exists():

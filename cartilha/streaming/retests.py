@@ -52,8 +52,8 @@ def start_retest_matching(
 
 
 def _of_retested_students(tests: DataFrame) -> DataFrame:
-    retested = tests.groupBy(*STUDENT_KEY).count().where("count > 1").drop("count")
-    return attach(tests, retested, STUDENT_KEY, "left_semi")
+    spans = tests.groupBy(*STUDENT_KEY).agg((F.max("micros") - F.min("micros")).alias("span"))
+    return attach(tests, spans.where("span > 0"), STUDENT_KEY, "left_semi")
 
 
 def _pairs_completed_by(tests: DataFrame, batch_id: int, reach: int, cutoff: float) -> DataFrame:

@@ -124,7 +124,7 @@ class FolderWorkspace(Workspace):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._tables: dict[str, DataFrame] = {}
 
     @cached_property
@@ -133,7 +133,7 @@ class FolderWorkspace(Workspace):
 
     def loaded(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self._spark, self._folder, name)
+            self._tables[name] = read_table(self._spark, self.folder, name)
         return self._tables[name]
 
     def students(self, down_to: str = "id_municipio") -> DataFrame:
@@ -145,10 +145,10 @@ class FolderWorkspace(Workspace):
         return long_targets({level: self.raw(target_table(level)) for level in levels})
 
     def landed_files(self, streaming: bool) -> DataFrame:
-        return stream_table(self._spark, self._folder, _LANDED_FILES) if streaming else self.raw(_LANDED_FILES)
+        return stream_table(self._spark, self.folder, _LANDED_FILES) if streaming else self.raw(_LANDED_FILES)
 
     def events(self, streaming: bool) -> DataFrame:
-        return stream_table(self._spark, self._folder, EARLIER_EVENTS) if streaming else self.raw(EARLIER_EVENTS)
+        return stream_table(self._spark, self.folder, EARLIER_EVENTS) if streaming else self.raw(EARLIER_EVENTS)
 
 
 type Data = str | Lake | Workspace

@@ -73,4 +73,6 @@ def test_a_rewrite_that_loses_rows_never_becomes_the_table(scattered, monkeypatc
 def test_compaction_does_not_undo_partitions_that_other_jobs_rely_on(scattered):
     scattered.overwrite(scattered.read().coalesce(1), ["rede"])
     with pytest.raises(ValueError, match="rely on its partitions"):
-        compact(scattered)
+        compact(scattered, "ano")
+    compact(scattered)
+    assert scattered.layout().partition_by == ["rede"]

@@ -9,6 +9,9 @@ import pytest
 
 from cartilha.cli import main
 from cartilha.jobs import ready_made_jobs
+from cartilha.sources.csv import write_csv
+from cartilha.sources.folder import read_table
+from cartilha.sources.manifest import CSV_MANIFEST
 from cartilha.sql import statement
 from tests.support import assert_same_rows, duck, event_text, rows
 
@@ -51,6 +54,7 @@ def test_a_whole_run_takes_landed_files_and_its_cutoff_through_to_gold(small_fol
     log = output_of(tmp_path, "run", "--lake", lake, "--sources", small_folder, "--landing", landing, "--cutoff", 700)
     assert ("events", "succeeded", 2) in rows(log, "stage", "status", "row_count")
     assert ("new", 50.0) in rows(output_of(tmp_path, "job", "gold.indicator_rollup", "--lake", lake), "place", "rate")
+    assert set(rows(output_of(tmp_path, "job", "quality.layer_consistency", "--lake", lake), "consistent")) == {(True,)}
 
     cartilha("compact", "--lake", lake)
     assert rows(output_of(tmp_path, "superseded", "--lake", lake), "table_name") == [("eventos",)]
@@ -61,6 +65,16 @@ def test_a_whole_run_takes_landed_files_and_its_cutoff_through_to_gold(small_fol
     assert rows(live, "event_count", "literate") == [(3, 2)]
 
 
+def test_a_csv_download_of_the_same_sources_changes_no_row(spark, hostile_folder, tmp_path):
+    lake, downloads = tmp_path / "lake", tmp_path / "downloads"
+    for source in CSV_MANIFEST:
+        write_csv(read_table(spark, hostile_folder, source.table), f"{downloads}/{source.table}.csv")
+    cartilha("bronze", "--lake", lake, "--sources", hostile_folder)
+    cartilha("bronze", "--lake", lake, "--sources", downloads, "--csv")
+    for table in ("alunos", "meta_brasil", "diretorio_municipio"):
+        assert output_of(tmp_path, "changes", table, "--lake", lake).num_rows == 0
+
+
 def test_a_job_takes_parameters_and_runs_straight_on_the_sources(small_folder, capsys):
     cartilha("job", "bronze.first_municipality_codes", "--sources", small_folder, "--set", "how_many=3")
     assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 1 + 3

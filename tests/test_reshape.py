@@ -1,17 +1,24 @@
 import math
 
+import pytest
+
 from cartilha.operators.reshape import multiset_diff, union_aligned, unpivot_years
 from cartilha.sources.scratch import small_frame
 from tests.support import assert_same_rows
 
 
 def test_unpivot_takes_mixed_numeric_types_and_keeps_nulls(spark):
-    wide = small_frame(spark, [("A", None, 80)], "town string, goal_2024 double, goal_2025 bigint")
-    long = unpivot_years(wide, ["town"], {2024: "goal_2024", 2025: "goal_2025"}, "year", "goal")
+    wide = small_frame(spark, [("A", None, 80, "x")], "town string, goal_2024 double, goal_2025 bigint, goal_by string")
+    long = unpivot_years(wide, ["town"], "goal_", "year", "goal")
     assert long.dtypes == [("town", "string"), ("year", "int"), ("goal", "double")]
     assert_same_rows(long, [("A", 2024, None), ("A", 2025, 80.0)])
 
 
+def test_a_table_without_year_columns_is_refused(spark):
+    with pytest.raises(ValueError, match="goal_<year>"):
+        unpivot_years(spark.range(1), ["id"], "goal_", "year", "goal")
+
+
 def test_union_matches_columns_by_name_and_fills_the_missing_ones(spark):
     first, second = small_frame(spark, [(1, "x")], "a int, b string"), small_frame(spark, [(3, 2)], "c int, a bigint")
     assert_same_rows(union_aligned([first, second]), [(1, "x", None), (2, None, 3)])

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.session import run_together
 from cartilha.sources import catalog
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import small_frame
@@ -47,6 +48,11 @@ def test_a_session_without_the_catalog_entry_finds_the_table_again(lake, table,
     assert_same_rows(reopened(lake).silver["figures"].read(), [(3, 2025), (4, None)])
 
 
+def test_jobs_that_run_side_by_side_may_both_be_the_first_to_read_a_table(spark, lake, table):
+    later = reopened(lake).silver
+    assert run_together(spark, [lambda: later["figures"].read().count()] * 8) == [2] * 8
+
+
 def test_repeated_updates_remove_only_their_own_stale_copies(table, figures):
     for value in range(4):
         table.replace_partitions(figures((value, 2025)))
