@@ -12,7 +12,9 @@ from cartilha.sources.scratch import scratch_folder, small_frame
 from cartilha.sources.tables import BATCH, Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
-_ROWS_TO_MEASURE = 200_000
+
+_TRIAL_ROWS = 100_000
+_RUNS_PER_FILE = 512
 
 
 def compact(table: Table, divide_by: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -40,10 +42,11 @@ def compact(table: Table, divide_by: str | None = None, target_file_bytes: int =
         if _rows_per_division(rewritten, divide_by) != row_counts or table.read().count() != sum(row_counts.values()):
             raise RuntimeError(f"The rewritten files do not hold the rows of {table.name}; it was left as it is.")
 
+    all_rows = max(1, sum(row_counts.values()))
     fits_one_file = table.namespace.files.size(table.location) <= target_file_bytes
-    row_bytes = 0 if fits_one_file else _bytes_per_row(rows, table.namespace.file_format)
-    file_counts = {value: max(1, math.ceil(n * row_bytes / target_file_bytes)) for value, n in row_counts.items()}
-    table.overwrite(_one_task_per_file(rows, divide_by, file_counts), partition_by, layout.properties, verify)
+    rows_per_file = all_rows if fits_one_file else target_file_bytes / _bytes_per_row(table, all_rows)
+    regrouped = _one_task_per_file(rows, divide_by, row_counts, rows_per_file)
+    table.overwrite(regrouped, partition_by, layout.properties, verify)
 
 
 def describe_event_years(events: DataFrame) -> DataFrame:
@@ -67,26 +70,30 @@ def _rows_per_division(rows: DataFrame, divide_by: str) -> dict[object, int]:
     return dict(rows.groupBy(divide_by).count().collect())
 
 
-def _bytes_per_row(rows: DataFrame, file_format: str) -> float:
+def _bytes_per_row(table: Table, row_count: int) -> float:
     """Measured on a trial file, because small files are mostly overhead and say little about large ones."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "trial_file")
-    rows.limit(_ROWS_TO_MEASURE).write.save(folder, file_format)
-    return Files(spark, folder).size(folder) / max(1, spark.read.load(folder, file_format, rows.schema).count())
+    spark, file_format = table.spark, table.namespace.file_format
+    folder, trial = scratch_folder(spark, "trial_file"), table.read().sample(min(1.0, _TRIAL_ROWS / row_count), seed=0)
+    trial.repartition(1).write.save(folder, file_format)
+    return Files(spark, folder).size(folder) / max(1, spark.read.load(folder, file_format, trial.schema).count())
+
 
+def _one_task_per_file(
+    rows: DataFrame, divide_by: str, row_counts: dict[object, int], rows_per_file: float
+) -> DataFrame:
+    """Give each division a range of tasks, broadcast as one row per folder, and deal its rows out among them.
 
-def _one_task_per_file(rows: DataFrame, divide_by: str, file_counts: dict[object, int]) -> DataFrame:
-    """Give each division a range of tasks, broadcast as one row per folder, and deal its rows out among them."""
-    first_tasks = accumulate(file_counts.values(), initial=0)
+    Rows are dealt in runs, so that a reading task feeds a few hundred writers and not all of them.
+    """
+    tasks = [math.ceil(count / rows_per_file) for count in row_counts.values()]
     ranges = small_frame(
         rows.sparkSession,
-        zip(file_counts, first_tasks, file_counts.values(), strict=False),
+        zip(row_counts, accumulate(tasks, initial=0), tasks, strict=False),
         f"{divide_by} {rows.schema[divide_by].dataType.simpleString()}, _first_task int, _tasks int",
     )
-    task = F.col("_first_task") + (F.col("_turn") % F.col("_tasks")).cast("int")
-    numbered = rows.withColumn("_turn", F.monotonically_increasing_id() % 2**33 + F.spark_partition_id())
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(math.ceil(rows_per_file / _RUNS_PER_FILE)))
     return (
-        join_null_safe(numbered, F.broadcast(ranges), [divide_by], "left")
-        .repartitionById(max(1, sum(file_counts.values())), F.zeroifnull(task))
+        join_null_safe(rows.withColumn("_dealt", F.hash(run)), F.broadcast(ranges), [divide_by], "left")
+        .repartitionById(max(1, sum(tasks)), F.zeroifnull(F.col("_first_task") + F.pmod("_dealt", "_tasks")))
         .select(rows.columns)
     )

@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 SHARD = "_shard"
 ROWS_PER_SHARD = 50_000_000
 
+# Keeps the partitions few enough for a metastore. Beyond this, a shard simply has more files.
+MAX_SHARDS = 1024
+
 _KEY = list(STUDENT_KEY)
 
 
@@ -42,7 +45,7 @@ def write_students(
 ) -> RowFlow:
     """Overwrite the table with the clean students of ``results``, and report the rows before and after."""
     rows_before = results.count()
-    shards = _shard_count(shuffle_partitions(table.spark), rows_before / rows_per_shard)
+    shards = shard_count(shuffle_partitions(table.spark), rows_before / rows_per_shard)
     students = _with_shard(clean_students(results, cutoff), shards)
     partition_by = [name for name in ("ano", SHARD) if name in students.columns]
     flow = RowFlow(rows_before, table.overwrite(students, partition_by, {"cutoff": cutoff, "shards": shards}))
@@ -104,10 +107,11 @@ def _with_shard(students: DataFrame, shards: int) -> DataFrame:
     return students.withColumn(SHARD, F.pmod(F.hash(*_KEY), shards)) if shards > 1 else students
 
 
-def _shard_count(partitions: int, wanted: float) -> int:
-    """The smallest divisor of the number of shuffle partitions that is at least ``wanted``, else the largest.
+def shard_count(partitions: int, wanted: float) -> int:
+    """The smallest allowed number of shards that is at least ``wanted``, else the largest.
 
-    Cleaning shuffles by the same hash, so each of its partitions then holds a single shard and the write needs
-    no shuffle of its own.
+    It must divide the number of shuffle partitions. Cleaning shuffles by the same hash, so each of its partitions
+    then holds a single shard and the write needs no shuffle of its own.
     """
-    return next((n for n in range(1, partitions) if n >= wanted and partitions % n == 0), partitions)
+    allowed = [n for n in range(1, MAX_SHARDS + 1) if partitions % n == 0]
+    return next((n for n in allowed if n >= wanted), allowed[-1])

@@ -5,7 +5,7 @@ import pytest
 from cartilha.bronze.ingest import LOADED_AT, ORIGIN, ingest
 from cartilha.silver.build import build_silver
 from cartilha.silver.indicators import clean_municipalities, merge_municipalities
-from cartilha.silver.student_table import SHARD, backfill_year, upsert_events, write_students
+from cartilha.silver.student_table import SHARD, backfill_year, shard_count, upsert_events, write_students
 from cartilha.silver.students import LITERATE, clean_students, rejected_results, unite_results
 from cartilha.silver.targets import long_targets, targets_in_force
 from cartilha.sources.manifest import DEFAULT_MANIFEST
@@ -97,6 +97,13 @@ def sharded(lake, history):
     return table
 
 
+@pytest.mark.parametrize(
+    ("partitions", "wanted", "shards"), [(200, 0, 1), (200, 6.5, 8), (200, 500, 200), (200_000, 100_000, 1000)]
+)
+def test_shards_divide_the_shuffle_partitions_and_stay_few(partitions, wanted, shards):
+    assert shard_count(partitions, wanted) == shards
+
+
 def test_an_upsert_rewrites_only_the_changed_shards_and_equals_a_rebuild(spark, history, sharded):
     before = set(files_of(sharded))
     events = source(spark, "alunos_streaming", [event("s1", 710.0), *(event(f"s{n}", 1.0) for n in range(2, 100))])
