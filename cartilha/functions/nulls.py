@@ -12,10 +12,15 @@ def present(*names: str) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 
-def where_parsed(rows: DataFrame, name: str) -> DataFrame:
-    """The rows in which a column that is costly to compute is not null.
+def parsed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, ready to be filtered on a column that is costly to compute.
 
-    Spark would push a plain filter below the parsing and so parse each value several times. It does not push
-    one through a generator, and a generator of one value per row costs next to nothing.
+    Spark would push the filter below the parsing and so parse each value several times. It does not push one
+    through a generator, and a generator of one value per row costs next to nothing.
     """
-    return rows.withColumn(name, F.explode(F.array(name))).where(present(name))
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
+def where_parsed(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a column that is costly to compute is not null."""
+    return parsed_once(rows, name).where(present(name))

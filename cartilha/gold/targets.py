@@ -12,6 +12,7 @@ from cartilha.operators.joins import attach, join_null_safe
 from cartilha.operators.ordering import running_totals
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.indicators import published_rates
+from cartilha.silver.students import LITERATE
 from cartilha.silver.targets import targets_in_force
 
 TARGET_KEY = ["id_municipio", "rede", "ano_meta"]
@@ -42,28 +43,23 @@ def state_target_vs_actual(students: DataFrame, targets: DataFrame, directory: D
 def effort_to_target(students: DataFrame, targets: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """For each missed, reachable target: how many more children had to be literate, and the points they lacked.
 
-    With a network's students lined up from the highest score down, a child is needed exactly if the children
-    ahead would not have met the target by themselves.
+    With the children below the cutoff lined up from the highest score down, a child is needed exactly if the
+    literate ones and those ahead would still miss the target.
     """
-    score = F.col("proficiencia")
-    reachable = targets_in_force(targets, "municipio").where("target <= 100").drop("base_year")
-    scores = students.select("id_municipio", "rede", F.col("ano").try_cast("int").alias("ano_meta"), score)
-    lined_up = running_totals(
-        attach(scores, reachable, TARGET_KEY),
-        TARGET_KEY,
-        [score.desc()],
-        {"students": F.lit(1), "literate": (score >= cutoff).cast("int")},
+    network_year, score = ["id_municipio", "rede", "ano"], F.col("proficiencia")
+    missed = (
+        targets_in_force(targets, "municipio")
+        .withColumn("ano", F.col("ano_meta"))
+        .join(network_years(students), network_year)
+        .where((rate() < F.col("target")) & (F.col("target") <= 100))
+        .drop("base_year", "score_sum")
     )
-    needed = (score < cutoff) & (percent(F.col("students_so_far") - 1, "students_total") < F.col("target"))
+    candidates = attach(students.where(~F.col(LITERATE)).select(*network_year, score), missed, network_year)
     return (
-        lined_up.where(needed)
-        .groupBy(*TARGET_KEY, "target")
-        .agg(
-            F.max("students_total").alias("students"),
-            F.max("literate_total").alias("literate"),
-            F.count("*").alias("students_needed"),
-            F.sum(cutoff - score).alias("points_needed"),
-        )
+        running_totals(candidates, network_year, [score.desc()], {"children": F.lit(1)})
+        .where(percent(F.col("literate") + F.col("children_so_far") - 1, "students") < F.col("target"))
+        .groupBy(*TARGET_KEY, "target", "students", "literate")
+        .agg(F.count("*").alias("students_needed"), F.sum(cutoff - score).alias("points_needed"))
     )
 
 

@@ -10,6 +10,7 @@ from cartilha.functions.numbers import clamp
 from cartilha.functions.times import MICROS_PER_HOUR, period_number
 from cartilha.gold.tallies import known_places
 from cartilha.operators.joins import lookup
+from cartilha.session import on_all_cores
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import EVENT_SCHEMA
 
@@ -65,7 +66,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
     # Nearly all files have one of a few shapes, so counting those first leaves little to take apart.
     shapes = (
-        files.select("recebido_em", json_members(F.col("conteudo")).alias("members"))
+        on_all_cores(files)
+        .select("recebido_em", json_members(F.col("conteudo")).alias("members"))
         .groupBy(members)
         .agg(F.count("*").alias("files"), F.min("recebido_em").alias("first"), F.max("recebido_em").alias("last"))
     )

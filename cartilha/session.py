@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make large runs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -34,6 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of fewer splits than there are cores, ahead of costly work per row. A larger scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent jobs side by side, so that small tables do not leave the cluster idle.
 

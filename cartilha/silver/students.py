@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.functions.nulls import present, where_parsed
+from cartilha.functions.nulls import parsed_once, present, where_parsed
 from cartilha.functions.numbers import with_finite
 from cartilha.operators.dedup import Preference, all_but_best, keep_best
 from cartilha.operators.joins import narrow_to_repeated_keys
@@ -58,9 +58,9 @@ def rejected_results(results: DataFrame) -> DataFrame:
         .when(as_written.isNull() | (F.trim(as_written.cast("string")) == ""), "missing_score")
         .otherwise("invalid_score")
     )
-    unusable = typed_results(raw).where(~present(*STUDENT_KEY, "proficiencia")).withColumn("reason", fault)
+    unusable = parsed_once(typed_results(raw), "proficiencia").where(~present(*STUDENT_KEY, "proficiencia"))
     outdone = all_but_best(contested_results(raw), STUDENT_KEY, BEST_RESULT)
-    rejects = unusable.unionByName(outdone.withColumn("reason", F.lit("duplicate")))
+    rejects = unusable.withColumn("reason", fault).unionByName(outdone.withColumn("reason", F.lit("duplicate")))
     return rejects.withColumn("proficiencia", as_written).drop("_as_written")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.functions.nulls import present
 from cartilha.functions.times import MICROS_PER_SECOND, utc_date
 from cartilha.operators.merge import accumulate
-from cartilha.session import run_together
 from cartilha.silver.students import typed_results
 from cartilha.sources.landing import EVENT_FIELDS, event_time
 from cartilha.sources.scratch import cached
@@ -53,7 +52,6 @@ def start_delay_tracking(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            late = batch.where(delay > limit)
             per_day = batch.groupBy(utc_date("event_time").alias("event_day")).agg(
                 F.count("*").alias("event_count"),
                 F.count_if(delay < 0).alias("early"),
@@ -61,10 +59,8 @@ def start_delay_tracking(
                 F.count_if(delay > limit).alias("late"),
                 F.max(delay).alias("max_delay_seconds"),
             )
-            run_together(
-                counts.spark,
-                [lambda: late_rows.append_batch(late, batch_id), lambda: counts.append_batch(per_day, batch_id)],
-            )
+            late_rows.append_batch(batch.where(delay > limit), batch_id)
+            counts.append_batch(per_day, batch_id)
 
     return start_stream(timed, store, schedule, fills=[counts, late_rows])
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.bronze.ingest import RUN, with_lineage
-from cartilha.session import run_together
 from cartilha.sources.landing import EVENT_FIELDS, Landing, judge_events, parse_events
 from cartilha.sources.scratch import cached
 from cartilha.sources.tables import BATCH, Table
@@ -92,12 +91,8 @@ def start_quarantine(files: DataFrame, accepted: Table, quarantine: Table, sched
         is_accepted = F.col("status") == "accepted"
         text_if_needed = F.when(~is_accepted, F.col("conteudo"))
         with cached(judge_events(_in_even_tasks(landed)).withColumn("conteudo", text_if_needed)) as judged:
-            good = judged.where(is_accepted).select("arquivo", *EVENT_FIELDS, "recebido_em")
-            bad = judged.where(~is_accepted).select(*files.columns, "status", "field_name")
-            run_together(
-                accepted.spark,
-                [lambda: accepted.append_batch(good, batch_id), lambda: quarantine.append_batch(bad, batch_id)],
-            )
+            accepted.append_batch(judged.where(is_accepted).select("arquivo", *EVENT_FIELDS, "recebido_em"), batch_id)
+            quarantine.append_batch(judged.where(~is_accepted).select(*files.columns, "status", "field_name"), batch_id)
 
     return start_stream(files, route, schedule, fills=[accepted, quarantine])
 

@@ -21,6 +21,11 @@ def test_sources_are_stored_unchanged_with_their_lineage(lake, hostile_folder):
         assert (row_count, column_count) == (original.num_rows, original.num_columns + 2)
 
 
+def test_the_ready_made_load_reports_the_rows_of_every_source(spark, hostile_folder):
+    counts = {entry.table: duck(hostile_folder, f"FROM {entry.table}").num_rows for entry in DEFAULT_MANIFEST}
+    assert dict(rows(queries.batch_ingest(spark, hostile_folder), "table_name", "row_count")) == counts
+
+
 def test_a_second_load_replaces_the_first_which_stays_comparable(spark, lake):
     table = lake.bronze["alunos"]
     load_table(source(spark, "alunos", [result("s1", 700)]), "avaliacao.alunos", table)

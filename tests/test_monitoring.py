@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from cartilha.monitoring import queries
 from cartilha.monitoring.arrivals import score_drift, volume_alerts
 from cartilha.monitoring.costs import storage_costs, superseded_folders
 from cartilha.silver.indicators import municipality_directory
 from cartilha.silver.students import unite_results
-from tests.support import event, register, result, rows, source
+from tests.support import duck, event, register, result, rows, source
 
 
 def test_an_outage_and_a_burst_stand_out_against_earlier_weeks(spark):
@@ -50,6 +51,16 @@ def test_costs_agree_with_the_files_on_disk(spark, lake):
     assert len(expirable) == 6 and expirable.isdisjoint(lake.gold["rewritten"].current_folders())
 
 
+def test_the_report_on_a_source_folder_covers_the_lake_built_from_it(spark, hostile_folder):
+    report = rows(queries.storage_costs(spark, hostile_folder), "layer", "table_name", "row_count")
+    for layer, table, rows_of in [
+        ("bronze", "alunos_streaming", "alunos_streaming"),
+        ("silver", "alunos", "${silver.students_with_stream}"),
+        ("gold", "target_vs_actual", "${gold.target_vs_actual}"),
+    ]:
+        assert (layer, table, duck(hostile_folder, f"FROM {rows_of}").num_rows) in report
+
+
 def test_a_lake_without_tables_has_no_cost_report(lake):
     with pytest.raises(LookupError, match="no tables"):
         storage_costs(lake)

@@ -45,6 +45,10 @@ def test_students_are_counted_before_they_meet_their_targets(work):
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_rejects_parse_a_score_once_to_find_faults_and_once_to_settle_rivals(work):
+    assert executed_plan(rejected_results(work.raw("alunos"))).count("RLIKE") == 2
+
+
 def test_the_copies_of_one_student_are_rejected_by_many_tasks(spark):
     one_student = {"id_aluno": F.when(F.col("id") >= 0, "s"), "ano": F.lit(2026), "proficiencia": F.lit("750")}
     copies = spark.range(0, 64_000, 1, 16).withColumns(one_student | {"peso_aluno": F.lit(1.0)})
