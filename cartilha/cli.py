@@ -17,6 +17,7 @@ from cartilha.gold.build import build_gold
 from cartilha.jobs import ready_made_jobs
 from cartilha.monitoring.costs import superseded_folders
 from cartilha.plans.medallion import RUN_LOG, run_medallion
+from cartilha.plans.run_log import run_history
 from cartilha.session import build_session
 from cartilha.silver.build import build_silver, stored_event_tables
 from cartilha.sources.lake import LAYERS, Lake
@@ -38,7 +39,12 @@ def _run(arguments: Arguments) -> None:
     lake, landing = _lake(arguments), _landing(arguments)
     files = landing.stream(lake.spark) if landing else None
     run_id = run_medallion(lake, arguments.sources, files, _manifest(arguments), arguments.run_id, arguments.cutoff)
-    _emit(lake.ops[RUN_LOG].read().where(F.col("run_id") == run_id).orderBy("started_at", "item"), arguments)
+    _emit(run_history(lake.ops[RUN_LOG].read()).where(F.col("run_id") == run_id), arguments)
+
+
+def _history(arguments: Arguments) -> None:
+    """Show the stages of the latest runs, with failures and changes in volume."""
+    _emit(run_history(_lake(arguments).ops[RUN_LOG].read()), arguments)
 
 
 def _bronze(arguments: Arguments) -> None:
@@ -122,6 +128,7 @@ def _parser() -> ArgumentParser:
     _add_landing_options(command(_events), required=True, may_run_on=True)
     silver.add_argument("--history-only", action="store_true", help="leave the streamed measurements out")
     command(_gold)
+    command(_history)
     command(_changes).add_argument("table", help="name of the Bronze table")
     compaction.add_argument("table", nargs="?", default=LANDED_EVENTS, help="name of the table")
     compaction.add_argument("--layer", default="bronze", choices=LAYERS)

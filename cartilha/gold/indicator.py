@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.nulls import present
 from cartilha.functions.numbers import percent
 from cartilha.gold.tallies import add_up, located, mean_score, municipal_years, rate, tally
 from cartilha.operators.joins import attach
@@ -47,6 +48,28 @@ def indicator_rollup(students: DataFrame, directory: DataFrame) -> DataFrame:
     return add_up(at_every_level, *group).select(*group, "students", "literate", rate(), mean_score())
 
 
+def school_indicator(students: DataFrame, min_students: int = 10) -> DataFrame:
+    """Each school's yearly indicator against that of the other students of its municipality.
+
+    A rate of fewer than ``min_students`` children is withheld (null): it is mostly chance, and points at single
+    children. It can still be worked out from the municipality's totals, so this is no guarantee of privacy.
+    """
+    municipality = ["id_municipio", "ano"]
+    schools = tally(students.where(present("id_municipio")), "id_escola", *municipality)
+    totals = schools.groupBy(*municipality).agg(F.sum("students").alias("all"), F.sum("literate").alias("all_literate"))
+
+    def publishable(literate: Column, assessed: Column) -> Column:
+        return F.when(assessed >= min_students, percent(literate, assessed))
+
+    own = publishable(F.col("literate"), F.col("students"))
+    others = publishable(F.col("all_literate") - F.col("literate"), F.col("all") - F.col("students"))
+    return (
+        attach(schools.where(present("id_escola")), totals, municipality)
+        .select("id_escola", *municipality, "students", own.alias("rate"), others.alias("others_rate"))
+        .withColumn("gap", F.col("rate") - F.col("others_rate"))
+    )
+
+
 def weighted_indicator(students: DataFrame) -> DataFrame:
     """The indicator under the sampling weights, beside the unweighted one, per municipality and year.
 

@@ -58,6 +58,11 @@ def indicator_rollup(spark: SparkSession, data: Data) -> DataFrame:
     return indicator.indicator_rollup(work.students(), work.directory())
 
 
+def school_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
+    """Each school's indicator against the rest of its municipality, withheld where the children are too few."""
+    return indicator.school_indicator(workspace(spark, data).students("id_escola"), **options)
+
+
 def weighted_indicator(spark: SparkSession, data: Data) -> DataFrame:
     """The indicator under the sampling weights, with its effective sample size."""
     return indicator.weighted_indicator(workspace(spark, data).students())

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cartilha.domain import ASSESSMENT_YEARS, LITERACY_CUTOFF, TARGET_YEARS
 from cartilha.functions.numbers import percent
 from cartilha.gold.tallies import add_up, network_years, rate, tally
-from cartilha.operators.joins import attach, join_null_safe
+from cartilha.operators.joins import join_null_safe, lookup
 from cartilha.operators.ordering import running_totals
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.indicators import published_rates
 from cartilha.silver.students import LITERATE
 from cartilha.silver.targets import targets_in_force
+from cartilha.sources.scratch import materialize
 
 TARGET_KEY = ["id_municipio", "rede", "ano_meta"]
 
@@ -47,14 +48,15 @@ def effort_to_target(students: DataFrame, targets: DataFrame, cutoff: float = LI
     literate ones and those ahead would still miss the target.
     """
     network_year, score = ["id_municipio", "rede", "ano"], F.col("proficiencia")
-    missed = (
+    scores = materialize(students.select(*network_year, score, LITERATE))
+    missed = materialize(
         targets_in_force(targets, "municipio")
         .withColumn("ano", F.col("ano_meta"))
-        .join(network_years(students), network_year)
+        .join(network_years(scores), network_year)
         .where((rate() < F.col("target")) & (F.col("target") <= 100))
         .drop("base_year", "score_sum")
     )
-    candidates = attach(students.where(~F.col(LITERATE)).select(*network_year, score), missed, network_year)
+    candidates = lookup(scores.where(~F.col(LITERATE)), missed, network_year, "inner")
     return (
         running_totals(candidates, network_year, [score.desc()], {"children": F.lit(1)})
         .where(percent(F.col("literate") + F.col("children_so_far") - 1, "students") < F.col("target"))

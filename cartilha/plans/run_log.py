@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.numbers import percent
 from cartilha.session import run_together
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Table
@@ -60,3 +62,10 @@ class RunLog:
             record("failed", {}, f"{type(error).__name__}: {error}")
             raise
         record("succeeded", counts)
+
+
+def run_history(lines: DataFrame) -> DataFrame:
+    """The log, newest first, with how each count changed since the run before, so that a shrunken load stands out."""
+    previous = F.lag("row_count").over(Window.partitionBy("stage", "item").orderBy("started_at"))
+    changes = lines.withColumn("change_pct", F.round(percent(F.col("row_count") - previous, previous), 1))
+    return changes.orderBy(F.desc("started_at"), "item")

@@ -7,25 +7,48 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import ASSESSMENT_YEARS, TARGET_YEARS
 from cartilha.functions.nulls import present
-from cartilha.functions.numbers import finite
-from cartilha.gold.tallies import network_years, rate
+from cartilha.functions.numbers import clamp, finite
+from cartilha.gold.tallies import add_up, located, network_years, rate
 from cartilha.silver.indicators import published_rates
 from cartilha.silver.students import usable_results
+from cartilha.silver.targets import targets_in_force
 
 
 def published_vs_computed(students: DataFrame, indicators: DataFrame, tolerance: float = 5) -> DataFrame:
     """The published rate of each municipality, year and network beside the one computed from its students."""
-    key = ["id_municipio", "ano", "rede"]
-    computed = network_years(students).select(*key, "students", rate().alias("computed_rate"))
-    difference = F.col("computed_rate") - F.col("published_rate")
-    status = (
-        F.when(~present("computed_rate"), "only_published")
-        .when(~present("published_rate"), "only_computed")
-        .when(F.abs(difference) <= tolerance, "close")
-        .otherwise("differs")
+    return _reconcile(network_years(students), indicators, "id_municipio", tolerance)
+
+
+def state_published_vs_computed(
+    students: DataFrame, indicators: DataFrame, directory: DataFrame, tolerance: float = 5
+) -> DataFrame:
+    """The published rate of each state, year and network beside the one computed from its students."""
+    states = add_up(located(network_years(students), directory, "sigla_uf"), "sigla_uf", "ano", "rede")
+    return _reconcile(states, indicators, "sigla_uf", tolerance)
+
+
+def target_coherence(students: DataFrame, targets: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each state target beside the ``implied_target``: the state's rate if all its municipalities just met theirs.
+
+    A municipal network weighs as much as it had students in its latest assessed year. A target above 100 counts
+    as 100, since no network can do better.
+    """
+    key = ["sigla_uf", "rede", "ano_meta"]
+    sizes = network_years(students).groupBy("id_municipio", "rede").agg(F.max_by("students", "ano").alias("students"))
+    size = F.col("students")
+    implied = (
+        located(targets_in_force(targets, "municipio").join(sizes, ["id_municipio", "rede"]), directory, "sigla_uf")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("municipalities"),
+            (F.sum(size * clamp(F.col("target"), 0, 100)) / F.sum(size)).alias("implied_target"),
+        )
     )
-    return computed.join(published_rates(indicators), key, "full").withColumns(
-        {"students": F.zeroifnull("students"), "difference": difference, "status": status}
+    return (
+        targets_in_force(targets, "uf")
+        .join(implied, key, "left")
+        .select(*key, "target", F.zeroifnull("municipalities").alias("municipalities"), "implied_target")
+        .withColumn("gap", F.col("implied_target") - F.col("target"))
     )
 
 
@@ -74,3 +97,18 @@ def coverage_gaps(
     return wide.select("id_municipio", F.inline(F.array(lines))).where(
         "NOT has_students OR NOT has_indicator OR NOT has_target"
     )
+
+
+def _reconcile(tallies: DataFrame, indicators: DataFrame, place: str, tolerance: float) -> DataFrame:
+    key = [place, "ano", "rede"]
+    computed = tallies.select(*key, "students", rate().alias("computed_rate"))
+    difference = F.col("computed_rate") - F.col("published_rate")
+    status = (
+        F.when(~present("computed_rate"), "only_published")
+        .when(~present("published_rate"), "only_computed")
+        .when(F.abs(difference) <= tolerance, "close")
+        .otherwise("differs")
+    )
+    return computed.join(published_rates(indicators, place), key, "full").withColumns(
+        {"students": F.zeroifnull("students"), "difference": difference, "status": status}
+    )

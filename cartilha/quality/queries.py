@@ -88,6 +88,18 @@ def published_vs_computed(spark: SparkSession, data: Data, **options) -> DataFra
     return publications.published_vs_computed(work.students("rede"), work.raw("municipio"), **options)
 
 
+def state_published_vs_computed(spark: SparkSession, data: Data, **options) -> DataFrame:
+    """The published state rates against those computed from the students."""
+    work = workspace(spark, data)
+    return publications.state_published_vs_computed(work.students("rede"), work.raw("uf"), work.directory(), **options)
+
+
+def target_coherence(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each state would meet its target if all its municipalities met theirs."""
+    work = workspace(spark, data)
+    return publications.target_coherence(work.students("rede"), work.targets("uf", "municipio"), work.directory())
+
+
 def target_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """The municipal targets that were revised or issued with conflicting values."""
     return publications.target_revisions(workspace(spark, data).targets("municipio"))

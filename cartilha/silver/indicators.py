@@ -42,9 +42,9 @@ def clean_municipalities(indicators: DataFrame, register: DataFrame) -> DataFram
     return _clean(indicators, municipality_directory(register), INTENDED_KEYS["municipio"])
 
 
-def published_rates(indicators: DataFrame) -> DataFrame:
-    """The publisher's literacy rate for the assessed grade, per municipality, year and network."""
-    group = ["id_municipio", "ano", "rede"]
+def published_rates(indicators: DataFrame, place: str = "id_municipio") -> DataFrame:
+    """The publisher's literacy rate for the assessed grade, per place, year and network."""
+    group = [place, "ano", "rede"]
     return (
         indicators.where(F.col("serie") == ASSESSED_GRADE)
         .groupBy(*group)

@@ -5,6 +5,7 @@ import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.jobs import ready_made_jobs
 from cartilha.silver.students import clean_students
 from cartilha.sources.csv import DECLARED_SCHEMAS
 from cartilha.sources.lake import Lake
@@ -19,6 +21,13 @@ from cartilha.sources.landing import RECEIVED_EVENT_SCHEMA
 from cartilha.sources.scratch import small_frame
 from cartilha.sql import expand
 
+# The jobs that have a SQL statement of the same name.
+STATED_JOBS = {
+    name: job
+    for name, job in ready_made_jobs().items()
+    if (files("cartilha") / f"{name.replace('.', '/sql/')}.sql").is_file()
+}
+
 # A valid event, made up for the tests.
 EVENT = {
     "id_aluno": "s1",

@@ -53,6 +53,7 @@ def test_a_whole_run_takes_landed_files_and_its_cutoff_through_to_gold(small_fol
         (landing / f"{student}.json").write_text(event_text(id_aluno=student, id_municipio="new", proficiencia=score))
     log = output_of(tmp_path, "run", "--lake", lake, "--sources", small_folder, "--landing", landing, "--cutoff", 700)
     assert ("events", "succeeded", 2) in rows(log, "stage", "status", "row_count")
+    assert_same_rows(output_of(tmp_path, "history", "--lake", lake), log)
     assert ("new", 50.0) in rows(output_of(tmp_path, "job", "gold.indicator_rollup", "--lake", lake), "place", "rate")
     assert set(rows(output_of(tmp_path, "job", "quality.layer_consistency", "--lake", lake), "consistent")) == {(True,)}
 

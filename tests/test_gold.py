@@ -3,7 +3,7 @@
 import pytest
 
 from cartilha.gold import build
-from cartilha.gold.indicator import municipality_indicator
+from cartilha.gold.indicator import municipality_indicator, school_indicator
 from cartilha.gold.inequality import score_gini
 from cartilha.gold.rankings import municipality_ranking, priority_municipalities
 from cartilha.gold.tallies import municipal_years
@@ -90,6 +90,12 @@ def test_a_state_can_rise_without_progress_in_any_municipality(spark, directory)
     assert rows(split, "rate_change", "within_municipalities", "from_composition") == [(50.0, 0.0, 50.0)]
 
 
+def test_the_rate_of_a_few_children_is_withheld_also_as_the_rest_of_a_town(spark):
+    results = [result(f"s{n}", PASS, school=1) for n in range(10)] + [result("alone", FAIL, school=2)]
+    schools = school_indicator(clean_students(source(spark, "alunos", results)))
+    assert rows(schools, "id_escola", "rate", "others_rate") == [(1, 100.0, None), (2, None, 100.0)]
+
+
 def test_a_repeater_counts_where_the_grade_is_repeated(spark):
     moved = [result("moved", 700, town=None, year=2024), result("moved", 760, town="B", year=2025)]
     paused = [result("paused", 700, year=2023), result("paused", 760, year=2025)]

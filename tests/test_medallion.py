@@ -3,6 +3,7 @@ import pytest
 from cartilha.gold.build import EVOLUTION, INDICATOR, TARGET_COMPARISON
 from cartilha.plans import medallion
 from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, RUN_LOG, run_medallion
+from cartilha.plans.run_log import RunLog, run_history
 from cartilha.sources.folder import stream_table
 from tests.support import assert_same_rows, duck, reopened, rows, stop
 
@@ -26,3 +27,13 @@ def test_a_stopped_run_is_finished_by_a_later_session_without_redoing_stages(spa
     assert set(rows(log, "stage", "status")) == {("silver", "failed"), *finished}
     stored = {name: later.gold[name].read().count() for name in (INDICATOR, EVOLUTION, TARGET_COMPARISON)}
     assert dict(rows(log.where("stage = 'gold'"), "item", "row_count")) == stored
+
+
+def test_the_history_shows_a_shrunken_load_across_a_failed_run(lake):
+    table = lake.ops[RUN_LOG]
+    RunLog(table, "first").stages(bronze=lambda: {"alunos": 200})
+    with pytest.raises(RuntimeError, match="planned"):
+        RunLog(table, "second").stages(bronze=stop)
+    RunLog(table, "third").stages(bronze=lambda: {"alunos": 50})
+    history = run_history(table.read()).select("run_id", "change_pct", "error").collect()
+    assert history == [("third", -75.0, None), ("second", None, "RuntimeError: planned stop"), ("first", None, None)]
