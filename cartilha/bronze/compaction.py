@@ -5,14 +5,17 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cartilha.operators.joins import join_null_safe
-from cartilha.sources.files import Files
 from cartilha.sources.scratch import scratch_folder, small_frame
 from cartilha.sources.tables import BATCH, Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# A number for each value of the column that divides a table.
+type PerDivision = dict[object, float]
+
 _TRIAL_ROWS = 100_000
 _RUNS_PER_FILE = 512
 
@@ -42,9 +45,11 @@ def compact(table: Table, divide_by: str | None = None, target_file_bytes: int =
         if _rows_per_division(rewritten, divide_by) != row_counts or table.read().count() != sum(row_counts.values()):
             raise RuntimeError(f"The rewritten files do not hold the rows of {table.name}; it was left as it is.")
 
-    all_rows = max(1, sum(row_counts.values()))
-    fits_one_file = table.namespace.files.size(table.location) <= target_file_bytes
-    rows_per_file = all_rows if fits_one_file else target_file_bytes / _bytes_per_row(table, all_rows)
+    if table.namespace.files.size(table.location) <= target_file_bytes:
+        rows_per_file = row_counts
+    else:
+        row_bytes = _bytes_per_row(rows, divide_by, row_counts, table.namespace.file_format)
+        rows_per_file = {value: target_file_bytes / size for value, size in row_bytes.items()}
     regrouped = _one_task_per_file(rows, divide_by, row_counts, rows_per_file)
     table.overwrite(regrouped, partition_by, layout.properties, verify)
 
@@ -66,34 +71,42 @@ def describe_event_years(events: DataFrame) -> DataFrame:
     return join_null_safe(contents, files, ["ano"], "inner")
 
 
-def _rows_per_division(rows: DataFrame, divide_by: str) -> dict[object, int]:
+def _rows_per_division(rows: DataFrame, divide_by: str) -> PerDivision:
     return dict(rows.groupBy(divide_by).count().collect())
 
 
-def _bytes_per_row(table: Table, row_count: int) -> float:
-    """Measured on a trial file, because small files are mostly overhead and say little about large ones."""
-    spark, file_format = table.spark, table.namespace.file_format
-    folder, trial = scratch_folder(spark, "trial_file"), table.read().sample(min(1.0, _TRIAL_ROWS / row_count), seed=0)
-    trial.repartition(1).write.save(folder, file_format)
-    return Files(spark, folder).size(folder) / max(1, spark.read.load(folder, file_format, trial.schema).count())
+def _bytes_per_row(rows: DataFrame, divide_by: str, row_counts: PerDivision, file_format: str) -> PerDivision:
+    """Measured on a trial file per division, because small files are mostly overhead and say little of large ones."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "trial_files")
+    shares = {value: _TRIAL_ROWS / count for value, count in row_counts.items()}
+    trial = _with_figures(rows, divide_by, _share=shares).where(F.rand(0) < F.col("_share")).select(rows.columns)
+    trial.repartition(divide_by).write.save(folder, file_format, partitionBy=divide_by)
+    written = spark.read.load(folder, file_format, rows.schema).groupBy(divide_by)
+    return dict(written.agg(F.max("_metadata.file_size") / F.count("*")).collect())
 
 
 def _one_task_per_file(
-    rows: DataFrame, divide_by: str, row_counts: dict[object, int], rows_per_file: float
+    rows: DataFrame, divide_by: str, row_counts: PerDivision, rows_per_file: PerDivision
 ) -> DataFrame:
-    """Give each division a range of tasks, broadcast as one row per folder, and deal its rows out among them.
+    """Give each division a range of tasks of its own, and deal its rows out among them.
 
     Rows are dealt in runs, so that a reading task feeds a few hundred writers and not all of them.
     """
-    tasks = [math.ceil(count / rows_per_file) for count in row_counts.values()]
-    ranges = small_frame(
-        rows.sparkSession,
-        zip(row_counts, accumulate(tasks, initial=0), tasks, strict=False),
-        f"{divide_by} {rows.schema[divide_by].dataType.simpleString()}, _first_task int, _tasks int",
-    )
-    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(math.ceil(rows_per_file / _RUNS_PER_FILE)))
+    tasks = {value: math.ceil(count / rows_per_file[value]) for value, count in row_counts.items()}
+    first_tasks = dict(zip(tasks, accumulate(tasks.values(), initial=0), strict=False))
+    run = F.expr(f"_position div ceil(_rows_per_file / {_RUNS_PER_FILE})")
+    task = F.col("_first_task") + F.pmod(F.hash(run), "_tasks")
+    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
     return (
-        join_null_safe(rows.withColumn("_dealt", F.hash(run)), F.broadcast(ranges), [divide_by], "left")
-        .repartitionById(max(1, sum(tasks)), F.zeroifnull(F.col("_first_task") + F.pmod("_dealt", "_tasks")))
+        _with_figures(numbered, divide_by, _first_task=first_tasks, _tasks=tasks, _rows_per_file=rows_per_file)
+        .repartitionById(max(1, sum(tasks.values())), F.zeroifnull(task.cast("int")))
         .select(rows.columns)
     )
+
+
+def _with_figures(rows: DataFrame, divide_by: str, **figures: PerDivision) -> DataFrame:
+    """Add the figures of its division to each row. They are broadcast as one row per folder of the table."""
+    values = next(iter(figures.values()))
+    schema = StructType([rows.schema[divide_by], *(StructField(name, DoubleType()) for name in figures)])
+    records = [(value, *(float(figure[value]) for figure in figures.values())) for value in values]
+    return join_null_safe(rows, F.broadcast(small_frame(rows.sparkSession, records, schema)), [divide_by], "left")

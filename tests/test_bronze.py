@@ -67,6 +67,14 @@ def test_compaction_splits_a_large_year_into_files_of_about_the_target_size(spar
     assert len(files_of(table, "ano = 1")) == 1
 
 
+def test_a_year_of_many_short_rows_gets_one_file_beside_a_year_of_long_ones(spark, lake):
+    table, is_long = lake.bronze["eventos"], "id % 2 = 0"
+    columns = f"if({is_long}, sha2(string(id), 256), '') AS text", f"if({is_long}, 2026, NULL) AS ano"
+    table.overwrite(spark.range(0, 40_000, 1, 8).selectExpr(*columns))
+    compact(table, target_file_bytes=200_000)
+    assert len(files_of(table, "ano IS NULL")) == 1 < len(files_of(table, "ano = 2026"))
+
+
 def test_a_rewrite_that_loses_rows_never_becomes_the_table(scattered, monkeypatch):
     before = files_of(scattered)
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda events, *_: events.where("id_aluno != 's1'"))
