@@ -49,8 +49,13 @@ class Files:
 
     def remove(self, path: str) -> None:
         """Remove a folder. Callers pass only folders that they made themselves in this run."""
+        self._system.cancelDeleteOnExit(self._path(path))
         self._system.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Like :meth:`remove`, once the application ends."""
+        self._system.deleteOnExit(self._path(path))
+
 
 def dated_name() -> str:
     """A folder name that was never used before and sorts after the earlier ones: the UTC time, then a random part."""

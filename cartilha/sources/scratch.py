@@ -4,14 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartilha.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path, not used before, inside the folder that all machines of the cluster share."""
@@ -25,15 +30,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and return a scan of them.
 
-    This cuts the lineage, and later joins are planned from the true size of the files.
+    This cuts the lineage, and later joins are planned from the true size of the files. The files go when the
+    scan is passed to :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression=compression)
+    Files(spark, folder).remove_at_exit(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _OWN_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*scans: DataFrame) -> None:
+    """Remove the files behind results of :func:`materialize` that nothing will read again."""
+    for scan in scans:
+        folder = _OWN_FOLDERS.pop(scan)
+        Files(scan.sparkSession, folder).remove(folder)
 
 
 @contextmanager
