@@ -24,9 +24,9 @@ class Ftrl:
 
     alpha: float = 4.0
     beta: float = 3.0
-    l1: float = 12.0
+    l1: float = 4.0
     l2: float = 0.01
-    epochs: int = 10
+    epochs: int = 4
     positive_weight: float = 4.0
     non_negative: bool = True
     seed: int = 0

@@ -1,13 +1,14 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed words, word pairs and skip-grams.
 
-The labelled texts are dealt into shards of bounded size. Each task fits a sparse model to its shard, and Spark
-averages the weights, which also thins out features that only one shard found telling. Scoring is one pass over
-the corpus without a shuffle.
+The labelled texts are dealt into shards of bounded size. Each task screens out the features that have plainly
+nothing to do with the label and fits a sparse model to the rest. Spark averages the weights, which also thins out
+features that only one shard found telling. Scoring is one pass over the corpus without a shuffle.
 """
 
 import logging
 import math
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,10 @@ _GRAMS = {(0,): 1.0, (0, 1): 0.5, (0, 2): 0.5, (0, 3): 0.5}
 # The lowest bits of a feature's hash tell its kind.
 _KIND_BITS = 2
 
+# A feature gets a coordinate if the toxic examples that have it are this many standard errors from chance. Texts
+# have so many features that a model would otherwise learn wrongly labelled examples by heart.
+_MIN_STANDARD_ERRORS = 3.5
+
 
 def text_features(text: str) -> np.ndarray:
     """The distinct feature hashes of a whole text, in rising order."""
@@ -125,19 +130,26 @@ def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
     """What each feature that has a weight adds to the margin, and the bias as the weight of a null feature."""
     unique = shard.group_by(["doc_id", "toxic"], use_threads=False).aggregate([("text", "max")]).sort_by("doc_id")
     texts = [text_features(text.as_py()) for text in unique["text_max"]]
-    known = _seen_twice(np.concatenate(texts))
+    labels = unique["toxic"].to_pylist()
+    known = _telling_features(texts, labels)
     values = np.array(list(_GRAMS.values()))[known & (2**_KIND_BITS - 1)]
-    examples = list(zip([_positions(text, known) for text in texts], unique["toxic"].to_pylist(), strict=True))
-    weights, bias = learner.fit(examples, values)
+    weights, bias = learner.fit(list(zip([_positions(text, known) for text in texts], labels, strict=True)), values)
     weights *= values
     used = np.flatnonzero(weights)
     return pa.table({"feature": pa.array([*known[used], None], pa.int64()), "weight": [*weights[used], bias]})
 
 
-def _seen_twice(features: np.ndarray) -> np.ndarray:
-    """A feature of a single example could only be memorised, so it gets no coordinate."""
+def _telling_features(texts: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
+    """The features of several examples that go with one label more than chance explains."""
+    features = np.concatenate(texts)
     features.sort()
-    return distinct(features[1:][features[1:] == features[:-1]])
+    repeated = distinct(features[1:][features[1:] == features[:-1]])
+    by_label = np.zeros((2, len(repeated)))
+    for text, label in zip(texts, labels, strict=True):
+        by_label[label, _positions(text, repeated)] += 1
+    holders, share = by_label.sum(axis=0), np.mean(labels)
+    standard_error = np.sqrt(holders * share * (1 - share))
+    return repeated[np.abs(by_label[1] - holders * share) > _MIN_STANDARD_ERRORS * standard_error]
 
 
 def _positions(features: np.ndarray, known: np.ndarray) -> np.ndarray:
