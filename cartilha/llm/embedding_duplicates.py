@@ -10,8 +10,6 @@ A pair that meets in several tables counts in the first.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.components import connected_components
-from cartilha.llm.frames import across_blocks, is_finite_vector
-from cartilha.llm.tasks import as_matrix, map_rows
+from cartilha.llm.frames import is_finite_vector
+from cartilha.llm.tasks import as_matrix
+from cartilha.llm.tiles import compare_within_groups, smallest_connected
 from cartilha.operators.joins import attach
-from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize, release
 
 _VECTORS_AT_ONCE = 1024
@@ -84,22 +82,21 @@ def embedding_duplicate_groups(
     copies = materialize(points.join(originals.where("copies > 1"), "point").drop("point"))
     hashed = materialize(_hashed(originals.select("original", "copies", "point.*"), hashing, stored_as))
 
-    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (_, table, _, _, low_block, high_block), members in groupby(rows, itemgetter(slice(6))):
-            blocks, ids, counts, packed = zip(*[member[6:] for member in members], strict=True)
-            vectors = np.frombuffer(b"".join(packed), stored_as).reshape(len(ids), -1).astype(np.float64)
-            sides = np.array(ids if low_block == high_block else blocks)
-            linked = (_cosines(vectors) >= min_cosine) & (sides[:, None] < sides)
-            if linked.any():
-                yield from _new_links(linked, hashing.codes(vectors)[:, :table], np.array(ids), np.array(counts))
+    def compare(is_pair: np.ndarray, ids: tuple, counts: tuple, tables: tuple, packed: tuple) -> Iterator[tuple]:
+        vectors = np.frombuffer(b"".join(packed), stored_as).reshape(len(ids), -1).astype(np.float64)
+        linked = is_pair & (_cosines(vectors) >= min_cosine)
+        if linked.any():
+            yield from _new_links(linked, hashing.codes(vectors)[:, : tables[0]], np.array(ids), np.array(counts))
 
-    found = materialize(map_rows(_tiles(hashed, block_rows), compare, "original bigint, gained bigint, root bigint"))
+    bucket, blocks = ["bucket", "scope", "width"], F.ceil(F.col("count") / block_rows)
+    compared, gains = ["original", "copies", "table", "packed"], "original bigint, gained bigint, root bigint"
+    found = materialize(compare_within_groups(_shared_buckets(hashed), bucket, blocks, compared, compare, gains))
     release(originals, hashed)
     components = connected_components(found.select("original", "root"))
     n_links = F.zeroifnull("gained") + F.zeroifnull(F.col("copies") - 1)
     component_id = F.coalesce("component", "original")
-    gains = found.groupBy("original").agg(F.sum("gained").alias("gained"))
-    outcomes = gains.join(components.withColumnRenamed("node", "original"), "original", "left")
+    totals = found.groupBy("original").agg(F.sum("gained").alias("gained"))
+    outcomes = totals.join(components.withColumnRenamed("node", "original"), "original", "left")
     rows = embeddings.select(vec_id).join(copies, "vec_id", "left")
     return attach(rows.withColumn("original", F.coalesce("original", "vec_id")), outcomes, ["original"], "left").select(
         "vec_id",
@@ -128,21 +125,13 @@ def _hashed(originals: DataFrame, hashing: HyperplaneHash, stored_as: type) -> D
     return originals.mapInArrow(run, schema)
 
 
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """The vectors of each tile in a row. Only ids are bucketed; a vector follows if it has company there."""
+def _shared_buckets(hashed: DataFrame) -> DataFrame:
+    """Each vector in each bucket where it has company, with that bucket's ``count``. Only ids are bucketed."""
     members = hashed.select("original", "scope", "width", F.posexplode("codes").alias("table", "code")).select(
         "original", "table", F.xxhash64("scope", "width", "table", "code").alias("bucket")
     )
     shared = attach(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    blocks = F.ceil(F.col("count") / block_rows)
-    dealt = across_blocks(shared.join(hashed.drop("codes"), "original"), "original", ("own", blocks), ("other", blocks))
-    tile = ["bucket", "table", "scope", "width", "low_block", "high_block"]
-    return (
-        dealt.withColumns({"low_block": F.least("own", "other"), "high_block": F.greatest("own", "other")})
-        .select(*tile, "own", "original", "copies", "packed")
-        .repartition(shuffle_partitions(hashed.sparkSession), *tile)
-        .sortWithinPartitions(tile)
-    )
+    return shared.join(hashed.drop("codes"), "original")
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -165,13 +154,6 @@ def _new_links(linked: np.ndarray, earlier_codes: np.ndarray, ids: np.ndarray, c
             break
         is_new = codes[left] != codes[right]
         left, right = left[is_new], right[is_new]
-    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-    gained = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
-    roots = np.arange(len(ids))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        roots = roots[roots]
-    smallest = np.full(len(ids), ids.max())
-    np.minimum.at(smallest, roots, ids)
-    involved = np.flatnonzero(gained)
-    return zip(ids[involved].tolist(), gained[involved].tolist(), smallest[roots[involved]].tolist(), strict=True)
+    gained = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
+    roots, involved = smallest_connected(ids, left, right), np.flatnonzero(gained)
+    return zip(ids[involved].tolist(), gained[involved].tolist(), roots[involved].tolist(), strict=True)

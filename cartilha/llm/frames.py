@@ -49,15 +49,3 @@ def small_side(stored: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     numbers = reduce(add, elements, F.lit(len(stored.columns) + 1))
     size = 8 * stored.agg(F.zeroifnull(F.sum(numbers))).first()[0]
     return stored.hint("broadcast" if size <= max_broadcast_bytes else "shuffle_hash")
-
-
-def across_blocks(rows: DataFrame, key: str, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
-    """Deal one side of a comparison into a grid of tiles, so that each task gets a bounded share of both sides.
-
-    ``own`` and ``other`` are the name and the number of blocks of each axis. A row falls into one block of its own
-    axis, by the hash of ``key``, and is copied to every block of the other.
-    """
-    (own_axis, own_blocks), (other_axis, other_blocks) = own, other
-    return rows.withColumn(own_axis, F.pmod(F.xxhash64(key), own_blocks).cast("int")).withColumn(
-        other_axis, F.explode(F.sequence(F.lit(0), other_blocks.cast("int") - 1))
-    )

@@ -1,38 +1,45 @@
 """Groups of near-duplicate documents, by circulant MinHash and exact Jaccard verification.
 
-Any two documents that share a band are candidates. The result is that of verifying every such pair, but a
-bucket may hold a third of the corpus, so pairs are settled in three steps of which the first two are linear:
+Any two documents that share a band are candidates, and no link among candidates is lost. But a bucket may hold a
+third of the corpus, so they are settled in steps of which all but the last are linear:
 
 1. Documents with equal sets are linked by a fingerprint, and only one of them enters the buckets.
-2. Each member of a bucket is verified against the bucket's first document. That joins up groups of near copies.
-3. Buckets that still span several components are searched across those components only, and only where the
-   shingles that two documents share with other components at all could be enough. That rules out documents which
-   merely quote the same passage.
+2. The buckets that have the same first document form its neighbourhood, and each member is verified against that
+   document. This joins up groups of close copies.
+3. In neighbourhoods that still span several components, a document drops out if too few of its shingles occur in
+   any other component. This rules out documents that merely quote the same passage.
+4. The rest are compared on their full sets, tile by tile, and each tile reports only edges that connect them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh3_128_digest
 
 from cartilha.llm.components import connected_components
-from cartilha.llm.frames import MAX_BROADCAST_BYTES, across_blocks, boxed, doc_id, small_side, unboxed, whole_text
+from cartilha.llm.frames import MAX_BROADCAST_BYTES, boxed, doc_id, small_side, unboxed, whole_text
 from cartilha.llm.minhash import CirculantMinHash
 from cartilha.llm.tasks import map_rows, per_text
+from cartilha.llm.tiles import compare_within_groups, smallest_connected
 from cartilha.operators.joins import attach
 from cartilha.session import on_all_cores
 from cartilha.sources.scratch import materialize, release
 
-type Shingler = Callable[[str], Column]
+_LINKS = "doc_id bigint, other bigint"
+
+# A block of a tile holds fewer documents if they average more shingles than this.
+_SHINGLES_PER_BLOCK_ROW = 1024
+_SHINGLES_AT_ONCE = 4096
 
 
 def near_duplicate_groups(
     docs: DataFrame,
     min_percent: int = 75,
     minhash: CirculantMinHash = CirculantMinHash(),
-    block_rows: int = 1024,
+    block_rows: int = 512,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -45,25 +52,22 @@ def near_duplicate_groups(
     Other columns are ignored, and no rows give no rows. Calling this runs jobs.
     """
     texts = on_all_cores(docs.select(doc_id(), whole_text()))
-    shingles = per_text(minhash.shingles, ArrayType(LongType()))
     signed = materialize(_signed(texts, minhash))
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
-    members = materialize(_shared_buckets(linkable))
+    members = materialize(_neighbourhoods(linkable))
     member_ids = small_side(members.select("doc_id").distinct(), max_broadcast_bytes)
     candidates = materialize(texts.join(member_ids, "doc_id", "left_semi"))
-    with_first = members.where("doc_id != first").select("doc_id", F.col("first").alias("other"))
     components = connected_components(
-        _equal_sets(linkable).unionByName(_verified(with_first, candidates, shingles, min_percent))
+        _equal_sets(linkable).union(_similar_to_first(members, candidates, minhash, min_percent))
     )
 
-    undecided = materialize(_spanning_components(_with_component(members.drop("first"), components)))
+    undecided = materialize(_spanning_components(_with_component(members, components)))
     if not undecided.isEmpty():
-        hopeful = materialize(_with_enough_in_common(undecided, candidates, shingles, min_percent))
-        pairs = _pairs_across_components(hopeful, min_percent, block_rows)
-        links = materialize(_verified(pairs, candidates, shingles, min_percent))
+        hopeful = materialize(_with_enough_in_common(undecided, candidates, minhash, min_percent))
+        links = materialize(_links_across_components(hopeful, candidates, minhash, min_percent, block_rows))
         if not links.isEmpty():
-            components = connected_components(components.union(links))
+            components = _merged(components, connected_components(links))
         release(hopeful, links)
     release(members, candidates, undecided)
 
@@ -104,13 +108,14 @@ def _with_first_of_several(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
-    copies = _with_first_of_several(signed.select("doc_id", "fingerprint"), "fingerprint")
-    return copies.select("doc_id", F.col("first").alias("other"))
+    return _with_first_of_several(signed.select("doc_id", "fingerprint"), "fingerprint").select("doc_id", "first")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
+def _neighbourhoods(signed: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``first`` document of each bucket in which it has company."""
     originals = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-    return _with_first_of_several(originals.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
+    in_buckets = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    return _with_first_of_several(in_buckets, "bucket").select("doc_id", "first").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -118,36 +123,40 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component_id", F.coalesce("component", "doc_id")).drop("component")
 
 
-def _is_enough(common: Column, size: Column, other_size: Column, min_percent: int) -> Column:
-    """Whether ``100 * common >= min_percent * union``, written so that ``common`` is computed once."""
-    return (100 + min_percent) * common.cast("bigint") >= min_percent * (size.cast("bigint") + other_size)
+def _merged(components: DataFrame, of_components: DataFrame) -> DataFrame:
+    """The components of nodes once some components have themselves been connected."""
+    moved = components.join(of_components.toDF("component", "larger"), "component", "left")
+    return moved.select("node", F.coalesce("larger", "component").alias("component")).union(of_components)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingles: Shingler, min_percent: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``other`` whose full sets are similar. Texts travel, as they are smaller."""
-    own, others = F.col("own"), F.col("others")
-    return (
-        pairs.distinct()
-        .join(texts.toDF("other", "other_text"), "other")
-        .join(texts, "doc_id")
-        .select("doc_id", "other", shingles("text").alias("own"), shingles("other_text").alias("others"))
-        .where(_is_enough(F.size(F.array_intersect(own, others)), F.size(own), F.size(others), min_percent))
-        .select("doc_id", "other")
-    )
+def _is_enough(common: np.ndarray | int, both_sizes: np.ndarray | int, min_percent: int) -> np.ndarray | bool:
+    return 100 * common >= min_percent * (both_sizes - common)
 
 
-def _spanning_components(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with the ``bucket_size``."""
-    is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"), is_mixed)
-    return attach(members.drop("bucket_size"), buckets.where("is_mixed").drop("is_mixed"), ["bucket"])
+def _similar_to_first(members: DataFrame, texts: DataFrame, minhash: CirculantMinHash, min_percent: int) -> DataFrame:
+    """The links of members to their first document. Texts travel rather than sets, as they are smaller."""
 
+    def verify(pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for member, first, *both in pairs:
+            one, other = map(minhash.shingles, both)
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            if common and _is_enough(common, len(one) + len(other), min_percent):
+                yield member, first
 
-def _with_enough_in_common(members: DataFrame, texts: DataFrame, shingles: Shingler, min_percent: int) -> DataFrame:
-    """Add ``n_shingles`` and ``n_common``, those that other components have too; drop members with too few.
+    pairs = members.where("doc_id != first").join(texts.toDF("first", "first_text"), "first").join(texts, "doc_id")
+    return map_rows(pairs.select("doc_id", "first", "text", "first_text"), verify, _LINKS)
 
-    No link to another component can rest on more than ``n_common`` shingles, so this loses none.
-    """
+
+def _spanning_components(members: DataFrame) -> DataFrame:
+    spread = members.groupBy("first").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
+    return attach(members, spread.where("is_mixed"), ["first"], "left_semi")
+
+
+def _with_enough_in_common(
+    members: DataFrame, texts: DataFrame, minhash: CirculantMinHash, min_percent: int
+) -> DataFrame:
+    """The members, with ``n_shingles``, of whose shingles other components have enough for a link to be possible."""
+    shingles = per_text(minhash.shingles, ArrayType(LongType()))
     sets = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id").withColumn("set", shingles("text"))
     holders = sets.select(
         "doc_id", "component_id", F.size("set").alias("n_shingles"), F.explode_outer("set").alias("shingle")
@@ -161,17 +170,35 @@ def _with_enough_in_common(members: DataFrame, texts: DataFrame, shingles: Shing
     return members.join(counts.where(100 * F.col("n_common") >= min_percent * F.col("n_shingles")), "doc_id")
 
 
-def _pairs_across_components(members: DataFrame, min_percent: int, block_rows: int) -> DataFrame:
-    """The pairs of a bucket that lie in different components and may still be similar, found tile by tile."""
-    members = _spanning_components(members)
-    blocks = F.ceil(F.col("bucket_size") / block_rows)
-    down, along = ("tile_row", blocks), ("tile_column", blocks)
-    left = across_blocks(members, "doc_id", down, along).alias("a")
-    right = across_blocks(members, "doc_id", along, down).alias("b")
-    at_most = F.least("a.n_common", "b.n_common")
-    return (
-        left.join(right, ["bucket", "tile_row", "tile_column"])
-        .where("a.component_id > b.component_id")
-        .where(_is_enough(at_most, F.col("a.n_shingles"), F.col("b.n_shingles"), min_percent))
-        .select("a.doc_id", F.col("b.doc_id").alias("other"))
-    )
+def _links_across_components(
+    members: DataFrame, texts: DataFrame, minhash: CirculantMinHash, min_percent: int, block_rows: int
+) -> DataFrame:
+    """Pairs of components that are enough to connect all those with similar members in one neighbourhood."""
+
+    def compare(is_pair: np.ndarray, _: tuple, component_ids: tuple, own_texts: tuple) -> set[tuple]:
+        components, sets = np.array(component_ids), list(map(minhash.shingles, own_texts))
+        sizes, common = np.array(list(map(len, sets))), _common_shingles(sets)
+        is_similar = (common > 0) & _is_enough(common, sizes[:, None] + sizes, min_percent)
+        roots = smallest_connected(components, *np.nonzero(is_pair & is_similar & (components[:, None] != components)))
+        return {link for link in zip(component_ids, roots.tolist(), strict=True) if link[0] != link[1]}
+
+    weight = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_BLOCK_ROW)
+    is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+    crowds = members.groupBy("first").agg(F.ceil(weight / block_rows).alias("blocks"), is_mixed).where("is_mixed")
+    rest = attach(members, crowds, ["first"]).join(texts, "doc_id")
+    return compare_within_groups(rest, ["first"], F.col("blocks"), ["doc_id", "component_id", "text"], compare, _LINKS)
+
+
+def _common_shingles(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of any two different sets, as a product of their incidence matrix with itself."""
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared, shared = holders[numbers] > 1, np.count_nonzero(holders > 1)
+    owners, columns = owners[is_shared], np.cumsum(holders > 1)[numbers[is_shared]] - 1
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, shared, _SHINGLES_AT_ONCE):
+        incidence = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, shared - first)), np.float32)
+        here = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
+        incidence[owners[here], columns[here] - first] = 1
+        common += (incidence @ incidence.T).astype(np.int64)
+    return common

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.llm.frames import across_blocks, is_finite_vector
+from cartilha.llm.frames import is_finite_vector
 from cartilha.llm.tasks import as_matrix
+from cartilha.llm.tiles import across_blocks
 from cartilha.sources.scratch import materialize
 
 # With squared lengths below this, no score or bound overflows 64 bits.
