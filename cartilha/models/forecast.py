@@ -4,36 +4,46 @@ Most of a small municipality's change from one year to the next is chance. The m
 back from last year's rate toward the municipality's longer record, and from that record toward the nation's.
 """
 
+import logging
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.domain import LITERACY_CUTOFF
 from cartilha.functions.numbers import clamp
 from cartilha.gold.tallies import municipal_years
-from cartilha.models.history import feature_vector, track_records, with_neutral_examples
+from cartilha.models.history import feature_vector, track_records
+
+log = logging.getLogger(__name__)
 
 
-def forecast_cases(students: DataFrame) -> DataFrame:
+def forecast_cases(students: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """The track record of each municipality before each ``year``."""
-    return track_records(municipal_years(students), ["id_municipio"])
+    return track_records(municipal_years(students), ["id_municipio"], cutoff)
 
 
-def train(cases: DataFrame, before_year: int) -> LinearRegressionModel:
-    """Fit the change of rate to the years before ``before_year``. Noisy, small municipalities weigh less."""
+def train(cases: DataFrame, before_year: int) -> LinearRegressionModel | None:
+    """Fit the change of rate to the years before ``before_year``. Noisy, small municipalities weigh less.
+
+    Without two different changes to learn from there is no model: this logs a warning and returns None.
+    """
     size = F.col("students_prev")
     examples = cases.where((F.col("year") < before_year) & F.col("actual_rate").isNotNull()).select(
         feature_vector(_features()),
         (F.col("actual_rate") - F.col("rate_prev")).alias("label"),
         (size / (size + 20)).alias("weight"),
     )
-    return LinearRegression(solver="normal", regParam=0.1, weightCol="weight").fit(
-        with_neutral_examples(examples, _features(), [-1.0, 1.0])
-    )
+    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
+        log.warning("Too little history before %d for a model; the forecast repeats the previous rate.", before_year)
+        return None
+    return LinearRegression(solver="normal", regParam=0.1, weightCol="weight").fit(examples)
 
 
-def predict(model: LinearRegressionModel, cases: DataFrame) -> DataFrame:
+def predict(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
     """Each case's ``previous_rate``, ``forecast_rate`` and, once it is known, ``actual_rate``."""
-    return model.transform(cases.select("*", feature_vector(_features()))).select(
+    featured = cases.select("*", feature_vector(_features()))
+    return (model.transform(featured) if model else featured.withColumn("prediction", F.lit(0.0))).select(
         "id_municipio",
         F.col("rate_prev").alias("previous_rate"),
         "actual_rate",

@@ -13,7 +13,7 @@ from cartilha.gold.tallies import rate
 RECENT_YEARS = 4
 
 
-def track_records(tallies: DataFrame, place: Sequence[str]) -> DataFrame:
+def track_records(tallies: DataFrame, place: Sequence[str], cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """One row per place and ``year`` that follows a year with students, from yearly tallies.
 
     The ``_prev`` columns describe the year before and the ``_recent`` ones the last few years pooled;
@@ -33,20 +33,10 @@ def track_records(tallies: DataFrame, place: Sequence[str]) -> DataFrame:
         pooled("students").alias("students_recent"),
         percent(pooled("literate"), pooled("students")).alias("rate_recent"),
         # Limited, so that one absurd score cannot steer a model.
-        clamp(pooled("score_sum") / pooled("students") - LITERACY_CUTOFF, -100, 100).alias("margin_recent"),
+        clamp(pooled("score_sum") / pooled("students") - cutoff, -100, 100).alias("margin_recent"),
         F.when(F.lead("ano").over(over_years) == year, F.lead(rate()).over(over_years)).alias("actual_rate"),
     )
 
 
 def feature_vector(features: Mapping[str, Column]) -> Column:
     return array_to_vector(F.array([value.cast("double") for value in features.values()])).alias("features")
-
-
-def with_neutral_examples(examples: DataFrame, features: Mapping[str, Column], labels: Sequence[float]) -> DataFrame:
-    """Add one example per label whose features are all zero.
-
-    They act as a weak prior, and let a model train when history is empty or has only one outcome.
-    """
-    zeros = feature_vector(dict.fromkeys(features, F.lit(0)))
-    neutral = examples.sparkSession.range(0, 1, 1, 1).select(zeros, F.explode(F.lit(list(labels))).alias("label"))
-    return examples.unionByName(neutral.withColumn("weight", F.lit(1.0)).select(examples.columns))

@@ -9,7 +9,7 @@ from cartilha.models import forecast, profiles, risk
 from cartilha.models.metrics import report_metrics
 from cartilha.session import run_together
 from cartilha.sources.scratch import materialize
-from cartilha.workspace import Data, workspace
+from cartilha.workspace import Data, Workspace, workspace
 
 LATEST_YEAR = ASSESSMENT_YEARS[-1]
 
@@ -17,14 +17,15 @@ LATEST_YEAR = ASSESSMENT_YEARS[-1]
 def target_risk_backtest(spark: SparkSession, data: Data, year: int = LATEST_YEAR) -> DataFrame:
     """Train and save the risk model on the years before ``year``, and test it on that year's outcomes."""
     work = workspace(spark, data)
-    lake, cases = work.lake, materialize(risk.risk_cases(work.students("rede"), work.targets("municipio")))
+    lake, cases = work.lake, _risk_cases(work)
     model = risk.train(cases, before_year=year)
     scored = risk.score(model, cases.where((F.col("year") == year) & present("missed")))
+    history = {"training_cases": float(risk.training_cases(cases, year).count())}
     run_together(
         spark,
         [
-            lambda: risk.save(model, lake.model_folder("target_risk_backtest")),
-            lambda: report_metrics(lake, "target_risk", year, risk.evaluate(scored)),
+            lambda: risk.save(spark, model, lake.model_folder("target_risk_backtest")),
+            lambda: report_metrics(lake, "target_risk", year, risk.evaluate(scored) | history),
         ],
     )
     return scored.select(*risk.NETWORK, "target", "needed_gain", "missed", "risk")
@@ -33,9 +34,9 @@ def target_risk_backtest(spark: SparkSession, data: Data, year: int = LATEST_YEA
 def target_risk_next_year(spark: SparkSession, data: Data, year: int = LATEST_YEAR + 1) -> DataFrame:
     """Train and save the risk model on all known outcomes; store and return the saved model's risks for ``year``."""
     work = workspace(spark, data)
-    cases = materialize(risk.risk_cases(work.students("rede"), work.targets("municipio")))
+    cases = _risk_cases(work)
     folder = work.lake.model_folder("target_risk")
-    risk.save(risk.train(cases, before_year=year), folder)
+    risk.save(spark, risk.train(cases, before_year=year), folder)
     scored = risk.score(risk.load_latest(spark, folder), cases.where(F.col("year") == year))
     return work.lake.gold["target_risk"].publish(scored.select(*risk.NETWORK, "target", "needed_gain", "risk"))
 
@@ -43,7 +44,7 @@ def target_risk_next_year(spark: SparkSession, data: Data, year: int = LATEST_YE
 def target_risk_explanations(spark: SparkSession, data: Data, year: int = LATEST_YEAR + 1) -> DataFrame:
     """For each municipal network, the factors behind its risk for ``year``, strongest first and in words."""
     work = workspace(spark, data)
-    cases = materialize(risk.risk_cases(work.students("rede"), work.targets("municipio")))
+    cases = _risk_cases(work)
     explained = risk.explain(risk.train(cases, before_year=year), cases.where(F.col("year") == year))
     return explained.join(work.directory().select("id_municipio", "nome_municipio", "sigla_uf"), "id_municipio", "left")
 
@@ -51,7 +52,7 @@ def target_risk_explanations(spark: SparkSession, data: Data, year: int = LATEST
 def indicator_forecast(spark: SparkSession, data: Data, year: int = LATEST_YEAR) -> DataFrame:
     """Forecast each municipality's indicator for ``year`` from earlier years only, beside the actual one."""
     work = workspace(spark, data)
-    cases = materialize(forecast.forecast_cases(work.students()))
+    cases = materialize(forecast.forecast_cases(work.students(), work.cutoff))
     held_out = cases.where((F.col("year") == year) & present("actual_rate"))
     forecasts = forecast.predict(forecast.train(cases, before_year=year), held_out)
     report_metrics(work.lake, "indicator_forecast", year, forecast.evaluate(forecasts))
@@ -61,3 +62,7 @@ def indicator_forecast(spark: SparkSession, data: Data, year: int = LATEST_YEAR)
 def municipality_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """The municipalities in five groups of like cases."""
     return profiles.municipality_profiles(workspace(spark, data).students())
+
+
+def _risk_cases(work: Workspace) -> DataFrame:
+    return materialize(risk.risk_cases(work.students("rede"), work.targets("municipio"), work.cutoff))

@@ -1,63 +1,117 @@
 """The risk that a municipal network misses its literacy target, by logistic regression."""
 
+import json
+import logging
 from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.numbers import clamp
+from cartilha.domain import LITERACY_CUTOFF
 from cartilha.gold.tallies import network_years
-from cartilha.models.history import feature_vector, track_records, with_neutral_examples
+from cartilha.models.history import feature_vector, track_records
 from cartilha.silver.targets import targets_in_force
 from cartilha.sources.files import Files, dated_name
 
+log = logging.getLogger(__name__)
+
 NETWORK = ["id_municipio", "rede"]
 
 # What each factor of the model tells a reader, given its value in natural units.
 FACTOR_WORDING = {
-    "target_above_record": "target is %+.1f points from the rate of recent years",
+    "needed_gain": "target is %+.1f points from last year's rate",
     "last_year_swing": "last year's rate was %+.1f points from that of recent years",
     "score_margin": "recent mean score is %+.1f points from the cutoff",
     "network_size": "%.0f students were assessed last year",
 }
 
+# Risks must stay recognisably about the gain that a target needs. While they correlate less than this with it,
+# the weights of the other factors are held to ever smaller shares of their freely fitted values.
+MIN_AGREEMENT = 0.8
+_SHARES_OF_OTHER_WEIGHTS = (0.5, 0.25, 0.1, 0.001)
+
+_BASE_RATE_FILE = "base_rate.json"
+
+
+class BaseRate(NamedTuple):
+    """Stands in for a model when history lacks one of the two outcomes. Without any history ``risk`` is None."""
+
+    risk: float | None
+
+
+type RiskModel = LogisticRegressionModel | BaseRate
+
 
-def risk_cases(students: DataFrame, targets: DataFrame) -> DataFrame:
+def risk_cases(students: DataFrame, targets: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Each target issued ahead of its ``year`` for a network that had students the year before.
 
     ``missed`` is the outcome, null while it is unknown. Nothing else that the model sees comes from that year.
     """
     goals = targets_in_force(targets, "municipio", issued_ahead=True).withColumnRenamed("ano_meta", "year")
-    return goals.join(track_records(network_years(students), NETWORK), [*NETWORK, "year"]).withColumns(
+    return goals.join(track_records(network_years(students), NETWORK, cutoff), [*NETWORK, "year"]).withColumns(
         {"needed_gain": F.col("target") - F.col("rate_prev"), "missed": F.col("actual_rate") < F.col("target")}
     )
 
 
-def train(cases: DataFrame, before_year: int) -> LogisticRegressionModel:
-    """Fit the model to the cases of earlier years whose outcome is known."""
-    known = cases.where((F.col("year") < before_year) & F.col("missed").isNotNull())
-    examples = known.select(feature_vector(_features()), F.col("missed").cast("double").alias("label"))
-    return LogisticRegression(regParam=0.002, tol=1e-5).fit(with_neutral_examples(examples, _features(), [0.0, 1.0]))
+def training_cases(cases: DataFrame, before_year: int) -> DataFrame:
+    """The cases of earlier years whose outcome is known."""
+    return cases.where((F.col("year") < before_year) & F.col("missed").isNotNull())
+
 
+def train(cases: DataFrame, before_year: int) -> RiskModel:
+    """Fit the model to the :func:`training_cases`.
+
+    If those are all met or all missed, or there are none, this logs a warning and gives a :class:`BaseRate`:
+    their missed share by the rule of succession, or no risk at all.
+    """
+    known = training_cases(cases, before_year)
+    count, missed = known.agg(F.count("*"), F.count_if("missed")).first()
+    if missed in (0, count):
+        log.warning("No risk model: %d of the %d known cases before %d were missed.", missed, count, before_year)
+        return BaseRate((missed + 1) / (count + 2) if count else None)
 
-def save(model: LogisticRegressionModel, folder: str) -> None:
+    examples = known.select(feature_vector(_features()), F.col("missed").cast("double").alias("label"))
+    learner = LogisticRegression(regParam=0.002, tol=1e-5)
+    model = free = learner.fit(examples)
+    for share in _SHARES_OF_OTHER_WEIGHTS:
+        if _agreement(score(model, known)) >= MIN_AGREEMENT:
+            break
+        limits = [share * abs(weight) + 1e-9 for weight in free.coefficients.toArray()[1:]]
+        lowest, highest = [0.05, *(-limit for limit in limits)], [100.0, *limits]
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(lowest), lowest))
+        model = learner.setUpperBoundsOnCoefficients(Matrices.dense(1, len(highest), highest)).fit(examples)
+    return model
+
+
+def save(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Store the model as the newest version in ``folder``, beside the earlier ones."""
-    model.save(f"{folder}/{dated_name()}")
+    version = f"{folder}/{dated_name()}"
+    if isinstance(model, BaseRate):
+        Files(spark, folder).write_text(f"{version}/data/{_BASE_RATE_FILE}", json.dumps(model.risk))
+    else:
+        model.save(version)
 
 
-def load_latest(spark: SparkSession, folder: str) -> LogisticRegressionModel:
+def load_latest(spark: SparkSession, folder: str) -> RiskModel:
     """The newest version in ``folder`` that was saved completely."""
-    finished = Files(spark, folder).matching(folder, "*/data/_SUCCESS")
+    files = Files(spark, folder)
+    finished = files.matching(folder, f"*/data/{{_SUCCESS,{_BASE_RATE_FILE}}}")
     if not finished:
         raise LookupError(f"No model has been saved in {folder}.")
+    if finished[-1].endswith(_BASE_RATE_FILE):
+        return BaseRate(json.loads(files.read_text(finished[-1])))
     return LogisticRegressionModel.load(dirname(dirname(finished[-1])))
 
 
-def score(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
+def score(model: RiskModel, cases: DataFrame) -> DataFrame:
     """The cases with their ``risk``, the probability of missing the target."""
+    if isinstance(model, BaseRate):
+        return cases.withColumn("risk", F.lit(model.risk).cast("double"))
     predictions = model.transform(cases.select("*", feature_vector(_features())))
     return predictions.select(*cases.columns, vector_to_array("probability")[1].alias("risk"))
 
@@ -66,22 +120,27 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
     """ROC area and mean squared error of the risks of cases with a known outcome; None where undefined."""
     outcomes = scored.select("risk", F.col("missed").cast("double").alias("label"))
     error, missed_share = outcomes.agg(F.avg((F.col("risk") - F.col("label")) ** 2), F.avg("label")).first()
-    has_both_outcomes = missed_share not in (None, 0, 1)
+    has_both_outcomes = error is not None and missed_share not in (0, 1)
     roc_area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes) if has_both_outcomes else None
     return {"roc_area": roc_area, "squared_error": error, "missed_share": missed_share}
 
 
-def explain(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
+def explain(model: RiskModel, cases: DataFrame) -> DataFrame:
     """One row per case and factor, with how far the factor moves the case's log-odds from the average case's.
 
     The model is linear in the log-odds, so these contributions are exact: added to the log-odds of
-    ``baseline_risk`` they give those of ``risk``. ``factor_rank`` 1 is the one that moves it most.
+    ``baseline_risk`` they give those of ``risk``. ``factor_rank`` 1 is the one that moves it most. Under a
+    :class:`BaseRate`, no factor moves it.
     """
     features, natural = _features(), _factor_values()
     averages = [value or 0.0 for value in cases.agg(*map(F.avg, features.values())).first()]
-    baseline = model.intercept + float(model.coefficients.dot(averages))
+    if isinstance(model, BaseRate):
+        weights, baseline = [0.0] * len(features), F.lit(model.risk).cast("double")
+    else:
+        log_odds = model.intercept + float(model.coefficients.dot(averages))
+        weights, baseline = model.coefficients, 1 / (1 + F.exp(F.lit(-log_odds)))
     parts = []
-    for (name, feature), weight, average in zip(features.items(), model.coefficients, averages, strict=True):
+    for (name, feature), weight, average in zip(features.items(), weights, averages, strict=True):
         contribution = (feature - average) * float(weight)
         parts.append(
             F.struct(
@@ -99,7 +158,7 @@ def explain(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
             *NETWORK,
             "target",
             "risk",
-            (1 / (1 + F.exp(F.lit(-baseline)))).alias("baseline_risk"),
+            baseline.alias("baseline_risk"),
             (F.col("index") + 1).alias("factor_rank"),
             "part.factor",
             "part.finding",
@@ -108,9 +167,15 @@ def explain(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
     )
 
 
+def _agreement(scored: DataFrame) -> float:
+    """The correlation of risk and needed gain; 1 if either is constant."""
+    spreads = F.stddev_pop("risk") * F.stddev_pop("needed_gain")
+    return scored.agg(F.coalesce(F.try_divide(F.covar_pop("risk", "needed_gain"), spreads), F.lit(1.0))).first()[0]
+
+
 def _factor_values() -> dict[str, Column]:
     return {
-        "target_above_record": F.col("target") - F.col("rate_recent"),
+        "needed_gain": F.col("needed_gain"),
         "last_year_swing": F.col("rate_prev") - F.col("rate_recent"),
         "score_margin": F.col("margin_recent"),
         "network_size": F.col("students_prev").cast("double"),
@@ -118,7 +183,7 @@ def _factor_values() -> dict[str, Column]:
 
 
 def _features() -> dict[str, Column]:
-    """The factors as the model sees them.
+    """The factors as the model sees them, the needed gain first.
 
     A gap of ten points is out of reach for a city and a matter of luck for a village, so rates are measured
     in units of their noise: the sampling error of the record and of the coming year, and 5 points of drift.
@@ -126,7 +191,7 @@ def _features() -> dict[str, Column]:
     value = _factor_values()
     noise = F.sqrt(50**2 / F.col("students_recent") + 50**2 / F.col("students_prev") + 5**2)
     return {
-        "target_above_record": clamp(value["target_above_record"] / noise, -4, 4),
+        "needed_gain": value["needed_gain"] / noise,
         "last_year_swing": value["last_year_swing"] / noise,
         "score_margin": value["score_margin"] / 50,
         "network_size": F.log(value["network_size"] / 20),

@@ -3,11 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.domain import INTENDED_KEYS
 from cartilha.models import forecast, queries, risk
 from cartilha.models.metrics import MODEL_METRICS
 from cartilha.models.profiles import municipality_profiles
+from cartilha.silver.students import clean_students
+from cartilha.silver.targets import long_targets
 from cartilha.workspace import FolderWorkspace
 from tests.support import assert_same_rows, duck, result, rows, source, students_scoring
 
@@ -97,3 +100,25 @@ def test_profiles_of_identical_or_no_municipalities(spark):
     twins = students_scoring(spark, {(town, 2025): [700, 800] * 15 for town in "AB"})
     assert rows(municipality_profiles(twins), "profile_id") == [(0,), (0,)]
     assert municipality_profiles(twins, min_students=31).isEmpty()
+
+
+def test_risks_follow_the_needed_gain_even_if_a_third_of_all_scores_are_equal(spark, sample_folder):
+    work = FolderWorkspace(spark, sample_folder)
+    flattened = F.when(F.pmod(F.xxhash64("id_aluno"), 3) == 0, "700").otherwise(F.col("proficiencia"))
+    students = clean_students(work.raw("alunos").withColumn("proficiencia", flattened))
+    cases = risk.risk_cases(students, work.targets("municipio")).checkpoint()
+    risks = risk.score(risk.train(cases, 2027), cases.where("year = 2027")).toArrow().to_pandas()
+    assert risks.risk.rank().corr(risks.needed_gain.rank()) >= 0.6
+    missed_share = cases.where("year = 2026").agg(F.avg(F.col("missed").cast("int"))).first()[0]
+    assert risks.risk.mean() == pytest.approx(missed_share, abs=0.15)
+
+
+@pytest.mark.parametrize("years, expected", [([2026], None), ([2024, 2025, 2026], 0.75)])
+def test_without_both_outcomes_there_is_no_model_and_a_warning(spark, lake, caplog, years, expected):
+    issue = "A", 2023, "municipal", None, *[80.0] * 7
+    targets = long_targets({"municipio": source(spark, "meta_municipio", [issue])})
+    cases = risk.risk_cases(students_scoring(spark, {("A", year): [710] for year in years}), targets, cutoff=720)
+    risk.save(spark, risk.train(cases, 2027), lake.model_folder("risk"))
+    explained = risk.explain(risk.load_latest(spark, lake.model_folder("risk")), cases.where("year = 2027"))
+    assert set(rows(explained, "risk", "contribution")) == {(expected, 0.0)} and "No risk model" in caplog.text
+    assert ("recent mean score is -10.0 points from the cutoff",) in rows(explained, "finding")
