@@ -1,8 +1,6 @@
 """The sampling error of the weighted indicator, by bootstrap."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.estimates.sketches import STATE_YEAR, with_state
@@ -18,22 +16,24 @@ def indicator_error(students: DataFrame, directory: DataFrame, resamples: int =
 
     A resample takes each student twice or not at all, on the toss of a coin (Owen and Eckles, 2012), which
     unlike drawing with replacement needs no coordination between tasks. Students with the same weight and
-    verdict are interchangeable, so they are counted first and only their number of heads is drawn. The
-    coins are hashes, so the result does not depend on partitioning or on retried tasks.
+    verdict are interchangeable, so they are counted first and tossed for in hands of up to 64, one bit of a
+    hash each. The result therefore does not depend on partitioning or on retried tasks.
     """
     kind = [*STATE_YEAR, "peso_aluno", LITERATE]
     alike, resample = F.col("alike"), F.col("resample")
     is_original = resample == 0
-    copies = F.when(is_original, alike).otherwise(2 * _heads(alike, F.xxhash64("kind", resample)))
+    tosses = F.call_function("shiftrightunsigned", F.xxhash64("hand", resample), (_HASH_BITS - alike).cast("int"))
+    copies = F.when(is_original, alike).otherwise(2 * F.bit_count(tosses))
     weight = F.col("copies") * F.col("peso_aluno")
     return (
         with_state(students.where("peso_aluno > 0"), directory)
         .groupBy(*kind)
         .agg(F.count("*").alias("alike"))
-        .withColumn("kind", F.xxhash64(F.lit(seed), *kind))
+        .withColumn("left", F.explode(F.sequence(alike, F.lit(1), F.lit(-_HASH_BITS))))
+        .withColumns({"hand": F.xxhash64(F.lit(seed), *kind, "left"), "alike": F.least("left", F.lit(_HASH_BITS))})
         # These rows are few but about to multiply; a fixed number of tasks keeps Spark from merging them into one.
         # By range, a task meets few states and so has few sums to pass on.
-        .repartitionByRange(shuffle_partitions(students.sparkSession), *STATE_YEAR, "kind")
+        .repartitionByRange(shuffle_partitions(students.sparkSession), *STATE_YEAR, "hand")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("copies", copies)
         .groupBy(*STATE_YEAR, "resample")
@@ -48,12 +48,3 @@ def indicator_error(students: DataFrame, directory: DataFrame, resamples: int =
             F.zeroifnull(F.stddev_samp(F.when(~is_original, F.col("rate")))).alias("std_error"),
         )
     )
-
-
-def _heads(tosses: Column, random_bits: Column) -> Column:
-    """The heads among ``tosses`` fair coins: one bit each while the bits last, then by normal approximation."""
-    exact = F.bit_count(F.call_function("shiftrightunsigned", random_bits, (_HASH_BITS - tosses).cast("int")))
-    halves = F.shiftrightunsigned(random_bits, 32), F.pmod(random_bits, 2**32)
-    first, second = ((half + 0.5) / 2**32 for half in halves)
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    return F.when(tosses <= _HASH_BITS, exact).otherwise((tosses + F.sqrt(tosses) * normal) / 2)

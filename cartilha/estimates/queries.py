@@ -11,12 +11,18 @@ from cartilha.silver.students import unite_results
 from cartilha.workspace import Data, workspace
 
 
-def distinct_students(spark: SparkSession, data: Data) -> DataFrame:
-    """Store a sketch of the children of each state and year, and estimate how many distinct ones there are."""
+def distinct_students(spark: SparkSession, data: Data, increment: str | None = None) -> DataFrame:
+    """Store a sketch of the children of each state and year, and estimate how many distinct ones there are.
+
+    The sketches are made anew from all results, unless a source table is named as an ``increment`` to merge in.
+    """
     work = workspace(spark, data)
     table = work.lake.gold["student_sketches"]
-    results = unite_results(work.raw("alunos"), work.raw("alunos_streaming"))
-    sketches.merge_student_sketches(table, results, work.directory())
+    if increment:
+        sketches.merge_student_sketches(table, work.raw(increment), work.directory())
+    else:
+        results = unite_results(work.raw("alunos"), work.raw("alunos_streaming"))
+        table.overwrite(sketches.student_sketches(results, work.directory()))
     return sketches.distinct_students(table.read())
 
 

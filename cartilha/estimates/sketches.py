@@ -23,17 +23,22 @@ def with_state(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return lookup(rows, known_places(directory, "sigla_uf"), ["id_municipio"], "inner")
 
 
-def merge_student_sketches(table: Table, results: DataFrame, directory: DataFrame) -> None:
-    """Merge a load of raw results into the stored sketch of each state and year.
-
-    A child that a sketch has seen before is not counted again, so overlapping and repeated loads are harmless.
-    """
-    sketches = (
+def student_sketches(results: DataFrame, directory: DataFrame) -> DataFrame:
+    """A ``sketch`` of the children of each state and year in raw results."""
+    return (
         with_state(results.where(present(*STUDENT_KEY)).select(*STUDENT_KEY, "id_municipio"), directory)
         .groupBy(*STATE_YEAR)
         # Sketches ignore empty text, which is an id like any other here; its hash is not ignored.
         .agg(F.hll_sketch_agg(F.xxhash64("id_aluno"), _REGISTER_BITS).alias("sketch"))
     )
+
+
+def merge_student_sketches(table: Table, increment: DataFrame, directory: DataFrame) -> None:
+    """Merge further raw results into the stored sketches. A child that a sketch has seen is not counted again.
+
+    No child ever leaves a sketch, so a full download, which may withdraw some, must overwrite the table instead.
+    """
+    sketches = student_sketches(increment, directory)
     if table.exists():
         both = table.read().unionByName(sketches)
         sketches = both.groupBy(*STATE_YEAR).agg(F.hll_union_agg("sketch").alias("sketch"))
