@@ -13,16 +13,29 @@ MICROS_PER_WEEK = 7 * MICROS_PER_DAY
 ISO_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# The standard's other spellings, the basic format and a decimal comma, and the steps that rewrite them.
+_OTHER_LOCAL_TIME = r"\d{8}T\d{4}(?:\d\d(?:[.,]\d++)?)?|\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d,\d++"
+_REWRITINGS = {
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)": "$1-$2-$3T$4:$5:00",
+    ",": ".",
+    r"T[\d:.]++\z": "$0Z",
+}
+
 _AFTER_MINUTES = len("2000-01-01T00:00") + 1
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date-time as a timestamp, taken as UTC unless it has an offset. Other text gives null."""
+    rewritten = text
+    for pattern, replacement in _REWRITINGS.items():
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
     has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
     complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
     return (
         F.when(text.rlike(rf"\A{ISO_LOCAL_TIME}{ISO_OFFSET}\z"), complete)
         .when(text.rlike(rf"\A{ISO_LOCAL_TIME}\z"), F.concat(complete, F.lit("Z")))
+        .when(text.rlike(rf"\A(?:{_OTHER_LOCAL_TIME}){ISO_OFFSET}?\z"), rewritten)
         .try_cast("timestamp")
     )
 

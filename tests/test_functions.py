@@ -52,6 +52,13 @@ def test_instants_are_utc_unless_they_have_an_offset(spark):
     assert_maps(spark, parse_instant, dict.fromkeys(spellings, noon) | with_fraction)
 
 
+def test_the_basic_format_and_a_decimal_comma_are_instants_too(spark):
+    eleven = datetime(2026, 11, 23, 11)
+    basic = dict.fromkeys(["20261123T110000Z", "20261123T1100", "20261123T080000-0300", "20261123T1200+01"], eleven)
+    commas = dict.fromkeys(["2026-11-23T11:00:00,5Z", "20261123T110000,5"], eleven.replace(microsecond=500_000))
+    assert_maps(spark, parse_instant, basic | commas | {"20261323T110000Z": None, "20261123": None})
+
+
 def test_other_text_is_no_instant(spark):
     others = ["2026-10-01", "2026-10-01 12:00:00", "2026-02-30T12:00:00Z", "2026-10-01T25:00:00", "now", "2026", None]
     assert_maps(spark, parse_instant, dict.fromkeys(others))
