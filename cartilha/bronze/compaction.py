@@ -3,55 +3,64 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cartilha.operators.joins import join_null_safe
+from cartilha.sources.files import Files
 from cartilha.sources.scratch import scratch_folder, small_frame
-from cartilha.sources.tables import BATCH, Table
+from cartilha.sources.tables import Table, has_value
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
-# A number for each value of the column that divides a table.
-type PerDivision = dict[object, float]
+# A number for each value, as text, of the column that divides a table.
+type PerDivision = dict[str | None, float]
 
+_DIVISION = "_division"
 _TRIAL_ROWS = 100_000
 _RUNS_PER_FILE = 512
 
 
 def compact(table: Table, divide_by: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the table into files of about ``target_file_bytes``, partitioned by ``divide_by``.
+    """Leave the table in files of about ``target_file_bytes``, partitioned by ``divide_by``, with changes folded in.
 
-    By default that is the column that already divides the table, or else the year.
+    By default that is the column that already divides the table, or else the year if it has one. Once it is so
+    divided, only the divisions with added rows or with several small files are rewritten.
 
     The new files become the table only after their row counts have been checked against it, so a stop at
     any point leaves it complete. A stream that appends to the table must be stopped meanwhile, and can go
     on from its checkpoint afterwards.
     """
-    rows, layout = table.read(), table.layout()
-    usual_divisions = (name for name in (*layout.partition_by, "ano") if name != BATCH and name in rows.columns)
-    divide_by = divide_by or next(usual_divisions, BATCH)
-    if not set(layout.partition_by) <= {divide_by, BATCH}:
-        raise ValueError(f"The jobs that write {table.name} rely on its partitions {layout.partition_by}.")
-    partition_by = list(dict.fromkeys([divide_by, *layout.partition_by]))
-    if BATCH in partition_by:
-        # All batches become one but the last, which the stream may be offered again and must then recognise.
-        last_batch = rows.agg(F.zeroifnull(F.max(BATCH))).first()[0]
-        rows = rows.withColumn(BATCH, F.greatest(BATCH, F.lit(last_batch - 1)))
-    row_counts = _rows_per_division(rows, divide_by)
+    rows, current = table.read(), table.definition()
+    divide_by = divide_by or next((name for name in (*current.partition_by, "ano") if name in rows.columns), None)
+    partition_by = [divide_by] if divide_by else []
+    if current.partition_by not in ([], partition_by):
+        raise ValueError(f"The jobs that write {table.name} rely on its partitions {current.partition_by}.")
+    division = (F.col(divide_by) if divide_by else F.lit(None)).cast("string").alias(_DIVISION)
+    is_due = F.lit(True)
+    if current.partition_by == partition_by:
+        due = _divisions_to_rewrite(table, division, target_file_bytes)
+        if not due:
+            return
+        is_due = has_value(_DIVISION, due)
+    rows = rows.select("*", division).where(is_due)
+    row_counts = _rows_per_division(rows)
 
     def verify(rewritten: DataFrame) -> None:
-        if _rows_per_division(rewritten, divide_by) != row_counts or table.read().count() != sum(row_counts.values()):
-            raise RuntimeError(f"The rewritten files do not hold the rows of {table.name}; it was left as it is.")
+        for copy in (rewritten, table.read()):
+            if _rows_per_division(copy.select(division).where(is_due)) != row_counts:
+                raise RuntimeError(f"The rewritten files do not hold the rows of {table.name}; it was left as it is.")
 
     if table.namespace.files.size(table.location) <= target_file_bytes:
         rows_per_file = row_counts
     else:
-        row_bytes = _bytes_per_row(rows, divide_by, row_counts, table.namespace.file_format)
+        row_bytes = _bytes_per_row(rows.drop(*partition_by), row_counts, current.file_format)
         rows_per_file = {value: target_file_bytes / size for value, size in row_bytes.items()}
-    regrouped = _one_task_per_file(rows, divide_by, row_counts, rows_per_file)
-    table.overwrite(regrouped, partition_by, layout.properties, verify)
+    regrouped = _one_task_per_file(rows, row_counts, rows_per_file).drop(_DIVISION)
+    if current.partition_by:
+        table.replace_partitions(regrouped, due, verify=verify, absorbs_added=True)
+    else:
+        table.overwrite(regrouped, partition_by, current.properties, verify)
 
 
 def describe_event_years(events: DataFrame) -> DataFrame:
@@ -71,23 +80,32 @@ def describe_event_years(events: DataFrame) -> DataFrame:
     return join_null_safe(contents, files, ["ano"], "inner")
 
 
-def _rows_per_division(rows: DataFrame, divide_by: str) -> PerDivision:
-    return dict(rows.groupBy(divide_by).count().collect())
+def _divisions_to_rewrite(table: Table, division: Column, target_file_bytes: int) -> set[str | None]:
+    """Those that have added rows, or several files so small that they would fit into one."""
+    small = table.read_stored().where(F.col("_metadata.file_size") < target_file_bytes / 4)
+    due = small.groupBy(division).agg(F.count_distinct("_metadata.file_path").alias("files")).where("files > 1")
+    if (added := table.read_added()) is not None:
+        due = due.select(_DIVISION).union(added.select(division))
+    return {value for (value,) in due.select(_DIVISION).distinct().collect()}
+
+
+def _rows_per_division(rows: DataFrame) -> PerDivision:
+    return dict(rows.groupBy(_DIVISION).count().collect())
 
 
-def _bytes_per_row(rows: DataFrame, divide_by: str, row_counts: PerDivision, file_format: str) -> PerDivision:
+def _bytes_per_row(rows: DataFrame, row_counts: PerDivision, file_format: str) -> PerDivision:
     """Measured on a trial file per division, because small files are mostly overhead and say little of large ones."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "trial_files")
     shares = {value: _TRIAL_ROWS / count for value, count in row_counts.items()}
-    trial = _with_figures(rows, divide_by, _share=shares).where(F.rand(0) < F.col("_share")).select(rows.columns)
-    trial.repartition(divide_by).write.save(folder, file_format, partitionBy=divide_by)
-    written = spark.read.load(folder, file_format, rows.schema).groupBy(divide_by)
-    return dict(written.agg(F.max("_metadata.file_size") / F.count("*")).collect())
+    trial = _with_figures(rows, _share=shares).where(F.rand(0) < F.col("_share")).select(rows.columns)
+    trial.repartition(_DIVISION).write.save(folder, file_format, partitionBy=_DIVISION)
+    written = spark.read.load(folder, file_format, rows.schema).groupBy(_DIVISION)
+    sizes = dict(written.agg(F.max("_metadata.file_size") / F.count("*")).collect())
+    Files(spark, folder).remove(folder)
+    return sizes
 
 
-def _one_task_per_file(
-    rows: DataFrame, divide_by: str, row_counts: PerDivision, rows_per_file: PerDivision
-) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, row_counts: PerDivision, rows_per_file: PerDivision) -> DataFrame:
     """Give each division a range of tasks of its own, and deal its rows out among them.
 
     Rows are dealt in runs, so that a reading task feeds a few hundred writers and not all of them.
@@ -98,15 +116,15 @@ def _one_task_per_file(
     task = F.col("_first_task") + F.pmod(F.hash(run), "_tasks")
     numbered = rows.withColumn("_position", F.monotonically_increasing_id())
     return (
-        _with_figures(numbered, divide_by, _first_task=first_tasks, _tasks=tasks, _rows_per_file=rows_per_file)
+        _with_figures(numbered, _first_task=first_tasks, _tasks=tasks, _rows_per_file=rows_per_file)
         .repartitionById(max(1, sum(tasks.values())), F.zeroifnull(task.cast("int")))
         .select(rows.columns)
     )
 
 
-def _with_figures(rows: DataFrame, divide_by: str, **figures: PerDivision) -> DataFrame:
+def _with_figures(rows: DataFrame, **figures: PerDivision) -> DataFrame:
     """Add the figures of its division to each row. They are broadcast as one row per folder of the table."""
     values = next(iter(figures.values()))
-    schema = StructType([rows.schema[divide_by], *(StructField(name, DoubleType()) for name in figures)])
+    schema = ", ".join([f"{_DIVISION} string", *(f"{name} double" for name in figures)])
     records = [(value, *(float(figure[value]) for figure in figures.values())) for value in values]
-    return join_null_safe(rows, F.broadcast(small_frame(rows.sparkSession, records, schema)), [divide_by], "left")
+    return join_null_safe(rows, F.broadcast(small_frame(rows.sparkSession, records, schema)), [_DIVISION], "left")

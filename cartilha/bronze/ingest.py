@@ -12,12 +12,13 @@ from cartilha.operators.reshape import multiset_diff
 from cartilha.session import run_together
 from cartilha.sources.manifest import Source
 from cartilha.sources.scratch import small_frame
-from cartilha.sources.tables import BATCH, Namespace, Table
+from cartilha.sources.tables import Namespace, Table
 
 LOADED_AT = "_ingerido_em"
 ORIGIN = "_tabela_origem"
 RUN = "_run"
-LINEAGE_COLUMNS = (LOADED_AT, ORIGIN, RUN, BATCH)
+SCHEMA_VERSION = "_schema_version"
+LINEAGE_COLUMNS = (LOADED_AT, ORIGIN, RUN, SCHEMA_VERSION)
 
 
 class Load(NamedTuple):
@@ -47,13 +48,13 @@ def ingest(manifest: Iterable[Source], location: str, bronze: Namespace) -> Data
 def load_table(rows: DataFrame, origin: str, table: Table) -> Load:
     """Make the rows, with their lineage, the current content of a Bronze table. Earlier loads stay readable."""
     loaded_at = datetime.now(UTC)
-    row_count = table.overwrite(with_lineage(rows, origin, loaded_at))
-    return Load(table.short_name, origin, row_count, len(table.read().columns), loaded_at)
+    stamped = with_lineage(rows, origin, loaded_at)
+    return Load(table.short_name, origin, table.overwrite(stamped), len(stamped.columns), loaded_at)
 
 
-def with_lineage(rows: DataFrame, origin: str, loaded_at: datetime) -> DataFrame:
-    """Stamp each row with when it was loaded and where it came from."""
-    return rows.withColumns({LOADED_AT: F.lit(loaded_at), ORIGIN: F.lit(origin)})
+def with_lineage(rows: DataFrame, origin: str, loaded_at: datetime | None = None) -> DataFrame:
+    """Stamp each row with where it came from and when it was loaded, by default the time of its query or batch."""
+    return rows.withColumns({LOADED_AT: F.lit(loaded_at or F.current_timestamp()), ORIGIN: F.lit(origin)})
 
 
 def changes_since_previous_load(table: Table) -> DataFrame:

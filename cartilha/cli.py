@@ -5,10 +5,12 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartilha.bronze.compaction import TARGET_FILE_BYTES, compact
 from cartilha.bronze.ingest import changes_since_previous_load, ingest
@@ -16,14 +18,18 @@ from cartilha.domain import LANDED_EVENTS, LITERACY_CUTOFF
 from cartilha.gold.build import build_gold
 from cartilha.jobs import ready_made_jobs
 from cartilha.monitoring.costs import superseded_folders
-from cartilha.plans.medallion import RUN_LOG, run_medallion
-from cartilha.plans.run_log import run_history
+from cartilha.plans.managed import build_managed
+from cartilha.plans.medallion import run_medallion
+from cartilha.plans.run_log import RUN_LOG, run_history
 from cartilha.session import build_session
 from cartilha.silver.build import build_silver, stored_event_tables
+from cartilha.sources.files import dated_name
 from cartilha.sources.lake import LAYERS, Lake
 from cartilha.sources.landing import Landing
+from cartilha.sources.managed import ManagedNamespace
 from cartilha.sources.manifest import CSV_MANIFEST, DEFAULT_MANIFEST, Source, load_manifest
-from cartilha.streaming.ingest import ingest_landing
+from cartilha.streaming.archive import archive_landed
+from cartilha.streaming.ingest import BATCH_LOG, ingest_landing, trigger_overhead
 from cartilha.workspace import LakeWorkspace
 
 
@@ -56,7 +62,27 @@ def _events(arguments: Arguments) -> None:
     """Append the newly landed event files to Bronze."""
     lake = _lake(arguments)
     table, checkpoint = lake.bronze[LANDED_EVENTS], lake.checkpoint(LANDED_EVENTS)
-    ingest_landing(_landing(arguments), checkpoint, table, arguments.continuous)
+    options = {"batch_log": lake.ops[BATCH_LOG], "schema": arguments.fields and StructType.fromDDL(arguments.fields)}
+    ingest_landing(_landing(arguments), checkpoint, table, arguments.continuous, **options)
+
+
+def _triggers(arguments: Arguments) -> None:
+    """Show the runs of the event ingest, with the time spent on finding files and recording progress."""
+    _emit(trigger_overhead(_lake(arguments).ops[BATCH_LOG].read()).orderBy(F.desc("started_at")), arguments)
+
+
+def _archive(arguments: Arguments) -> None:
+    """Copy old, ingested event files into an archive table, and list those that may now leave the landing folder."""
+    lake, before = _lake(arguments), datetime.now(UTC) - timedelta(days=arguments.older_than_days)
+    checkpoint, archive = lake.checkpoint(LANDED_EVENTS), lake.bronze["landing_archive"]
+    _emit(archive_landed(_landing(arguments), checkpoint, archive, before, dated_name()), arguments)
+
+
+def _managed(arguments: Arguments) -> None:
+    """Write Bronze and Silver as ordinary managed tables of the session's catalog, instead of into a lake."""
+    spark, names = _session(arguments), (arguments.bronze, arguments.silver)
+    bronze, silver = (ManagedNamespace(spark, name, arguments.table_format) for name in names)
+    _emit(build_managed(_manifest(arguments), arguments.sources, bronze, silver, arguments.cutoff), arguments)
 
 
 def _silver(arguments: Arguments) -> None:
@@ -78,7 +104,7 @@ def _changes(arguments: Arguments) -> None:
 
 
 def _compact(arguments: Arguments) -> None:
-    """Rewrite the small files that a stream appended to a table into few large ones. Stop the stream first."""
+    """Fold a table's small files and merged changes into few large files. Stop its stream first."""
     compact(_lake(arguments).layers[arguments.layer][arguments.table], arguments.by, arguments.file_mb * 1024**2)
 
 
@@ -98,7 +124,8 @@ def _job(arguments: Arguments) -> None:
     job = ready_made_jobs()[arguments.name]
     if arguments.lake and "folder" in signature(job).parameters:
         raise SystemExit(f"{arguments.name} builds a lake of its own; give it --sources instead of --lake.")
-    data = arguments.sources or LakeWorkspace(_lake(arguments), _landing(arguments), arguments.continuous)
+    landing, corrections = _landing(arguments), arguments.corrections
+    data = arguments.sources or LakeWorkspace(_lake(arguments), landing, arguments.continuous, corrections)
     options = {name: _json_or_text(value) for name, value in arguments.set}
     _emit(job(_session(arguments), data, **options), arguments)
 
@@ -116,16 +143,24 @@ def _parser() -> ArgumentParser:
         return added
 
     run, bronze, silver, compaction = command(_run), command(_bronze), command(_silver), command(_compact)
-    for loading in (run, bronze):
+    events, archive, managed = command(_events), command(_archive), command(_managed, needs_lake=False)
+    for layer in ("bronze", "silver"):
+        managed.add_argument(f"--{layer}", default=layer, metavar="[CATALOG.]SCHEMA", help=f"home of {layer.title()}")
+    managed.add_argument("--table-format", default="parquet", help="any format that the session can write")
+    for loading in (run, bronze, managed):
         loading.add_argument("--sources", required=True, help="folder of the source tables")
         listing = loading.add_mutually_exclusive_group()
         listing.add_argument("--manifest", help="JSON file that lists the sources, instead of the usual eight")
         listing.add_argument("--csv", action="store_true", help="the usual sources are CSV downloads, not Parquet")
-    for flagging in (run, silver):
+    for flagging in (run, silver, managed):
         flagging.add_argument("--cutoff", type=float, default=LITERACY_CUTOFF, help="lowest literate score")
     run.add_argument("--run-id", help="id of a stopped run, to skip the stages that it finished")
     _add_landing_options(run, required=False, may_run_on=False)
-    _add_landing_options(command(_events), required=True, may_run_on=True)
+    _add_landing_options(events, required=True, may_run_on=True)
+    events.add_argument("--fields", metavar="DDL", help="all fields of an event, to add some to the declared ones")
+    _add_landing_options(archive, required=True, may_run_on=False)
+    archive.add_argument("--older-than-days", type=float, default=7, metavar="DAYS")
+    command(_triggers)
     silver.add_argument("--history-only", action="store_true", help="leave the streamed measurements out")
     command(_gold)
     command(_history)
@@ -144,6 +179,7 @@ def _parser() -> ArgumentParser:
     data.add_argument("--lake", help="root folder of the lake")
     data.add_argument("--sources", help="folder of the source tables")
     _add_landing_options(job, required=False, may_run_on=True)
+    job.add_argument("--corrections", help="folder in which corrected event files arrive, bundled")
     return parser
 
 

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.domain import STUDENT_KEY
 from cartilha.gold.indicator import indicator_rows, municipality_indicator
 from cartilha.gold.tallies import TALLY_COLUMNS, mean_score, municipal_years, rate
 from cartilha.gold.targets import target_vs_actual
 from cartilha.gold.trends import indicator_evolution
-from cartilha.operators.merge import DELETE, merge_changes, partitions_of
+from cartilha.operators.joins import join_stored, narrow_to_keys
+from cartilha.operators.merge import DELETE, merge_changes
 from cartilha.session import run_together
-from cartilha.silver.student_table import upsert_events
-from cartilha.sources.tables import Namespace, Table
+from cartilha.silver.student_table import unmerged_events, upsert_events
+from cartilha.sources.scratch import materialize
+from cartilha.sources.tables import BUILT, Namespace, Table
 
 INDICATOR = "municipality_indicator"
 EVOLUTION = "indicator_evolution"
@@ -42,7 +45,7 @@ def build_gold(silver: Namespace, gold: Namespace, directory: DataFrame) -> dict
 
 
 def write_indicator(students: DataFrame, directory: DataFrame, table: Table) -> int:
-    """Overwrite the indicator table, partitioned by year so that a refresh leaves the other years alone."""
+    """Overwrite the indicator table, partitioned by year."""
     return table.overwrite(municipality_indicator(students, directory), ["ano"])
 
 
@@ -51,15 +54,20 @@ def refresh_indicator(
 ) -> DataFrame:
     """Take new measurements into the Silver students and into the Gold rows that they affect.
 
-    Returns the municipalities and years whose counts changed, as recorded in ``audit``. The events' years are
-    counted again rather than incremented, so running again after a stop at any point equals a full rebuild.
+    Returns the municipalities and years whose counts changed, as recorded in ``audit``. Those that a measured
+    student is or was in are counted again rather than incremented, so running again after a stop at any point equals
+    a full rebuild. If the students were rewritten since the last refresh, all are counted again.
     """
-    upsert_events(students, events)
-    years = partitions_of(events, ["ano"])
-    recounts = municipal_years(students.read_partitions(years))
-    outdated = audit.publish(_outdated(indicator.read_partitions(years), recounts))
+    upsert_events(students, unmerged_events(students, events))
+    current, stored = students.read(), indicator.read()
+    written, properties = students.definition().version, indicator.properties()
+    if written <= properties.get("students_written", properties[BUILT]):
+        affected = materialize(_places_of_changed_students(students))
+        current, stored = (join_stored(rows, affected, _INDICATOR_KEY, "left_semi") for rows in (current, stored))
+    outdated = audit.publish(_outdated(stored, municipal_years(current)))
     is_new, is_gone = F.col("students_before") == 0, F.col("students") == 0
-    merge_changes(indicator, indicator_rows(outdated, directory).withColumn(DELETE, is_gone), _INDICATOR_KEY, ["ano"])
+    merge_changes(indicator, indicator_rows(outdated, directory).withColumn(DELETE, is_gone), _INDICATOR_KEY)
+    indicator.alter(students_written=written)
     return outdated.where("counts_differ").select(
         *_INDICATOR_KEY,
         "students_before",
@@ -71,6 +79,13 @@ def refresh_indicator(
     )
 
 
+def _places_of_changed_students(students: Table) -> DataFrame:
+    """The municipalities and years of the upserted results, and of the stored results that they competed with."""
+    added = students.read_added()
+    rivals = narrow_to_keys(students.read_stored(), added, STUDENT_KEY)
+    return added.select(_INDICATOR_KEY).union(rivals.select(_INDICATOR_KEY)).distinct()
+
+
 def _outdated(stored: DataFrame, tallies: DataFrame) -> DataFrame:
     """The stored figures and the new tally of each municipality and year for which the two disagree."""
     before = [F.col(name).alias(f"{name}_before") for name in ("students", "literate", "mean_score")]

@@ -49,7 +49,8 @@ def incremental_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Take the ingested measurements into the stored students and indicator, and return what changed in it."""
     work = workspace(spark, data)
     events, audit = work.loaded("alunos_streaming"), work.lake.ops["indicator_refresh"]
-    return build.refresh_indicator(events, work.student_table(), work.indicator_table(), work.directory(), audit)
+    students, stored = work.student_table(), work.indicator_table()
+    return build.refresh_indicator(events, students, stored, work.directory(optional=True), audit)
 
 
 def indicator_rollup(spark: SparkSession, data: Data) -> DataFrame:

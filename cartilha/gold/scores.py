@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cartilha.domain import LITERACY_CUTOFF
 from cartilha.functions.numbers import percent
 from cartilha.gold.tallies import known_places
-from cartilha.operators.joins import attach, lookup
-from cartilha.operators.ordering import exact_percentiles, value_standings, with_standing
-from cartilha.sources.scratch import materialize
+from cartilha.operators.joins import join_stored, lookup
+from cartilha.operators.ordering import exact_percentiles, value_standings
+from cartilha.sources.scratch import materialize, release
 
 
 def score_distribution(
@@ -41,17 +41,19 @@ def score_percentiles(students: DataFrame) -> DataFrame:
 
 
 def student_percentile_ranks(students: DataFrame) -> DataFrame:
-    """Each student's exact percentile in the nation and in the municipality; equal scores share the middle rank."""
+    """Each student's exact percentile in the nation and in the municipality; equal scores share the middle rank.
+
+    Ranks are worked out on the counts of each score. While those fit a broadcast, the students are not shuffled.
+    """
     scores = materialize(students.select("id_aluno", "ano", "id_municipio", F.col("proficiencia").alias("score")))
-    national = value_standings(scores, ["ano"], "score").select(
-        "ano", "score", _middle_percentile().alias("national_percentile")
-    )
-    municipal = with_standing(scores, ["id_municipio", "ano"], "score").withColumn(
-        "municipal_percentile", F.when(F.col("id_municipio").isNotNull(), _middle_percentile())
-    )
-    return attach(municipal, national, ["ano", "score"]).select(
-        *scores.columns, "national_percentile", "municipal_percentile"
-    )
+    counts = materialize(scores.groupBy("id_municipio", "ano", "score").count())
+    ranked, groups = scores, {"national_percentile": ["ano"], "municipal_percentile": ["id_municipio", "ano"]}
+    for name, group in groups.items():
+        standings = value_standings(counts, group, "score", copies="count")
+        percentiles = materialize(standings.select(*group, "score", _middle_percentile().alias(name)))
+        ranked = join_stored(ranked, percentiles, [*group, "score"], "left")
+    release(counts)
+    return ranked.select(*scores.columns, *groups)
 
 
 def _middle_percentile() -> Column:

@@ -1,18 +1,27 @@
 """What the tables of a lake take in storage and in time to write, and what would make them cheaper."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from datetime import datetime
+from posixpath import dirname
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.bronze.compaction import TARGET_FILE_BYTES
 from cartilha.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from cartilha.operators.reshape import union_aligned
+from cartilha.plans.run_log import RUN_LOG
+from cartilha.sources.files import time_of
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import small_frame
-from cartilha.sources.tables import BATCH, IS_LOG, Table
+from cartilha.sources.tables import IS_LOG, Table
 
 _TABLE = ["layer", "table_name"]
 _SUMMED = ("row_count", "file_count", "small_files", "appended_files", "bytes", "superseded_bytes", "write_seconds")
-_LAST_DATED_NAME = r".*/(\d{8}T\d{6}\.\d{6}Z)-"
+_FOLDER_COLUMNS = (
+    "layer string, table_name string, folder string, is_current boolean, began timestamp, "
+    "files bigint, bytes bigint, last_written timestamp"
+)
 
 
 def storage_costs(
@@ -20,14 +29,17 @@ def storage_costs(
 ) -> DataFrame:
     """One row per table of the lake, and one per layer with a null ``table_name``.
 
-    ``bytes`` and ``file_count`` describe the current files. Of those, ``small_files`` are under a quarter of the
-    target size and ``appended_files`` came from a stream. ``superseded_bytes`` lie in earlier versions.
-    ``write_seconds`` is the wall-clock time that computing and writing the current files took; tables that were
-    written side by side each count theirs, and logs count none.
+    ``bytes`` and ``file_count`` describe the current files. Of those, ``small_files`` lie in folders whose files
+    average under a quarter of the target size, and ``appended_files`` came from a stream, a merge or a log.
+    ``superseded_bytes`` lie in earlier versions.
+
+    A layer's ``write_seconds`` are those of its last stage in the run log or, without one, the time during which any
+    of its tables was being written. Its tables, which are written side by side, share them by their own durations.
     """
+    folders = _folders(lake)
     row_counts = [_row_count(layer, table) for layer, table in _tables(lake)]
     totals = (
-        union_aligned([_writes(lake), *row_counts])
+        union_aligned([_storage(folders), _write_seconds(lake, folders), *row_counts])
         .groupingSets([_TABLE, ["layer"]], *_TABLE)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _SUMMED], F.max("last_written").alias("last_written"))
     )
@@ -48,11 +60,23 @@ def superseded_folders(lake: Lake) -> DataFrame:
 
     The jobs themselves never delete what an earlier run wrote.
     """
+    return _folders(lake).where("NOT is_current AND files > 0").select(*_TABLE, "folder", "bytes", "last_written")
+
+
+def shared_seconds(writes: DataFrame, stages: DataFrame) -> DataFrame:
+    """Divide each layer's time among the ``writes`` of its tables, each of which ``began`` and ``ended``.
+
+    ``stages`` gives the ``seconds`` of a layer. One that it lacks gets the time that its writes cover together.
+    """
+    began, ended = (F.unix_micros(name) / MICROS_PER_SECOND for name in ("began", "ended"))
+    in_layer = Window.partitionBy("layer")
+    covered_before = F.max(ended).over(in_layer.orderBy("began").rowsBetween(Window.unboundedPreceding, -1))
+    layer_seconds = F.coalesce("seconds", F.sum("newly_covered").over(in_layer))
+    share = F.try_divide(ended - began, F.sum(ended - began).over(in_layer))
     return (
-        _data_files(lake)
-        .where(~F.col("is_current"))
-        .groupBy(*_TABLE, "folder")
-        .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_written"))
+        writes.withColumn("newly_covered", F.greatest(ended - F.greatest(began, covered_before), F.lit(0.0)))
+        .join(stages, "layer", "left")
+        .select(*_TABLE, (layer_seconds * share).alias("write_seconds"))
     )
 
 
@@ -67,39 +91,46 @@ def _advice(is_stale: Column) -> Column:
     )
 
 
-def _writes(lake: Lake) -> DataFrame:
-    """The files of each write that is still stored. A write's folder is named after the time at which it began."""
-    size, is_current = F.col("length"), F.col("is_current")
-    began = F.try_to_timestamp(F.regexp_extract("folder", _LAST_DATED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
-    return (
-        _data_files(lake)
-        .groupBy(*_TABLE, F.when(~F.col("is_log"), began).alias("began"))
-        .agg(
-            F.count_if(is_current).alias("file_count"),
-            F.count_if(is_current & (size < TARGET_FILE_BYTES / 4)).alias("small_files"),
-            F.count_if(is_current & F.col("folder").contains(f"/{BATCH}=")).alias("appended_files"),
-            F.sum(F.when(is_current, size)).alias("bytes"),
-            F.sum(F.when(~is_current, size)).alias("superseded_bytes"),
-            F.max(F.when(is_current, F.col("modificationTime"))).alias("last_written"),
-        )
-        .withColumn("write_seconds", (F.unix_micros("last_written") - F.unix_micros("began")) / MICROS_PER_SECOND)
+def _storage(folders: DataFrame) -> DataFrame:
+    files, size, is_current = F.col("files"), F.col("bytes"), F.col("is_current")
+    return folders.select(
+        *_TABLE,
+        F.when(is_current, files).alias("file_count"),
+        F.when(is_current & (size < files * TARGET_FILE_BYTES / 4), files).alias("small_files"),
+        F.when(is_current & F.col("began").isNull(), files).alias("appended_files"),
+        F.when(is_current, size).alias("bytes"),
+        F.when(~is_current, size).alias("superseded_bytes"),
+        F.when(is_current, F.col("last_written")).alias("last_written"),
     )
 
 
-def _data_files(lake: Lake) -> DataFrame:
-    """Every data file of the lake's tables and whether it ``is_current``, from a listing alone: none is opened."""
-    tables = [table for _, table in _tables(lake)]
-    logs = [table for table in tables if IS_LOG in table.layout().properties]
-    folders = [(folder, True, table in logs) for table in tables for folder in table.current_folders()]
-    listing = lake.spark.read.load([table.location for table in tables], "binaryFile", recursiveFileLookup=True)
-    below_root = F.split(F.substr("path", F.lit(len(lake.bronze.files.qualified(lake.root)) + 2)), "/")
-    return (
-        listing.drop("content")
-        .withColumns({"layer": below_root[0], "table_name": below_root[1]})
-        .withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
-        .join(small_frame(lake.spark, folders, "folder string, is_current boolean, is_log boolean"), "folder", "left")
-        .fillna(False, "is_current")
-    )
+def _write_seconds(lake: Lake, folders: DataFrame) -> DataFrame:
+    writes = folders.where("is_current AND began < last_written").groupBy(*_TABLE, "began")
+    stages = small_frame(lake.spark, [], "layer string, seconds double")
+    if lake.ops[RUN_LOG].exists():
+        succeeded = lake.ops[RUN_LOG].read().where("status = 'succeeded'").groupBy(F.col("stage").alias("layer"))
+        stages = succeeded.agg(F.max_by("seconds", "started_at").alias("seconds"))
+    return shared_seconds(writes.agg(F.max("last_written").alias("ended")), stages)
+
+
+def _folders(lake: Lake) -> DataFrame:
+    """A summary of each folder of data files. The files themselves are listed one folder at a time, and not opened."""
+    lines = [
+        (layer, table.short_name, folder, is_current, began, *table.namespace.files.usage(folder))
+        for layer, table in _tables(lake)
+        for folder, is_current, began in _folders_of(table)
+    ]
+    return small_frame(lake.spark, lines, _FOLDER_COLUMNS)
+
+
+def _folders_of(table: Table) -> Iterator[tuple[str, bool, datetime | None]]:
+    """Each folder, whether it is current, and when its write began unless it is appended to."""
+    current, is_log = set(table.current_folders()), IS_LOG in table.properties()
+    patterns = ("versions/*", "versions/*/*=*", "versions/*/*=*/*=*", "added/*=*")
+    found = [folder for pattern in patterns for folder in table.namespace.files.matching(table.location, pattern)]
+    for folder in sorted(set(found) - set(map(dirname, found))):
+        kind, name, *_ = folder.removeprefix(f"{table.location}/").split("/")
+        yield folder, folder in current, None if is_log or kind == "added" else time_of(name)
 
 
 def _tables(lake: Lake) -> list[tuple[str, Table]]:

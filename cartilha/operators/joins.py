@@ -35,6 +35,21 @@ def lookup(
     return rows.withColumn("_salt", F.spark_partition_id() % SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join batch rows to a stored table that may be nearly as large as they are.
+
+    The table is measured first. A small one is broadcast and the rows stay where they are. Otherwise both are
+    shuffled, nothing is copied, and adaptive execution splits the skewed partitions.
+    """
+    return rows.join(F.broadcast(table) if fits_broadcast(table, max_broadcast_bytes) else table, list(on), how)
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a table of flat columns takes at most ``max_bytes`` in memory. This scans the table."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]

@@ -1,89 +1,76 @@
-"""Inserting, updating and deleting rows of a stored table by key."""
+"""Inserting, updating and deleting rows of a stored table by key, at a cost that follows the changes.
 
-from collections.abc import Callable, Mapping, Sequence
+Changes are appended to an ordinary table beside the stored rows, and the table's view picks the row that counts
+for each changed key. Compaction folds them in.
+"""
 
-from pyspark.sql import Column, DataFrame
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, join_null_safe, narrow_to_keys
-from cartilha.sources.catalog import Partition
-from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table, with_batch_id
+from cartilha.operators.dedup import Preference
+from cartilha.sources.tables import Table
 
 # Optional boolean column of a change: the key is to be removed, not written.
 DELETE = "_delete"
 
+_SEQUENCE = "_sequence"
+
 
 def merge_changes(
     table: Table,
     changes: DataFrame,
     key: Sequence[str],
-    partition_by: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> None:
-    """Write each change over the stored row with its key, creating the table if it is missing.
-
-    Changes are unique by key, and the key decides the partition. Only the partitions that hold a change are
-    read and rewritten, and their rows are not shuffled if the changed keys are few enough to broadcast.
-    Applying the same changes twice equals applying them once.
-    """
-
-    def by_partition(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *partition_by)
-
-    table.create_if_missing(changes.drop(DELETE).schema, partition_by)
-    with cached(changes):
-        touched = partitions_of(changes, partition_by)
-        if not touched:
-            return
-        stored, keys = table.read_partitions(touched), changes.select(*key)
-        written = changes.where(~F.col(DELETE)).drop(DELETE) if DELETE in changes.columns else changes
-        if not any(partition in touched for partition in table.partitions().values()):
-            merged = by_partition(written)
-        elif fits_broadcast(keys, max_broadcast_bytes):
-            merged = join_null_safe(stored, F.broadcast(keys), key, "left_anti").unionByName(by_partition(written))
-        else:
-            merged = by_partition(join_null_safe(stored, keys, key, "left_anti").unionByName(written))
-        table.replace_partitions(merged, even_if_absent=touched)
-
-
-def accumulate(
-    table: Table,
-    increments: DataFrame,
-    batch_id: int,
-    key: Sequence[str],
-    partition_by: Sequence[str],
-    combine: Mapping[str, Callable[[Column, Column], Column]],
-    derived: Sequence[Column] = (),
+    preference: Preference | None = None,
+    sequence: int | None = None,
 ) -> None:
-    """Fold a micro-batch's increments, unique by key, into the stored totals, so that a stream needs no state.
+    """Write each change over the row with its key, creating the table if it is missing.
 
-    ``combine`` tells how the stored and the new value of each column give its total. ``derived`` columns, which
-    may include ``DELETE``, are computed from the totals. Each row names the last batch that it includes, so a
-    batch that is offered again is not added twice.
+    Changes are unique by key, in which null is a value like any other, and columns that they lack are null. The
+    change with the highest ``sequence`` counts, by default the time of this call. Given a ``preference``, the best
+    row counts instead, and in a tie the earlier one. Applying the same changes twice equals applying them once.
     """
-
-    def store(totals: DataFrame) -> None:
-        merge_changes(table, with_batch_id(totals.select(*increments.columns, *derived), batch_id), key, partition_by)
-
-    if not table.exists():
-        store(increments)
-        return
-    with cached(increments):
-        known = narrow_to_keys(table.read_partitions(partitions_of(increments, partition_by)), increments, key)
-        earlier = F.col("_earlier")
-        folded = {
-            name: F.when(earlier.isNull(), F.col(name)).otherwise(fold(earlier[name], F.col(name)))
-            for name, fold in combine.items()
-        }
-        store(
-            join_null_safe(increments, known.select(*key, F.struct(*combine, BATCH).alias("_earlier")), key, "left")
-            .where(earlier.isNull() | (earlier[BATCH] < batch_id))
-            .withColumns(folded)
+    table.create_if_missing(changes.drop(DELETE).schema)
+    schema = table.read_stored().schema
+    values = [
+        (F.col(column.name) if column.name in changes.columns else F.lit(None)).cast(column.dataType).alias(column.name)
+        for column in schema
+    ]
+    marks = {
+        DELETE: F.col(DELETE) if DELETE in changes.columns else F.lit(False),
+        _SEQUENCE: F.lit(time.time_ns() if sequence is None else sequence).cast("bigint"),
+    }
+    marked = changes.select(*values, *[mark.alias(name) for name, mark in marks.items()])
+    rows, added = table.prepare_additions(marked, _merged_rows(key, _order(preference, schema.names)))
+    rows.write.insertInto(added)
+    table.spark.catalog.refreshTable(added)
+
+
+def _order(preference: Preference | None, columns: Sequence[str]) -> list[str]:
+    if preference is None:
+        return [f"{_SEQUENCE} DESC NULLS LAST"]
+    directions = dict.fromkeys(preference.highest, "DESC") | dict.fromkeys(preference.lowest, "ASC")
+    compared = [f"{name} {direction} NULLS LAST" for name, direction in directions.items() if name in columns]
+    return [*compared, f"{_SEQUENCE} ASC NULLS FIRST"]
+
+
+def _merged_rows(key: Sequence[str], order: Sequence[str]) -> str:
+    """The view's query. Stored rows whose key never changed pass straight through."""
+    same_key = " AND ".join(f"stored.{name} <=> added.{name}" for name in key)
+    return f"""
+        SELECT {{columns}} FROM {{stored}} stored LEFT ANTI JOIN {{added}} added ON {same_key}
+        UNION ALL
+        SELECT {{columns}}
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {", ".join(order)}) AS _place
+            FROM (
+                SELECT {{columns}}, false AS {DELETE}, NULL AS {_SEQUENCE}
+                FROM {{stored}} stored LEFT SEMI JOIN {{added}} added ON {same_key}
+                UNION ALL
+                SELECT {{columns}}, {DELETE}, {_SEQUENCE} FROM {{added}}
+            )
         )
-
-
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
-    """The partitions that the rows fall into: one local value per folder, never per row."""
-    values = rows.select(*partition_by).distinct()
-    return [row.asDict() for row in values.select([F.col(name).cast("string") for name in partition_by]).collect()]
+        WHERE _place = 1 AND NOT {DELETE}
+    """

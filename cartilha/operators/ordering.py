@@ -58,9 +58,9 @@ def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     ).select(*rows.columns, "lower", "same", (F.col("_all") - F.col("lower") - F.col("same")).alias("higher"))
 
 
-def value_standings(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Like :func:`with_standing`, with one row per distinct value. Cheaper where values repeat a lot."""
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("same"))
+def value_standings(rows: DataFrame, group: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+    """Like :func:`with_standing`, with one row per distinct value. A row may stand for a number of ``copies``."""
+    counts = rows.groupBy(*group, value).agg((F.sum(copies) if copies else F.count("*")).alias("same"))
     return running_totals(counts, group, [value], {"rows": F.col("same")}).select(
         *group,
         value,
@@ -74,18 +74,20 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percent
     """Per group, the ``count`` of non-null values and a column ``p<percent>`` for each percentile.
 
     With the values numbered from 0, percentile p lies at ``(count - 1) * p / 100``, interpolated linearly.
+    Equal values are counted first, so only the distinct ones are sorted.
     """
-    present = rows.select(*group, value).where(F.col(value).isNotNull())
-    numbered = running_totals(present, group, [value], {"rows": F.lit(1)})
-    index, count = F.col("rows_so_far") - 1, F.col("rows_total")
+    standings = value_standings(rows.where(F.col(value).isNotNull()), group, value)
+    first, end, count = F.col("lower"), F.col("lower") + F.col("same"), F.col("count")
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when((first <= index) & (index < end), F.col(value)))
 
     def percentile(p: int) -> Column:
         position = (count - 1) * p / 100
-        low = F.max(F.when(index == F.floor(position), F.col(value)))
-        high = F.max(F.when(index == F.ceil(position), F.col(value)))
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return (low + (high - low) * (position - F.floor(position))).alias(f"p{p}")
 
-    return numbered.groupBy(*group, count).agg(*map(percentile, percents)).withColumnRenamed("rows_total", "count")
+    return standings.withColumn("count", end + F.col("higher")).groupBy(*group, count).agg(*map(percentile, percents))
 
 
 def neighbour_totals(

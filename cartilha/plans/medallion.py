@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cartilha.bronze.ingest import ingest
 from cartilha.domain import EARLIER_EVENTS, LANDED_EVENTS, LITERACY_CUTOFF
 from cartilha.gold.build import build_gold
-from cartilha.plans.run_log import RunLog
+from cartilha.plans.run_log import RUN_LOG, RunLog
 from cartilha.silver.build import stored_event_tables, write_silver_tables
 from cartilha.silver.checks import report_checks
 from cartilha.silver.indicators import municipality_directory
@@ -16,8 +16,6 @@ from cartilha.sources.manifest import DEFAULT_MANIFEST, Source
 from cartilha.streaming.ingest import ingest_events
 from cartilha.streaming.runner import Schedule
 
-RUN_LOG = "run_log"
-
 MANIFEST_WITH_EARLIER_EVENTS = (*DEFAULT_MANIFEST, Source("landing", EARLIER_EVENTS, EARLIER_EVENTS))
 
 

@@ -18,6 +18,8 @@ from cartilha.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+RUN_LOG = "run_log"
+
 # A stage does its work and returns a count per table or check.
 type Stage = Callable[[], Mapping[str, int]]
 

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import INTENDED_KEYS
-from cartilha.quality import profiles, publications, students
+from cartilha.quality import gate, profiles, publications, students
 from cartilha.session import run_together
+from cartilha.silver.student_table import considered_events, has_seen_events
 from cartilha.silver.students import unite_results
 from cartilha.workspace import Data, workspace
 
@@ -46,12 +47,23 @@ def value_ranges(spark: SparkSession, data: Data) -> DataFrame:
 def layer_consistency(spark: SparkSession, data: Data) -> DataFrame:
     """The raw results of each year reconciled with the stored Silver students and the stored Gold indicator.
 
-    The ingested events count among the raw results if any stored student comes from them.
+    The ingested events count among the raw results if the students were built, backfilled or upserted with them.
     """
     work = workspace(spark, data)
-    stored = work.student_table().read()
-    events = [] if stored.where("origin = 'stream'").isEmpty() else [work.raw("alunos_streaming")]
-    return students.layer_consistency(unite_results(work.raw("alunos"), *events), stored, work.indicator_table().read())
+    stored, indicator = work.student_table(), work.indicator_table()
+    events = [considered_events(stored, work.raw("alunos_streaming"))] if has_seen_events(stored) else []
+    return students.layer_consistency(unite_results(work.raw("alunos"), *events), stored.read(), indicator.read())
+
+
+def gated_refresh(spark: SparkSession, data: Data, download: str = "municipio_recarga") -> DataFrame:
+    """Audit a later download of the municipal indicators, release what passes, and report each place and year."""
+    work = workspace(spark, data)
+    live, held = work.lake.silver["municipio_live"], work.lake.silver["municipio_held"]
+    verdicts = work.lake.ops["municipio_checks"]
+    if not live.exists():
+        live.overwrite(gate.distinct_rows(work.raw("municipio")))
+    gate.gated_refresh(live, work.raw(download), work.raw("diretorio_municipio"), held, verdicts)
+    return gate.describe_units(verdicts.read(), live.read())
 
 
 def orphan_students(spark: SparkSession, data: Data) -> DataFrame:

@@ -10,6 +10,6 @@ WITH bands AS (
 )
 SELECT id_municipio, ano, just_below, just_above,
     just_above - just_below - (further_above - further_below) / 3 AS excess,
-    excess / sqrt(just_above + just_below + (further_above + further_below) / 9) AS z_score, z_score > 3 AS suspicious
+    excess / nullif(sqrt(just_above + just_below + (further_above + further_below) / 9), 0) AS z_score,
+    z_score > 3 AS suspicious
 FROM bands
-WHERE just_below + just_above >= 20

@@ -136,27 +136,27 @@ def school_outliers(students: DataFrame, min_students: int = 10, threshold: floa
 
 
 def cutoff_bunching(
-    students: DataFrame, cutoff: float = LITERACY_CUTOFF, width: float = 10, min_near: int = 20, threshold: float = 3
+    students: DataFrame, cutoff: float = LITERACY_CUTOFF, width: float = 10, threshold: float = 3
 ) -> DataFrame:
-    """Per municipality and year with ``min_near`` students within ``width`` of the cutoff: do too many just pass?
+    """For every municipality and year: do too many students pass by less than ``width`` points?
 
     Honest scores are spread smoothly, so a step at the cutoff suggests that marks were rounded up (McCrary, 2008).
     ``excess`` is that step, less the slope that the next band on either side shows; ``z_score`` is in standard errors.
+    It is null only where no student lies in any of the four bands. A few students can never make it large.
     """
     score = F.col("proficiencia")
     bands = {"further_below": -2, "just_below": -1, "just_above": 0, "further_above": 1}
     further_below, just_below, just_above, further_above = map(F.col, bands)
 
-    def within(first: int, last: int) -> Column:
-        return (score >= cutoff + first * width) & (score < cutoff + (last + 1) * width)
+    def in_band(band: int) -> Column:
+        return (score >= cutoff + band * width) & (score < cutoff + (band + 1) * width)
 
     excess = just_above - just_below - (further_above - further_below) / 3
-    z_score = excess / F.sqrt(just_above + just_below + (further_above + further_below) / 9)
+    z_score = F.try_divide(excess, F.sqrt(just_above + just_below + (further_above + further_below) / 9))
     return (
-        students.where(present("id_municipio") & within(-2, 1))
+        students.where(present("id_municipio"))
         .groupBy("id_municipio", "ano")
-        .agg(*[F.count_if(within(band, band)).alias(name) for name, band in bands.items()])
-        .where(just_below + just_above >= max(1, min_near))
+        .agg(*[F.count_if(in_band(band)).alias(name) for name, band in bands.items()])
         .select("id_municipio", "ano", just_below, just_above, excess.alias("excess"), z_score.alias("z_score"))
         .withColumn("suspicious", F.col("z_score") > threshold)
     )

@@ -12,12 +12,20 @@ from cartilha.session import run_together
 from cartilha.silver.checks import report_checks
 from cartilha.silver.indicators import clean_municipalities, clean_states
 from cartilha.silver.student_table import RowFlow, write_students
-from cartilha.silver.students import unite_results
+from cartilha.silver.students import rejected_results, unite_as_written, unite_results
 from cartilha.silver.targets import clean_targets
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Namespace
 
-SILVER_TABLES = ("alunos", "uf", "municipio", "metas")
+# The Bronze tables that each Silver table is made from.
+SILVER_INPUTS = {
+    "alunos": ("alunos",),
+    "uf": ("uf", "diretorio_uf"),
+    "municipio": ("municipio", "diretorio_municipio"),
+    "metas": tuple(map(target_table, TARGET_LEVELS)),
+}
+
+REJECTS = "alunos_rejects"
 
 
 class SilverReport(NamedTuple):
@@ -48,28 +56,49 @@ def write_silver_tables(
     silver: Namespace,
     event_tables: Sequence[str] = (),
     cutoff: float = LITERACY_CUTOFF,
+    names: Sequence[str] = tuple(SILVER_INPUTS),
 ) -> DataFrame:
-    """Overwrite ``uf``, ``municipio``, ``metas`` and ``alunos`` side by side, and report rows in and out."""
+    """Overwrite the named Silver tables, by default all four, side by side, and report rows in and out."""
+
+    def counted(source: DataFrame, write: Callable[[], int]) -> RowFlow:
+        # A count on the way into a shuffle would be too high whenever a lost executor's tasks run again.
+        return RowFlow(*run_together(silver.spark, [source.count, write]))
 
     def students() -> RowFlow:
         results = unite_results(read_raw("alunos"), *map(read_raw, event_tables))
-        return write_students(results, silver["alunos"], cutoff)
+        return write_students(results, silver["alunos"], cutoff, with_events=bool(event_tables))
 
     def states() -> RowFlow:
         indicators = read_raw("uf")
-        return RowFlow(indicators.count(), silver["uf"].overwrite(clean_states(indicators, read_raw("diretorio_uf"))))
+        return counted(indicators, lambda: silver["uf"].overwrite(clean_states(indicators, read_raw("diretorio_uf"))))
 
     def municipalities() -> RowFlow:
-        indicators = read_raw("municipio")
-        cleaned = clean_municipalities(indicators, read_raw("diretorio_municipio"))
-        return RowFlow(indicators.count(), silver["municipio"].overwrite(cleaned))
+        indicators, register = read_raw("municipio"), read_raw("diretorio_municipio")
+        return counted(indicators, lambda: silver["municipio"].overwrite(clean_municipalities(indicators, register)))
 
     def targets() -> RowFlow:
         sources = {level: read_raw(target_table(level)) for level in TARGET_LEVELS}
-        source_rows = union_aligned(source.select(F.lit(1)) for source in sources.values()).count()
-        return RowFlow(source_rows, silver["metas"].overwrite(clean_targets(sources), ["abrangencia"]))
+        source_rows = union_aligned(source.select(F.lit(1)) for source in sources.values())
+        return counted(source_rows, lambda: silver["metas"].overwrite(clean_targets(sources), ["abrangencia"]))
 
     silver.create()
-    flows = run_together(silver.spark, [students, states, municipalities, targets])
-    lines = [(name, *flow) for name, flow in zip(SILVER_TABLES, flows, strict=True)]
+    writers = {"alunos": students, "uf": states, "municipio": municipalities, "metas": targets}
+    flows = run_together(silver.spark, [writers[name] for name in names])
+    lines = [(name, *flow) for name, flow in zip(names, flows, strict=True)]
     return small_frame(silver.spark, lines, "table_name string, bronze_rows bigint, silver_rows bigint")
+
+
+def write_students_and_rejects(
+    silver: Namespace, history: DataFrame, events: Sequence[DataFrame] = (), cutoff: float = LITERACY_CUTOFF
+) -> tuple[int, int]:
+    """Overwrite the students and the rows that they leave out, both from the same results; returns both counts."""
+    results = unite_results(history, *events)
+    raw = unite_as_written(history, *events) if events else history
+    flow, rejected = run_together(
+        silver.spark,
+        [
+            lambda: write_students(results, silver["alunos"], cutoff, with_events=bool(events)),
+            lambda: silver[REJECTS].overwrite(rejected_results(raw)),
+        ],
+    )
+    return flow.rows_after, rejected

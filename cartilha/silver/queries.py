@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.ingest import ingest
 from cartilha.domain import INTENDED_KEYS, LITERACY_CUTOFF, TARGET_LEVELS, target_table
-from cartilha.session import run_together
-from cartilha.silver import indicators
-from cartilha.silver.build import SILVER_TABLES, build_silver, write_silver_tables
+from cartilha.functions.times import parse_instant
+from cartilha.silver import history, indicators
+from cartilha.silver.build import REJECTS, SILVER_INPUTS, build_silver, write_silver_tables, write_students_and_rejects
 from cartilha.silver.checks import check_silver
 from cartilha.silver.student_table import backfill_year, describe_years, write_students
-from cartilha.silver.students import LITERATE, rejected_results, unite_results
+from cartilha.silver.students import LITERATE, unite_results
 from cartilha.silver.targets import clean_targets
 from cartilha.sources.lake import Lake
 from cartilha.sources.manifest import DEFAULT_MANIFEST
@@ -34,7 +34,7 @@ def municipalities_merge(spark: SparkSession, data: Data, download: str = "munic
     """Merge a later download into the stored municipal indicators, and return what became of each key."""
     work = workspace(spark, data)
     table, audit = work.lake.silver["municipio"], work.lake.ops["municipio_merge"]
-    if not table.exists():
+    if work.is_outdated(table, *{"municipio"} - {download}):
         municipalities(spark, work)
     merged = indicators.merge_municipalities(table, work.loaded(download), work.raw("diretorio_municipio"), audit)
     figures = indicators.figures_of(merged)
@@ -51,40 +51,50 @@ def targets(spark: SparkSession, data: Data) -> DataFrame:
 def students(spark: SparkSession, data: Data, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Store and return one scored result per student and year, from the history alone."""
     work = workspace(spark, data)
-    table, history = work.lake.silver["alunos"], work.loaded("alunos")
-    write_students(unite_results(history), table, cutoff)
-    return table.read().select(*history.columns, LITERATE)
+    table, results = work.lake.silver["alunos"], work.loaded("alunos")
+    write_students(unite_results(results), table, cutoff)
+    return table.read().select(*results.columns, LITERATE)
 
 
 def students_with_stream(spark: SparkSession, data: Data, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Store and return each student's best result from either the history or the streamed measurements."""
     work = workspace(spark, data)
-    table, history = work.lake.silver["alunos"], work.loaded("alunos")
-    write_students(unite_results(history, work.loaded("alunos_streaming")), table, cutoff)
-    return table.read().select(*history.columns, LITERATE, "origin")
+    table, results = work.lake.silver["alunos"], work.loaded("alunos")
+    write_students(unite_results(results, work.loaded("alunos_streaming")), table, cutoff, with_events=True)
+    return table.read().select(*results.columns, LITERATE, "origin")
 
 
 def student_rejects(spark: SparkSession, data: Data) -> DataFrame:
-    """Beside the stored students, store and return the historical rows that cleaning discards, with the reason."""
+    """Store the students of the history and the rows that cleaning discards; return those, with the reason."""
     work = workspace(spark, data)
-    quarantine, rejects = work.lake.silver["alunos_rejects"], rejected_results(work.loaded("alunos"))
-    _, stored = run_together(spark, [work.student_table, lambda: quarantine.publish(rejects)])
-    return stored
+    write_students_and_rejects(work.lake.silver, work.loaded("alunos"), cutoff=work.cutoff)
+    return work.lake.silver[REJECTS].read()
+
+
+def student_history(spark: SparkSession, data: Data, as_of: str | None = None) -> DataFrame:
+    """Store every successive best result of each student; return all, or those valid at the ISO time ``as_of``."""
+    work = workspace(spark, data)
+    versions = history.student_history(work.raw("alunos"), work.raw("alunos_streaming"), work.cutoff)
+    stored = work.lake.silver["alunos_history"].publish(versions, ["ano"])
+    if as_of is None:
+        return stored
+    instant = F.coalesce(parse_instant(F.lit(as_of)), F.raise_error(f"{as_of} is not an ISO-8601 date and time."))
+    return history.students_as_of(stored, instant)
 
 
 def students_year_backfill(spark: SparkSession, data: Data, year: int = 2025) -> DataFrame:
     """Rebuild one year of the stored students with its streamed corrections, and describe every year."""
     work = workspace(spark, data)
-    table = work.student_table()
+    table = work.lake.silver["alunos"] if work.lake.silver["alunos"].exists() else work.student_table()
     backfill_year(table, unite_results(work.loaded("alunos"), work.loaded("alunos_streaming")), year)
     return describe_years(table.read()).withColumn("rebuilt", F.col("ano") == year)
 
 
 def quality_checks(spark: SparkSession, data: Data) -> DataFrame:
-    """The outcome of the four checks on the stored Silver tables, which are built first if they are missing."""
+    """The outcome of the four checks on the stored Silver tables; missing or outdated ones are built first."""
     work = workspace(spark, data)
-    if not all(work.lake.silver[name].exists() for name in SILVER_TABLES):
-        write_silver_tables(work.loaded, work.lake.silver)
+    outdated = [name for name, inputs in SILVER_INPUTS.items() if work.is_outdated(work.lake.silver[name], *inputs)]
+    write_silver_tables(work.loaded, work.lake.silver, work.event_sources(), work.cutoff, outdated)
     return check_silver(work.lake.silver, work.raw("diretorio_municipio"))
 
 

@@ -1,7 +1,7 @@
 """Writing and maintaining the stored Silver students.
 
-The table is partitioned by year and, once it is large, by a hash of the student. A backfill then replaces
-one year, and an upsert only the shards in which a result changed.
+The table is partitioned by year, so that a backfill replaces one year. An upsert rewrites nothing: it appends the
+new results, and the table's view lets each compete with the stored result of its student.
 """
 
 import logging
@@ -12,20 +12,15 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.operators.joins import narrow_to_keys
-from cartilha.operators.merge import merge_changes, partitions_of
-from cartilha.session import shuffle_partitions
-from cartilha.silver.students import LITERATE, clean_students, result_changes, usable_results
-from cartilha.sources.scratch import cached
-from cartilha.sources.tables import Table, in_partitions
+from cartilha.operators.merge import merge_changes
+from cartilha.operators.reshape import union_aligned
+from cartilha.session import run_together
+from cartilha.silver.students import BEST_RESULT, LITERATE, clean_students, usable_results
+from cartilha.sources.files import dated_name
+from cartilha.sources.tables import BUILT, Table
 
 log = logging.getLogger(__name__)
 
-SHARD = "_shard"
-ROWS_PER_SHARD = 50_000_000
-
-# Keeps the partitions few enough for a metastore. Beyond this, a shard simply has more files.
-MAX_SHARDS = 1024
-
 _KEY = list(STUDENT_KEY)
 
 
@@ -41,42 +36,70 @@ class RowFlow(NamedTuple):
 
 
 def write_students(
-    results: DataFrame, table: Table, cutoff: float = LITERACY_CUTOFF, rows_per_shard: int = ROWS_PER_SHARD
+    results: DataFrame, table: Table, cutoff: float = LITERACY_CUTOFF, with_events: bool = False
 ) -> RowFlow:
-    """Overwrite the table with the clean students of ``results``, and report the rows before and after."""
-    rows_before = results.count()
-    shards = shard_count(shuffle_partitions(table.spark), rows_before / rows_per_shard)
-    students = _with_shard(clean_students(results, cutoff), shards)
-    partition_by = [name for name in ("ano", SHARD) if name in students.columns]
-    flow = RowFlow(rows_before, table.overwrite(students, partition_by, {"cutoff": cutoff, "shards": shards}))
+    """Overwrite the table with the clean students of ``results``, and report the rows before and after.
+
+    The table records the cutoff, and whether the results came ``with_events`` or from the history alone.
+    """
+    students, properties = clean_students(results, cutoff), {"cutoff": cutoff, "with_events": with_events}
+    flow = RowFlow(*run_together(table.spark, [results.count, lambda: table.overwrite(students, ["ano"], properties)]))
     log.info("%s: %d rows before, %d after, %d discarded", table.name, *flow, flow.rows_discarded)
     return flow
 
 
 def backfill_year(table: Table, results: DataFrame, year: int) -> None:
-    """Rebuild one year from ``results``. The files of the other years are neither read nor written."""
-    table.replace_partitions(_as_stored(table, results.where(F.col("ano") == year)), [{"ano": str(year)}])
+    """Rebuild one year from ``results``, history and events. No file of another year is read or written."""
+    years = sorted({*table.properties().get("backfilled_years", []), year})
+    students = _as_stored(table, results.where(F.col("ano") == year))
+    table.replace_partitions(students, [str(year)], {"backfilled": dated_name(), "backfilled_years": years})
+
+
+def last_rebuild(table: Table) -> str:
+    """When all students, or those of a year, were last computed anew from their results."""
+    properties = table.properties()
+    return properties.get("backfilled", properties[BUILT])
 
 
 def upsert_events(table: Table, events: DataFrame) -> None:
-    """Merge streamed measurements into the table under the best-result rule. Repeating it changes nothing."""
-    with cached(_as_stored(table, events.withColumn("origin", F.lit("stream")))) as challengers:
-        partition_by = table.layout().partition_by
-        standing = narrow_to_keys(table.read_partitions(partitions_of(challengers, partition_by)), challengers, _KEY)
-        winners = result_changes(standing, challengers).where("sign = 1").drop("sign")
-        merge_changes(table, winners, _KEY, partition_by)
+    """Merge streamed measurements into the table under the best-result rule. Repeating it changes nothing.
+
+    No stored row is read, and at most one row per measured student is written.
+    """
+    table.alter(upserted=True)
+    merge_changes(table, _as_stored(table, events.withColumn("origin", F.lit("stream"))), _KEY, BEST_RESULT)
+
+
+def unmerged_events(table: Table, events: DataFrame) -> DataFrame:
+    """The events, less those whose student's best result an upsert since the table's last write already brought."""
+    if (added := table.read_added()) is None:
+        return events
+    result = F.struct(*_KEY, *BEST_RESULT.highest, "id_municipio", "rede").alias("_result")
+    best = _as_stored(table, events).select("*", result)
+    return best.join(added.select(result), "_result", "left_anti").drop("_result")
+
+
+def has_seen_events(table: Table) -> bool:
+    """Whether any ingested events competed for a place in the table, even if none of them won."""
+    return any(map(table.properties().get, ("with_events", "upserted", "backfilled_years")))
+
+
+def considered_events(table: Table, events: DataFrame) -> DataFrame:
+    """Those of the ingested events that competed for a place in the table."""
+    properties = table.properties()
+    if properties.get("with_events") or properties.get("upserted"):
+        return events
+    return events.where(F.col("ano").isin(properties.get("backfilled_years", [])))
 
 
 def upsert_outcomes(table: Table, events: DataFrame) -> DataFrame:
-    """The stored row of each student whom the events score, with its ``merge_action`` since the last full write."""
-    measured = usable_results(events).select(_KEY).distinct()
-    in_their_years = in_partitions(partitions_of(events, ["ano"]))
-    now = narrow_to_keys(table.read().where(in_their_years), events, _KEY)
-    at_start = narrow_to_keys(table.read_version(-1).where(in_their_years), events, _KEY)
+    """The row of each student whom the events score, with its ``merge_action`` since the last full write."""
+    now = narrow_to_keys(table.read(), events, _KEY)
+    at_start = narrow_to_keys(table.read_version(-1), events, _KEY)
     result, before = F.struct([name for name in now.columns if name not in _KEY]), F.col("_before")
     action = F.when(before.isNull(), "inserted").when(before == result, "unchanged").otherwise("updated")
     return (
-        now.join(measured, _KEY, "left_semi")
+        now.join(usable_results(events).select(_KEY).distinct(), _KEY, "left_semi")
         .join(at_start.select(*_KEY, result.alias("_before")), _KEY, "left")
         .select(*now.columns, action.alias("merge_action"))
     )
@@ -93,25 +116,7 @@ def describe_years(students: DataFrame) -> DataFrame:
 
 
 def _as_stored(table: Table, results: DataFrame) -> DataFrame:
-    """Clean results with the columns, the cutoff and the shards that the table was written with."""
-    schema, properties = table.read().schema, table.layout().properties
-    shared = results.select([name for name in schema.names if name in results.columns])
-    # The shard is a hash, which differs between a year as int and the same year as bigint.
-    same_years = shared.withColumn("ano", F.col("ano").cast(schema["ano"].dataType))
-    students = _with_shard(clean_students(same_years, properties["cutoff"]), properties["shards"])
-    lacking = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in students.columns}
-    return students.withColumns(lacking)
-
-
-def _with_shard(students: DataFrame, shards: int) -> DataFrame:
-    return students.withColumn(SHARD, F.pmod(F.hash(*_KEY), shards)) if shards > 1 else students
-
-
-def shard_count(partitions: int, wanted: float) -> int:
-    """The smallest allowed number of shards that is at least ``wanted``, else the largest.
-
-    It must divide the number of shuffle partitions. Cleaning shuffles by the same hash, so each of its partitions
-    then holds a single shard and the write needs no shuffle of its own.
-    """
-    allowed = [n for n in range(1, MAX_SHARDS + 1) if partitions % n == 0]
-    return next((n for n in allowed if n >= wanted), allowed[-1])
+    """Clean results with the columns, the types and the cutoff that the table was written with."""
+    shape = table.read_stored().limit(0)
+    shared = results.select([name for name in shape.columns if name in results.columns])
+    return union_aligned([clean_students(shared, table.properties()["cutoff"]), shape])

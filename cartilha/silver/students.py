@@ -1,6 +1,6 @@
 """From raw test results to one result per student and year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
@@ -39,6 +39,14 @@ def unite_results(history: DataFrame, *events: DataFrame) -> DataFrame:
     return united.select(*history.columns, "origin")
 
 
+def unite_as_written(history: DataFrame, *events: DataFrame) -> DataFrame:
+    """Like :func:`unite_results`, but with every score as text, so that the faulty ones can still be shown."""
+    sources = [(history, "batch"), *((frame, "stream") for frame in events)]
+    as_text = F.col("proficiencia").cast("string")
+    tagged = (rows.withColumns({"proficiencia": as_text, "origin": F.lit(origin)}) for rows, origin in sources)
+    return union_aligned(tagged).select(*history.columns, "origin")
+
+
 def clean_students(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """The best usable result of each student and year, flagged as literate or not."""
     return flag_literate(keep_best(usable_results(results), STUDENT_KEY, BEST_RESULT), cutoff)
@@ -62,19 +70,3 @@ def rejected_results(results: DataFrame) -> DataFrame:
     outdone = all_but_best(contested_results(raw), STUDENT_KEY, BEST_RESULT)
     rejects = unusable.withColumn("reason", fault).unionByName(outdone.withColumn("reason", F.lit("duplicate")))
     return rejects.withColumn("proficiencia", as_written).drop("_as_written")
-
-
-def result_changes(standing: DataFrame, challengers: DataFrame) -> DataFrame:
-    """What new results change, given as clean students along with the ``standing`` results of the same students.
-
-    A challenger that beats the standing result, or has none to beat, is returned with ``sign`` 1, and the
-    result that it displaces with ``sign`` -1. A tie leaves the standing result, so a repeat changes nothing.
-    """
-    duels = union_aligned([standing.withColumn("sign", F.lit(-1)), challengers.withColumn("sign", F.lit(1))])
-    compared = [name for name in (*BEST_RESULT.highest, *BEST_RESULT.lowest) if name in standing.columns]
-    place = F.row_number().over(Window.partitionBy(*STUDENT_KEY).orderBy(BEST_RESULT.sort_key(compared), "sign"))
-    return (
-        duels.withColumn("_wins", place == 1)
-        .where(F.col("_wins") == (F.col("sign") == 1))
-        .select(*standing.columns, "sign")
-    )

@@ -1,40 +1,20 @@
-"""The catalog statements that point an external table, or some of its partitions, at folders.
+"""The catalog statements behind a table's name.
 
-Partitions go by the names that Spark gives their folders, such as ``ano=2025/_batch=3``.
+Spark cannot give a table other columns or partitions in one step, but it can give a view another query in one.
+So the files are ordinary external tables, and the name that readers use is a view over them.
 """
 
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+import re
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-# Values of some or all partition columns, as text or None, such as {"ano": "2025"}.
-type Partition = Mapping[str, str | None]
-
-_COMMENT = "Current version: "
+_HOME = "Stored under "
+_LABEL = re.compile(r"/\* definition (\S+) \*/")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What ``CREATE TABLE`` needs to know about a table, and settings that its later writers must share."""
-
-    columns: str
-    file_format: str
-    partition_by: list[str]
-    properties: dict[str, float]
-
-
-class Entry(NamedTuple):
-    """A listed table. ``folder`` is the one that it was registered with here, and empty if others defined it."""
-
-    folder: str
-    is_managed: bool
-
-
 def checked_name(name: str) -> str:
     """Names become part of SQL statements and of paths, so only plain identifiers will do."""
     if not all(part.isascii() and part.isidentifier() for part in name.split(".")):
@@ -42,54 +22,60 @@ def checked_name(name: str) -> str:
     return name
 
 
-def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(folder)}")
-
+def create_namespace(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}" + (f" LOCATION {_literal(folder)}" if folder else ""))
 
-def entry(spark: SparkSession, table: str) -> Entry | None:
-    """What the catalog knows of the table, if anything."""
-    if not spark.catalog.tableExists(table):
-        return None
-    listed = spark.catalog.getTable(table)
-    _, _, folder = (listed.description or "").partition(_COMMENT)
-    return Entry(folder, listed.tableType == "MANAGED")
 
-
-def register(spark: SparkSession, table: str, layout: Layout, folder: str, partitions: Mapping[str, str]) -> None:
-    """Define the table under a draft name first, so that its own name never shows it half defined."""
-    draft = f"{table}_draft_{uuid.uuid4().hex[:8]}"
-    divided = f"PARTITIONED BY ({', '.join(layout.partition_by)})" if layout.partition_by else ""
+def create_table(
+    spark: SparkSession,
+    name: str,
+    columns: str,
+    file_format: str,
+    folder: str,
+    partition_by: Sequence[str],
+    partitions: Mapping[str, str],
+) -> None:
+    """Define an external table. ``partitions`` maps names such as ``ano=2025`` to their folders."""
+    divided = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE {draft} ({layout.columns}) USING {layout.file_format} {divided} "
-        f"LOCATION {_literal(folder)} COMMENT {_literal(_COMMENT + folder)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format} {divided} LOCATION {_literal(folder)}"
     )
-    add_partitions(spark, draft, partitions)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+    if partitions:
+        clauses = (f"PARTITION ({_spec(each)}) LOCATION {_literal(path)}" for each, path in partitions.items())
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
-def list_partitions(spark: SparkSession, table: str) -> dict[str, Partition]:
-    return {name: _values(name) for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+def move_table(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 
 
-def add_partitions(spark: SparkSession, table: str, folders: Mapping[str, str]) -> None:
-    """Add new partitions, all in one step."""
-    if folders:
-        clauses = (f"{_clause(name)} LOCATION {_literal(folder)}" for name, folder in folders.items())
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+def point_view(spark: SparkSession, name: str, home: str, label: str, query: str) -> None:
+    """Create the view or give it another query, in one statement. It then tells its ``home`` and its ``label``."""
+    labelled = f"SELECT /* definition {label} */ * FROM ({query})"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {labelled}")
+    else:
+        spark.sql(f"CREATE VIEW {name} COMMENT {_literal(_HOME + home)} AS {labelled}")
 
 
-def move_partition(spark: SparkSession, table: str, name: str, folder: str) -> None:
-    spark.sql(f"ALTER TABLE {table} {_clause(name)} SET LOCATION {_literal(folder)}")
+def view_label(spark: SparkSession, name: str, home: str) -> str | None:
+    """The label of the view. It is None if the name is free, and empty if others defined it."""
+    if not spark.catalog.tableExists(name):
+        return None
+    _, _, listed_home = (spark.catalog.getTable(name).description or "").partition(_HOME)
+    if listed_home and listed_home != home:
+        raise RuntimeError(f"{name} belongs to another lake, at {listed_home}; give this one a prefix.")
+    return listed_home and _LABEL.search(spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0])[1]
 
 
-def _values(name: str) -> Partition:
+def partition_values(name: str) -> dict[str, str | None]:
+    """The values, as text, in the name that Spark gives a partition's folder."""
     pairs = (level.split("=", 1) for level in name.split("/"))
     return {column: None if value == _NULL_PARTITION else unquote(value) for column, value in pairs}
 
 
-def _clause(name: str) -> str:
-    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in _values(name).items())})"
+def _spec(name: str) -> str:
+    return ", ".join(f"{column} = {_literal(value)}" for column, value in partition_values(name).items())
 
 
 def _literal(text: str | None) -> str:

@@ -5,10 +5,13 @@ commas is null and ``""`` is empty text. Spaces and line breaks inside a field b
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.domain import TARGET_YEARS, target_column
+from cartilha.sources.files import escape_glob
 
 _FIGURES = "ano bigint, rede string, serie bigint, taxa_alfabetizacao double, media_portugues double"
 _TARGETS = "ano bigint, rede string, taxa_alfabetizacao double, " + ", ".join(
@@ -40,16 +43,30 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With any of these options, counting quotes no longer tells where a row ends.
+_OTHER_DIALECT = {"quote", "escape", "encoding", "charset", "linesep", "multiline"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read CSV files under ``schema``. A header that differs from it, or a malformed row, fails the read.
 
-    Fields may span lines, so each file is read by one task. A source without line breaks in its values can
-    pass ``multiLine="false"`` to have large files split among tasks.
+    A first, parallel pass finds the files in which a field spans lines. Each of those has to be read by one task;
+    all others are split among tasks. Passing ``multiLine`` settles it for all files and spares that pass.
     """
     # Spark reads every field that equals nullValue as null, so it must be a text that no file contains.
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**(_DIALECT | strict | options)).schema(schema).csv(path)
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+
+    def read(paths: list[str], multi_line: bool) -> DataFrame:
+        return spark.read.options(**(_DIALECT | strict | {"multiLine": multi_line} | options)).schema(schema).csv(paths)
+
+    if _OTHER_DIALECT & set(map(str.lower, options)):
+        return read([path], True)
+    line = F.col("value")
+    # A line of white space alone would be skipped if the file were read line by line.
+    is_no_row = (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(is_no_row)).collect()
+    plain, spanning = ([escape_glob(unquote(uri)) for uri, found in files if found == kind] for kind in (False, True))
+    return read(plain, False).union(read(spanning, True))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -26,6 +26,16 @@ class Files:
         """The bytes stored at or below ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def usage(self, folder: str) -> tuple[int, int, datetime | None]:
+        """The number of data files in a folder, their bytes, and about when the last one was written."""
+        listed = self._system.globStatus(self._path(f"{escape_glob(folder)}/part-*")) or []
+        if not listed:
+            return 0, 0, None
+        # Not every file system dates its folders.
+        dated = listed[0], self._system.getFileStatus(self._path(folder))
+        latest = max(status.getModificationTime() for status in dated)
+        return len(listed), self.size(folder), datetime.fromtimestamp(latest / 1000, UTC)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -62,6 +72,11 @@ def dated_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
 
 
+def time_of(name: str) -> datetime:
+    """When :func:`dated_name` gave this name."""
+    return datetime.fromisoformat(name.partition("-")[0])
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

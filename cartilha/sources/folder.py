@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from cartilha.sources.files import escape_glob
+from cartilha.sources.files import Files, escape_glob
 
 # Upper bound on the input of one micro-batch, so that a long backlog is taken in steps that each commit.
 _BATCH_BYTES = 64 * 1024**3
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return bool(Files(spark, str(folder)).matching(str(folder), f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

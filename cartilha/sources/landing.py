@@ -2,16 +2,27 @@
 
 A stream of landed files has the columns ``arquivo`` (file name), ``recebido_em`` (when it landed) and
 ``conteudo`` (its whole text). Landed files must keep their name and content: a name is read only once.
-Spark does not see files of zero bytes, nor those whose name begins with ``.`` or ``_``; a sender can write under
-such a name and then rename the file.
+Files of zero bytes give no row. Spark does not see those whose name begins with ``.`` or ``_``, so a sender can
+write under such a name and then rename the file.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    FractionalType,
+    IntegerType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from cartilha.functions.json import is_blank, json_object, quote_numbers
 from cartilha.functions.times import parse_instant
@@ -32,6 +43,18 @@ EVENT_FIELDS = tuple(EVENT_SCHEMA.names)
 
 RECEIVED_EVENT_SCHEMA = EVENT_SCHEMA.toNullable().add("recebido_em", "timestamp")
 LANDED_FILE_SCHEMA = "arquivo string, recebido_em timestamp, conteudo string"
+CORRECTION_SCHEMA = f"id_correcao bigint, {LANDED_FILE_SCHEMA}"
+
+# Optional column of landed files: the name in the folder, which is the bundle's if they landed bundled.
+STORED_IN = "stored_in"
+
+# For each type that a field may be declared with, what Spark calls the JSON values that fit it.
+_JSON_TYPES = {
+    StringType: ["STRING"],
+    BooleanType: ["BOOLEAN"],
+    IntegralType: ["BIGINT"],
+    FractionalType: ["BIGINT", "DECIMAL", "DOUBLE"],
+}
 
 
 class Landing(NamedTuple):
@@ -49,30 +72,47 @@ class Landing(NamedTuple):
         """The landed files as a stream."""
         return self._load(file_stream_reader(spark, self.max_files_per_batch))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All files that lie in the folder now."""
-        return self._load(spark.read)
+    def read(self, spark: SparkSession, with_source: bool = False) -> DataFrame:
+        """All files that lie in the folder now, ``with_source`` also with the column ``STORED_IN``."""
+        return self._load(spark.read, with_source)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, with_source: bool = False) -> DataFrame:
+        name = file_name(F.col("_metadata.file_path"))
+        source = [name.alias(STORED_IN)] if with_source else []
         if self.bundled:
-            return reader.schema(LANDED_FILE_SCHEMA).parquet(self.folder)
+            return reader.schema(LANDED_FILE_SCHEMA).parquet(self.folder).select("*", *source)
         return reader.text(self.folder, wholetext=True).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("arquivo"),
+            name.alias("arquivo"),
             F.col("_metadata.file_modification_time").alias("recebido_em"),
             F.col("value").alias("conteudo"),
+            *source,
         )
 
 
-def parse_events(files: DataFrame) -> DataFrame:
-    """One row per non-blank file, with its name, the declared fields and its arrival. No content fails the job.
+def file_name(uri: Column) -> Column:
+    """The plain name of the file that a URI ends in."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
 
-    A numeric field of another type is null, and a text field of another type keeps its JSON text.
-    A file that is not one complete JSON object gives a row of nulls.
+def in_even_tasks(files: DataFrame) -> DataFrame:
+    """Regroup landed files by bytes, which costs far less than parsing them.
+
+    As read, a task holds a few dozen single events, or one large bundle. The first would leave a tiny stored
+    file each, and the second would be parsed on one core.
     """
-    shape = StructType([StructField(f.name, f.dataType if _is_text(f) else VariantType()) for f in EVENT_SCHEMA])
+    return files.hint("rebalance")
+
+
+def parse_events(files: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """One row per non-blank file, with its name, the fields of ``schema`` and its arrival. No content fails the job.
+
+    Fields are text, numbers, booleans or objects of those. A text field of another type keeps its JSON text, and
+    any other field of another type is null. A file that is not one complete JSON object gives a row of nulls.
+    """
+    shape = StructType([StructField(f.name, f.dataType if _is_text(f) else VariantType()) for f in schema])
     text, event = F.col("conteudo"), F.col("event")
-    fields = [(event[f.name] if _is_text(f) else _typed(event[f.name], f)).alias(f.name) for f in EVENT_SCHEMA]
-    parsed = json_object(quote_numbers(text, [f.name for f in EVENT_SCHEMA if _is_text(f)]), shape)
+    fields = [_field(event[f.name], f, f"$['{f.name}']") for f in schema]
+    parsed = json_object(quote_numbers(text, _text_names(schema)), shape)
     return files.where(~is_blank(text)).withColumn("event", parsed).select("arquivo", *fields, "recebido_em")
 
 
@@ -115,13 +155,34 @@ def _is_text(declared: StructField) -> bool:
     return isinstance(declared.dataType, StringType)
 
 
+def _text_names(schema: StructType) -> Iterator[str]:
+    for declared in schema:
+        if isinstance(declared.dataType, StructType):
+            yield from _text_names(declared.dataType)
+        elif _is_text(declared):
+            yield declared.name
+
+
+def _field(value: Column, declared: StructField, path: str) -> Column:
+    """A parsed member, text or variant, as its declared field. ``path`` leads to it in the file's text."""
+    if isinstance(declared.dataType, StructType):
+        members = [
+            _field(F.try_variant_get(value, f"$['{member.name}']", "variant"), member, f"{path}['{member.name}']")
+            for member in declared.dataType
+        ]
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(members)).alias(declared.name)
+    if not _is_text(declared):
+        return _typed(value, declared).alias(declared.name)
+    # Numbers inside an object or a list may have been put in quotes, so those come from the unaltered text.
+    as_text = value.cast("string")
+    is_nested = F.substring(as_text, 1, 1).isin("{", "[")
+    return F.when(is_nested, F.get_json_object("conteudo", path)).otherwise(as_text).alias(declared.name)
+
+
 def _typed(value: Column, declared: StructField) -> Column:
     """The variant as the declared type if it was written as that type, else null."""
-    written_as = F.schema_of_variant(value)
-    if _is_text(declared):
-        fits = written_as == "STRING"
-    elif isinstance(declared.dataType, IntegerType):
-        fits = written_as == "BIGINT"
-    else:
-        fits = F.substring_index(written_as, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(fits, value.try_cast(declared.dataType))
+    for kind, fitting in _JSON_TYPES.items():
+        if isinstance(declared.dataType, kind):
+            written_as = F.substring_index(F.schema_of_variant(value), "(", 1)
+            return F.when(written_as.isin(fitting), value.try_cast(declared.dataType))
+    raise ValueError(f"The field {declared.name} cannot be declared as {declared.dataType.simpleString()}.")

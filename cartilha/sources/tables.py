@@ -1,42 +1,61 @@
-"""Named catalog tables that stay readable while they are replaced.
+"""Named tables that stay readable while they are replaced.
 
-Overwriting a folder of Parquet files in place destroys the old rows before the new ones exist. So Spark writes
-to a new folder each time, and only then is the table, or one of its partitions, pointed at that folder::
+Overwriting a folder in place destroys the old rows before the new ones exist. So Spark writes a new folder each
+time, and only then is the table's name, a view, pointed at it. Rows that streams and merges add in between go
+into a second ordinary table, which the view combines with the first::
 
-    <table>/versions/<time>/              a write of the whole table
-    <table>/updates/<version>/<time>/     a later write of some of that version's partitions
+    <table>/versions/<time>/          the files of one write
+    <table>/added/_since=<time>/      rows added since then
+    <table>/definitions/<time>.json   what the catalog was told, for sessions without a lasting metastore
 
-The catalog says what is current. A marker file in each finished folder lets a session without a lasting
-metastore register the table again. A table has one writer at a time.
+A table has one writer at a time.
 """
 
 import json
 import logging
 import threading
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartilha.session import run_together
 from cartilha.sources import catalog
-from cartilha.sources.catalog import Entry, Layout, Partition
 from cartilha.sources.files import Files, dated_name
 
 log = logging.getLogger(__name__)
 
-# Partition column of tables that a stream appends to: the micro-batch that stored the row.
-BATCH = "_batch"
+# Partition column of the added rows: the version that they came after.
+SINCE = "_since"
 
-# Property of tables that are appended to in place.
+# Properties: when the table was last computed as a whole, and whether it is appended to in place.
+BUILT = "built"
 IS_LOG = "is_log"
 
-_VERSION_MARKER = "_table.json"
-_UPDATE_MARKER = "_finished"
+_ALL_ROWS = "SELECT {columns} FROM {stored} UNION ALL SELECT {columns} FROM {added}"
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What a table's name stands for."""
+
+    label: str
+    version: str
+    columns: str
+    file_format: str
+    partition_by: list[str]
+    properties: dict
+    # Partitions that were not rewritten, with the version that holds each.
+    kept: dict[str, str] = field(default_factory=dict)
+    # The added rows that count, their columns, and the query over ``{stored}`` and ``{added}`` that combines both.
+    since: str = ""
+    added_columns: str = ""
+    query: str = "SELECT * FROM {stored}"
+    previous_label: str = ""
 
 
 class Namespace:
@@ -45,10 +64,12 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.name = catalog.checked_name(name)
+        self.name_of_files = f"{name}_files"
         self.file_format = file_format
         self._location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
         self._tables: dict[str, Table] = {}
         self._created = False
+        self._creating = threading.Lock()
 
     @cached_property
     def files(self) -> Files:
@@ -59,22 +80,24 @@ class Namespace:
         return self.files.qualified(self._location)
 
     def create(self) -> None:
-        """Create the namespace if it is missing."""
-        if not self._created:
-            catalog.create_namespace(self.spark, self.name, self.location)
-            self._created = True
+        """Create the namespace, and that of the external tables behind its names, if they are missing."""
+        with self._creating:
+            if not self._created:
+                for name in (self.name, self.name_of_files):
+                    catalog.create_namespace(self.spark, name, self.location)
+                self._created = True
 
     def tables(self) -> list["Table"]:
         """The tables that have been written to the namespace's folder, by name."""
-        markers = self.files.matching(self.location, f"*/versions/*/{_VERSION_MARKER}")
-        return [self[name] for name in sorted({marker.split("/")[-4] for marker in markers})]
+        folders = self.files.matching(self.location, "*/definitions")
+        return [table for table in (self[folder.split("/")[-2]] for folder in folders) if table.exists()]
 
     def __getitem__(self, name: str) -> "Table":
         return self._tables.setdefault(name, Table(self, name))
 
 
 class Table:
-    """An external table in a :class:`Namespace`."""
+    """A table of a :class:`Namespace`. One that others defined under its name can be read, but is never written."""
 
     def __init__(self, namespace: Namespace, name: str):
         self.namespace = namespace
@@ -84,180 +107,247 @@ class Table:
         self.location = f"{namespace.location}/{name}"
         self._files = namespace.files
         self._registering = threading.Lock()
-        self._own_partition_copies: dict[str, list[str]] = defaultdict(list)
+        self._definitions: dict[str, Definition] = {}
 
-    def exists(self) -> bool:
-        """Whether the table exists. One that the catalog has forgotten is registered again from its folders."""
+    def definition(self) -> Definition | None:
+        """What the name stands for now. A table that the catalog has forgotten is registered again first."""
         with self._registering:
-            if self._entry():
-                return True
-            versions = self.versions()
-            if versions:
-                self._register(versions[-1], self.layout(), self.partition_folders())
-            return bool(versions)
+            label = catalog.view_label(self.spark, self.name, self.location)
+            if label is None and (saved := self._files.matching(self.location, "definitions/*.json")):
+                label = basename(saved[-1]).removesuffix(".json")
+                self._create_external_tables(self._load(label))
+                self._point_at(self._load(label))
+        return self._load(label) if label else None
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name) or self.definition() is not None
+
+    def properties(self) -> dict:
+        """The settings that the table was written with; none if it is missing or others defined it."""
+        definition = self.definition()
+        return definition.properties if definition else {}
+
+    def is_older_than(self, source: "Table") -> bool:
+        """Whether ``source`` has been computed or loaded anew since this table was."""
+        return self.properties().get(BUILT, "") < source.properties().get(BUILT, "")
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        definition = self.definition()
+        if definition is None and not self.exists():
             raise LookupError(f"Table {self.name} has not been written yet.")
-        return self.spark.table(self.name)
+        return self._rows(definition) if definition else self.spark.table(self.name)
 
-    def partitions(self) -> dict[str, Partition]:
-        """The partitions that the catalog lists, by names such as ``ano=2025``."""
-        return catalog.list_partitions(self.spark, self.name)
+    def read_stored(self) -> DataFrame:
+        """The rows of the last write, without what was added since."""
+        return self._rows(replace(self._own(), since=""))
 
-    def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
-        return self.read().where(in_partitions(partitions))
+    def read_added(self) -> DataFrame | None:
+        """The rows that were added since the last write, or None if nothing has added any."""
+        definition = self._own()
+        return self._rows(replace(definition, query="SELECT * FROM {added}")) if definition.since else None
 
     def versions(self) -> list[str]:
-        """The folders of the whole-table writes, oldest first. One that stopped short of the catalog is left out."""
-        finished = map(dirname, self._files.matching(self.location, f"versions/*/{_VERSION_MARKER}"))
-        entry = self._entry()
-        return [folder for folder in finished if not entry or folder <= entry.folder]
+        """The times at which the table was computed or loaded as a whole, oldest first."""
+        times, label = [], self._own().label
+        while label:
+            times.append(self._load(label).properties[BUILT])
+            label = self._load(times[-1]).previous_label
+        return times[::-1]
 
     def read_version(self, index: int) -> DataFrame:
-        """The table as one whole-table write left it: 0 is the first, -1 the latest, -2 the one before."""
-        return self._scan(self.versions()[index], self.layout(index))
-
-    def layout(self, index: int = -1) -> Layout:
-        return Layout(**json.loads(self._files.read_text(f"{self.versions()[index]}/{_VERSION_MARKER}")))
-
-    def partition_folders(self) -> dict[str, str]:
-        """The latest finished folder of each partition."""
-        updates = map(dirname, self._files.matching(self._updates_folder(), f"*/{_UPDATE_MARKER}"))
-        layout, folders = self.layout(), {}
-        for folder in [self.versions()[-1], *updates]:
-            folders |= self._partitions_in(folder, layout)
-        return folders
+        """The table as one of those writes left it: 0 is the first, -1 the latest, -2 the one before."""
+        return self._scan(self._load(self.versions()[index]))
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows. Data files anywhere else below its location are history."""
-        return list(self.partition_folders().values()) if self.layout().partition_by else self.versions()[-1:]
+        definition = self._own()
+        stored = self._partitions(definition).values() if definition.partition_by else [self._home(definition.version)]
+        return [*stored, *self._added_partition(definition).values()]
 
     def overwrite(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        properties: Mapping[str, float] | None = None,
+        properties: Mapping | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Replace rows and columns, and return the number of rows stored. ``rows`` may be computed from this table.
 
         ``verify`` is shown the written files before they become the table, and may raise to prevent that.
         """
-        entry = self._entry()
-        if entry and entry.is_managed:
-            raise RuntimeError(f"{self.name} is a managed table; replacing it would delete files that others wrote.")
-        folder, layout = self._new_version_folder(), self._layout_for(rows.schema, partition_by, properties)
-        rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
-        written = self._scan(folder, layout)
-        if verify:
-            verify(written)
-        count = written.count()
-        self._switch_to(folder, layout)
-        log.info("%s: %d rows stored", self.name, count)
-        return count
+        current = self._own() if self.exists() else None
+        return self._write(rows, self._new(rows.schema, partition_by, properties), current, verify)
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite the table and return the rows as stored, with their columns in the given order."""
         self.overwrite(rows, partition_by)
         return self.read().select(rows.columns)
 
-    def create_if_missing(
-        self, schema: StructType, partition_by: Sequence[str] = (), properties: Mapping[str, float] | None = None
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        values: Collection[str | None],
+        properties: Mapping | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+        absorbs_added: bool = False,
     ) -> None:
-        """Make an empty table unless there is one."""
-        if not self.exists():
-            self._switch_to(self._new_version_folder(), self._layout_for(schema, partition_by, properties))
+        """Put ``rows`` in place of the partitions with the given values, in one step. No other file is touched.
 
-    def replace_partitions(self, rows: DataFrame, even_if_absent: Sequence[Partition] = ()) -> None:
-        """Replace the partitions that occur in ``rows``; the files of all others are not touched.
-
-        Stored partitions that match one of ``even_if_absent`` are emptied if ``rows`` has nothing for them.
+        Rows that were added since the last write go on counting, unless this one ``absorbs_added``.
         """
-        rows, layout = rows.select(self.read().columns), self.layout()
-        folder, stored = f"{self._updates_folder()}/{dated_name()}", self.partitions()
-        rows.write.save(folder, layout.file_format, partitionBy=layout.partition_by)
-        for name, values in stored.items():
-            if any(wanted.items() <= values.items() for wanted in even_if_absent):
-                self._files.make_folder(f"{folder}/{name}")
-        written = self._partitions_in(folder, layout)
-        self._files.write_text(f"{folder}/{_UPDATE_MARKER}", "")
-        catalog.add_partitions(self.spark, self.name, {name: written[name] for name in written.keys() - stored.keys()})
-        for name in written.keys() & stored.keys():
-            catalog.move_partition(self.spark, self.name, name, written[name])
-        self._drop_own_stale_copies(written)
-        log.info("%s: %d partitions replaced", self.name, len(written))
-
-    def append_batch(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
-        """Append one micro-batch exactly once. Returns false, storing nothing, for a batch that is offered again."""
-        rows = with_batch_id(rows, batch_id)
-        self.create_if_missing(rows.schema, [*partition_by, BATCH])
-        if any(int(values[BATCH]) >= batch_id for values in self.partitions().values()):
-            log.info("%s: batch %d is already stored", self.name, batch_id)
-            return False
-        self.replace_partitions(rows)
-        return True
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to a log: an undivided table that only grows."""
-        self.create_if_missing(rows.schema, properties={IS_LOG: True})
-        rows.select(self.read().columns).write.insertInto(self.name)
-
-    def _entry(self) -> Entry | None:
-        entry = catalog.entry(self.spark, self.name)
-        if entry and entry.folder and not entry.folder.startswith(f"{self.location}/"):
-            raise RuntimeError(f"{self.name} belongs to another lake, at {entry.folder}; give this one a prefix.")
-        return entry
-
-    def _layout_for(
-        self, schema: StructType, partition_by: Sequence[str], properties: Mapping[str, float] | None = None
-    ) -> Layout:
-        columns = schema.toNullable().toDDL()
-        return Layout(columns, self.namespace.file_format, list(partition_by), dict(properties or {}))
-
-    def _new_version_folder(self) -> str:
-        return f"{self.location}/versions/{dated_name()}"
-
-    def _updates_folder(self) -> str:
-        return f"{self.location}/updates/{basename(self.versions()[-1])}"
-
-    def _scan(self, folder: str, layout: Layout) -> DataFrame:
-        return self.spark.read.load(folder, layout.file_format, layout.columns)
-
-    def _switch_to(self, folder: str, layout: Layout) -> None:
-        self._files.write_text(f"{folder}/{_VERSION_MARKER}", json.dumps(asdict(layout)))
-        self._register(folder, layout, self._partitions_in(folder, layout))
-
-    def _register(self, folder: str, layout: Layout, partitions: Mapping[str, str]) -> None:
-        self.namespace.create()
-        catalog.register(self.spark, self.name, layout, folder, partitions)
+        current, version = self._own(), dated_name()
+        kept = {
+            name: folder.removeprefix(self._home("")).partition("/")[0]
+            for name, folder in self._partitions(current).items()
+            if catalog.partition_values(name)[current.partition_by[0]] not in values
+        }
+        merged = current.properties | dict(properties or {})
+        new = replace(current, label=version, version=version, kept=kept, properties=merged)
+        if absorbs_added:
+            new = replace(new, since="", added_columns="", query=Definition.query)
+        typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(current.columns)]
+        self._write(rows.select(typed).where(has_value(current.partition_by[0], values)), new, current, verify)
 
-    def _partitions_in(self, folder: str, layout: Layout) -> dict[str, str]:
-        if not layout.partition_by:
-            return {}
-        paths = self._files.matching(folder, "/".join(f"{column}=*" for column in layout.partition_by))
-        return {path.removeprefix(f"{folder}/"): path for path in paths}
-
-    def _drop_own_stale_copies(self, written: Mapping[str, str]) -> None:
-        """Of the copies of a partition that this object wrote, keep the current one and the one before it.
-
-        A stream rewrites the same partitions in every batch and would otherwise fill the storage.
+    def create_if_missing(
+        self, schema: StructType, partition_by: Sequence[str] = (), properties: Mapping | None = None
+    ) -> None:
+        """Make an empty table unless there is one."""
+        if not self.exists():
+            new = self._new(schema, partition_by, properties)
+            self._files.make_folder(self._home(new.version))
+            self._switch(new, None)
+
+    def alter(self, schema: StructType | None = None, **properties) -> None:
+        """Set properties, or widen the table to ``schema``. No file changes; stored rows have null in new columns."""
+        current = self._own()
+        columns = _ddl(schema) if schema else current.columns
+        added_columns = columns if current.query == _ALL_ROWS else current.added_columns
+        self._amend(current, columns=columns, added_columns=added_columns, properties=current.properties | properties)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows in place to a log, a table that only grows. The work does not depend on how long it is."""
+        self.create_if_missing(rows.schema, partition_by, {IS_LOG: True})
+        current = self._own()
+        if current.partition_by:
+            name = self._external_name(current.label)
+            rows.select(self.spark.table(name).columns).write.insertInto(name)
+        else:
+            # Going by its name would list all files of an undivided table.
+            rows.write.save(self._home(current.version), current.file_format, "append")
+
+    def prepare_additions(self, rows: DataFrame, query: str = _ALL_ROWS) -> tuple[DataFrame, str]:
+        """``rows``, batch or streaming, with the column ``SINCE``, and the table to which they can be appended.
+
+        From now on this table's name gives the result of ``query``, in which ``{stored}`` and ``{added}`` are the
+        two sets of rows and ``{columns}`` are the table's columns.
         """
-        for name, path in written.items():
-            copies = self._own_partition_copies[name]
-            copies.append(path)
-            if len(copies) > 2:
-                self._files.remove(copies.pop(0))
-
-
-def in_partitions(partitions: Sequence[Partition]) -> Column:
-    """A condition that limits a scan to the given partitions, whose values are whole numbers, dates or null."""
-    if not partitions:
-        return F.lit(False)
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partitions[0]]
-    wanted = ["/".join(value or "" for value in partition.values()) for partition in partitions]
-    return F.concat_ws("/", *texts).isin(wanted)
+        current = self._own()
+        new = self._amend(current, since=current.since or current.version, added_columns=_ddl(rows.schema), query=query)
+        return rows.withColumn(SINCE, F.lit(new.since)), self._external_name(new.label, "added")
+
+    def _own(self) -> Definition:
+        if definition := self.definition():
+            return definition
+        if self.exists():
+            raise RuntimeError(f"{self.name} was defined by others; only a managed namespace would replace it.")
+        raise LookupError(f"Table {self.name} has not been written yet.")
+
+    def _new(self, schema: StructType, partition_by: Sequence[str], properties: Mapping | None) -> Definition:
+        version = dated_name()
+        settings = {BUILT: version, **(properties or {})}
+        return Definition(version, version, _ddl(schema), self.namespace.file_format, list(partition_by), settings)
+
+    def _write(self, rows: DataFrame, new: Definition, current: Definition | None, verify: Callable | None) -> int:
+        rows.write.save(self._home(new.version), new.file_format, partitionBy=new.partition_by)
+        if verify:
+            verify(self._scan(new))
+        # Counting reads only the files' footers. An Observation would spare that, but in Spark 4.1 it leaves the
+        # session unserialisable, and MLlib's classifiers then fail in it.
+        count, _ = run_together(self.spark, [lambda: self._scan(new).count(), lambda: self._switch(new, current)])
+        log.info("%s: %d rows stored", self.name, count)
+        return count
 
+    def _amend(self, current: Definition, **changes) -> Definition:
+        if replace(current, **changes) == current:
+            return current
+        return self._switch(replace(current, label=dated_name(), **changes), current)
+
+    def _switch(self, new: Definition, current: Definition | None) -> Definition:
+        """Point the name at ``new``. The external tables of ``current`` stay listed for queries that are under way."""
+        new = self._definitions[new.label] = replace(new, previous_label=current.label if current else "")
+        if current and current.previous_label:
+            self._definitions.pop(current.previous_label, None)
+            for part in ("stored", "added"):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._external_name(current.previous_label, part)}")
+        self._create_external_tables(new)
+        self._files.write_text(self._definition_file(new.label), json.dumps(asdict(new)))
+        self._point_at(new)
+        return new
+
+    def _point_at(self, definition: Definition) -> None:
+        catalog.point_view(self.spark, self.name, self.location, definition.label, self._query(definition))
+
+    def _create_external_tables(self, definition: Definition) -> None:
+        def create(part: str, columns: str, folder: str, partition_by: Sequence[str], partitions: Mapping) -> None:
+            name = self._external_name(definition.label, part)
+            catalog.create_table(self.spark, name, columns, definition.file_format, folder, partition_by, partitions)
 
-def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        self.namespace.create()
+        home = self._home(definition.version)
+        create("stored", definition.columns, home, definition.partition_by, self._partitions(definition))
+        if definition.since:
+            # Spark would not keep the declared columns of a table that is created right on a file sink's folder.
+            columns = f"{definition.added_columns}, {SINCE} STRING"
+            create("added", columns, home, [SINCE], self._added_partition(definition))
+            catalog.move_table(self.spark, self._external_name(definition.label, "added"), f"{self.location}/added")
+
+    def _query(self, definition: Definition) -> str:
+        stored, added = (self._external_name(definition.label, part) for part in ("stored", "added"))
+        columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(definition.columns).names)
+        since = f"(SELECT * EXCEPT ({SINCE}) FROM {added} WHERE {SINCE} = '{definition.since}')"
+        return definition.query.format(columns=columns, stored=stored, added=since)
+
+    def _rows(self, definition: Definition) -> DataFrame:
+        """The rows as they are now, although the session may have listed their files before some were appended."""
+        if IS_LOG in definition.properties:
+            self.spark.catalog.refreshTable(self._external_name(definition.label))
+        if not definition.since:
+            return self.spark.table(self._external_name(definition.label))
+        self.spark.catalog.refreshTable(self._external_name(definition.label, "added"))
+        return self.spark.sql(self._query(definition))
+
+    def _scan(self, definition: Definition) -> DataFrame:
+        return self.spark.read.load(self._home(definition.version), definition.file_format, definition.columns)
+
+    def _partitions(self, definition: Definition) -> dict[str, str]:
+        home, pattern = self._home(definition.version), "/".join(f"{name}=*" for name in definition.partition_by)
+        own = {path.removeprefix(f"{home}/"): path for path in self._files.matching(home, pattern)} if pattern else {}
+        return own | {name: f"{self._home(version)}/{name}" for name, version in definition.kept.items()}
+
+    def _added_partition(self, definition: Definition) -> dict[str, str]:
+        name = f"{SINCE}={definition.since}"
+        return {name: f"{self.location}/added/{name}"} if definition.since else {}
+
+    def _load(self, label: str) -> Definition:
+        if label not in self._definitions:
+            self._definitions[label] = Definition(**json.loads(self._files.read_text(self._definition_file(label))))
+        return self._definitions[label]
+
+    def _definition_file(self, label: str) -> str:
+        return f"{self.location}/definitions/{label}.json"
+
+    def _home(self, version: str) -> str:
+        return f"{self.location}/versions/{version}"
+
+    def _external_name(self, label: str, part: str = "stored") -> str:
+        return f"{self.namespace.name_of_files}.{self.short_name}_{''.join(filter(str.isalnum, label))}_{part}"
+
+
+def has_value(column: str, values: Collection[str | None]) -> Column:
+    """Whether the column, as text, has one of the values. On a partition column this limits a scan to those folders."""
+    is_listed = F.col(column).cast("string").isin([value for value in values if value is not None])
+    return is_listed | F.col(column).isNull() if None in values else is_listed
+
+
+def _ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()

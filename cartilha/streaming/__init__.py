@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the measurement events.
 
 Each job keeps stored tables current, resumes from its checkpoint after a stop, and ends with the same rows
-whatever the batching, order or lateness of the events. None uses a watermark unless asked to, because tests
-are sent in days late and a watermark would drop them.
+whatever the batching, order or lateness of the events. None uses a watermark, because tests are sent in days late
+and a watermark would drop them. A batch writes only what it changes.
 """

@@ -1,7 +1,7 @@
 """Testing activity over event time: by hour, by rolling week and by session.
 
-By default an event counts however late it comes, so the streams forget nothing. Given a ``max_delay`` such as
-``"30 days"`` they keep state for only that long, and pass over events that come later.
+Each batch appends its own counts per place and period, and the reports add them up. So these streams hold no
+state, and an event counts however late or early it comes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,72 +11,69 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.domain import LITERACY_CUTOFF
 from cartilha.functions.nulls import present, where_parsed
 from cartilha.functions.numbers import percent
-from cartilha.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, utc_date
+from cartilha.functions.times import MICROS_PER_MINUTE
 from cartilha.gold.tallies import known_places
 from cartilha.operators.joins import lookup
-from cartilha.operators.merge import merge_changes
 from cartilha.silver.students import typed_results
-from cartilha.sources.landing import EVENT_FIELDS, event_time
+from cartilha.sources.landing import event_time
 from cartilha.sources.tables import Table
-from cartilha.streaming.runner import Schedule, start_stream
+from cartilha.streaming.deliveries import distinct_events
+from cartilha.streaming.runner import Batch, Schedule, start_stream
 
 SESSION_PAUSE_MINUTES = 30
 
-# Partition column of the activity tables: the Monday of the week in which a row's window starts.
-WEEK = "week"
+_COUNTS = ("event_count", "scored", "literate")
 
-# The time follows from the fields; naming it lets a watermark expire the record of an event.
-_SAME_EVENT = [*EVENT_FIELDS, "event_time"]
 
-
-def start_hourly_activity(
-    events: DataFrame,
-    directory: DataFrame,
-    table: Table,
-    schedule: Schedule,
-    cutoff: float = LITERACY_CUTOFF,
-    max_delay: str | None = None,
+def start_hourly_counts(
+    events: DataFrame, directory: DataFrame, counts: Table, schedule: Schedule, cutoff: float = LITERACY_CUTOFF
 ) -> StreamingQuery:
     """Count the rows of each state, null if unknown, and UTC hour of testing. Repeats count too."""
-    hours = (
-        lookup(_timed(events, max_delay), known_places(directory, "sigla_uf"), ["id_municipio"])
-        .groupBy("sigla_uf", F.window("event_time", "1 hour"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count("proficiencia").alias("scored"),
-            _literate(cutoff),
-            F.avg("proficiencia").alias("mean_score"),
-        )
-    )
-    return _keep_current(hours, "sigla_uf", "hour_start", table, schedule)
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        _append_counts(counts, rows, "sigla_uf", "1 hour", cutoff, batch)
+
+    placed = lookup(_timed(typed_results(events)), known_places(directory, "sigla_uf"), ["id_municipio"])
+    return start_stream(placed, count, schedule, fills=[counts])
+
+
+def hourly_activity(counts: DataFrame) -> DataFrame:
+    """The totals and the mean score of each state and hour."""
+    return counts.groupBy("sigla_uf", F.col("period_start").alias("hour_start")).agg(*_totals())
 
 
-def start_rolling_indicator(
+def start_daily_counts(
     events: DataFrame,
     directory: DataFrame,
-    table: Table,
+    seen: Table,
+    counts: Table,
     schedule: Schedule,
     cutoff: float = LITERACY_CUTOFF,
-    max_delay: str | None = None,
-    days: int = 7,
 ) -> StreamingQuery:
+    """Count the distinct scored events of each region and UTC day of testing. ``seen`` remembers the events."""
+    regions = known_places(directory, "nome_regiao")
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        with distinct_events(rows, seen, batch) as delivered:
+            placed = lookup(_timed(delivered.where("is_new")), regions, ["id_municipio"], "inner")
+            _append_counts(counts, placed, "nome_regiao", "1 day", cutoff, batch)
+
+    return start_stream(typed_results(events).where(present("proficiencia")), count, schedule, fills=[seen, counts])
+
+
+def rolling_indicator(daily_counts: DataFrame, days: int = 7) -> DataFrame:
     """Each region's share of distinct measurements reaching the cutoff, over windows that start every UTC midnight."""
-    measured = _timed(events, max_delay).where(present("proficiencia")).dropDuplicates(_SAME_EVENT)
-    windows = (
-        lookup(measured, known_places(directory, "nome_regiao"), ["id_municipio"], "inner")
-        .groupBy("nome_regiao", F.window("event_time", f"{days} days", "1 day"))
-        .agg(F.count("*").alias("event_count"), _literate(cutoff))
-        .withColumn("rate", percent("literate", "event_count"))
-    )
-    return _keep_current(windows, "nome_regiao", "window_start", table, schedule)
+    windows = daily_counts.groupBy("nome_regiao", F.window("period_start", f"{days} days", "1 day")).agg(*_totals())
+    start, rate = F.col("window.start").alias("window_start"), percent("literate", "event_count").alias("rate")
+    return windows.select("nome_regiao", start, "event_count", "literate", rate)
 
 
 def start_session_slots(
     events: DataFrame,
+    seen: Table,
     slots: Table,
     schedule: Schedule,
     cutoff: float = LITERACY_CUTOFF,
-    max_delay: str | None = None,
     pause_minutes: int = SESSION_PAUSE_MINUTES,
 ) -> StreamingQuery:
     """Summarise each municipality's distinct events per time slot of ``pause_minutes``.
@@ -84,20 +81,13 @@ def start_session_slots(
     No session can end inside such a slot, so :func:`assessment_sessions` needs only these summaries. Spark's
     ``session_window`` would instead bring all events of a municipality into one task, and needs a watermark.
     """
-    per_slot = (
-        _timed(events.where(present("id_municipio")), max_delay)
-        .dropDuplicates(_SAME_EVENT)
-        .groupBy("id_municipio", F.window("event_time", f"{pause_minutes} minutes"))
-        .agg(
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-            F.count("*").alias("event_count"),
-            _literate(cutoff),
-            F.count("proficiencia").alias("scored"),
-            F.sum("proficiencia").alias("score_sum"),
-        )
-    )
-    return _keep_current(per_slot, "id_municipio", "slot_start", slots, schedule)
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        with distinct_events(rows, seen, batch) as delivered:
+            new = _timed(delivered.where("is_new"))
+            _append_counts(slots, new, "id_municipio", f"{pause_minutes} minutes", cutoff, batch)
+
+    return start_stream(typed_results(events.where(present("id_municipio"))), count, schedule, fills=[seen, slots])
 
 
 def assessment_sessions(slots: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES) -> DataFrame:
@@ -105,44 +95,37 @@ def assessment_sessions(slots: DataFrame, pause_minutes: int = SESSION_PAUSE_MIN
 
     The pause must not be shorter than the slots. The window holds one row per slot, however many events came.
     """
-    in_order = Window.partitionBy("id_municipio").orderBy("slot_start")
+    in_order = Window.partitionBy("id_municipio").orderBy("period_start")
     silence = F.unix_micros("first_event") - F.unix_micros(F.lag("last_event").over(in_order))
+    span = F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")
     return (
-        slots.withColumn("after_pause", silence > pause_minutes * MICROS_PER_MINUTE)
+        slots.groupBy("id_municipio", "period_start")
+        .agg(*span, *[F.sum(name).alias(name) for name in (*_COUNTS, "score_sum")])
+        .withColumn("after_pause", silence > pause_minutes * MICROS_PER_MINUTE)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("id_municipio", "session")
-        .agg(
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("literate").alias("literate"),
-            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_score"),
-        )
-        .drop("session")
+        .agg(*span, *_totals())
+        .drop("session", "scored")
     )
 
 
-def _timed(events: DataFrame, max_delay: str | None) -> DataFrame:
-    """Typed events with their ``event_time``; those without one are left out."""
-    timed = where_parsed(typed_results(events).withColumn("event_time", event_time()), "event_time")
-    if max_delay is None:
-        return timed
-    # One clock that runs far ahead would carry the watermark past all honest events.
-    plausible = F.unix_micros("event_time") <= F.unix_micros("recebido_em") + MICROS_PER_DAY
-    return timed.where(plausible).withWatermark("event_time", max_delay)
+def _timed(events: DataFrame) -> DataFrame:
+    """The events that have an ``event_time``, with it."""
+    return where_parsed(events.withColumn("event_time", event_time()), "event_time")
 
 
-def _literate(cutoff: float) -> Column:
-    return F.count_if(F.col("proficiencia") >= cutoff).alias("literate")
+def _append_counts(counts: Table, timed: DataFrame, place: str, period: str, cutoff: float, batch: Batch) -> None:
+    counted = timed.groupBy(place, F.window("event_time", period).start.alias("period_start")).agg(
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        F.count("*").alias("event_count"),
+        F.count("proficiencia").alias("scored"),
+        F.count_if(F.col("proficiencia") >= cutoff).alias("literate"),
+        F.sum("proficiencia").alias("score_sum"),
+    )
+    batch.append(counts, counted, [place, "period_start"])
 
 
-def _keep_current(windows: DataFrame, place: str, start: str, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Merge the windows that each batch changed into the table, which names them by ``place`` and ``start``."""
-    named = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", start)
-    return start_stream(
-        named.withColumn(WEEK, F.trunc(utc_date(start), "week")),
-        lambda updated, _: merge_changes(table, updated, [place, start], [WEEK]),
-        schedule,
-        fills=[table],
-        output_mode="update",
-    )
+def _totals() -> list[Column]:
+    mean_score = F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_score")
+    return [*[F.sum(name).alias(name) for name in _COUNTS], mean_score]

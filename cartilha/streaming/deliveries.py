@@ -1,41 +1,81 @@
 """How events are delivered: copies that are sent again, and delays."""
 
-from operator import add
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.functions.nulls import present
-from cartilha.functions.times import MICROS_PER_SECOND, utc_date
-from cartilha.operators.merge import accumulate
+from cartilha.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, period_number, utc_date
+from cartilha.operators.joins import join_null_safe, narrow_to_keys
+from cartilha.operators.reshape import union_aligned
 from cartilha.silver.students import typed_results
 from cartilha.sources.landing import EVENT_FIELDS, event_time
 from cartilha.sources.scratch import cached
 from cartilha.sources.tables import Table
-from cartilha.streaming.runner import Schedule, start_stream
+from cartilha.streaming.runner import BATCH, Batch, Schedule, start_stream
+
+# Partition column of the tables that remember events: the test's day or week, counted round a ring. Senders
+# choose those times, and the ring keeps a faulty clock from making any number of folders.
+SLOT = "_slot"
+_SLOTS = 512
 
 _DELAY_COUNTS = ("event_count", "early", "on_time", "late")
+_DELIVERY_COLUMNS = (*EVENT_FIELDS, "deliveries", "first_received")
+
+
+def slot_of(period: Column) -> Column:
+    return F.pmod(F.zeroifnull(period), _SLOTS).cast("int").alias(SLOT)
+
+
+def in_slots_of(rows: DataFrame) -> Column:
+    """A condition that limits a scan to the slots that the rows have."""
+    return F.col(SLOT).isin([slot for (slot,) in rows.select(SLOT).distinct().collect()])
 
 
-def start_event_dedup(events: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep one row per distinct event of a student, with its number of ``deliveries`` and the first arrival.
+@contextmanager
+def distinct_events(rows: DataFrame, seen: Table, batch: Batch) -> Iterator[DataFrame]:
+    """The distinct events of a batch, each with its ``deliveries``, ``first_received`` and whether it ``is_new``.
 
-    A retest differs in some field and stays. The table itself is the record of what has been seen, so a copy is
-    recognised however late it comes. It is partitioned by the day of the test, and a batch reads and rewrites
-    only the days that it brings news of.
+    ``seen`` has one row per event, and gets the new ones at the end of the ``with`` block. So a copy is recognised
+    however late it comes, the stream holds no state, and a batch reads only the days that it brings news of.
     """
+    delivered = (
+        rows.groupBy(*EVENT_FIELDS)
+        .agg(F.count("*").alias("deliveries"), F.min("recebido_em").alias("first_received"))
+        .select("*", slot_of(period_number(event_time(), MICROS_PER_DAY)))
+    )
+    with cached(delivered):
+        marked = delivered.withColumn("is_new", F.lit(True))
+        if seen.exists():
+            earlier = seen.read().where(in_slots_of(delivered) & (F.col(BATCH) < batch.number))
+            known = narrow_to_keys(earlier, delivered, EVENT_FIELDS).select(*EVENT_FIELDS, BATCH)
+            compared = join_null_safe(delivered, known, EVENT_FIELDS, "left")
+            marked = compared.withColumn("is_new", F.col(BATCH).isNull()).drop(BATCH)
+        with cached(marked):
+            yield marked
+            batch.append(seen, marked.where("is_new").drop("is_new").hint("rebalance", SLOT), EVENT_FIELDS, [SLOT])
+
+
+def start_event_dedup(events: DataFrame, distinct: Table, repeats: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep in ``distinct`` one row per event of a student. Copies that later batches bring are counted in ``repeats``.
+
+    A retest differs in some field and stays.
+    """
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        with distinct_events(rows, distinct, batch) as delivered:
+            batch.append(repeats, delivered.where("NOT is_new").select(*_DELIVERY_COLUMNS), EVENT_FIELDS)
+
+    return start_stream(typed_results(events.where(present("id_aluno"))), update, schedule, fills=[distinct, repeats])
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        delivered = (
-            batch.groupBy(*EVENT_FIELDS)
-            .agg(F.count("*").alias("deliveries"), F.min("recebido_em").alias("first_received"))
-            .withColumn("event_day", utc_date(event_time()))
-        )
-        combine = {"deliveries": add, "first_received": F.least}
-        accumulate(table, delivered, batch_id, EVENT_FIELDS, ["event_day"], combine)
 
-    return start_stream(typed_results(events.where(present("id_aluno"))), update, schedule, fills=[table])
+def deliveries_per_event(distinct: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each event with the number of all its ``deliveries`` and the first arrival."""
+    both = union_aligned([distinct, repeats]).groupBy(*EVENT_FIELDS)
+    return both.agg(F.sum("deliveries").alias("deliveries"), F.min("first_received").alias("first_received"))
 
 
 def start_delay_tracking(
@@ -50,17 +90,17 @@ def start_delay_tracking(
         "delay_seconds", (F.unix_micros("recebido_em") - F.unix_micros("event_time")) / MICROS_PER_SECOND
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            per_day = batch.groupBy(utc_date("event_time").alias("event_day")).agg(
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            per_day = rows.groupBy(utc_date("event_time").alias("event_day")).agg(
                 F.count("*").alias("event_count"),
                 F.count_if(delay < 0).alias("early"),
                 F.count_if(delay.between(0, limit)).alias("on_time"),
                 F.count_if(delay > limit).alias("late"),
                 F.max(delay).alias("max_delay_seconds"),
             )
-            late_rows.append_batch(batch.where(delay > limit), batch_id)
-            counts.append_batch(per_day, batch_id)
+            batch.append(late_rows, rows.where(delay > limit))
+            batch.append(counts, per_day, ["event_day"])
 
     return start_stream(timed, store, schedule, fills=[counts, late_rows])
 

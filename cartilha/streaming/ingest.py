@@ -1,41 +1,49 @@
 """From landed files to the Bronze event table."""
 
 import logging
-import time
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
-from cartilha.bronze.ingest import RUN, with_lineage
-from cartilha.sources.landing import EVENT_FIELDS, Landing, judge_events, parse_events
-from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table
-from cartilha.streaming.runner import Schedule, start_stream
+from cartilha.bronze.ingest import RUN, SCHEMA_VERSION, with_lineage
+from cartilha.sources.landing import EVENT_SCHEMA, Landing, in_even_tasks, parse_events
+from cartilha.sources.scratch import small_frame
+from cartilha.sources.tables import Table
+from cartilha.streaming.runner import Schedule, follow, start_appending
 
 log = logging.getLogger(__name__)
 
 EVENT_ORIGIN = "landing.eventos"
 
+# The table of ``ops`` that a lake's ingest logs its batches to.
+BATCH_LOG = "ingest_batches"
+
+_BATCH_COLUMNS = "run_id string, batch_id bigint, started_at timestamp, rows bigint, trigger_ms bigint, write_ms bigint"
+
 
 class BatchReport(NamedTuple):
-    """One stored micro-batch."""
+    """One micro-batch. ``trigger_ms`` runs from looking for files until its progress is recorded.
+
+    ``write_ms`` is the part of that spent on parsing and storing rows.
+    """
 
     run_id: str
     batch_id: int
     started_at: datetime
     rows: int
-    duration_ms: int
+    trigger_ms: int
+    write_ms: int
 
 
 @dataclass
 class IngestReport:
-    """One run of the ingest. Spark's own ``recentProgress`` forgets all but the last 100 batches; this does not."""
+    """One run of the ingest. ``duration_ms`` is the whole trigger time of its batches."""
 
     rows_processed: int = 0
     total_rows: int = 0
@@ -43,10 +51,15 @@ class IngestReport:
     duration_ms: int = 0
 
 
-def ingest_landing(landing: Landing | str, checkpoint: str, table: Table, continuous: bool = False) -> IngestReport:
-    """Append the files of a landing folder that no earlier run took, then stop, or run on if ``continuous``."""
+def ingest_landing(
+    landing: Landing | str, checkpoint: str, table: Table, continuous: bool = False, **options
+) -> IngestReport:
+    """Append the files of a landing folder that no earlier run took, then stop, or run on if ``continuous``.
+
+    ``options`` are those of :func:`ingest_events`.
+    """
     files = (landing if isinstance(landing, Landing) else Landing(landing)).stream(table.spark)
-    return ingest_events(files, table, Schedule(checkpoint, continuous))
+    return ingest_events(files, table, Schedule(checkpoint, continuous), **options)
 
 
 def ingest_events(
@@ -54,53 +67,79 @@ def ingest_events(
     table: Table,
     schedule: Schedule,
     run_id: str | None = None,
-    after_batch: Callable[[BatchReport], None] | None = None,
+    schema: StructType | None = None,
+    batch_log: Table | None = None,
 ) -> IngestReport:
     """Parse a stream of landed files and append each to ``table`` exactly once, stamped with ``run_id``.
 
-    ``after_batch`` is called when a batch is stored and before the checkpoint records it as done.
+    ``schema`` declares the fields, by default as in the last run. It may add fields to that declaration: the table
+    then gains their columns, null in earlier rows, and the stream goes on where it was. Each batch is logged, and
+    appended to ``batch_log`` if one is given.
     """
     run_id, report = run_id or uuid.uuid4().hex, IngestReport()
-
-    def store(landed: DataFrame, batch_id: int) -> None:
-        started_at, clock = datetime.now(UTC), time.monotonic()
-        events = with_lineage(parse_events(_in_even_tasks(landed)), EVENT_ORIGIN, started_at)
-        is_new = table.append_batch(events.withColumn(RUN, F.lit(run_id)), batch_id)
-        rows = table.read().where(F.col(BATCH) == batch_id).count() if is_new else 0
-        batch = BatchReport(run_id, batch_id, started_at, rows, int(1000 * (time.monotonic() - clock)))
-        log.info("run %s, batch %d, started %s: %d rows in %d ms", *batch)
+    if not table.exists():
+        log.info("%s does not exist yet and starts empty", table.name)
+    declared = _with_declaration(declared_schemas(table), schema)
+    events = (
+        with_lineage(parse_events(in_even_tasks(files), declared[-1]), EVENT_ORIGIN)
+        .withColumns({RUN: F.lit(run_id), SCHEMA_VERSION: F.lit(len(declared))})
+        .observe("stored", F.count("*").alias("rows"))
+    )
+
+    def record(progress: StreamingQueryProgress) -> None:
+        stored, times = progress.observedMetrics.get("stored"), progress.durationMs
+        began, rows = datetime.fromisoformat(progress.timestamp), stored["rows"] if stored else 0
+        batch = BatchReport(run_id, progress.batchId, began, rows, times["triggerExecution"], times["addBatch"])
+        log.info("run %s, batch %d, started %s: %d rows in %d ms, %d of them writing", *batch)
         report.rows_processed += batch.rows
         report.batches += 1
-        report.duration_ms += batch.duration_ms
-        if after_batch:
-            after_batch(batch)
-
-    start_stream(files, store, schedule, fills=[table]).awaitTermination()
-    if table.exists():
-        report.total_rows = table.read().count()
-        log.info("%s: %d rows added, %d in all", table.name, report.rows_processed, report.total_rows)
-    else:
-        log.info("%s does not exist yet: no file has landed", table.name)
+        report.duration_ms += batch.trigger_ms
+        if batch_log:
+            batch_log.append(small_frame(table.spark, [batch], _BATCH_COLUMNS))
+
+    recorded = [each.toDDL() for each in declared]
+    follow(table.spark, lambda: start_appending(events, table, schedule, schemas=recorded), record)
+    report.total_rows = table.read().count()
+    log.info("%s: %d rows added, %d in all", table.name, report.rows_processed, report.total_rows)
+    if batch_log:
+        _log_unreported_rows(batch_log, run_id, report.total_rows)
     return report
 
 
-def start_quarantine(files: DataFrame, accepted: Table, quarantine: Table, schedule: Schedule) -> StreamingQuery:
-    """Append valid events, typed, to ``accepted``, and all other files, with text and status, to ``quarantine``."""
-
-    def route(landed: DataFrame, batch_id: int) -> None:
-        is_accepted = F.col("status") == "accepted"
-        text_if_needed = F.when(~is_accepted, F.col("conteudo"))
-        with cached(judge_events(_in_even_tasks(landed)).withColumn("conteudo", text_if_needed)) as judged:
-            accepted.append_batch(judged.where(is_accepted).select("arquivo", *EVENT_FIELDS, "recebido_em"), batch_id)
-            quarantine.append_batch(judged.where(~is_accepted).select(*files.columns, "status", "field_name"), batch_id)
-
-    return start_stream(files, route, schedule, fills=[accepted, quarantine])
-
-
-def _in_even_tasks(landed: DataFrame) -> DataFrame:
-    """Regroup a batch by bytes, which costs far less than parsing it.
-
-    As read, a task holds a few dozen single events, or one large bundle. The first would leave a tiny stored
-    file each, and the second would be parsed on one core.
-    """
-    return landed.hint("rebalance")
+def declared_schemas(table: Table) -> list[StructType]:
+    """Each declaration that the table's events were read under; a row's ``_schema_version`` counts them from 1."""
+    return [StructType.fromDDL(text) for text in table.properties().get("schemas", [])]
+
+
+def trigger_overhead(batches: DataFrame) -> DataFrame:
+    """Per run of a batch log: its rows, the running total, and the time that its batches spent on other things."""
+    so_far = Window.orderBy(F.asc_nulls_first("started_at"), "run_id")
+    return (
+        batches.groupBy("run_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.sum("rows").alias("rows_processed"),
+            F.count("batch_id").alias("batches"),
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("trigger_ms", "write_ms")],
+        )
+        .withColumn("total_rows", F.sum("rows_processed").over(so_far))
+        .withColumn("overhead_ms", F.col("trigger_ms") - F.col("write_ms"))
+    )
+
+
+def _with_declaration(earlier: list[StructType], schema: StructType | None) -> list[StructType]:
+    if not earlier:
+        return [schema or EVENT_SCHEMA]
+    if schema is None or schema.toNullable() == earlier[-1].toNullable():
+        return earlier
+    if lost := [field.name for field in earlier[-1].toNullable() if field not in schema.toNullable().fields]:
+        raise ValueError(f"A new declaration may only add fields, but it drops or retypes {lost}.")
+    return [*earlier, schema]
+
+
+def _log_unreported_rows(batch_log: Table, run_id: str, total_rows: int) -> None:
+    """A run that stopped right after storing a batch never reported it. Its rows get a line without times."""
+    logged = batch_log.read().agg(F.zeroifnull(F.sum("rows"))).first()[0] if batch_log.exists() else 0
+    lines = [(run_id, None, None, total_rows - logged, None, None)] if logged < total_rows else []
+    if lines or not batch_log.exists():
+        batch_log.append(small_frame(batch_log.spark, lines, _BATCH_COLUMNS))

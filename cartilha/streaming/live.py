@@ -1,99 +1,76 @@
 """Tables that follow each student's best result as measurements come in."""
 
-from collections.abc import Sequence
-from operator import add
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
+from cartilha.domain import LITERACY_CUTOFF
 from cartilha.functions.nulls import present
-from cartilha.gold.tallies import TALLY_COLUMNS, add_up, known_places, mean_score, net_tally, rate
+from cartilha.gold.tallies import add_up, known_places, mean_score, net_tally, rate
 from cartilha.gold.targets import TARGET_KEY
-from cartilha.operators.joins import narrow_to_keys
-from cartilha.operators.merge import DELETE, accumulate, merge_changes, partitions_of
-from cartilha.silver.student_table import upsert_events
-from cartilha.silver.students import clean_students, result_changes
+from cartilha.operators.merge import DELETE, merge_changes
+from cartilha.silver.student_table import last_rebuild, upsert_events
 from cartilha.silver.targets import targets_in_force
-from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table
-from cartilha.streaming.runner import Schedule, start_stream
+from cartilha.sources.scratch import cached, materialize
+from cartilha.sources.tables import Table
+from cartilha.streaming.best_results import best_result_changes
+from cartilha.streaming.runner import Batch, Schedule, start_stream
 
 
-class Ledger(NamedTuple):
-    """A table of the results that each batch made count (``sign`` 1) and of those that they displaced (-1).
+def start_student_upserts(events: DataFrame, students: Table, schedule: Schedule) -> StreamingQuery:
+    """Merge every batch of measurements into the stored Silver students.
 
-    It is only ever appended to. A student's standing result is the best of those that it lists.
+    Progress is kept per rebuild of the table. A rebuild may lack events that were merged before it, so the stream
+    then starts again from its first event.
     """
-
-    table: Table
-    cutoff: float = LITERACY_CUTOFF
-
-    def record(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Enter a batch of events and return its entries; a batch that is offered again gives the same ones."""
-        measured = events.select(*STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno")
-        challengers = clean_students(measured, self.cutoff)
-        if not self.table.exists():
-            self.table.append_batch(challengers.withColumn("sign", F.lit(1)), batch_id, ["ano"])
-        else:
-            with cached(challengers):
-                entries = self.table.read_partitions(partitions_of(challengers, ["ano"]))
-                earlier = entries.where((F.col("sign") == 1) & (F.col(BATCH) < batch_id)).select(measured.columns)
-                standing = clean_students(narrow_to_keys(earlier, challengers, STUDENT_KEY), self.cutoff)
-                self.table.append_batch(result_changes(standing, challengers), batch_id)
-        return self.table.read().where(F.col(BATCH) == batch_id)
-
-
-def start_student_upserts(events: DataFrame, students: Table, schedule: Schedule) -> StreamingQuery:
-    """Merge every batch of measurements into the stored Silver students."""
-    return start_stream(events, lambda batch, _: upsert_events(students, batch), schedule)
+    own = schedule._replace(checkpoint=f"{schedule.checkpoint}/{last_rebuild(students)}")
+    return start_stream(events, lambda rows, _: upsert_events(students, rows), own)
 
 
 def start_live_indicator(
-    events: DataFrame, directory: DataFrame, ledger: Ledger, indicator: Table, schedule: Schedule
+    events: DataFrame, directory: DataFrame, indicator: Table, schedule: Schedule, cutoff: float = LITERACY_CUTOFF
 ) -> StreamingQuery:
-    """Keep the indicator of each state, null if unknown, and year, counting each streamed student once."""
+    """Keep the indicator of each state, null if unknown, and year, counting each streamed student once.
+
+    The running totals are per municipality, so they stay right when the directory moves one to another state.
+    """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        per_municipality = net_tally(ledger.record(batch, batch_id), "id_municipio", "ano")
-        per_state = per_municipality.join(known_places(directory, "sigla_uf"), "id_municipio", "left")
-        _apply_net_changes(indicator, add_up(per_state, "sigla_uf", "ano"), ["sigla_uf", "ano"], batch_id)
+    def update(municipalities: DataFrame, _: Batch) -> None:
+        placed = municipalities.join(known_places(directory, "sigla_uf"), "id_municipio", "left")
+        states = add_up(placed, "sigla_uf", "ano").where("students > 0")
+        indicator.overwrite(states.select("sigla_uf", "ano", "students", "literate", rate(), mean_score()).coalesce(1))
 
-    return start_stream(events, update, schedule, fills=[ledger.table, indicator])
+    totals = net_tally(best_result_changes(events, cutoff), "id_municipio", "ano")
+    return start_stream(totals, update, schedule, fills=[indicator], output_mode="complete")
 
 
 def start_target_alerts(
     events: DataFrame,
     targets: DataFrame,
-    ledger: Ledger,
     networks: Table,
     alerts: Table,
     schedule: Schedule,
+    cutoff: float = LITERACY_CUTOFF,
     min_students: int = 10,
 ) -> StreamingQuery:
     """Keep in ``alerts`` the municipal networks whose streamed students, if enough, fall short of their target.
 
-    ``networks`` holds the running tally of every network. A batch looks again only at those that it changed.
+    ``networks`` holds the running tally of every network. The targets are worked out once, and all networks are
+    held against them at the start. A batch then looks again only at those that it changed.
     """
-    network, goals = ["id_municipio", "rede", "ano"], targets_in_force(targets, "municipio")
-    is_open = (F.col("students") >= min_students) & (F.col("rate") < F.col("target"))
-    shortfall = (F.col("target") - F.col("rate")).alias("shortfall")
-    cleared = (~is_open.eqNullSafe(True)).alias(DELETE)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        changes = ledger.record(batch, batch_id).where(present(*network))
-        _apply_net_changes(networks, net_tally(changes, *network), network, batch_id)
-        changed = changes.select(*network).distinct().join(networks.read(), network, "left")
-        compared = changed.withColumnRenamed("ano", "ano_meta").join(goals, TARGET_KEY)
-        verdicts = compared.select(*TARGET_KEY, "target", "students", "rate", shortfall, cleared)
-        merge_changes(alerts, verdicts, TARGET_KEY, ["ano_meta"])
-
-    return start_stream(events, update, schedule, fills=[ledger.table, networks, alerts])
-
-
-def _apply_net_changes(table: Table, net: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Add a batch's net changes to the stored tallies, and remove groups that have no student left."""
-    derived = [rate(), mean_score(), (F.col("students") <= 0).alias(DELETE)]
-    accumulate(table, net, batch_id, key, ["ano"], dict.fromkeys(TALLY_COLUMNS, add), derived)
+    goals = materialize(targets_in_force(targets, "municipio"))
+    is_open = ((F.col("students") >= min_students) & (F.col("rate") < F.col("target"))).eqNullSafe(True)
+
+    def compared(tallies: DataFrame) -> DataFrame:
+        rates = tallies.join(goals, TARGET_KEY).select(*TARGET_KEY, "target", "students", rate())
+        return rates.withColumn("shortfall", F.col("target") - F.col("rate"))
+
+    def update(changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            merge_changes(networks, changed, TARGET_KEY, sequence=batch.number)
+            merge_changes(alerts, compared(changed).withColumn(DELETE, ~is_open), TARGET_KEY, sequence=batch.number)
+
+    if networks.exists():
+        alerts.overwrite(compared(networks.read()).where(is_open))
+    changes = best_result_changes(events, cutoff).withColumnRenamed("ano", "ano_meta").where(present(*TARGET_KEY))
+    return start_stream(net_tally(changes, *TARGET_KEY), update, schedule, [networks, alerts], output_mode="update")

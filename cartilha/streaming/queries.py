@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LANDED_EVENTS, STUDENT_KEY
-from cartilha.gold.targets import TARGET_KEY
 from cartilha.operators.reshape import union_aligned
 from cartilha.silver.student_table import upsert_outcomes
 from cartilha.silver.students import LITERATE
 from cartilha.sources.landing import EVENT_FIELDS
-from cartilha.sources.tables import BATCH
-from cartilha.streaming import activity, deliveries, ingest, live, retests
-from cartilha.workspace import Data, workspace
+from cartilha.sources.tables import Table
+from cartilha.streaming import activity, deliveries, ingest, live, quarantine, retests
+from cartilha.workspace import Data, Workspace, workspace
 
 
 def event_ingest(spark: SparkSession, data: Data) -> DataFrame:
@@ -28,21 +27,30 @@ def event_ingest(spark: SparkSession, data: Data) -> DataFrame:
 
 def event_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """Validate the landed files, and return the status under which each was stored."""
+    accepted, set_aside = _judge_landed_files(workspace(spark, data))
+    sound = accepted.read().where(F.col(quarantine.CORRECTION).isNull()).withColumn("status", F.lit("accepted"))
+    return union_aligned([set_aside.read(), sound]).select("arquivo", "status", "field_name")
+
+
+def quarantine_replay(spark: SparkSession, data: Data) -> DataFrame:
+    """Validate the landed files, take corrections of quarantined ones back, and return what became of each file."""
     work = workspace(spark, data)
-    files, schedule = work.landed_files(streaming=True), work.schedule("event_quarantine")
-    accepted, quarantine = work.lake.silver["eventos_accepted"], work.lake.silver["eventos_quarantine"]
-    ingest.start_quarantine(files, accepted, quarantine, schedule).awaitTermination()
-    both = union_aligned([quarantine.read(), accepted.read().withColumn("status", F.lit("accepted"))])
-    return both.select("arquivo", "status", "field_name")
+    if work.continuous:
+        raise ValueError("The replay follows the validation of the landed files, so it cannot run continuously.")
+    corrections, judged = work.corrections(), work.lake.silver["eventos_corrections"]
+    accepted, set_aside = _judge_landed_files(work)
+    quarantine.start_correction_intake(corrections, judged, work.schedule("corrections")).awaitTermination()
+    quarantine.replay_corrections(judged, accepted, set_aside)
+    return quarantine.file_outcomes(accepted.read(), set_aside.read())
 
 
 def event_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct events, each with how often it was delivered."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("event_dedup")
-    table = work.lake.silver["eventos_distinct"]
-    deliveries.start_event_dedup(events, table, schedule).awaitTermination()
-    return table.read().drop("event_day", BATCH)
+    distinct, repeats = work.lake.silver["eventos_distinct"], work.lake.silver["eventos_repeated"]
+    deliveries.start_event_dedup(events, distinct, repeats, schedule).awaitTermination()
+    return deliveries.deliveries_per_event(distinct.read(), repeats.read())
 
 
 def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
@@ -54,32 +62,32 @@ def late_events(spark: SparkSession, data: Data, **options) -> DataFrame:
     return deliveries.delays_per_day(counts.read())
 
 
-def hourly_activity(spark: SparkSession, data: Data, **options) -> DataFrame:
+def hourly_activity(spark: SparkSession, data: Data) -> DataFrame:
     """The measurements of each state and hour."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("hourly_activity")
-    table = work.lake.gold["hourly_activity"]
-    activity.start_hourly_activity(events, work.directory(), table, schedule, work.cutoff, **options).awaitTermination()
-    return table.read().drop(activity.WEEK)
+    counts = work.lake.gold["hourly_counts"]
+    activity.start_hourly_counts(events, work.directory(), counts, schedule, work.cutoff).awaitTermination()
+    return activity.hourly_activity(counts.read())
 
 
-def rolling_indicator(spark: SparkSession, data: Data, **options) -> DataFrame:
+def rolling_indicator(spark: SparkSession, data: Data, days: int = 7) -> DataFrame:
     """Each region's share of measurements reaching the cutoff over rolling weeks."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("rolling_indicator")
-    directory, table = work.directory(), work.lake.gold["rolling_indicator"]
-    activity.start_rolling_indicator(events, directory, table, schedule, work.cutoff, **options).awaitTermination()
-    return table.read().drop(activity.WEEK)
+    seen, counts = work.lake.silver["daily_counts_events"], work.lake.gold["daily_counts"]
+    activity.start_daily_counts(events, work.directory(), seen, counts, schedule, work.cutoff).awaitTermination()
+    return activity.rolling_indicator(counts.read(), days)
 
 
 def assessment_sessions(
-    spark: SparkSession, data: Data, max_delay: str | None = None, pause_minutes: int = activity.SESSION_PAUSE_MINUTES
+    spark: SparkSession, data: Data, pause_minutes: int = activity.SESSION_PAUSE_MINUTES
 ) -> DataFrame:
     """Each municipality's testing sessions."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("assessment_sessions")
-    slots = work.lake.silver["session_slots"]
-    activity.start_session_slots(events, slots, schedule, work.cutoff, max_delay, pause_minutes).awaitTermination()
+    seen, slots = work.lake.silver["session_events"], work.lake.silver["session_slots"]
+    activity.start_session_slots(events, seen, slots, schedule, work.cutoff, pause_minutes).awaitTermination()
     return activity.assessment_sessions(slots.read(), pause_minutes)
 
 
@@ -96,20 +104,18 @@ def live_indicator(spark: SparkSession, data: Data) -> DataFrame:
     """The indicator of each state from the streamed students."""
     work = workspace(spark, data)
     events, schedule = work.events(streaming=True), work.schedule("live_indicator")
-    ledger = live.Ledger(work.lake.silver["live_indicator_ledger"], work.cutoff)
     table = work.lake.gold["live_indicator"]
-    live.start_live_indicator(events, work.directory(), ledger, table, schedule).awaitTermination()
-    return table.read().select("sigla_uf", "ano", "students", "literate", "rate", "mean_score")
+    live.start_live_indicator(events, work.directory(), table, schedule, work.cutoff).awaitTermination()
+    return table.read()
 
 
 def target_alerts(spark: SparkSession, data: Data, **options) -> DataFrame:
     """The municipal networks whose streamed students fall short of their target."""
     work = workspace(spark, data)
     events, targets, schedule = work.events(streaming=True), work.targets("municipio"), work.schedule("target_alerts")
-    ledger = live.Ledger(work.lake.silver["target_alerts_ledger"], work.cutoff)
     networks, alerts = work.lake.gold["live_networks"], work.lake.gold["target_alerts"]
-    live.start_target_alerts(events, targets, ledger, networks, alerts, schedule, **options).awaitTermination()
-    return alerts.read().select(*TARGET_KEY, "target", "students", "rate", "shortfall")
+    live.start_target_alerts(events, targets, networks, alerts, schedule, work.cutoff, **options).awaitTermination()
+    return alerts.read()
 
 
 def student_upserts(spark: SparkSession, data: Data) -> DataFrame:
@@ -121,3 +127,11 @@ def student_upserts(spark: SparkSession, data: Data) -> DataFrame:
     return upsert_outcomes(table, work.events(streaming=False)).select(
         *STUDENT_KEY, "id_municipio", "rede", "proficiencia", "peso_aluno", LITERATE, "merge_action"
     )
+
+
+def _judge_landed_files(work: Workspace) -> tuple[Table, Table]:
+    """Validate what has landed, and return the tables of the accepted events and of the quarantine."""
+    files, schedule = work.landed_files(streaming=True), work.schedule("event_quarantine")
+    accepted, set_aside = work.lake.silver["eventos_accepted"], work.lake.silver["eventos_quarantine"]
+    quarantine.start_quarantine(files, accepted, set_aside, schedule, work.lands_bundled).awaitTermination()
+    return accepted, set_aside

@@ -10,12 +10,12 @@ from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import where_parsed
 from cartilha.functions.times import MICROS_PER_DAY, MICROS_PER_WEEK, period_number
 from cartilha.operators.joins import attach, band_join, narrow_to_keys
-from cartilha.operators.merge import partitions_of
 from cartilha.silver.students import usable_results
 from cartilha.sources.landing import event_time
 from cartilha.sources.scratch import cached
-from cartilha.sources.tables import BATCH, Table, with_batch_id
-from cartilha.streaming.runner import Schedule, start_stream
+from cartilha.sources.tables import Table
+from cartilha.streaming.deliveries import SLOT, in_slots_of, slot_of
+from cartilha.streaming.runner import BATCH, Batch, Schedule, start_stream
 
 
 def start_retest_matching(
@@ -31,22 +31,21 @@ def start_retest_matching(
         *STUDENT_KEY,
         F.unix_micros("time").alias("micros"),
         F.col("proficiencia").alias("score"),
-        period_number("time", MICROS_PER_WEEK).alias("week"),
+        slot_of(period_number("time", MICROS_PER_WEEK)),
     )
-    weeks_in_reach = F.explode(F.sequence(F.col("week") - weeks, F.col("week") + weeks)).alias("week")
+    weeks_in_reach = F.explode(F.sequence(F.col(SLOT) - weeks, F.col(SLOT) + weeks)).alias("week")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        tests.create_if_missing(with_batch_id(batch, batch_id).schema, ["week", BATCH])
-        with cached(batch.distinct()) as delivered:
-            nearby = partitions_of(delivered.select(weeks_in_reach), ["week"])
+    def match(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.distinct()) as delivered:
+            is_nearby = in_slots_of(delivered.select(weeks_in_reach).select(slot_of(F.col("week"))))
 
             def stored_candidates() -> DataFrame:
-                return narrow_to_keys(tests.read_partitions(nearby), delivered, STUDENT_KEY)
+                return narrow_to_keys(tests.read().where(is_nearby), delivered, STUDENT_KEY)
 
-            unseen = delivered.join(stored_candidates(), taken.columns, "left_anti")
-            tests.append_batch(unseen.hint("rebalance", "week"), batch_id)
-            with cached(_of_retested_students(stored_candidates().drop("week"))) as retested:
-                pairs.append_batch(_pairs_completed_by(retested, batch_id, reach, cutoff), batch_id)
+            unseen = delivered.join(stored_candidates(), taken.columns, "left_anti") if tests.exists() else delivered
+            batch.append(tests, unseen.hint("rebalance", SLOT), partition_by=[SLOT])
+            with cached(_of_retested_students(stored_candidates().drop(SLOT))) as retested:
+                batch.append(pairs, _pairs_completed_by(retested, batch.number, reach, cutoff))
 
     return start_stream(taken, match, schedule, fills=[tests, pairs])
 

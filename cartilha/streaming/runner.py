@@ -1,24 +1,34 @@
-"""Starting a stream that writes to tables."""
+"""Starting a stream that writes to tables, and following its progress."""
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from queue import SimpleQueue
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from cartilha.sources.files import Files
-from cartilha.sources.tables import Table
+from cartilha.operators.joins import join_null_safe
+from cartilha.sources.tables import SINCE, Table
+from cartilha.streaming.checkpoint import Checkpoint
 
 CONTINUOUS_INTERVAL = "10 seconds"
 
-# State that grows with the events belongs on disk, not on the heap. A session's own choice takes precedence.
-_STATE_ON_DISK = {
+# Column of the tables that a batch function appends to: the micro-batch that stored the row.
+BATCH = "_batch"
+
+# A session's own choice takes precedence over these.
+_STREAM_SETTINGS = {
+    # State that grows with the students belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This check guards chained stateful steps against a watermark, and no stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -30,9 +40,38 @@ class Schedule(NamedTuple):
     continuous: bool = False
 
 
+class Batch(NamedTuple):
+    """A micro-batch. It ``is_repeat`` if an earlier run began it and stopped before it was recorded as done."""
+
+    number: int
+    is_repeat: bool
+
+    def append(self, table: Table, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+        """Append the batch's rows once. Only a repeat reads the table, to leave out what is stored already.
+
+        Rows that are unique by a ``key`` are compared by it, so that sums may differ in their last digits.
+        """
+        if self.is_repeat and table.exists():
+            stored = table.read().where(F.col(BATCH) == self.number).select(rows.columns)
+            rows = join_null_safe(rows, stored.select(*key), key, "left_anti") if key else rows.exceptAll(stored)
+        table.append(rows.withColumn(BATCH, F.lit(self.number).cast("bigint")), partition_by)
+
+
+def start_appending(rows: DataFrame, table: Table, schedule: Schedule, **properties) -> StreamingQuery:
+    """Append a stream to a table exactly once, by Spark's own file sink.
+
+    The table is created if it is missing. It gets the ``properties``, and any columns that the stream has gained.
+    """
+    Checkpoint(table.spark, schedule.checkpoint).require_paired(table)
+    table.create_if_missing(rows.schema, properties=properties)
+    table.alter(rows.schema, **properties)
+    added, sink = table.prepare_additions(rows)
+    return _writer(added, schedule).toTable(sink, table.definition().file_format, "append", [SINCE])
+
+
 def start_stream(
     rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], object],
+    write_batch: Callable[[DataFrame, Batch], object],
     schedule: Schedule,
     fills: Sequence[Table] = (),
     output_mode: str = "append",
@@ -41,22 +80,56 @@ def start_stream(
 
     ``fills`` are the tables that only this stream writes; they are checked against the checkpoint first.
     """
+    checkpoint = Checkpoint(rows.sparkSession, schedule.checkpoint)
     for table in fills:
-        require_paired(table, schedule.checkpoint)
+        checkpoint.require_paired(table)
+    last_begun = checkpoint.last_begun()
+    writer = _writer(rows, schedule).outputMode(output_mode)
+    with _ONE_START_AT_A_TIME, _default_settings(rows.sparkSession, _STREAM_SETTINGS):
+        return writer.foreachBatch(lambda part, number: write_batch(part, Batch(number, number <= last_begun))).start()
+
+
+def follow(
+    spark: SparkSession, start: Callable[[], StreamingQuery], on_batch: Callable[[StreamingQueryProgress], None]
+) -> None:
+    """Start a stream and wait for its end, passing Spark's report of each finished batch to ``on_batch``.
+
+    The reports come from a listener, since a stream's own ``recentProgress`` forgets all but the last hundred.
+    """
+    listener = _Reports()
+    spark.streams.addListener(listener)
+    try:
+        query = start()
+        try:
+            for run_id, progress in iter(listener.received.get, (query.runId, None)):
+                if run_id == query.runId and "addBatch" in progress.durationMs:
+                    on_batch(progress)
+            query.awaitTermination()
+        finally:
+            query.stop()
+    finally:
+        spark.streams.removeListener(listener)
+
+
+class _Reports(StreamingQueryListener):
+    """Queues the run id of any stream with each of its reports, and with None when it ends."""
+
+    def __init__(self):
+        self.received = SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.received.put((str(event.progress.runId), event.progress))
+
+    def onQueryTerminated(self, event) -> None:
+        self.received.put((str(event.runId), None))
+
+
+def _writer(rows: DataFrame, schedule: Schedule) -> DataStreamWriter:
     trigger = {"processingTime": CONTINUOUS_INTERVAL} if schedule.continuous else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
-    with _ONE_START_AT_A_TIME, _default_settings(rows.sparkSession, _STATE_ON_DISK):
-        return writer.foreachBatch(write_batch).trigger(**trigger).start()
-
-
-def require_paired(table: Table, checkpoint: str) -> None:
-    """Refuse a filled table without its checkpoint, and the reverse. Either would lose or repeat events."""
-    files = Files(table.spark, checkpoint)
-    if not table.exists():
-        if files.matching(checkpoint, "commits/[0-9]*"):
-            raise RuntimeError(f"The checkpoint {checkpoint} has progress, but its table {table.name} is missing.")
-    elif not files.matching(checkpoint, "offsets/[0-9]*") and not table.read().isEmpty():
-        raise RuntimeError(f"The table {table.name} has rows, but its checkpoint {checkpoint} is missing.")
+    return rows.writeStream.option("checkpointLocation", schedule.checkpoint).trigger(**trigger)
 
 
 @contextmanager

@@ -19,14 +19,16 @@ from cartilha.silver.indicators import municipality_directory
 from cartilha.silver.student_table import write_students
 from cartilha.silver.students import BEST_RESULT, clean_students, unite_results
 from cartilha.silver.targets import long_targets
-from cartilha.sources.folder import read_table, stream_table
+from cartilha.sources.csv import DECLARED_SCHEMAS
+from cartilha.sources.folder import file_stream_reader, has_table, read_table, stream_table
 from cartilha.sources.lake import Lake
-from cartilha.sources.landing import RECEIVED_EVENT_SCHEMA, Landing, parse_events
+from cartilha.sources.landing import CORRECTION_SCHEMA, RECEIVED_EVENT_SCHEMA, Landing, parse_events
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Table
 from cartilha.streaming.runner import Schedule
 
 _LANDED_FILES = "landing_eventos"
+_REGISTER = "diretorio_municipio"
 
 
 class Workspace(ABC):
@@ -35,6 +37,11 @@ class Workspace(ABC):
     lake: Lake
     cutoff: float = LITERACY_CUTOFF
     continuous: bool = False
+    lands_bundled: bool = True
+
+    @abstractmethod
+    def has(self, name: str) -> bool:
+        """Whether there is a source table of that name."""
 
     @abstractmethod
     def loaded(self, name: str) -> DataFrame:
@@ -56,45 +63,68 @@ class Workspace(ABC):
     def events(self, streaming: bool) -> DataFrame:
         """The measurement events that the streaming jobs follow."""
 
+    @abstractmethod
+    def corrections(self) -> DataFrame:
+        """The stream of corrected versions of landed files."""
+
     def raw(self, name: str) -> DataFrame:
         """A source table as its publisher gave it."""
         return self.loaded(name).drop(*LINEAGE_COLUMNS)
 
+    def is_outdated(self, table: Table, *sources: str) -> bool:
+        """Whether a table is missing, or one of the Bronze tables that it is made from has been loaded anew since."""
+        return not table.exists() or any(table.is_older_than(self.lake.bronze[name]) for name in sources)
+
+    def event_sources(self) -> list[str]:
+        """The events, as a name for :meth:`loaded`, if the stored students were built with them."""
+        return [EARLIER_EVENTS] if self.lake.silver["alunos"].properties().get("with_events") else []
+
     def student_table(self) -> Table:
-        """The table of the Silver students, written from the history first if it is missing."""
+        """The table of the Silver students. If it is missing or outdated, it is built first, the way it last was."""
         table = self.lake.silver["alunos"]
-        if not table.exists():
-            write_students(unite_results(self.loaded("alunos")), table)
+        if self.is_outdated(table, "alunos"):
+            events = [self.loaded(name) for name in self.event_sources()]
+            write_students(unite_results(self.loaded("alunos"), *events), table, self.cutoff, bool(events))
         return table
 
     def indicator_table(self) -> Table:
-        """The table of the Gold indicator, written from the stored students first if it is missing."""
-        table = self.lake.gold[INDICATOR]
-        if not table.exists():
-            write_indicator(self.student_table().read(), self.directory(), table)
+        """The table of the Gold indicator, written from the stored students first if it is missing or outdated."""
+        students, table = self.student_table(), self.lake.gold[INDICATOR]
+        if not table.exists() or table.is_older_than(students):
+            write_indicator(students.read(), self.directory(optional=True), table)
         return table
 
-    def directory(self) -> DataFrame:
-        """The register of municipalities."""
-        return municipality_directory(self.raw("diretorio_municipio"))
+    def directory(self, optional: bool = False) -> DataFrame:
+        """The register of municipalities. For a job to which it is ``optional``, a missing one is empty."""
+        if optional and not self.has(_REGISTER):
+            return municipality_directory(small_frame(self.lake.spark, [], DECLARED_SCHEMAS[_REGISTER]))
+        return municipality_directory(self.raw(_REGISTER))
 
     def schedule(self, stream_name: str) -> Schedule:
         return Schedule(self.lake.checkpoint(stream_name), self.continuous)
 
 
 class LakeWorkspace(Workspace):
-    """The stored tables of a lake. Streams follow its ``landing`` folder, and run on if ``continuous``."""
+    """The stored tables of a lake. Streams follow its ``landing`` folder, and run on if ``continuous``.
 
-    def __init__(self, lake: Lake, landing: Landing | None = None, continuous: bool = False):
+    Corrected files arrive in the folder ``corrections``, bundled as Parquet files with an ``id_correcao`` each.
+    """
+
+    def __init__(
+        self, lake: Lake, landing: Landing | None = None, continuous: bool = False, corrections: str | None = None
+    ):
         self.lake = lake
         self.continuous = continuous
-        self._landing = landing
+        self.lands_bundled = bool(landing and landing.bundled)
+        self._landing, self._corrections = landing, corrections
 
-    @cached_property
+    @property
     def cutoff(self) -> float:
         """The cutoff that the Silver students were flagged with, so that all reports agree with them."""
-        students = self.lake.silver["alunos"]
-        return students.layout().properties["cutoff"] if students.exists() else LITERACY_CUTOFF
+        return self.lake.silver["alunos"].properties().get("cutoff", LITERACY_CUTOFF)
+
+    def has(self, name: str) -> bool:
+        return self.lake.bronze[name].exists()
 
     def loaded(self, name: str) -> DataFrame:
         bronze = self.lake.bronze
@@ -118,6 +148,11 @@ class LakeWorkspace(Workspace):
     def events(self, streaming: bool) -> DataFrame:
         return parse_events(self.landed_files(streaming)).select(RECEIVED_EVENT_SCHEMA.names)
 
+    def corrections(self) -> DataFrame:
+        if self._corrections is None:
+            raise ValueError("This query reads corrected files, but no folder of corrections was given.")
+        return file_stream_reader(self.lake.spark).schema(CORRECTION_SCHEMA).parquet(self._corrections)
+
 
 class FolderWorkspace(Workspace):
     """A folder of source tables, with the events in ``alunos_streaming`` and the files in ``landing_eventos``."""
@@ -131,6 +166,9 @@ class FolderWorkspace(Workspace):
     def lake(self) -> Lake:
         return Lake.scratch(self._spark)
 
+    def has(self, name: str) -> bool:
+        return has_table(self._spark, self.folder, name)
+
     def loaded(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self._spark, self.folder, name)
@@ -150,6 +188,9 @@ class FolderWorkspace(Workspace):
     def events(self, streaming: bool) -> DataFrame:
         return stream_table(self._spark, self.folder, EARLIER_EVENTS) if streaming else self.raw(EARLIER_EVENTS)
 
+    def corrections(self) -> DataFrame:
+        return stream_table(self._spark, self.folder, "landing_correcoes")
+
 
 type Data = str | Lake | Workspace
 

@@ -135,3 +135,12 @@ def write_hostile_tables(folder, seed=0):
         nome=(_TEXT, iter(["First", "Second", None]).__next__),
         regiao=(_TEXT, one_of(["North", "South"])),
     )
+    write(
+        "landing_correcoes",
+        900,
+        repeat=False,
+        id_correcao=(_WHOLE, iter(generator.sample(range(900), 900)).__next__),
+        arquivo=(_TEXT, mostly(lambda: f"file_{generator.randrange(200)}.json", [None, "FILE_1.JSON", "unknown"])),
+        recebido_em=(arrival[0], one_of([instant() + timedelta(days=56) for _ in range(4)])),
+        conteudo=(_TEXT, mostly(file_text, NO_OBJECTS)),
+    )

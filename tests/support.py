@@ -116,8 +116,8 @@ def largest_task_share(frame):
 
 
 def files_of(table, condition="true"):
-    """The files that hold the table's rows that meet the condition."""
-    return rows(table.read().where(condition).select("_metadata.file_path").distinct())
+    """The files of the table's last write that hold rows which meet the condition."""
+    return rows(table.read_stored().where(condition).select("_metadata.file_path").distinct())
 
 
 def reopened(lake):
@@ -136,6 +136,14 @@ def side_by_side(request, compute):
     return lambda **parameters: outcomes[frozenset(parameters.items())].result()
 
 
+def forget_last_commit(checkpoint):
+    """Leave a test's checkpoint as a stop would that came after a batch was stored and before it was recorded."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdecimal())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def stop(*_):
     """Stands in for a step at which a job dies."""
     raise RuntimeError("planned stop")

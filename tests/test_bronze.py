@@ -88,4 +88,16 @@ def test_compaction_does_not_undo_partitions_that_other_jobs_rely_on(scattered):
     with pytest.raises(ValueError, match="rely on its partitions"):
         compact(scattered, "ano")
     compact(scattered)
-    assert scattered.layout().partition_by == ["rede"]
+    assert scattered.definition().partition_by == ["rede"]
+
+
+def test_a_later_compaction_rewrites_only_the_years_that_have_small_files_again(scattered):
+    compact(scattered)
+    compacted, other_years = files_of(scattered), files_of(scattered, "NOT ano <=> 2026")
+    compact(scattered)
+    assert files_of(scattered) == compacted
+    scattered.replace_partitions(scattered.read().repartition(5), ["2026"])
+    assert len(files_of(scattered, "ano = 2026")) == 5
+    compact(scattered)
+    assert len(files_of(scattered, "ano = 2026")) == 1 and files_of(scattered, "NOT ano <=> 2026") == other_years
+    assert scattered.read().count() == 240

@@ -61,6 +61,8 @@ def test_a_whole_run_takes_landed_files_and_its_cutoff_through_to_gold(small_fol
     assert rows(output_of(tmp_path, "superseded", "--lake", lake), "table_name") == [("eventos",)]
     (landing / "third.json").write_text(event_text())
     cartilha("events", "--lake", lake, "--landing", landing)
+    assert rows(output_of(tmp_path, "triggers", "--lake", lake), "batches", "total_rows") == [(1, 3)]
+    assert output_of(tmp_path, "archive", "--lake", lake, "--landing", landing, "--older-than-days", 0).num_rows == 3
     assert sum(output_of(tmp_path, "job", "monitoring.volume_alerts", "--lake", lake)["received"].to_pylist()) == 3
     live = output_of(tmp_path, "job", "streaming.hourly_activity", "--lake", lake, "--landing", landing)
     assert rows(live, "event_count", "literate") == [(3, 2)]
@@ -76,6 +78,19 @@ def test_a_csv_download_of_the_same_sources_changes_no_row(spark, hostile_folder
         assert output_of(tmp_path, "changes", table, "--lake", lake).num_rows == 0
 
 
+def test_managed_tables_replace_their_namesakes_and_leave_other_tables_alone(spark, hostile_folder, tmp_path):
+    spark.sql("CREATE SCHEMA theirs")
+    for name in ("uf", "other"):
+        spark.range(3).write.saveAsTable(f"theirs.{name}", "json")
+    options = "--sources", hostile_folder, "--bronze", "spark_catalog.theirs", "--silver", "clean"
+    report = output_of(tmp_path, "managed", *options, "--table-format", "orc")
+    described = {(layer, name): facts for layer, name, *facts in rows(report)}
+    assert len(described) == 8 + 1 + 4 and described["bronze", "other"] == ["json", True, 3]
+    assert described["bronze", "uf"] == ["orc", True, duck(hostile_folder, "FROM uf").num_rows]
+    expected = duck(hostile_folder, statement("silver", "students"))
+    assert_same_rows(spark.table("clean.alunos").select(expected.column_names), expected)
+
+
 def test_a_job_takes_parameters_and_runs_straight_on_the_sources(small_folder, capsys):
     cartilha("job", "bronze.first_municipality_codes", "--sources", small_folder, "--set", "how_many=3")
     assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 1 + 3

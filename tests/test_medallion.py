@@ -2,9 +2,11 @@ import pytest
 
 from cartilha.gold.build import EVOLUTION, INDICATOR, TARGET_COMPARISON
 from cartilha.plans import medallion
-from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, RUN_LOG, run_medallion
-from cartilha.plans.run_log import RunLog, run_history
-from cartilha.sources.folder import stream_table
+from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS, run_medallion
+from cartilha.plans.reload import reload_students
+from cartilha.plans.run_log import RUN_LOG, RunLog, run_history
+from cartilha.silver.build import REJECTS
+from cartilha.sources.folder import read_table, stream_table
 from tests.support import assert_same_rows, duck, reopened, rows, stop
 
 
@@ -37,3 +39,14 @@ def test_the_history_shows_a_shrunken_load_across_a_failed_run(lake):
     RunLog(table, "third").stages(bronze=lambda: {"alunos": 50})
     history = run_history(table.read()).select("run_id", "change_pct", "error").collect()
     assert history == [("third", -75.0, None), ("second", None, "RuntimeError: planned stop"), ("first", None, None)]
+
+
+def test_a_new_download_replaces_the_old_and_the_events_stay(spark, lake, hostile_folder):
+    results, register = (read_table(spark, hostile_folder, name) for name in ("alunos", "diretorio_municipio"))
+    events = stream_table(spark, hostile_folder, "alunos_streaming")
+    for download in (results.withColumn("ano", results.ano - 1), results):
+        reload_students(lake, download, events, register)
+    expected = duck(hostile_folder, "FROM ${silver.students_with_stream}")
+    assert_same_rows(lake.silver["alunos"].read().select(expected.column_names), expected)
+    raw_rows = sum(duck(hostile_folder, f"FROM {name}").num_rows for name in ("alunos", "alunos_streaming"))
+    assert lake.silver[REJECTS].read().count() == raw_rows - expected.num_rows

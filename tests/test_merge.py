@@ -1,34 +1,42 @@
-from operator import add
-
-import pytest
-from pyspark.sql import functions as F
-
-from cartilha.operators.joins import MAX_BROADCAST_BYTES
-from cartilha.operators.merge import DELETE, accumulate, merge_changes
+from cartilha.bronze.compaction import compact
+from cartilha.operators.dedup import Preference
+from cartilha.operators.merge import DELETE, merge_changes
 from cartilha.sources.scratch import small_frame
-from tests.support import assert_same_rows, files_of
+from cartilha.streaming.runner import Batch
+from tests.support import assert_same_rows, files_of, reopened, rows
 
 SCHEMA = "town string, value bigint, ano int"
 KEY = ["town", "ano"]
 
 
-@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_merge_touches_only_the_partitions_with_changes_and_can_be_repeated(spark, lake, limit):
+def test_a_merge_rewrites_no_file_and_can_be_repeated_and_folded_in(spark, lake):
     table = lake.gold["figures"]
     stored = [("A", 1, 2022), ("A", 1, 2023), (None, 1, 2023), ("A", 1, 2024), ("A", 1, None)]
     table.overwrite(small_frame(spark, stored, SCHEMA), ["ano"])
-    untouched = files_of(table, "ano = 2022")
+    all_files, untouched = files_of(table), files_of(table, "ano = 2022")
     changes = [(None, 2, 2023, False), ("A", None, 2024, True), ("B", 3, 2025, False), ("A", 4, None, False)]
+    merged = [("A", 1, 2022), ("A", 1, 2023), (None, 2, 2023), ("B", 3, 2025), ("A", 4, None)]
     for _ in range(2):
-        merge_changes(table, small_frame(spark, changes, f"{SCHEMA}, {DELETE} boolean"), KEY, ["ano"], limit)
-        merged = [("A", 1, 2022), ("A", 1, 2023), (None, 2, 2023), ("B", 3, 2025), ("A", 4, None)]
-        assert_same_rows(table.read(), merged)
-    assert files_of(table, "ano = 2022") == untouched
+        merge_changes(table, small_frame(spark, changes, f"{SCHEMA}, {DELETE} boolean"), KEY)
+        assert_same_rows(spark.table(table.name), merged)
+    assert files_of(table) == all_files
+    assert_same_rows(reopened(lake).gold["figures"].read(), merged)
+    compact(table)
+    assert_same_rows(table.read_stored(), merged)
+    assert table.read_added() is None and files_of(table, "ano = 2022") == untouched
+
+
+def test_with_a_preference_the_best_row_counts_and_not_the_latest(spark, lake):
+    table = lake.gold["figures"]
+    for value in (2, 5, None, 3):
+        merge_changes(table, small_frame(spark, [("A", value, 2026)], SCHEMA), KEY, Preference(highest=["value"]))
+    assert rows(table.read()) == [("A", 5, 2026)]
 
 
-def test_a_batch_that_is_offered_again_is_not_added_twice(spark, lake):
-    table, emptied = lake.gold["totals"], (F.col("value") == 0).alias(DELETE)
-    first, second = [("A", 5, 2026), (None, 2, 2026), ("B", 1, 2026)], [(None, 3, 2026), ("B", -1, 2026)]
-    for batch_id, increments in [(0, first), (0, first), (1, second[:1]), (1, second[:1]), (2, second[1:])]:
-        accumulate(table, small_frame(spark, increments, SCHEMA), batch_id, KEY, ["ano"], {"value": add}, [emptied])
-    assert_same_rows(table.read().select("town", "value"), [("A", 5), (None, 5)])
+def test_a_batch_that_was_stored_in_part_is_completed_and_not_stored_twice(spark, lake):
+    table, line = lake.gold["lines"], ("A", 1, None)
+    Batch(0, is_repeat=False).append(table, small_frame(spark, [line], SCHEMA))
+    Batch(1, is_repeat=False).append(table, small_frame(spark, [line], SCHEMA))
+    for _ in range(2):
+        Batch(1, is_repeat=True).append(table, small_frame(spark, [line] * 3, SCHEMA))
+    assert rows(table.read()) == [(*line, 0), *[(*line, 1)] * 3]

@@ -1,3 +1,4 @@
+import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -5,10 +6,12 @@ import pytest
 
 from cartilha.monitoring import queries
 from cartilha.monitoring.arrivals import score_drift, volume_alerts
-from cartilha.monitoring.costs import storage_costs, superseded_folders
+from cartilha.monitoring.costs import shared_seconds, storage_costs, superseded_folders
 from cartilha.silver.indicators import municipality_directory
 from cartilha.silver.students import unite_results
-from tests.support import duck, event, register, result, rows, source
+from cartilha.sources.scratch import small_frame
+from cartilha.workspace import FolderWorkspace
+from tests.support import assert_same_rows, duck, event, register, result, rows, source
 
 
 def test_an_outage_and_a_burst_stand_out_against_earlier_weeks(spark):
@@ -34,7 +37,7 @@ def test_costs_agree_with_the_files_on_disk(spark, lake):
     def bytes_on_disk(folder):
         return sum(path.stat().st_size for path in Path(lake.root, folder).rglob("part-*.parquet"))
 
-    lake.bronze["scattered"].append_batch(spark.range(0, 400, 1, 40), 0)
+    lake.bronze["scattered"].append(spark.range(0, 400, 1, 40))
     lake.silver["finely_written"].overwrite(spark.range(0, 400, 1, 40))
     lake.ops["log"].append(spark.range(1))
     for _ in range(4):
@@ -46,13 +49,18 @@ def test_costs_agree_with_the_files_on_disk(spark, lake):
     assert report["finely_written"].advice == "write fewer files"
     assert (rewritten.file_count, rewritten.advice) == (2, "expire earlier versions")
     assert rewritten.bytes + rewritten.superseded_bytes == bytes_on_disk("gold")
-    assert all(0 <= line.age_hours < 1 and (line.run_cost > 0) == (line.layer != "ops") for line in report.values())
+    assert all(0 <= line.age_hours < 1 for line in report.values())
+    assert {line.layer for line in report.values() if line.run_cost == 0} == {"bronze", "ops"}
     expirable = {folder for (folder,) in rows(superseded_folders(lake), "folder")}
     assert len(expirable) == 6 and expirable.isdisjoint(lake.gold["rewritten"].current_folders())
 
 
 def test_the_report_on_a_source_folder_covers_the_lake_built_from_it(spark, hostile_folder):
-    report = rows(queries.storage_costs(spark, hostile_folder), "layer", "table_name", "row_count")
+    work = FolderWorkspace(spark, hostile_folder)
+    costs = queries.storage_costs(spark, work).toArrow()
+    logged = dict(rows(work.lake.ops["run_log"].read(), "stage", "seconds"))
+    assert ("bronze", None, pytest.approx(logged["bronze"])) in rows(costs, "layer", "table_name", "write_seconds")
+    report = rows(costs, "layer", "table_name", "row_count")
     for layer, table, rows_of in [
         ("bronze", "alunos_streaming", "alunos_streaming"),
         ("silver", "alunos", "${silver.students_with_stream}"),
@@ -64,3 +72,25 @@ def test_the_report_on_a_source_folder_covers_the_lake_built_from_it(spark, host
 def test_a_lake_without_tables_has_no_cost_report(lake):
     with pytest.raises(LookupError, match="no tables"):
         storage_costs(lake)
+
+
+def test_writes_that_overlap_share_their_layers_time(spark):
+    def write(layer, table, *seconds):
+        return layer, table, *(datetime(2026, 1, 1, 0, 0, second, tzinfo=UTC) for second in seconds)
+
+    spans = [("a", 0, 6), ("b", 2, 4), ("c", 10, 12)]
+    writes = [write(layer, *span) for layer in ("logged", "unlogged") for span in spans]
+    shared = shared_seconds(
+        small_frame(spark, writes, "layer string, table_name string, began timestamp, ended timestamp"),
+        small_frame(spark, [("logged", 20.0)], "layer string, seconds double"),
+    )
+    expected = {"logged": [12.0, 4.0, 4.0], "unlogged": [4.8, 1.6, 1.6]}
+    assert_same_rows(shared, [(layer, *each) for layer in expected for each in zip("abc", expected[layer])])
+
+
+def test_the_stability_index_of_two_swapped_bands(spark):
+    history = source(spark, "alunos", [result("s", score, year=2026) for score in [700] * 4 + [800]])
+    events = source(spark, "alunos_streaming", [event("s", score) for score in [700.0] + [800.0] * 4])
+    drift = score_drift(unite_results(history, events), municipality_directory(register(spark, A="AA")))
+    # With half a result added, the shares are 3/4 and 1/4 against 1/4 and 3/4: twice (1/2) * ln 3.
+    assert_same_rows(drift.select("stability_index"), [(math.log(3),)])

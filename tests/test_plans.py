@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartilha.gold.indicator import municipality_indicator
+from cartilha.gold.scores import score_percentiles, student_percentile_ranks
 from cartilha.gold.targets import target_vs_actual
 from cartilha.silver.students import clean_students, rejected_results
 from cartilha.sources.scratch import small_frame
+from cartilha.sources.tables import has_value
 from cartilha.workspace import FolderWorkspace
 from tests.support import executed_plan, largest_task_share
 
@@ -58,5 +61,20 @@ def test_the_copies_of_one_student_are_rejected_by_many_tasks(spark):
 def test_reading_some_partitions_opens_no_others(spark, lake):
     table = lake.silver["figures"]
     table.overwrite(small_frame(spark, [(1, 2024), (2, 2025), (3, None)], "value int, ano int"), ["ano"])
-    plan = executed_plan(table.read_partitions([{"ano": "2025"}, {"ano": None}]))
+    plan = executed_plan(table.read().where(has_value("ano", ["2025", None])))
     assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
+
+
+@pytest.mark.parametrize("report", [score_percentiles, student_percentile_ranks])
+def test_percentiles_shuffle_the_students_only_to_clean_them(work, monkeypatch, report):
+    stored, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *arguments, **options):
+        stored.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    final = executed_plan(report(work.students()))
+    of_students = [shuffle for plan in [*stored, final] if "id_aluno" in plan for shuffle in shuffles(plan)]
+    assert [keys for keys, feeder in of_students if "partial_count" not in feeder] == ["id_aluno, ano"]
+    assert all("count" in plan for plan in stored if "rangepartitioning" in plan)

@@ -3,11 +3,17 @@
 import math
 
 from cartilha.gold.tallies import municipal_years
+from cartilha.quality import queries
+from cartilha.quality.gate import gated_refresh
 from cartilha.quality.profiles import FOREIGN_KEYS, code_repairs, content_profile, duplicate_keys, null_profile
-from cartilha.quality.students import cutoff_bunching, layer_consistency, school_outliers
+from cartilha.quality.publications import state_published_vs_computed, target_coherence
+from cartilha.quality.students import cutoff_bunching, layer_consistency, orphan_students, school_outliers
+from cartilha.silver.indicators import municipality_directory
+from cartilha.silver.queries import students_with_stream
 from cartilha.silver.students import clean_students
+from cartilha.silver.targets import long_targets
 from cartilha.sources.scratch import small_frame
-from tests.support import register, result, rows, source, students_scoring
+from tests.support import assert_same_rows, event, register, result, rows, source, students_scoring
 
 
 def test_layers_that_lost_or_gained_rows_are_inconsistent(spark):
@@ -52,3 +58,55 @@ def test_rounded_up_marks_are_suspicious_but_a_steep_honest_slope_is_not(spark):
     rounded_up = [743 if 738 <= score < 743 else score for score in range(723, 763)] * 5
     students = students_scoring(spark, {("honest", 2025): honest, ("lenient", 2025): rounded_up})
     assert rows(cutoff_bunching(students), "id_municipio", "suspicious") == [("honest", False), ("lenient", True)]
+
+
+def test_bunching_reports_even_the_smallest_municipality(spark):
+    students = students_scoring(spark, {("one near", 2025): [743], ("none near", 2025): [500, 900]})
+    found = rows(cutoff_bunching(students), "id_municipio", "just_above", "z_score", "suspicious")
+    assert found == [("none near", 0, None, None), ("one near", 1, 1.0, False)]
+
+
+def test_events_that_all_lost_are_still_reconciled(spark, lake):
+    lake.bronze["alunos"].overwrite(source(spark, "alunos", [result("s", 800, year=2026)]))
+    lake.bronze["alunos_streaming"].overwrite(source(spark, "alunos_streaming", [event("s", 700.0), event("s", None)]))
+    students_with_stream(spark, lake)
+    found = rows(queries.layer_consistency(spark, lake), "bronze_rows", "no_score", "duplicates", "consistent")
+    assert found == [(3, 1, 1, True)]
+
+
+def test_an_orphan_is_placed_with_most_of_its_schoolmates(spark):
+    places = [("A", 1), ("A", 1), ("B", 1), ("unknown", 1), (None, 2)]
+    results = [result(f"s{n}", 750, town=town, school=school) for n, (town, school) in enumerate(places)]
+    found = orphan_students(clean_students(source(spark, "alunos", results)), register(spark, A="AA", B="AA"))
+    assert rows(found, "id_aluno", "likely_municipality", "schoolmates") == [("s3", "A", 2), ("s4", None, None)]
+
+
+def test_state_figures_pool_the_students_of_their_municipalities(spark):
+    students = students_scoring(spark, {("A", 2025): [800, 800, 700], ("B", 2025): [800]})
+    directory = municipality_directory(register(spark, A="AA", B="AA"))
+    published = source(spark, "uf", [("AA", 2025, "municipal", 2, 82.0, None, None)])
+    compared = state_published_vs_computed(students, published, directory)
+    assert rows(compared, "students", "computed_rate", "published_rate") == [(4, 75.0, 82.0)]
+
+    def targets(table, **levels):
+        return source(spark, table, [(place, 2023, "municipal", None, *[level] * 7) for place, level in levels.items()])
+
+    goals = long_targets({"uf": targets("meta_uf", AA=80.0), "municipio": targets("meta_municipio", A=60.0, B=120.0)})
+    # Three students at 60 percent, and one at the highest possible 100.
+    coherence = target_coherence(students, goals, directory).where("ano_meta = 2030")
+    assert_same_rows(coherence.select("municipalities", "implied_target", "gap"), [(2, 70.0, -10.0)])
+
+
+def test_a_download_goes_live_only_where_it_passes_and_a_repeat_changes_nothing(spark, lake):
+    def download(*lines):
+        return source(spark, "municipio", [(town, 2025, rede, 2, rate, 700.0, "AA") for town, rede, rate in lines])
+
+    live, held, verdicts = lake.silver["live"], lake.silver["held"], lake.ops["verdicts"]
+    live.overwrite(download(("A", "municipal", 1.0), ("B", "municipal", 1.0), ("B", "privada", 1.0)))
+    later = download(("A", "municipal", 2.0), ("B", "municipal", 2.0), ("unknown", "municipal", math.nan))
+    for _ in range(2):
+        gated_refresh(live, later.selectExpr("*", "9 AS added"), register(spark, A="AA", B="AA"), held, verdicts)
+        stored = rows(spark.table(live.name), "id_municipio", "taxa_alfabetizacao", "added")
+        assert stored == [("A", 2.0, 9), ("B", 1.0, None), ("B", 1.0, None)]
+    failures = dict(rows(held.read(), "id_municipio", "failed_checks"))
+    assert failures == {"B": ["lost_keys"], "unknown": ["missing_values", "orphans"]}

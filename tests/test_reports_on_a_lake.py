@@ -8,6 +8,7 @@ from cartilha.plans.medallion import MANIFEST_WITH_EARLIER_EVENTS
 from cartilha.silver.build import build_silver
 from cartilha.sources.lake import Lake
 from cartilha.sources.landing import Landing
+from cartilha.sources.manifest import Source
 from cartilha.sql import statement
 from cartilha.workspace import LakeWorkspace
 from tests.support import STATED_JOBS, assert_same_rows, duck, side_by_side
@@ -21,7 +22,8 @@ REPORTS = [name for name in STATED_JOBS if name.startswith(("gold", "quality", "
 def result_of(request, spark, hostile_folder):
     lake = Lake.scratch(spark)
     work = LakeWorkspace(lake, Landing(f"{hostile_folder}/landing_eventos.parquet", bundled=True))
-    ingest(MANIFEST_WITH_EARLIER_EVENTS, hostile_folder, lake.bronze)
+    later_download = Source("avaliacao", "municipio", "municipio_recarga")
+    ingest([*MANIFEST_WITH_EARLIER_EVENTS, later_download], hostile_folder, lake.bronze)
     build_silver(lake.bronze, lake.silver)
     build_gold(lake.silver, lake.gold, work.directory())
     return side_by_side(request, lambda name: STATED_JOBS[name](spark, work).toArrow())

@@ -1,11 +1,13 @@
 import math
+from datetime import UTC, datetime
 
 import pytest
 
 from cartilha.bronze.ingest import LOADED_AT, ORIGIN, ingest
 from cartilha.silver.build import build_silver
+from cartilha.silver.history import student_history, students_as_of
 from cartilha.silver.indicators import clean_municipalities, merge_municipalities
-from cartilha.silver.student_table import SHARD, backfill_year, shard_count, upsert_events, write_students
+from cartilha.silver.student_table import backfill_year, upsert_events, write_students
 from cartilha.silver.students import LITERATE, clean_students, rejected_results, unite_results
 from cartilha.silver.targets import long_targets, targets_in_force
 from cartilha.sources.manifest import DEFAULT_MANIFEST
@@ -90,36 +92,36 @@ def history(spark):
 
 
 @pytest.fixture
-def sharded(lake, history):
+def stored(lake, history):
     table = lake.silver["alunos"]
-    flow = write_students(unite_results(history.union(history)), table, cutoff=700, rows_per_shard=100)
+    flow = write_students(unite_results(history.union(history)), table, cutoff=700)
     assert (*flow, flow.rows_discarded) == (400, 200, 200)
     return table
 
 
-@pytest.mark.parametrize(
-    ("partitions", "wanted", "shards"), [(200, 0, 1), (200, 6.5, 8), (200, 500, 200), (200_000, 100_000, 1000)]
-)
-def test_shards_divide_the_shuffle_partitions_and_stay_few(partitions, wanted, shards):
-    assert shard_count(partitions, wanted) == shards
-
-
-def test_an_upsert_rewrites_only_the_changed_shards_and_equals_a_rebuild(spark, history, sharded):
-    before = set(files_of(sharded))
-    events = source(spark, "alunos_streaming", [event("s1", 710.0), *(event(f"s{n}", 1.0) for n in range(2, 100))])
-    upsert_events(sharded, events)
+def test_an_upsert_writes_no_more_rows_than_it_has_events_and_equals_a_rebuild(spark, history, stored):
+    before = files_of(stored)
+    events = source(spark, "alunos_streaming", [event(f"s{n}", 700.0) for n in range(45, 55)] * 2 + [event("new", 1.0)])
     rebuilt = clean_students(unite_results(history, events), cutoff=700)
-    assert_same_rows(sharded.read().select(rebuilt.columns), rebuilt)
-    [(shard,)] = rows(sharded.read().where("origin = 'stream'"), SHARD)
-    after = set(files_of(sharded))
-    assert after - before == set(files_of(sharded, f"ano = 2026 AND {SHARD} = {shard}"))
-    upsert_events(sharded, events)
-    assert set(files_of(sharded)) == after
+    for written in (11, 22):
+        upsert_events(stored, events)
+        assert_same_rows(spark.table(stored.name).select(rebuilt.columns), rebuilt)
+        assert stored.read_added().count() == written and files_of(stored) == before
 
 
-def test_a_backfill_replaces_its_whole_year_and_no_other(spark, sharded):
-    other_year = files_of(sharded, "ano = 2026")
+def test_a_backfill_replaces_its_whole_year_and_no_other(spark, stored):
+    other_year = files_of(stored, "ano = 2026")
     corrected = source(spark, "alunos", [result("only", 701, year=2025), result("ignored", 900, year=2026)])
-    backfill_year(sharded, unite_results(corrected), 2025)
-    assert rows(sharded.read().where("ano = 2025"), "id_aluno", LITERATE) == [("only", True)]
-    assert files_of(sharded, "ano = 2026") == other_year
+    backfill_year(stored, unite_results(corrected), 2025)
+    assert rows(stored.read().where("ano = 2025"), "id_aluno", LITERATE) == [("only", True)]
+    assert files_of(stored, "ano = 2026") == other_year
+
+
+def test_the_history_opens_a_version_only_for_a_better_result(spark):
+    first, second, third = (datetime(2026, 10, day, tzinfo=UTC) for day in (1, 2, 3))
+    arrivals = [(690.0, first), (720.0, second), (750.0, second), (750.0, third), (760.0, third)]
+    events = source(spark, "alunos_streaming", [event("s", score, received=at) for score, at in arrivals])
+    versions = student_history(source(spark, "alunos", [result("s", 700, year=2026)]), events)
+    days = versions.selectExpr("version", "proficiencia", "day(valid_from)", "day(valid_to)")
+    assert rows(days) == [(1, 700.0, None, 2), (2, 750.0, 2, 3), (3, 760.0, 3, None)]
+    assert [rows(students_as_of(versions, at), LITERATE) for at in (first, second)] == [[(False,)], [(True,)]]

@@ -2,6 +2,7 @@
 
 import json
 import math
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 from cartilha.sources.csv import read_csv, write_csv
 from cartilha.sources.landing import EVENT_FIELDS, Landing, judge_events, parse_events
 from cartilha.sources.manifest import Source, load_manifest
-from cartilha.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, small_frame
+from cartilha.sources.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_folder, small_frame
 from tests.support import EVENT, assert_same_rows, event_text, rows
 
 
@@ -29,6 +30,16 @@ def test_a_csv_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, tex
         read_csv(spark, str(tmp_path), "code string, ano bigint").collect()
 
 
+def test_a_large_csv_file_is_split_unless_its_fields_span_lines(spark, tmp_path):
+    (tmp_path / "plain [1].csv").write_text("code,ano\n" + '"a,""b""",2026\n' * 700_000)
+    (tmp_path / "spanning.csv").write_text('code,ano\n"two\nlines",2025\n')
+    read = read_csv(spark, str(tmp_path), "code string, ano int").selectExpr("*", "spark_partition_id() AS task")
+    tasks = read.groupBy("code", "ano", "task").count().groupBy("code", "ano").agg({"count": "sum", "task": "count"})
+    found = rows(tasks, "code", "ano", "sum(count)", "count(task)")
+    assert [line[:3] for line in found] == [('a,"b"', 2026, 700_000), ("two\nlines", 2025, 1)]
+    assert found[0][3] > 1
+
+
 def test_a_manifest_file_names_formats_paths_and_options(spark, tmp_path):
     small_frame(spark, [("007",)], "code string").write.orc(str(tmp_path / "first.orc"))
     (tmp_path / "export.txt").write_text("code;ano\n007;2026\n")
@@ -66,6 +77,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_released_rows_leave_no_folder(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -88,6 +107,8 @@ def test_a_wrong_field_spoils_nothing_but_itself(spark, tmp_path):
         "huge_year": (event_text(ano=2**31), {"ano": None}),
         "numeric_code": (event_text(id_municipio=600010007.0), {"id_municipio": "600010007.0"}),
         "listed_network": (event_text(rede=[1]), {"rede": "[1]"}),
+        "nested_namesake": (event_text(id_municipio={"id_municipio": 7}), {"id_municipio": '{"id_municipio":7}'}),
+        "braced_text": (event_text(rede="{not json"), {"rede": "{not json"}),
         "cut_off": (event_text()[:-1], dict.fromkeys(EVENT)),
         "two_objects": (event_text() * 2, dict.fromkeys(EVENT)),
     }

@@ -2,16 +2,20 @@
 
 import os
 import time
+from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from cartilha.bronze.compaction import compact
-from cartilha.sources.landing import Landing
+from cartilha.bronze.ingest import SCHEMA_VERSION
+from cartilha.sources.files import Files
+from cartilha.sources.landing import EVENT_SCHEMA, Landing
 from cartilha.streaming import runner
-from cartilha.streaming.ingest import IngestReport, ingest_events, ingest_landing
-from cartilha.streaming.runner import Schedule
-from tests.support import event_text, files_of, reopened, rows, stop
+from cartilha.streaming.archive import archive_landed
+from cartilha.streaming.ingest import IngestReport, declared_schemas, ingest_landing, trigger_overhead
+from cartilha.streaming.runner import Batch, Schedule, follow, start_appending
+from tests.support import event_text, files_of, forget_last_commit, reopened, rows, stop
 
 
 @pytest.fixture
@@ -39,7 +43,6 @@ def test_each_run_takes_only_what_is_new(tmp_path, checkpoint, table):
         return report.rows_processed, report.total_rows, report.batches
 
     assert ingest_landing(str(tmp_path), checkpoint, table) == IngestReport()
-    assert not table.exists()
     land(tmp_path, "a", "b")
     (tmp_path / "blank").write_text(" ")
     (tmp_path / "broken").write_text('{"id_aluno": ')
@@ -47,19 +50,19 @@ def test_each_run_takes_only_what_is_new(tmp_path, checkpoint, table):
     land(tmp_path, "dated_last_year")
     os.utime(tmp_path / "dated_last_year", (time.time() - 365 * 86400,) * 2)
     assert run() == (1, 4, 1)
-    files = files_of(table)
+    files = set(table.read().inputFiles())
     assert run() == (0, 4, 0)
-    assert files_of(table) == files
+    assert set(table.read().inputFiles()) == files
     assert stored_names(table) == ["a", "b", "broken", "dated_last_year"]
 
 
-def test_a_batch_stored_but_not_recorded_is_not_stored_again_by_a_later_session(spark, tmp_path, lake, checkpoint):
-    land(tmp_path, "a", "b", "c")
-    landing = Landing(str(tmp_path), max_files_per_batch=2)
-    with pytest.raises(StreamingQueryException, match="planned"):
-        ingest_events(landing.stream(spark), lake.bronze["eventos"], Schedule(checkpoint), after_batch=stop)
+def test_a_batch_stored_but_not_recorded_is_not_stored_again_by_a_later_session(tmp_path, lake, checkpoint):
+    land(tmp_path, "a", "b")
+    ingest_landing(str(tmp_path), checkpoint, lake.bronze["eventos"])
+    forget_last_commit(checkpoint)
+    land(tmp_path, "c")
     table = reopened(lake).bronze["eventos"]
-    assert ingest_landing(landing, checkpoint, table).rows_processed == 1
+    assert ingest_landing(str(tmp_path), checkpoint, table).rows_processed == 1
     assert stored_names(table) == ["a", "b", "c"]
 
 
@@ -75,25 +78,106 @@ def test_table_and_checkpoint_must_belong_together(tmp_path, lake, checkpoint, t
 def test_an_interrupted_ingest_goes_on_after_compaction(spark, tmp_path, checkpoint, table):
     land(tmp_path, "a", "b", "c")
     ingest_landing(Landing(str(tmp_path), max_files_per_batch=1), checkpoint, table)
-    land(tmp_path, "interrupted")
-    with pytest.raises(StreamingQueryException, match="planned"):
-        ingest_events(Landing(str(tmp_path)).stream(spark), table, Schedule(checkpoint), after_batch=stop)
+    forget_last_commit(checkpoint)
     compact(table)
-    assert len(files_of(table, "arquivo != 'interrupted'")) == 1
+    assert len(files_of(table)) == 1
     land(tmp_path, "later")
     ingest_landing(str(tmp_path), checkpoint, table)
-    assert stored_names(table) == ["a", "b", "c", "interrupted", "later"]
+    assert rows(spark.table(table.name), "arquivo") == [("a",), ("b",), ("c",), ("later",)]
 
 
 def test_the_continuous_mode_takes_files_that_land_while_it_runs(spark, tmp_path, checkpoint, table, monkeypatch):
-    def land_another_then_stop(batch):
-        if batch.batch_id:
+    def land_another_then_stop(progress):
+        if progress.batchId:
             stop()
         land(tmp_path, "later")
 
     monkeypatch.setattr(runner, "CONTINUOUS_INTERVAL", "100 milliseconds")
     land(tmp_path, "first")
     files, schedule = Landing(str(tmp_path)).stream(spark), Schedule(checkpoint, continuous=True)
-    with pytest.raises(StreamingQueryException, match="planned"):
-        ingest_events(files, table, schedule, after_batch=land_another_then_stop)
+    with pytest.raises(RuntimeError, match="planned"):
+        follow(spark, lambda: start_appending(files, table, schedule), land_another_then_stop)
     assert stored_names(table) == ["first", "later"]
+
+
+def test_fifty_batches_need_no_more_catalog_work_than_two(spark, tmp_path, lake, monkeypatch):
+    calls = []
+
+    def counted(function):
+        return lambda *arguments: calls.append(function) or function(*arguments)
+
+    def work_of(action):
+        calls.clear()
+        action()
+        return len(calls)
+
+    def ingest(batches):
+        folder, name = tmp_path / str(batches), f"in_{batches}_batches"
+        folder.mkdir()
+        land(folder, *map(str, range(batches)))
+        files = Landing(str(folder), max_files_per_batch=1).stream(spark)
+        start_appending(files, lake.bronze[name], Schedule(lake.checkpoint(name))).awaitTermination()
+        assert lake.bronze[name].read().count() == batches
+
+    lake.bronze.create()
+    monkeypatch.setattr(spark, "sql", counted(spark.sql))
+    monkeypatch.setattr(Files, "matching", counted(Files.matching))
+    assert work_of(lambda: ingest(50)) == work_of(lambda: ingest(2))
+    log, line = lake.bronze["log"], spark.range(0, 1, 1, 1)
+    assert len({work_of(lambda: Batch(number, False).append(log, line)) for number in range(12)}) == 2
+
+
+def test_every_batch_is_logged_once_with_its_whole_trigger_time(spark, tmp_path, lake, checkpoint, table):
+    landing, log = Landing(str(tmp_path), max_files_per_batch=1), lake.ops["batches"]
+    land(tmp_path, "never_reported")
+    ingest_landing(landing, checkpoint, table)
+    land(tmp_path, "a", "b", "c", "d")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        report = ingest_landing(landing, checkpoint, table, batch_log=log)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert rows(log.read(), "batch_id", "rows") == [(1, 1), (2, 1), (3, 1), (4, 1), (None, 1)]
+    (run,) = trigger_overhead(log.read()).collect()
+    assert (run.total_rows, run.batches, run.trigger_ms) == (5, 4, report.duration_ms)
+    assert 0 < run.overhead_ms < run.trigger_ms
+
+
+def test_fields_can_be_added_to_a_running_ingest_but_not_taken_away(spark, tmp_path, lake, checkpoint, table):
+    wider = StructType([*EVENT_SCHEMA, *StructType.fromDDL("device struct<model: string, offline: boolean>")])
+    devices = {"old": {"model": "x"}, "new": {"model": 7.0, "offline": "yes"}, "newer": "no object"}
+    for (name, device), schema in zip(devices.items(), [None, wider, None], strict=True):
+        (tmp_path / name).write_text(event_text(device=device))
+        table = reopened(lake).bronze["eventos"]
+        assert ingest_landing(str(tmp_path), checkpoint, table, schema=schema).rows_processed == 1
+    stored = rows(spark.table(table.name), "arquivo", SCHEMA_VERSION, "ano", "device")
+    new_device = {"model": "7.0", "offline": None}
+    assert stored == [("new", 2, 2026, new_device), ("newer", 2, 2026, None), ("old", 1, 2026, None)]
+    assert declared_schemas(table) == [EVENT_SCHEMA, wider]
+    with pytest.raises(ValueError, match="drops or retypes"):
+        ingest_landing(str(tmp_path), checkpoint, table, schema=EVENT_SCHEMA)
+
+
+def test_only_old_files_that_the_ingest_has_passed_are_archived_and_only_once(tmp_path, lake, checkpoint, table):
+    archive, cutoff = lake.bronze["archive"], datetime.now(UTC) - timedelta(days=1)
+    old = {"sound+1.json": event_text(), "broken": " {\u00e9\n", "zero bytes": ""}
+
+    def land_long_ago(texts):
+        for name, text in texts.items():
+            (tmp_path / name).write_text(text, encoding="utf-8")
+            os.utime(tmp_path / name, (cutoff.timestamp() - 60,) * 2)
+
+    def clean_up(run_id):
+        return {name for (name,) in rows(archive_landed(Landing(str(tmp_path)), checkpoint, archive, cutoff, run_id))}
+
+    land_long_ago(old)
+    land(tmp_path, "recent")
+    assert clean_up("too early") == set()
+    ingest_landing(str(tmp_path), checkpoint, table)
+    land_long_ago({"awaiting": event_text()})
+    assert clean_up("first") == set(old)
+    land_long_ago({"broken": "changed since"})
+    (tmp_path / "sound+1.json").unlink()
+    assert clean_up("repeat") == {"zero bytes"}
+    assert rows(archive.read().drop("recebido_em")) == rows([(*file, "first") for file in old.items()])
+    assert ingest_landing(str(tmp_path), checkpoint, table).rows_processed == 1

@@ -1,14 +1,17 @@
 """What the live tables show between batches, as events land one run after another."""
 
 import uuid
+from datetime import UTC, datetime
 
 import pytest
 
+from cartilha.silver import queries as silver
 from cartilha.silver.targets import clean_targets
-from cartilha.sources.landing import Landing
+from cartilha.sources.landing import CORRECTION_SCHEMA, Landing
+from cartilha.sources.scratch import small_frame
 from cartilha.streaming import queries
 from cartilha.workspace import LakeWorkspace
-from tests.support import event_text, register, rows, source
+from tests.support import event_text, register, result, rows, source
 
 
 @pytest.fixture
@@ -47,12 +50,42 @@ def test_a_late_event_joins_two_sessions_across_exactly_the_pause(after_landing)
     assert rows(after_landing(queries.assessment_sessions, at("2025-10-01T12:30")), "event_count") == [(3,)]
 
 
-def test_a_maximum_delay_expires_old_state_and_ignores_a_runaway_clock(spark, lake, after_landing):
-    first = [at("2025-01-01T12:00"), at("2025-03-01T12:00"), at("2999-01-01T12:00")]
-    second = [at("2025-01-01T12:00"), at("2025-03-01T12:00"), at("2025-03-01T11:50")]
-    for events in (first, second):
-        sessions = after_landing(queries.assessment_sessions, *events, max_delay="30 days")
-    assert rows(sessions, "event_count") == [(1,), (2,)]
-    for operator, time in enumerate(["key.window.start", "key.event_time"]):
-        state = spark.read.load(lake.checkpoint("assessment_sessions"), "statestore", operatorId=operator)
-        assert rows(state.selectExpr(f"month({time})")) == [(3,), (3,)]
+def test_no_event_is_too_late_or_too_early_and_the_stream_holds_no_state(lake, after_landing):
+    after_landing(queries.assessment_sessions, at("2025-01-01T12:00"), at("2025-03-01T12:00"), at("2999-01-01T12:00"))
+    sessions = after_landing(queries.assessment_sessions, at("2025-01-01T12:00"), at("2025-01-01T11:50"))
+    assert rows(sessions.selectExpr("year(first_event)", "event_count")) == [(2025, 1), (2025, 2), (2999, 1)]
+    assert not lake.silver.files.matching(lake.checkpoint("assessment_sessions"), "state")
+
+
+def test_streamed_students_come_back_after_silver_was_rebuilt_without_them(spark, lake, after_landing):
+    lake.bronze["alunos"].overwrite(source(spark, "alunos", [result("from history", 700)]))
+    after_landing(queries.student_upserts, {"id_aluno": "streamed"})
+    assert rows(silver.students(spark, lake), "id_aluno") == [("from history",)]
+    after_landing(queries.student_upserts)
+    assert rows(spark.table(lake.silver["alunos"].name), "id_aluno") == [("from history",), ("streamed",)]
+
+
+def test_a_file_of_zero_bytes_is_quarantined_once(tmp_path, after_landing):
+    (tmp_path / "nothing at all").touch()
+    after_landing(queries.event_quarantine)
+    statuses = after_landing(queries.event_quarantine, {})
+    assert rows(statuses, "status") == [("accepted",), ("empty",)]
+    assert rows(statuses.where("status = 'empty'"), "arquivo") == [("nothing at all",)]
+
+
+def test_the_earliest_correction_counts_in_whatever_order_files_and_corrections_come(spark, lake, tmp_path_factory):
+    landing, corrections = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("corrections"))
+
+    def after_correction(number, day):
+        correction = number, "cut off", datetime(2026, 12, day, tzinfo=UTC), event_text(proficiencia=number)
+        small_frame(spark, [correction], CORRECTION_SCHEMA).write.parquet(corrections, "append")
+        work = LakeWorkspace(lake, Landing(str(landing)), corrections=corrections)
+        return rows(queries.quarantine_replay(spark, work), "status", "id_correcao", "proficiencia", "copies")
+
+    (landing / "sound").write_text(event_text())
+    sound = ("accepted", None, 750.5, 1)
+    assert after_correction(1, day=5) == [sound]
+    (landing / "cut off").write_text("{")
+    assert after_correction(2, day=6) == [sound, ("replayed", 1, 1.0, 1)]
+    assert after_correction(3, day=4) == [sound, ("replayed", 3, 3.0, 1)]
+    assert rows(lake.silver["eventos_quarantine"].read(), "conteudo") == [("{",)]

@@ -1,3 +1,5 @@
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def test_a_table_can_be_rebuilt_from_itself_and_keeps_its_history(spark, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn("value", F.when(F.col("value") < 2, 9).otherwise(F.raise_error("planned")))
-    for write in (table.overwrite, table.replace_partitions):
+    for write in (table.overwrite, lambda rows: table.replace_partitions(rows, ["2024", "2025"])):
         with pytest.raises(Exception, match="planned"):
             write(failing)
     assert rows(table.read()) == [(1, 2024), (2, 2025)]
@@ -37,15 +39,36 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 def test_a_version_that_never_reached_the_catalog_is_ignored(table, figures, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned"):
-        patch.setattr(catalog, "register", stop)
+        patch.setattr(catalog, "point_view", stop)
         table.overwrite(figures((7, 2030)))
-    table.replace_partitions(figures((3, 2025)))
+    table.replace_partitions(figures((3, 2025)), ["2025"])
     assert rows(table.read()) == [(1, 2024), (3, 2025)]
+    assert len(table.versions()) == 1
+
+
+@pytest.mark.parametrize("change", ["new columns", "two partitions"])
+def test_whichever_catalog_statement_fails_the_name_gives_the_old_rows(spark, table, figures, monkeypatch, change):
+    table.overwrite(table.read(), ["ano"])
+    old, new, run_sql = rows(table.read()), figures((8, 2024), (9, 2025)), spark.sql
+    for failing in count():
+        statements = count()
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", lambda text: stop() if next(statements) == failing else run_sql(text))
+            try:
+                if change == "new columns":
+                    table.overwrite(new.withColumn("extra", F.lit(0)))
+                else:
+                    table.replace_partitions(new, ["2024", "2025"])
+                break
+            except RuntimeError as error:
+                assert "planned" in str(error)
+        assert rows(spark.table(table.name)) == rows(table.read()) == old
+    assert failing >= 4 and rows(spark.table(table.name), "value", "ano") == rows(new)
 
 
 def test_a_session_without_the_catalog_entry_finds_the_table_again(lake, table, figures):
-    table.replace_partitions(figures((3, 2025), (4, None)), even_if_absent=[{"ano": "2024"}])
-    assert_same_rows(reopened(lake).silver["figures"].read(), [(3, 2025), (4, None)])
+    table.replace_partitions(figures((4, None), (5, 2030)), ["2024", None])
+    assert_same_rows(reopened(lake).silver["figures"].read(), [(2, 2025), (4, None)])
 
 
 def test_jobs_that_run_side_by_side_may_both_be_the_first_to_read_a_table(spark, lake, table):
@@ -53,20 +76,14 @@ def test_jobs_that_run_side_by_side_may_both_be_the_first_to_read_a_table(spark,
     assert run_together(spark, [lambda: later["figures"].read().count()] * 8) == [2] * 8
 
 
-def test_repeated_updates_remove_only_their_own_stale_copies(table, figures):
+def test_the_catalog_keeps_only_the_last_two_writes(spark, table, figures):
     for value in range(4):
-        table.replace_partitions(figures((value, 2025)))
-    assert len(table.namespace.files.matching(table.location, "updates/*/*/ano=2025")) == 2
+        table.replace_partitions(figures((value, 2025)), ["2025"])
+    assert spark.sql(f"SHOW TABLES IN {table.namespace.name_of_files}").where("NOT isTemporary").count() == 2
     assert rows(table.read()) == [(1, 2024), (3, 2025)]
     assert rows(table.read_version(0)) == [(1, 2024), (2, 2025)]
 
 
-def test_a_batch_is_appended_once(lake, figures):
-    table = lake.bronze["events"]
-    assert [table.append_batch(figures((batch, 2026)), batch) for batch in (0, 0, 1, 1)] == [True, False, True, False]
-    assert rows(table.read(), "value") == [(0,), (1,)]
-
-
 def test_an_empty_table_keeps_its_columns(lake, figures):
     assert lake.silver["empty"].overwrite(figures(), ["ano"]) == 0
     assert reopened(lake).silver["empty"].read().dtypes == [("value", "int"), ("ano", "int")]
@@ -75,7 +92,7 @@ def test_an_empty_table_keeps_its_columns(lake, figures):
 def test_other_formats_and_awkward_folder_names(spark, tmp_path, figures):
     lake = Lake(spark, str(tmp_path / "d'água e sal"), prefix="awkward_", file_format="orc")
     lake.gold["figures"].overwrite(figures((1, 2024)), ["ano"])
-    lake.gold["figures"].replace_partitions(figures((2, 2024), (3, 2025)))
+    lake.gold["figures"].replace_partitions(figures((2, 2024), (3, 2025)), ["2024", "2025"])
     assert rows(lake.gold["figures"].read()) == rows(reopened(lake).gold["figures"].read()) == [(2, 2024), (3, 2025)]
     assert list(tmp_path.rglob("*.orc"))
 
