@@ -19,6 +19,7 @@ from cartilha.session import on_all_cores
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 8 * 1024**2
+_REMEMBERED_BYTES = 16 * 1024**2
 
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -44,10 +45,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
 
 
 class Encoder:
-    """Encodes a batch of texts. For byte-level BPE, each distinct word of the batch is encoded only once.
+    """Encodes batches of texts. For byte-level BPE it encodes word by word, and remembers a bounded number of words.
 
     That gives the same ids, because such a tokenizer always starts a new token at a space that is followed by a
-    visible character, and looks no further back.
+    visible character, and at a comma or full stop that follows a letter, and looks no further back.
     """
 
     def __init__(self, definition: str):
@@ -61,6 +62,7 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._may_start_word = np.ones(256, bool)
         self._may_start_word[_SPACE_LEADS + [added["content"].encode()[0] for added in settings["added_tokens"]]] = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. None may be null."""
@@ -68,13 +70,27 @@ class Encoder:
             return (np.array(self._ids(text.as_py()), ID_TYPE) for text in texts)
         data, text_edges = _bytes_and_edges(texts)
         is_edge = self._word_starts(data)
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_edge[marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1] = True
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
-        words = pc.dictionary_encode(_strings(data, word_edges))
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(_strings(data, word_edges))
         text_ends = encoded.offsets.to_numpy()[np.searchsorted(word_edges, text_edges[1:-1])]
         return iter(np.split(encoded.values.to_numpy(), text_ends))
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that are not remembered are encoded, each once."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        remembered = len(self._known)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._known, words]))
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(self._known[remembered:])])
+        return self._known_ids.take(numbered.indices[remembered:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in runs, which saves calls, and tell them apart again by the bytes of their tokens."""
         data, edges = _bytes_and_edges(words)
@@ -88,7 +104,8 @@ class Encoder:
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each offset, the end included, whether a space and a visible character follow."""
         starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == ord(" ")) & self._may_start_word[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        starts[spaces] = self._may_start_word[data[spaces + 1]]
         return starts
 
     def _ids(self, text: str) -> list[int]:
@@ -97,15 +114,15 @@ class Encoder:
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added_text = "".join(added["content"] for added in settings["added_tokens"])
     return (
         (splitter.get("type"), model.get("type"), settings["normalizer"]) == ("ByteLevel", "BPE", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(
-            added["content"].isascii() and " " not in added["content"] and not (added["lstrip"] or added["rstrip"])
-            for added in settings["added_tokens"]
-        )
+        and added_text.isascii()
+        and set(" ,.").isdisjoint(added_text)
+        and not any(added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
     )
 
 

@@ -16,7 +16,7 @@ from cartilha.llm.tokens import ID_TYPE, Encoder, tokenize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import executed_plan
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000", "  ", "a", "the", "'s", "é", "語", "🙂", "12", ".", "<", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000.,<aé語🙂", "  ", "the", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
