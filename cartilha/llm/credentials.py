@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartilha.llm.frames import doc_id, whole_text
-from cartilha.session import on_all_cores
 from cartilha.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -95,7 +94,7 @@ def scan_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
             ]
             yield pa.record_batch([batch["doc_id"], parts], arrow_schema)
 
-    scanned = on_all_cores(docs.select(doc_id(), whole_text())).mapInArrow(find, _CANDIDATES)
+    scanned = docs.select(doc_id(), whole_text()).mapInArrow(find, _CANDIDATES)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     parts = _with_links(scanned.select("row", F.inline("parts")), reach)
     span = F.struct("start", "end", "kind", "role", "is_strong", "scope", "is_linked").alias("span")

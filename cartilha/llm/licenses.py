@@ -8,23 +8,23 @@ diagonals are merged into one span. The span is then verified by its edit distan
 Texts are read once and never shuffled; only the votes are.
 """
 
+import json
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cartilha.llm.frames import doc_id, whole_text
 from cartilha.llm.license_templates import TEMPLATES, Template
-from cartilha.session import on_all_cores
-from cartilha.sources.scratch import small_frame
 
 # Runs of digits, lower-case letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The templates are broadcast, so their size is bounded. All well-known licenses in full fit in this.
-MAX_TEMPLATE_WORDS = 1_000_000
+# The templates are broadcast, so their size is bounded. The common licenses in full fit in this.
+MAX_TEMPLATE_WORDS = 200_000
 
 # To be compared by levenshtein, a template is spelled with one character per distinct word, from this one on.
 _FIRST_LETTER = 0x10000
@@ -54,8 +54,8 @@ def scan_licenses(
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give at least one template, each with a word, and at most {MAX_TEMPLATE_WORDS} words.")
     spark = docs.sparkSession
-    grams = small_frame(spark, _grams(wordings, gram_words), "template int, offset int, gram array<string>")
-    described = small_frame(
+    grams = _literal_table(spark, _grams(wordings, gram_words), "template int, offset int, gram array<string>")
+    described = _literal_table(
         spark,
         [(n, t.name, t.label, _spelling(words)) for n, (t, words) in enumerate(zip(templates, wordings, strict=True))],
         "template int, name string, label string, spelling string",
@@ -74,6 +74,12 @@ def scan_licenses(
     return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(good)).alias("spans")).drop("text_hash")
 
 
+def _literal_table(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:
+    struct = StructType.fromDDL(columns)
+    listed = json.dumps([dict(zip(struct.names, record, strict=True)) for record in records])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), ArrayType(struct))))
+
+
 def _grams(wordings: Sequence[list[str]], gram_words: int) -> Iterator[tuple]:
     for number, words in enumerate(wordings):
         for offset in range(max(len(words) - gram_words, 0) + 1):
@@ -92,7 +98,7 @@ def _votes(docs: DataFrame, grams: DataFrame, gram_sizes: Sequence[int]) -> Data
     own_gram = F.slice(words, position + 1, F.col("gram_size"))
     same_gram = (F.xxhash64(own_gram) == F.xxhash64("gram")) & F.arrays_overlap(F.array(own_gram), F.array("gram"))
     return (
-        on_all_cores(docs.select(doc_id(), whole_text()))
+        docs.select(doc_id(), whole_text())
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.regexp_extract_all(lowered, F.lit(WORD), 0))
         .toDF("doc_id", "text_hash", "words")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))))

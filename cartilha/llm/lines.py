@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.frames import MAX_BROADCAST_BYTES, boxed, doc_id, small_side, unboxed, whole_text
 from cartilha.operators.joins import attach
-from cartilha.session import on_all_cores, shuffle_partitions
+from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize, release
 
 _DOCUMENT = ["doc", "text_hash"]
@@ -57,7 +57,7 @@ def drop_repeated_lines(
 def _cleaned(docs: DataFrame, min_words: int, max_broadcast_bytes: int) -> DataFrame:
     """Each boxed row with its ``cleaned`` text. If it loses any, also the ``removed`` of its ``n_lines`` with words."""
     key = [F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("doc"), F.xxhash64(whole_text()).alias("text_hash")]
-    texts = on_all_cores(docs.select(*key, whole_text()))
+    texts = docs.select(*key, whole_text())
     words = F.col("words")
     index = materialize(
         _lines(texts)

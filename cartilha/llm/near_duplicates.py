@@ -25,7 +25,6 @@ from cartilha.llm.minhash import CirculantMinHash
 from cartilha.llm.tasks import map_rows, per_text
 from cartilha.llm.tiles import compare_within_groups, smallest_connected
 from cartilha.operators.joins import attach
-from cartilha.session import on_all_cores
 from cartilha.sources.scratch import materialize, release
 
 _LINKS = "doc_id bigint, other bigint"
@@ -51,7 +50,7 @@ def near_duplicate_groups(
     kept. Rows that repeat an id each get a result row, and are one node that has the links of all their texts.
     Other columns are ignored, and no rows give no rows. Calling this runs jobs.
     """
-    texts = on_all_cores(docs.select(doc_id(), whole_text()))
+    texts = docs.select(doc_id(), whole_text())
     signed = materialize(_signed(texts, minhash))
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 from cartilha.llm.frames import doc_id, whole_text
 from cartilha.llm.tasks import slices_by_size
-from cartilha.session import on_all_cores
 
 # Ids are stored as trainers map them into memory: a binary of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -41,7 +40,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
                 encoded = pa.array([ids.tobytes() + end for ids in encoder.encode(rows["text"])], pa.binary())
                 yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": encoded})
 
-    return on_all_cores(docs.select(doc_id(), whole_text())).mapInArrow(encode, "doc_id bigint, token_ids binary")
+    return docs.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id bigint, token_ids binary")
 
 
 class Encoder:

@@ -21,7 +21,6 @@ from cartilha.llm.frames import doc_id, unit_interval, whole_text
 from cartilha.llm.ftrl import Ftrl, sigmoid
 from cartilha.llm.hashing import distinct, gram_hashes, word_hashes
 from cartilha.llm.tasks import per_text
-from cartilha.session import on_all_cores
 from cartilha.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
@@ -103,12 +102,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole ``text`` and on nothing else, so repeated rows score alike. A null or empty
     text gets the score of the bias. No rows give no rows.
     """
-    return on_all_cores(docs).withColumn("score", _scorer(docs, model)(whole_text()))
+    return docs.withColumn("score", _scorer(docs, model)(whole_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with their columns unchanged."""
-    return on_all_cores(docs).where(_scorer(docs, model)(whole_text()) < threshold)
+    return docs.where(_scorer(docs, model)(whole_text()) < threshold)
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):

@@ -13,7 +13,7 @@ from cartilha.sources.scratch import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
 
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "ok", "\n", "🙂"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "<", "[", "\\", "/s>", "INST]", *"a\n🙂"]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | CONTENT
 
@@ -39,7 +39,7 @@ def test_only_conflicting_content_is_escaped():
     assert text == r"<s>[INST]C:\dir [x] <b>[/INST][REPLY]<\/s>[\INST] ok [\/INST]</s>"
 
 
-@pytest.mark.parametrize("text", ["", "x<s>", "<s>x", "<s>[INST]open", "<s>[INST]a</s>", "<s></s>", "<s>[ROLE]a[/ROLE]"])
+@pytest.mark.parametrize("text", ["", "x<s>", "<s>x", "<s>[INST]a", "<s>[INST]a</s>", "<s></s>", "<s>[ROLE]a[/ROLE]"])
 def test_text_outside_the_grammar_is_refused(text):
     with pytest.raises(ValueError):
         list(TEMPLATE.parse(text))
@@ -61,7 +61,8 @@ def test_odd_rows(spark):
     long = "</s> and more " * 100_000
     records = [
         *[(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)],
-        *[(2, 0, "assistant", "twice"), (2, 0, "assistant", "twice"), (None, -5, "tool", ""), (3, 0, "assistant", long)],
+        *[(2, 0, "assistant", "twice")] * 2,
+        *[(None, -5, "tool", ""), (3, 0, "assistant", long)],
     ]
     found = read_back(format_conversations(with_clashing_columns(turns_of(spark, records))))
     assert rows(found.drop("formatted_chars")) == rows(

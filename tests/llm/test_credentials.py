@@ -33,7 +33,7 @@ def strong_findings(number, text):
 
 def test_strong_findings_equal_those_of_plain_patterns(spark, tmp_path):
     generator = random.Random(1)
-    fragments = ["token", "API_KEY", "to\u212aen", "secret", "=", " : ", '"', "abcd", "🙂", "\n", "AKIA", ACCESS, HEX[:16]]
+    fragments = ["token", "API_KEY", "to\u212aen", "secret", " : ", "abcd", *'="🙂\n', "AKIA", ACCESS, HEX[:16]]
     records = [(n, "".join(generator.choices(fragments, k=30))) for n in range(1500)]
     documents(spark, records).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(secret_scan(spark, str(tmp_path)).drop("spans")) == rows([strong_findings(*row) for row in records])

@@ -57,7 +57,8 @@ def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
         enumerate(
             [
                 *["a b c d e f g", "a b c d e f g h", "1 2 3 4 5 6", "1 2 3 4 5 6 7"],
-                *[None, None, "", " \n\t", "Two\x0bWords", "two  words\r\n", "words two", "É", "é", "x\u00a0y", "x y"],
+                *[None, None, "", " \n\t", "Two\x0bWords", "two  words\r\n", "words two"],
+                *["É", "é", "x\u00a0y", "x y"],
                 *[long, edited(long, range(150_000, 150_500)), long[: len(long) // 2]],
             ]
         )

@@ -1,5 +1,3 @@
-from functools import reduce
-
 import pytest
 
 from cartilha.sources.folder import read_table
@@ -63,4 +61,7 @@ def test_a_run_gives_what_the_stages_give_one_by_one(spark, folder, results):
 
 
 def test_no_documents_pass_through_every_stage(spark, folder):
-    assert reduce(lambda docs, named: materialize(named[1](spark, docs, folder)), STAGES, documents(spark, [])).isEmpty()
+    docs = documents(spark, [])
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.isEmpty()

@@ -67,7 +67,8 @@ def test_odd_rows_are_scored_and_filtered(spark, model):
 
 def test_the_model_depends_on_neither_order_nor_repeats_nor_unusable_labels(spark):
     examples = [*labelled(3, 400), (400, None, 0)]
-    noisy = [*reversed(examples), *examples[:50], (0, examples[0][1], 0), (500, "a", None), (501, "a", 7), (None, "", 1)]
+    unusable = [(0, examples[0][1], 0), (500, "a", None), (501, "a", 7), (None, "", 1)]
+    noisy = [*reversed(examples), *examples[:50], *unusable]
     plain, other = fit(spark, examples, max_examples=300), fit(spark, noisy, max_examples=300)
     assert len(plain.features) and all(np.array_equal(*pair) for pair in zip(plain, other, strict=True))
 
