@@ -5,15 +5,18 @@ is written as Parquet to the cluster's shared folder and read again, so that a l
 the current stage. All stages but the last return the columns of their input.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.llm.lines import drop_repeated_lines
 from cartilha.llm.mixing import mixed_documents
 from cartilha.llm.near_duplicates import drop_near_duplicates
-from cartilha.llm.packing import pack_documents
+from cartilha.llm.packing import assemble_sequences, pack_documents
 from cartilha.llm.queries import tokenizer_file, toxicity_model, with_checksums
 from cartilha.llm.tokens import tokenize
 from cartilha.llm.toxicity import drop_toxic
+from cartilha.session import build_session
 from cartilha.sources.folder import read_table
 from cartilha.sources.scratch import materialize, release
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack documents into training sequences.")
+    parser.add_argument("tables", help="folder of the tables documents and labels")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
