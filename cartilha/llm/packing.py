@@ -99,8 +99,7 @@ def pack_documents(
     in_run = F.col("serial") + F.col("shift") - F.col("first_rank")
     return (
         pieces.join(small_side(shifts, max_broadcast_bytes), ["piece_length", "slice"])
-        # The size of the plan is bounded by the capacity, not by the number of documents.
-        .join(F.broadcast(plan), "piece_length")
+        .join(small_side(plan, max_broadcast_bytes), "piece_length")
         .where((in_run >= 0) & (in_run < F.col("pieces")))
         .select(
             "doc_id",

@@ -35,7 +35,7 @@ _ENTRIES_AT_ONCE = 2**21
 _SCORED = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 # Given the entries by list, query and row, and the queries' rows, which pairs of query and row to score.
-type Selection = Callable[[np.ndarray, pa.Table], np.ndarray]
+Selection = Callable[[np.ndarray, pa.Table], np.ndarray]
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
