@@ -6,12 +6,12 @@ So the files are ordinary external tables, and the name that readers use is a vi
 
 import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-_HOME = "Stored under "
-_LABEL = re.compile(r"/\* definition (\S+) \*/")
+_LABEL = re.compile(r"/\* definition (\S+) of (\S+) \*/")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -51,21 +51,22 @@ def move_table(spark: SparkSession, name: str, folder: str) -> None:
 
 def point_view(spark: SparkSession, name: str, home: str, label: str, query: str) -> None:
     """Create the view or give it another query, in one statement. It then tells its ``home`` and its ``label``."""
-    labelled = f"SELECT /* definition {label} */ * FROM ({query})"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER VIEW {name} AS {labelled}")
-    else:
-        spark.sql(f"CREATE VIEW {name} COMMENT {_literal(_HOME + home)} AS {labelled}")
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT /* definition {label} of {quote(home, '/:')} */ * FROM ({query})")
 
 
 def view_label(spark: SparkSession, name: str, home: str) -> str | None:
     """The label of the view. It is None if the name is free, and empty if others defined it."""
     if not spark.catalog.tableExists(name):
         return None
-    _, _, listed_home = (spark.catalog.getTable(name).description or "").partition(_HOME)
-    if listed_home and listed_home != home:
-        raise RuntimeError(f"{name} belongs to another lake, at {listed_home}; give this one a prefix.")
-    return listed_home and _LABEL.search(spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0])[1]
+    try:
+        found = _LABEL.search(spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0])
+    except AnalysisException:
+        # Spark can show every view, but not every kind of table.
+        return ""
+    if found and unquote(found[2]) != home:
+        raise RuntimeError(f"{name} belongs to another lake, at {unquote(found[2])}; give this one a prefix.")
+    return found[1] if found else ""
 
 
 def partition_values(name: str) -> dict[str, str | None]:

@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from queue import SimpleQueue
+from queue import Empty, SimpleQueue
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +101,8 @@ def follow(
     try:
         query = start()
         try:
-            for run_id, progress in iter(listener.received.get, (query.runId, None)):
-                if run_id == query.runId and "addBatch" in progress.durationMs:
+            for progress in listener.of(query):
+                if "addBatch" in progress.durationMs:
                     on_batch(progress)
             query.awaitTermination()
         finally:
@@ -115,16 +115,30 @@ class _Reports(StreamingQueryListener):
     """Queues the run id of any stream with each of its reports, and with None when it ends."""
 
     def __init__(self):
-        self.received = SimpleQueue()
+        self._received = SimpleQueue()
+
+    def of(self, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+        """The reports of one stream, until it has ended."""
+        while True:
+            try:
+                run_id, progress = self._received.get(timeout=60)
+            except Empty:
+                if query.isActive:
+                    continue
+                return
+            if run_id == query.runId:
+                if progress is None:
+                    return
+                yield progress
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        self.received.put((str(event.progress.runId), event.progress))
+        self._received.put((str(event.progress.runId), event.progress))
 
     def onQueryTerminated(self, event) -> None:
-        self.received.put((str(event.runId), None))
+        self._received.put((str(event.runId), None))
 
 
 def _writer(rows: DataFrame, schedule: Schedule) -> DataStreamWriter:
