@@ -1,4 +1,7 @@
-"""Running Python inside tasks: data moves as Arrow batches, and only a few rows at a time become objects."""
+"""Running Python inside tasks: data moves as Arrow batches, and only a few rows at a time become objects.
+
+Python workers outlive their tasks and share the executor's memory, so what Arrow has freed is handed back at once.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
@@ -30,6 +33,7 @@ def per_text(function: Callable[[str], object], returns: DataType) -> Callable[[
     arrow_type = to_arrow_type(returns)
 
     def run(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
     return F.arrow_udf(run, returns)
@@ -41,6 +45,7 @@ def slices_by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa
     _, firsts = np.unique(ends // size, return_index=True)
     for first, end in pairwise([*firsts, batch.num_rows]):
         yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def as_matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
@@ -54,3 +59,4 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
             yield from zip(*[column.to_pylist() for column in batch.slice(first, _ROWS_AT_ONCE).columns], strict=True)
+        pa.default_memory_pool().release_unused()

@@ -9,6 +9,7 @@ import logging
 import math
 import re
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +76,8 @@ def fit_toxicity(
     every text 0, and a warning is logged.
     """
     sample = F.broadcast(_label_sample(labels, max_examples))
-    examples = materialize(docs.select(doc_id(), whole_text()).join(sample, "doc_id"))
+    labelled = docs.select(doc_id(), whole_text()).join(sample, "doc_id")
+    examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if not count:
         log.warning("No labelled text to learn toxicity from; every text will score 0.")
@@ -127,28 +129,31 @@ def _label_sample(labels: DataFrame, max_examples: int) -> DataFrame:
 
 def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
     """What each feature that has a weight adds to the margin, and the bias as the weight of a null feature."""
-    unique = shard.group_by(["doc_id", "toxic"], use_threads=False).aggregate([("text", "max")]).sort_by("doc_id")
-    texts = [text_features(text.as_py()) for text in unique["text_max"]]
-    labels = unique["toxic"].to_pylist()
-    known = _telling_features(texts, labels)
+    in_order = shard.sort_by("doc_id")
+    known, examples = _screened_examples(in_order["text"], in_order["toxic"].to_pylist())
     values = np.array(list(_GRAMS.values()))[known & (2**_KIND_BITS - 1)]
-    weights, bias = learner.fit(list(zip([_positions(text, known) for text in texts], labels, strict=True)), values)
+    weights, bias = learner.fit(examples, values)
     weights *= values
     used = np.flatnonzero(weights)
     return pa.table({"feature": pa.array([*known[used], None], pa.int64()), "weight": [*weights[used], bias]})
 
 
-def _telling_features(texts: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
-    """The features of several examples that go with one label more than chance explains."""
-    features = np.concatenate(texts)
-    features.sort()
-    repeated = distinct(features[1:][features[1:] == features[:-1]])
-    by_label = np.zeros((2, len(repeated)))
-    for text, label in zip(texts, labels, strict=True):
-        by_label[label, _positions(text, repeated)] += 1
+def _screened_examples(texts: pa.ChunkedArray, labels: Sequence[int]) -> tuple[np.ndarray, list[tuple]]:
+    """The features that get a coordinate, and each example as its coordinates and its label.
+
+    Those are the features of several toxic examples that go with one label more than chance explains.
+    """
+    of_toxic = (text_features(text.as_py()) for text in compress(texts, labels))
+    ordered = np.sort(np.concatenate([np.empty(0, np.int64), *of_toxic]))
+    candidates = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
+    held = [_positions(text_features(text.as_py()), candidates).astype(np.int32) for text in texts]
+    by_label = np.zeros((2, len(candidates)))
+    for positions, label in zip(held, labels, strict=True):
+        by_label[label, positions] += 1
     holders, share = by_label.sum(axis=0), np.mean(labels)
     standard_error = np.sqrt(holders * share * (1 - share))
-    return repeated[np.abs(by_label[1] - holders * share) > _MIN_STANDARD_ERRORS * standard_error]
+    telling = np.flatnonzero(np.abs(by_label[1] - holders * share) > _MIN_STANDARD_ERRORS * standard_error)
+    return candidates[telling], list(zip([_positions(positions, telling) for positions in held], labels, strict=True))
 
 
 def _positions(features: np.ndarray, known: np.ndarray) -> np.ndarray:
