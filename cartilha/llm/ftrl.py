@@ -19,22 +19,27 @@ class Ftrl:
     """The learner's settings. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``.
 
     ``positive_weight`` makes up for a rare positive class. With ``non_negative``, no feature can speak against
-    that class, so that a long harmless text cannot drown out a short harmful passage.
+    that class, so that a long harmless text cannot drown out a short harmful passage. Each time a positive example
+    is seen, the share ``dropout`` of its features is hidden, so that every sign learns to count on its own.
     """
 
     alpha: float = 4.0
     beta: float = 3.0
     l1: float = 4.0
     l2: float = 0.01
-    epochs: int = 4
-    positive_weight: float = 4.0
+    epochs: int = 6
+    positive_weight: float = 1.5
+    dropout: float = 0.5
     non_negative: bool = True
     seed: int = 0
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, int]], values: np.ndarray) -> tuple[np.ndarray, float]:
+    def fit(
+        self, examples: Sequence[tuple[np.ndarray, int]], values: np.ndarray, may_hide: np.ndarray | None = None
+    ) -> tuple[np.ndarray, float]:
         """The weight of each coordinate and the bias, which is not penalised.
 
-        An example is its distinct active coordinates and its label. An active coordinate i has ``values[i]``.
+        An example is its distinct active coordinates and its label. An active coordinate i has ``values[i]``,
+        and is subject to dropout if ``may_hide[i]``.
         """
         pulls, squares = np.zeros(len(values) + 1), np.zeros(len(values) + 1)
         bias, values = len(values), np.append(values, 1.0)
@@ -42,6 +47,9 @@ class Ftrl:
         for _ in range(self.epochs):
             for index in generator.permutation(len(examples)):
                 coordinates, label = examples[index]
+                if label and may_hide is not None:
+                    exposed = generator.permutation(np.flatnonzero(may_hide[coordinates]))
+                    coordinates = np.delete(coordinates, exposed[: int(self.dropout * len(exposed))])
                 active = np.append(coordinates, bias)
                 before = squares[active]
                 weights = self._weights(pulls[active], before)

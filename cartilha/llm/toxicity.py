@@ -131,8 +131,10 @@ def _fit_shard(shard: pa.Table, learner: Ftrl) -> pa.Table:
     """What each feature that has a weight adds to the margin, and the bias as the weight of a null feature."""
     in_order = shard.sort_by("doc_id")
     known, examples = _screened_examples(in_order["text"], in_order["toxic"].to_pylist())
-    values = np.array(list(_GRAMS.values()))[known & (2**_KIND_BITS - 1)]
-    weights, bias = learner.fit(examples, values)
+    kinds = known & (2**_KIND_BITS - 1)
+    values = np.array(list(_GRAMS.values()))[kinds]
+    # Only single words are hidden: without its pair, the harmless words of a toxic phrase would take the blame.
+    weights, bias = learner.fit(examples, values, may_hide=kinds == 0)
     weights *= values
     used = np.flatnonzero(weights)
     return pa.table({"feature": pa.array([*known[used], None], pa.int64()), "weight": [*weights[used], bias]})
