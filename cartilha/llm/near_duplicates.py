@@ -38,7 +38,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     min_percent: int = 75,
     minhash: CirculantMinHash = CirculantMinHash(),
-    block_rows: int = 512,
+    block_rows: int = 192,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.

@@ -1,7 +1,4 @@
-"""Running Python inside tasks: data moves as Arrow batches, and only a few rows at a time become objects.
-
-Python workers outlive their tasks and share the executor's memory, so what Arrow has freed is handed back at once.
-"""
+"""Running Python inside tasks: data moves as Arrow batches, and only a few rows at a time become objects."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
@@ -24,6 +21,7 @@ def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(function(_rows_of(batches)), _ROWS_AT_ONCE):
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], arrow_schema)
+        _hand_back_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -33,7 +31,7 @@ def per_text(function: Callable[[str], object], returns: DataType) -> Callable[[
     arrow_type = to_arrow_type(returns)
 
     def run(texts: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()
+        _hand_back_memory()
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
     return F.arrow_udf(run, returns)
@@ -45,7 +43,7 @@ def slices_by_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa
     _, firsts = np.unique(ends // size, return_index=True)
     for first, end in pairwise([*firsts, batch.num_rows]):
         yield batch.slice(first, end - first)
-        pa.default_memory_pool().release_unused()
+        _hand_back_memory()
 
 
 def as_matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
@@ -59,4 +57,10 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
             yield from zip(*[column.to_pylist() for column in batch.slice(first, _ROWS_AT_ONCE).columns], strict=True)
-        pa.default_memory_pool().release_unused()
+        _hand_back_memory()
+
+
+def _hand_back_memory() -> None:
+    """Python workers outlive their tasks and share the executor's memory, so they must not hoard what is free."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
