@@ -43,9 +43,9 @@ def merge_changes(
         _SEQUENCE: F.lit(time.time_ns() if sequence is None else sequence).cast("bigint"),
     }
     marked = changes.select(*values, *[mark.alias(name) for name, mark in marks.items()])
-    rows, added = table.prepare_additions(marked, _merged_rows(key, _order(preference, schema.names)))
-    rows.write.insertInto(added)
-    table.spark.catalog.refreshTable(added)
+    added = table.prepare_changes(marked.schema, _merged_rows(key, _order(preference, schema.names)))
+    marked.select("*", added.since).write.insertInto(added.table)
+    table.spark.catalog.refreshTable(added.table)
 
 
 def _order(preference: Preference | None, columns: Sequence[str]) -> list[str]:

@@ -18,6 +18,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ class Definition:
     previous_label: str = ""
 
 
+class Additions(NamedTuple):
+    """The ordinary table that takes added rows, its format, and the partition column that each row needs."""
+
+    table: str
+    file_format: str
+    since: Column
+
+
 class Namespace:
     """A catalog namespace and the folder of its tables. ``namespace["name"]`` is one of those tables."""
 
@@ -213,16 +222,12 @@ class Table:
     ) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
-            new = self._new(schema, partition_by, properties)
-            self._files.make_folder(self._home(new.version))
-            self._switch(new, None)
+            self._switch(self._empty(schema, partition_by, properties), None)
 
-    def alter(self, schema: StructType | None = None, **properties) -> None:
-        """Set properties, or widen the table to ``schema``. No file changes; stored rows have null in new columns."""
+    def alter(self, **properties) -> None:
+        """Set properties. No file changes."""
         current = self._own()
-        columns = _ddl(schema) if schema else current.columns
-        added_columns = columns if current.query == _ALL_ROWS else current.added_columns
-        self._amend(current, columns=columns, added_columns=added_columns, properties=current.properties | properties)
+        self._amend(current, properties=current.properties | properties)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows in place to a log, a table that only grows. The work does not depend on how long it is."""
@@ -235,15 +240,31 @@ class Table:
             # Going by its name would list all files of an undivided table.
             rows.write.save(self._home(current.version), current.file_format, "append")
 
-    def prepare_additions(self, rows: DataFrame, query: str = _ALL_ROWS) -> tuple[DataFrame, str]:
-        """``rows``, batch or streaming, with the column ``SINCE``, and the table to which they can be appended.
+    def prepare_stream(self, schema: StructType, **properties) -> Additions:
+        """Make the name give the stored rows and all that are added, and return where to add them.
+
+        The table is created if it is missing. It gets the ``properties``, and any columns that ``schema`` has gained;
+        those are null in earlier rows.
+        """
+        current, columns = self._own() if self.exists() else None, _ddl(schema)
+        base = current or self._empty(schema, (), None)
+        changes = {"columns": columns, "added_columns": columns, "properties": base.properties | properties}
+        changes |= {"since": base.since or base.version, "query": _ALL_ROWS}
+        new = self._amend(current, **changes) if current else self._switch(replace(base, **changes), None)
+        return self._additions(new)
+
+    def prepare_changes(self, schema: StructType, query: str) -> Additions:
+        """Make the name give the result of ``query``, and return where to add rows of ``schema``.
 
-        From now on this table's name gives the result of ``query``, in which ``{stored}`` and ``{added}`` are the
-        two sets of rows and ``{columns}`` are the table's columns.
+        In the query, ``{stored}`` and ``{added}`` are the two sets of rows and ``{columns}`` are the table's columns.
         """
         current = self._own()
-        new = self._amend(current, since=current.since or current.version, added_columns=_ddl(rows.schema), query=query)
-        return rows.withColumn(SINCE, F.lit(new.since)), self._external_name(new.label, "added")
+        since = current.since or current.version
+        return self._additions(self._amend(current, since=since, added_columns=_ddl(schema), query=query))
+
+    def _additions(self, definition: Definition) -> Additions:
+        since = F.lit(definition.since).alias(SINCE)
+        return Additions(self._external_name(definition.label, "added"), definition.file_format, since)
 
     def _own(self) -> Definition:
         if definition := self.definition():
@@ -257,6 +278,11 @@ class Table:
         settings = {BUILT: version, **(properties or {})}
         return Definition(version, version, _ddl(schema), self.namespace.file_format, list(partition_by), settings)
 
+    def _empty(self, schema: StructType, partition_by: Sequence[str], properties: Mapping | None) -> Definition:
+        new = self._new(schema, partition_by, properties)
+        self._files.make_folder(self._home(new.version))
+        return new
+
     def _write(self, rows: DataFrame, new: Definition, current: Definition | None, verify: Callable | None) -> int:
         rows.write.save(self._home(new.version), new.file_format, partitionBy=new.partition_by)
         if verify:

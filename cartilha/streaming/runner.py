@@ -1,7 +1,7 @@
 """Starting a stream that writes to tables, and following its progress."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from queue import Empty, SimpleQueue
 from typing import NamedTuple
@@ -29,6 +29,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # This check guards chained stateful steps against a watermark, and no stream here has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # Parsing events costs far more per byte than most work, so even a small batch is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -63,10 +65,10 @@ def start_appending(rows: DataFrame, table: Table, schedule: Schedule, **propert
     The table is created if it is missing. It gets the ``properties``, and any columns that the stream has gained.
     """
     Checkpoint(table.spark, schedule.checkpoint).require_paired(table)
-    table.create_if_missing(rows.schema, properties=properties)
-    table.alter(rows.schema, **properties)
-    added, sink = table.prepare_additions(rows)
-    return _writer(added, schedule).toTable(sink, table.definition().file_format, "append", [SINCE])
+    added = table.prepare_stream(rows.schema, **properties)
+    writer = _writer(rows.select("*", added.since), schedule)
+    with _stream_settings(table.spark):
+        return writer.toTable(added.table, added.file_format, "append", [SINCE])
 
 
 def start_stream(
@@ -85,7 +87,7 @@ def start_stream(
         checkpoint.require_paired(table)
     last_begun = checkpoint.last_begun()
     writer = _writer(rows, schedule).outputMode(output_mode)
-    with _ONE_START_AT_A_TIME, _default_settings(rows.sparkSession, _STREAM_SETTINGS):
+    with _stream_settings(rows.sparkSession):
         return writer.foreachBatch(lambda part, number: write_batch(part, Batch(number, number <= last_begun))).start()
 
 
@@ -147,13 +149,14 @@ def _writer(rows: DataFrame, schedule: Schedule) -> DataStreamWriter:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those settings that the session lacks, for as long as it takes a starting stream to copy them."""
-    lacking = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _ONE_START_AT_A_TIME:
+        lacking = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
         for name in lacking:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STREAM_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lacking:
+                spark.conf.unset(name)
