@@ -17,8 +17,8 @@ from cartilha.llm.tasks import slices_by_size
 # Ids are stored as trainers map them into memory: a binary of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024**2
-_REMEMBERED_BYTES = 16 * 1024**2
+_TEXT_BYTES_AT_ONCE = 2 * 1024**2
+_REMEMBERED_BYTES = 5 * 1024**2
 
 # The bytes that a white-space character can begin with in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
