@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    """Never broadcast: ids pack so well that files which Spark takes for small can hold millions of edges."""
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest")).hint("merge")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -3,28 +3,42 @@
 The sides on which a vector lies of a few random hyperplanes are its code in one table (Charikar, "Similarity
 Estimation Techniques from Rounding Algorithms", 2002). Vectors with equal codes in any table are compared.
 
-Equal vectors are hashed once. A crowded bucket is cut into tiles, each one matrix product in a task. Pairs never
-leave that task: it reports how many links each vector gained and one edge per vector, enough to connect them.
-A pair that meets in several tables counts in the first.
+Equal vectors are hashed once. Spark deals the vectors into tiles of bounded size, each of which covers many buckets,
+so that a vector is shuffled a few times and not once per table. Pairs never leave their tile: it reports how many
+links each vector gained and one edge per vector, enough to connect them. A pair that meets in several tables counts
+in the first.
+
+Every join names its strategy. Spark would go by the size of the files, which says little about ids and vectors once
+they are unpacked, and would gather tables on the driver that do not fit there.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.components import connected_components
-from cartilha.llm.frames import is_finite_vector
+from cartilha.llm.frames import is_finite_vector, small_side
+from cartilha.llm.hashing import distinct
 from cartilha.llm.tasks import as_matrix
-from cartilha.llm.tiles import compare_within_groups, smallest_connected
+from cartilha.llm.tiles import smallest_connected
 from cartilha.operators.joins import attach
+from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize, release
 
 _VECTORS_AT_ONCE = 1024
+_CODES_AT_ONCE = 2**16
+
+# A bucket of more vectors than this is compared by matrix products, and a smaller one pair by pair.
+_CROWDED = 16
+
+_TILE = ["scope", "first_table", "end_table", "shard", "low_block", "high_block"]
+_GAINS = "original bigint, gained bigint, root bigint"
 
 
 @dataclass(frozen=True)
@@ -56,6 +70,7 @@ def embedding_duplicate_groups(
     within: str | None = "label",
     hashing: HyperplaneHash = HyperplaneHash(),
     block_rows: int = 512,
+    tile_bytes: int = 96 * 1024**2,
 ) -> DataFrame:
     """For each row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -66,39 +81,60 @@ def embedding_duplicate_groups(
     A row is linked with nothing, and kept, if its id or ``within`` is null, or if its ``embedding`` is null, empty
     or zero or has a null or non-finite component. Rows that repeat an id each get a result row, that of the usable
     one that sorts first. Other columns are ignored, and no rows give no rows. Calling this runs jobs.
+
+    A task holds about ``tile_bytes`` of vectors and codes, and multiplies ``block_rows`` of them at a time.
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector_type, stored_as = ("array<float>", np.float32) if is_single else ("array<double>", np.float64)
     vec_id, vector = F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast(vector_type)
     scope = F.col(within).cast("string") if within else F.lit("")
     is_usable = scope.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda component: component != 0)
-    points = (
-        embeddings.where(F.col("vec_id").isNotNull() & is_usable)
-        .groupBy(vec_id)
-        .agg(F.min(F.struct(scope.alias("scope"), vector.alias("vector"))).alias("point"))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_usable)
+    points = _one_per_id(usable.select(vec_id, scope.alias("value"), vector.alias("vector")))
+    points = points.select("vec_id", "vector", _fingerprint(F.col("value"), F.size("vector")).alias("scope"))
+
+    marks = materialize(
+        points.select("vec_id", "scope", F.size("vector").alias("width"), _fingerprint("scope", "vector").alias("mark"))
+    )
+    equals = materialize(
+        marks.groupBy("scope", "width", "mark").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
+    )
+    copied = equals.where("copies > 1").select("mark", "original", "copies")
+    copies = materialize(marks.join(copied.hint("merge"), "mark").select("vec_id", "original", "copies"))
+    row_bytes = F.col("width") * np.dtype(stored_as).itemsize + 4 * hashing.tables
+    scopes = materialize(
+        equals.groupBy("scope", F.ceil(tile_bytes / 2 / row_bytes).alias("block_size"))
+        .count()
+        .withColumn("blocks", F.ceil(F.col("count") / F.col("block_size")))
+        .drop("count")
+    )
+    originals = (
+        points.join(small_side(copies), "vec_id", "left")
+        .where("original IS NULL OR original = vec_id")
+        .select(F.col("vec_id").alias("original"), F.coalesce("copies", F.lit(1)).alias("copies"), "scope", "vector")
+        .join(small_side(scopes), "scope")
     )
-    originals = points.groupBy("point").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    originals = materialize(originals)
-    copies = materialize(points.join(originals.where("copies > 1"), "point").drop("point"))
-    hashed = materialize(_hashed(originals.select("original", "copies", "point.*"), hashing, stored_as))
-
-    def compare(is_pair: np.ndarray, ids: tuple, counts: tuple, tables: tuple, packed: tuple) -> Iterator[tuple]:
-        vectors = np.frombuffer(b"".join(packed), stored_as).reshape(len(ids), -1).astype(np.float64)
-        linked = is_pair & (_cosines(vectors) >= min_cosine)
-        if linked.any():
-            yield from _new_links(linked, hashing.codes(vectors)[:, : tables[0]], np.array(ids), np.array(counts))
-
-    bucket, blocks = ["bucket", "scope", "width"], F.ceil(F.col("count") / block_rows)
-    compared, gains = ["original", "copies", "table", "packed"], "original bigint, gained bigint, root bigint"
-    found = materialize(compare_within_groups(_shared_buckets(hashed), bucket, blocks, compared, compare, gains))
-    release(originals, hashed)
+    # Pairing up blocks takes a copy of a vector per other block, and dealing by code one per table.
+    is_vast = F.col("blocks") > hashing.tables
+    all_tables = {"first_table": F.lit(0), "end_table": F.lit(hashing.tables), "shard": F.lit(0)}
+    grouped = originals.where(~is_vast).withColumns(all_tables)
+    if not scopes.where(is_vast).isEmpty():
+        grouped = grouped.unionByName(_dealt_by_code(originals.where(is_vast), hashing))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _Tile(tile, hashing, min_cosine, block_rows).gains()
+
+    tiles = _in_tiles(grouped).repartition(shuffle_partitions(embeddings.sparkSession), *_TILE)
+    found = materialize(tiles.groupBy(_TILE).applyInArrow(compare, _GAINS))
+    release(marks, equals, scopes)
     components = connected_components(found.select("original", "root"))
     n_links = F.zeroifnull("gained") + F.zeroifnull(F.col("copies") - 1)
     component_id = F.coalesce("component", "original")
     totals = found.groupBy("original").agg(F.sum("gained").alias("gained"))
-    outcomes = totals.join(components.withColumnRenamed("node", "original"), "original", "left")
-    rows = embeddings.select(vec_id).join(copies, "vec_id", "left")
-    return attach(rows.withColumn("original", F.coalesce("original", "vec_id")), outcomes, ["original"], "left").select(
+    outcomes = totals.join(components.withColumnRenamed("node", "original").hint("merge"), "original", "left")
+    rows = embeddings.select(vec_id).join(copies.hint("merge"), "vec_id", "left")
+    rows = rows.withColumn("original", F.coalesce("original", "vec_id"))
+    return attach(rows, outcomes.hint("merge"), ["original"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -106,32 +142,162 @@ def embedding_duplicate_groups(
     )
 
 
-def _hashed(originals: DataFrame, hashing: HyperplaneHash, stored_as: type) -> DataFrame:
-    """Each vector with its ``width``, its ``codes`` and its components ``packed`` into a binary."""
+def _fingerprint(*values: Column | str) -> Column:
+    """128 bits that stand for the values."""
+    return F.array([F.xxhash64(F.lit(half), *values) for half in range(2)])
+
+
+def _one_per_id(points: DataFrame) -> DataFrame:
+    """Of the rows that repeat an id, the one that sorts first. Only their vectors are shuffled to find it."""
+    repeated = materialize(points.groupBy("vec_id").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        release(repeated)
+        return points
+    ids = small_side(repeated)
+    firsts = points.join(ids, "vec_id", "left_semi").groupBy("vec_id").agg(F.min(F.struct(points.columns)).alias("row"))
+    return points.join(ids, "vec_id", "left_anti").union(firsts.select("row.*"))
+
+
+def _dealt_by_code(originals: DataFrame, hashing: HyperplaneHash) -> DataFrame:
+    """Each vector once per table, in the ``shard`` that holds its bucket, with the ``blocks`` that the shard needs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.list_value_length(batch["vector"])
             for width in pc.unique(widths).to_pylist():
-                alike = batch.append_column("width", widths).filter(pc.equal(widths, width))
+                alike = batch.filter(pc.equal(widths, width))
                 for first in range(0, alike.num_rows, _VECTORS_AT_ONCE):
                     rows = alike.slice(first, _VECTORS_AT_ONCE)
-                    vectors = as_matrix(rows["vector"], width, np.float64)
-                    packed = pa.array([vector.tobytes() for vector in vectors.astype(stored_as)], pa.binary())
-                    codes = pa.array(list(hashing.codes(vectors)), pa.list_(pa.int32()))
-                    yield rows.drop_columns("vector").append_column("codes", codes).append_column("packed", packed)
+                    codes = hashing.codes(as_matrix(rows["vector"], width, np.float64))
+                    yield rows.append_column("codes", pa.array(list(codes), pa.list_(pa.int32())))
 
-    schema = "original bigint, copies bigint, scope string, width int, codes array<int>, packed binary"
-    return originals.mapInArrow(run, schema)
+    hashed = materialize(originals.mapInArrow(run, f"{originals.schema.toNullable().toDDL()}, codes array<int>"))
+    members = (
+        hashed.select(*originals.columns, F.posexplode("codes").alias("first_table", "code"))
+        .withColumns({"end_table": F.col("first_table") + 1, "shard": F.pmod(F.xxhash64("code"), F.col("blocks"))})
+        .drop("code", "blocks")
+    )
+    shard = ["scope", "first_table", "shard"]
+    sizes = materialize(members.groupBy(shard).agg(F.ceil(F.count("*") / F.min("block_size")).alias("blocks")))
+    return members.join(small_side(sizes), shard)
 
 
-def _shared_buckets(hashed: DataFrame) -> DataFrame:
-    """Each vector in each bucket where it has company, with that bucket's ``count``. Only ids are bucketed."""
-    members = hashed.select("original", "scope", "width", F.posexplode("codes").alias("table", "code")).select(
-        "original", "table", F.xxhash64("scope", "width", "table", "code").alias("bucket")
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Each row in a tile with every other block. It meets its own block in just one of them, where it ``is_home``."""
+    blocks, own, step = F.col("blocks"), F.col("block"), F.col("step")
+    other = (own + step) % blocks
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64("original"), blocks))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))))
+        .withColumns({"low_block": F.least(own, other), "high_block": F.greatest(own, other), "is_home": step == 1})
+        .select(*_TILE, "block", "is_home", "original", "copies", "vector")
     )
-    shared = attach(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    return shared.join(hashed.drop("codes"), "original")
+
+
+class _Tile:
+    """The vectors of one tile, and the links among them that count in its range of tables."""
+
+    def __init__(self, rows: pa.Table, hashing: HyperplaneHash, min_cosine: float, block_rows: int):
+        self._min_cosine, self._block_rows = min_cosine, block_rows
+        self._tables = range(rows["first_table"][0].as_py(), rows["end_table"][0].as_py())
+        self._ids, self._copies, self._block, self._is_home = (
+            rows[name].to_numpy() for name in ("original", "copies", "block", "is_home")
+        )
+        self._vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+        self._codes = np.empty((hashing.tables, len(rows)), np.int32)
+        for part in _slices(0, len(rows), _VECTORS_AT_ONCE):
+            self._codes[:, part] = hashing.codes(self._vectors[part].astype(np.float64)).T
+
+    def gains(self) -> pa.Table:
+        """For each vector with links: its id, their number, and the smallest id that they lead to."""
+        ids, crowds = self._ids, self._crowds()
+        places = np.arange(len(ids))
+        gained, roots = np.zeros(len(ids), np.int64), places
+        for left, right in chain(self._links_within(crowds), self._links_across(crowds)):
+            np.add.at(gained, left, self._copies[right])
+            np.add.at(gained, right, self._copies[left])
+            roots = _united(roots, left, right)
+        smallest = smallest_connected(ids, places, roots)
+        return pa.table({"original": ids, "gained": gained, "root": smallest}).filter(gained > 0)
+
+    def _buckets(self) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
+        """A few tables at a time: their range, the buckets in rising order, and the row that is in each."""
+        for part in _slices(0, len(self._tables), -(-_CODES_AT_ONCE // len(self._ids))):
+            tables = self._tables[part]
+            buckets = (np.array(tables)[:, None] << 32 | self._codes[tables]).ravel()
+            order = np.argsort(buckets)
+            yield tables, buckets[order], order % len(self._ids)
+
+    def _crowds(self) -> np.ndarray:
+        """A number per row that all rows of a crowded bucket share, so that they are compared once for all tables."""
+        crowds = np.arange(len(self._ids))
+        for _, buckets, rows in self._buckets():
+            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            sizes = np.diff(starts, append=len(buckets))
+            is_crowded = sizes > _CROWDED
+            firsts = np.repeat(rows[starts[is_crowded]], sizes[is_crowded])
+            crowds = _united(crowds, firsts, rows[np.repeat(is_crowded, sizes)])
+        return crowds
+
+    def _links_within(self, crowds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        members = np.flatnonzero(np.bincount(crowds)[crowds] > 1)
+        members = members[np.argsort(crowds[members])]
+        ends = np.searchsorted(crowds[members], crowds[members], "right")
+        for own in _slices(0, len(members), self._block_rows):
+            for other in _slices(own.start, ends[own][-1], self._block_rows):
+                left, right = members[own], members[other]
+                one, another = self._exact(left), self._exact(right)
+                linked = one @ another.T / np.sqrt(np.outer(_dots(one), _dots(another))) >= self._min_cosine
+                linked &= (crowds[left, None] == crowds[right]) & self._meet_here(left[:, None], right)
+                down, across = np.nonzero(np.triu(linked, 1) if own.start == other.start else linked)
+                yield self._first_sharing(self._tables, left[down], right[across])
+
+    def _links_across(self, crowds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tables, buckets, rows in self._buckets():
+            places, pairs = np.arange(len(rows)), []
+            for distance in range(1, _CROWDED):
+                places = places[places < len(rows) - distance]
+                places = places[buckets[places] == buckets[places + distance]]
+                left, right = rows[places], rows[places + distance]
+                is_open = (crowds[left] != crowds[right]) & self._meet_here(left, right)
+                pairs.append((np.minimum(left, right) * len(crowds) + np.maximum(left, right))[is_open])
+            left, right = np.divmod(distinct(np.concatenate(pairs)), len(crowds))
+            linked = np.zeros(len(left), bool)
+            for part in _slices(0, len(left), _VECTORS_AT_ONCE):
+                one, another = self._exact(left[part]), self._exact(right[part])
+                linked[part] = _dots(one, another) / np.sqrt(_dots(one) * _dots(another)) >= self._min_cosine
+            yield self._first_sharing(tables, left[linked], right[linked])
+
+    def _meet_here(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (self._block[left] != self._block[right]) | self._is_home[left]
+
+    def _first_sharing(self, tables: range, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that share a code in one of ``tables``, and in no table before those."""
+        counts, waiting = np.zeros(len(left), bool), np.arange(len(left))
+        for table, codes in enumerate(self._codes[: tables.stop]):
+            if not len(waiting):
+                break
+            is_shared = codes[left[waiting]] == codes[right[waiting]]
+            counts[waiting[is_shared]] = table in tables
+            waiting = waiting[~is_shared]
+        return left[counts], right[counts]
+
+    def _exact(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors in double precision. Products of single-precision numbers cannot overflow there."""
+        vectors = self._vectors[rows]
+        return _scaled(vectors) if vectors.dtype == np.float64 else vectors.astype(np.float64)
+
+
+def _slices(start: int, stop: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
+
+
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The row that stands for each row's group, once the rows ``left`` and ``right`` are connected too."""
+    is_new = roots[left] != roots[right]
+    if not is_new.any():
+        return roots
+    return smallest_connected(np.arange(len(roots)), roots[left[is_new]], roots[right[is_new]])[roots]
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -140,20 +306,6 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
-def _cosines(vectors: np.ndarray) -> np.ndarray:
-    scaled = _scaled(vectors)
-    products = scaled @ scaled.T
-    return products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-
-
-def _new_links(linked: np.ndarray, earlier_codes: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> Iterator[tuple]:
-    """For each vector with links that no earlier table found: its id, their number, and the root they lead to."""
-    left, right = np.nonzero(linked)
-    for codes in earlier_codes.T:
-        if not len(left):
-            break
-        is_new = codes[left] != codes[right]
-        left, right = left[is_new], right[is_new]
-    gained = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
-    roots, involved = smallest_connected(ids, left, right), np.flatnonzero(gained)
-    return zip(ids[involved].tolist(), gained[involved].tolist(), roots[involved].tolist(), strict=True)
+def _dots(one: np.ndarray, other: np.ndarray | None = None) -> np.ndarray:
+    """Row by row, the inner product with ``other``, or else with itself."""
+    return np.einsum("ij,ij->i", one, one if other is None else other)

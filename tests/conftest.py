@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartilha.session import build_session
 from cartilha.sources.lake import Lake
@@ -46,6 +47,23 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the physical plan of every frame that is written to files."""
+    plans = []
+
+    def watched(write):
+        def watched_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return watched_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from cartilha.llm.embedding_duplicates import HyperplaneHash, embedding_duplicate_groups
 from cartilha.sources.scratch import small_frame
 from tests.llm.corpus import all_links, smallest_reachable, with_clashing_columns
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 def embeddings_of(spark, records, kind="double"):
@@ -58,3 +59,23 @@ def test_odd_rows(spark):
     found = embedding_duplicate_groups(with_clashing_columns(embeddings_of(spark, records)))
     assert rows(found) == rows(linked + unlinked)
     assert embedding_duplicate_groups(embeddings_of(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("block_size", [1000, 100, 60, 30], ids=["one block", "two blocks", "four blocks", "by code"])
+def test_each_pair_that_shares_a_code_counts_once_however_the_tiles_are_cut(spark, block_size):
+    generator, hashing = np.random.default_rng(3), HyperplaneHash(tables=4, bits=6)
+    centres = np.repeat(generator.normal(size=(21, 8)), [120, *[4] * 20], axis=0)
+    vectors = centres + generator.normal(scale=0.2, size=centres.shape)
+    points = dict(enumerate(zip(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), hashing.codes(vectors))))
+    links = all_links(points, lambda a, b: (a[1] == b[1]).any() and a[0] @ b[0] >= 0.93)
+    degrees, components = Counter(end for link in links for end in link), smallest_reachable(points, links)
+    embeddings = embeddings_of(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    found = embedding_duplicate_groups(embeddings, hashing=hashing, block_rows=16, tile_bytes=2 * block_size * 80)
+    assert rows(found) == rows([(n, degrees[n], first, n == first) for n, first in components.items()])
+
+
+def test_no_table_goes_to_the_driver_on_the_size_of_its_files(spark, written_plans):
+    records = [(n, [math.cos(n / 4), math.sin(n / 4)], 0) for n in range(8)]
+    assert "Broadcast" not in executed_plan(embedding_duplicate_groups(embeddings_of(spark, records)))
+    [of_measured_tables] = [plan for plan in written_plans if "Broadcast" in plan]
+    assert of_measured_tables.count("BroadcastExchange") == 2 and "posexplode" not in of_measured_tables
