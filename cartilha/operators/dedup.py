@@ -31,6 +31,10 @@ class Preference:
             parts += [value.isNull().alias(f"{name}_is_null"), self._oriented(name, value).alias(name)]
         return F.struct(*parts)
 
+    def order(self, columns: Sequence[str]) -> list[Column]:
+        """The order of :meth:`sort_key` for a window, whose shuffle would carry that struct beside every row."""
+        return [self._oriented(name, F.col(name)).asc_nulls_last() for name in self.criteria(columns)]
+
     def value(self, sort_key: Column, name: str) -> Column:
         """Read a column back from a sort key."""
         return self._oriented(name, sort_key[name]).alias(name)
@@ -57,7 +61,7 @@ def all_but_best(rows: DataFrame, key: Sequence[str], preference: Preference = P
     Rows first compete with the rows of their key that came from the same input partition. Only the winners
     of those heats meet in a final, so the rows of a hot key are never brought together.
     """
-    order = preference.sort_key([name for name in rows.columns if name not in key] or key)
+    order = preference.order([name for name in rows.columns if name not in key] or key)
     wins = F.row_number().over(Window.partitionBy(*key, "_heat").orderBy(order)) == 1
     final = -1
     return (

@@ -3,18 +3,28 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.dedup import Preference, keep_best
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import materialize, release
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 SALTS = 16
 
 _KEY_HASH = "_key_hash"
 
+# What one hash takes in the hash table of a broadcast join, with its share of the index.
+_BROADCAST_BYTES_PER_HASH = 64
+
+# A Bloom filter is a table of pages of 64-bit words, in one of which a key sets a few bits. With these sizes it
+# lets through about one foreign key in two hundred.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+_WORDS_PER_PAGE = 512
+
 
 def lookup(
     rows: DataFrame,
@@ -66,31 +76,91 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+class KeyFilter(NamedTuple):
+    """A set of keys, summed up in a table that is small enough to broadcast. Rows are tested without a shuffle.
+
+    A stray key may pass as one of the set, but none of the set is missed, and the rows of a key stay together.
+    """
+
+    summary: DataFrame
+    matches: Column
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be in the set."""
+        return rows.join(F.broadcast(self.summary), self.matches, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not :meth:`possible`."""
+        return rows.join(F.broadcast(self.summary), self.matches, "left_anti")
+
+
+def keys_of(
+    other: DataFrame, key: Sequence[str], tested: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> KeyFilter:
+    """The keys, null included, of a stored or cached frame, as a filter for rows that are typed like ``tested``."""
+    key_hash = _key_hash(tested, key)
+    return _key_filter(other.select(key_hash.alias(_KEY_HASH)), key_hash, max_broadcast_bytes)
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> KeyFilter:
+    """The keys, null included, that several rows have. Only a hash of each row is shuffled to find them."""
+    key_hash = _key_hash(rows, key)
+    hashes = materialize(rows.groupBy(key_hash.alias(_KEY_HASH)).count().where("count > 1").drop("count"))
+    found = _key_filter(hashes, key_hash, max_broadcast_bytes)
+    if found.summary is not hashes:
+        release(hashes)
+    return found
+
+
 def narrow_to_keys(
     rows: DataFrame, other: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Leave out rows whose key, null included, does not occur in a stored or cached frame, ahead of exact work.
 
-    Keys are compared by a 64-bit hash, so a stray row may stay, but none is lost. The rows are not shuffled if
-    the hashes measure small.
+    A stray row may stay, but none is lost, and the rows are not shuffled; see :class:`KeyFilter`.
     """
-    alike_typed = [F.col(name).cast(rows.schema[name].dataType) for name in key]
-    return _having_hash(rows, key, other.select(F.xxhash64(*alike_typed).alias(_KEY_HASH)), max_broadcast_bytes)
+    return keys_of(other, key, rows, max_broadcast_bytes).possible(rows)
 
 
 def narrow_to_repeated_keys(
     rows: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Leave out rows that are alone with their key, ahead of work on the few others; see :func:`narrow_to_keys`."""
-    repeated = rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count().where("count > 1").drop("count")
-    return _having_hash(rows, key, materialize(repeated), max_broadcast_bytes)
+    return repeated_keys(rows, key, max_broadcast_bytes).possible(rows)
 
 
-def _having_hash(rows: DataFrame, key: Sequence[str], hashes: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-    if fits_broadcast(hashes, max_broadcast_bytes):
-        return hashed.join(F.broadcast(hashes), _KEY_HASH, "left_semi").drop(_KEY_HASH)
-    return attach(hashed, hashes.distinct(), [_KEY_HASH], "left_semi").drop(_KEY_HASH)
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
+
+
+def _key_filter(hashes: DataFrame, key_hash: Column, max_bytes: int) -> KeyFilter:
+    """The 64-bit hashes themselves if they fit, and else a Bloom filter of them.
+
+    That takes at most ``max_bytes`` or one page, so with more keys than it has room for it lets more strays through.
+    """
+    count = hashes.count()
+    if count * _BROADCAST_BYTES_PER_HASH <= max_bytes:
+        return KeyFilter(hashes, key_hash == F.col(_KEY_HASH))
+    pages = max(1, min(count // _KEYS_PER_WORD, max_bytes // 8) // _WORDS_PER_PAGE)
+
+    def place(value: Column) -> tuple[Column, Column, Column]:
+        """The page, the word in it, and the bits of that word, each from other bits of the hash."""
+        positions = [F.shiftrightunsigned(value, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions]
+        word = value.bitwiseAND(2**32 - 1) % (pages * _WORDS_PER_PAGE)
+        return F.floor(word / _WORDS_PER_PAGE), (word % _WORDS_PER_PAGE).cast("int"), reduce(_either, bits)
+
+    every_word = hashes.sparkSession.range(pages * _WORDS_PER_PAGE).select(*place(F.col("id"))[:2], F.lit(0))
+    marked = hashes.select(*place(F.col(_KEY_HASH))).toDF("_page", "word", "bits").union(every_word)
+    words = marked.groupBy("_page", "word").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    summary = materialize(words.groupBy("_page").agg(in_order["bits"].alias("_words")))
+    page, word, bits = place(key_hash)
+    return KeyFilter(summary, (page == F.col("_page")) & (F.get("_words", word).bitwiseAND(bits) == bits))
+
+
+def _either(bits: Column, others: Column) -> Column:
+    return bits.bitwiseOR(others)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

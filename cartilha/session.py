@@ -29,6 +29,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: str | int) -> None:
+    """Give the session a setting from now on, unless it has a value of its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before Spark merges the small ones."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

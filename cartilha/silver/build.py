@@ -12,7 +12,7 @@ from cartilha.session import run_together
 from cartilha.silver.checks import report_checks
 from cartilha.silver.indicators import clean_municipalities, clean_states
 from cartilha.silver.student_table import RowFlow, write_students
-from cartilha.silver.students import rejected_results, unite_as_written, unite_results
+from cartilha.silver.students import rejected_results, repeated_students, unite_as_written, unite_results
 from cartilha.silver.targets import clean_targets
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import Namespace
@@ -94,11 +94,12 @@ def write_students_and_rejects(
     """Overwrite the students and the rows that they leave out, both from the same results; returns both counts."""
     results = unite_results(history, *events)
     raw = unite_as_written(history, *events) if events else history
+    repeated = repeated_students(results)
     flow, rejected = run_together(
         silver.spark,
         [
-            lambda: write_students(results, silver["alunos"], cutoff, with_events=bool(events)),
-            lambda: silver[REJECTS].overwrite(rejected_results(raw)),
+            lambda: write_students(results, silver["alunos"], cutoff, with_events=bool(events), repeated=repeated),
+            lambda: silver[REJECTS].overwrite(rejected_results(raw, repeated)),
         ],
     )
     return flow.rows_after, rejected

@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.operators.joins import narrow_to_keys
+from cartilha.operators.joins import KeyFilter, narrow_to_keys
 from cartilha.operators.merge import merge_changes
 from cartilha.operators.reshape import union_aligned
-from cartilha.session import run_together
-from cartilha.silver.students import BEST_RESULT, LITERATE, clean_students, usable_results
+from cartilha.session import run_together, set_default
+from cartilha.silver.students import (
+    BEST_RESULT,
+    LITERATE,
+    clean_students,
+    clean_wide_students,
+    repeated_students,
+    usable_results,
+)
 from cartilha.sources.files import dated_name
 from cartilha.sources.tables import BUILT, Table
 
@@ -23,6 +30,9 @@ log = logging.getLogger(__name__)
 
 _KEY = list(STUDENT_KEY)
 
+# With a file open for each year, a task need not sort its students before it writes them.
+_OPEN_YEARS = 8
+
 
 class RowFlow(NamedTuple):
     """How many rows went into a Silver table and how many it holds."""
@@ -36,13 +46,20 @@ class RowFlow(NamedTuple):
 
 
 def write_students(
-    results: DataFrame, table: Table, cutoff: float = LITERACY_CUTOFF, with_events: bool = False
+    results: DataFrame,
+    table: Table,
+    cutoff: float = LITERACY_CUTOFF,
+    with_events: bool = False,
+    repeated: KeyFilter | None = None,
 ) -> RowFlow:
     """Overwrite the table with the clean students of ``results``, and report the rows before and after.
 
     The table records the cutoff, and whether the results came ``with_events`` or from the history alone.
+    A caller that already has the ``repeated`` students of these results can spare the search for them.
     """
-    students, properties = clean_students(results, cutoff), {"cutoff": cutoff, "with_events": with_events}
+    set_default(table.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_YEARS)
+    students = clean_wide_students(results, repeated or repeated_students(results), cutoff)
+    properties = {"cutoff": cutoff, "with_events": with_events}
     flow = RowFlow(*run_together(table.spark, [results.count, lambda: table.overwrite(students, ["ano"], properties)]))
     log.info("%s: %d rows before, %d after, %d discarded", table.name, *flow, flow.rows_discarded)
     return flow

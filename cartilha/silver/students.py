@@ -7,7 +7,7 @@ from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
 from cartilha.functions.nulls import parsed_once, present, where_parsed
 from cartilha.functions.numbers import with_finite
 from cartilha.operators.dedup import Preference, all_but_best, keep_best
-from cartilha.operators.joins import narrow_to_repeated_keys
+from cartilha.operators.joins import KeyFilter, repeated_keys
 from cartilha.operators.reshape import union_aligned
 
 LITERATE = "atingiu_ponto_corte"
@@ -27,9 +27,14 @@ def usable_results(results: DataFrame) -> DataFrame:
     return where_parsed(typed_results(results.where(present(*STUDENT_KEY))), "proficiencia")
 
 
-def contested_results(results: DataFrame) -> DataFrame:
+def repeated_students(results: DataFrame) -> KeyFilter:
+    """The students and years that have several rows. Calling this runs jobs."""
+    return repeated_keys(results.where(present(*STUDENT_KEY)), STUDENT_KEY)
+
+
+def contested_results(results: DataFrame, repeated: KeyFilter | None = None) -> DataFrame:
     """The usable results that may have a rival. Most students have one row a year, which is never even parsed."""
-    return usable_results(narrow_to_repeated_keys(results.where(present(*STUDENT_KEY)), STUDENT_KEY))
+    return usable_results((repeated or repeated_students(results)).possible(results))
 
 
 def unite_results(history: DataFrame, *events: DataFrame) -> DataFrame:
@@ -52,12 +57,18 @@ def clean_students(results: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataF
     return flag_literate(keep_best(usable_results(results), STUDENT_KEY, BEST_RESULT), cutoff)
 
 
+def clean_wide_students(results: DataFrame, repeated: KeyFilter, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
+    """The rows of :func:`clean_students`, for which only those of ``repeated`` students are sorted and shuffled."""
+    unrivalled = flag_literate(usable_results(repeated.others(results)), cutoff)
+    return unrivalled.unionByName(clean_students(repeated.possible(results), cutoff))
+
+
 def flag_literate(scored: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """Add whether the score reaches the cutoff; null without a score."""
     return scored.withColumn(LITERATE, F.col("proficiencia") >= cutoff)
 
 
-def rejected_results(results: DataFrame) -> DataFrame:
+def rejected_results(results: DataFrame, repeated: KeyFilter | None = None) -> DataFrame:
     """Every row that :func:`clean_students` discards, with its score as the source wrote it and the ``reason``."""
     as_written = F.col("_as_written")
     raw = results.withColumn("_as_written", F.col("proficiencia"))
@@ -67,6 +78,6 @@ def rejected_results(results: DataFrame) -> DataFrame:
         .otherwise("invalid_score")
     )
     unusable = parsed_once(typed_results(raw), "proficiencia").where(~present(*STUDENT_KEY, "proficiencia"))
-    outdone = all_but_best(contested_results(raw), STUDENT_KEY, BEST_RESULT)
+    outdone = all_but_best(contested_results(raw, repeated), STUDENT_KEY, BEST_RESULT)
     rejects = unusable.withColumn("reason", fault).unionByName(outdone.withColumn("reason", F.lit("duplicate")))
     return rejects.withColumn("proficiencia", as_written).drop("_as_written")

@@ -13,6 +13,7 @@ from cartilha.operators.joins import (
     narrow_to_keys,
     narrow_to_repeated_keys,
     orphan_codes,
+    repeated_keys,
 )
 from cartilha.sources.scratch import small_frame
 from tests.support import assert_same_rows, executed_plan, largest_task_share
@@ -57,6 +58,21 @@ def test_narrowing_to_repeated_keys_keeps_every_copy(spark, limit, no_automatic_
     assert_same_rows(narrow_to_repeated_keys(frame, ["id"], limit), repeated)
 
 
+def test_rows_are_not_shuffled_to_test_them_against_more_keys_than_fit_a_broadcast(spark, no_automatic_broadcast):
+    numbers, wanted = spark.range(60_000), spark.range(0, 60_000, 3)
+    narrowed = narrow_to_keys(numbers, wanted, ["id"], max_broadcast_bytes=64 * 1024)
+    assert "Exchange hashpartitioning" not in executed_plan(narrowed)
+    kept = set(narrowed.toArrow()["id"].to_pylist())
+    assert kept >= set(range(0, 60_000, 3)) and len(kept) < 20_800
+
+
+def test_an_overfull_filter_still_parts_the_rows_without_loss(spark):
+    numbers = spark.range(20_000).union(spark.range(10_000))
+    repeated = repeated_keys(numbers, ["id"], max_broadcast_bytes=0)
+    assert repeated.others(numbers).agg(F.min("id")).first()[0] >= 10_000
+    assert_same_rows(repeated.possible(numbers).union(repeated.others(numbers)), numbers)
+
+
 def test_null_safe_join_matches_null_but_not_empty_text(spark):
     left = small_frame(spark, [(None,), ("",)], "key string")
     right = small_frame(spark, [(None, 1)], "key string, value int")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cartilha.gold.indicator import municipality_indicator
 from cartilha.gold.scores import score_percentiles, student_percentile_ranks
 from cartilha.gold.targets import target_vs_actual
+from cartilha.silver.student_table import write_students
 from cartilha.silver.students import clean_students, rejected_results
 from cartilha.sources.scratch import small_frame
 from cartilha.sources.tables import has_value
 from cartilha.workspace import FolderWorkspace
-from tests.support import executed_plan, largest_task_share
+from tests.support import assert_same_rows, executed_plan, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("no_automatic_broadcast")
 
@@ -37,6 +38,14 @@ def test_students_are_parsed_once_and_reduced_before_their_only_shuffle(work):
     assert "PushedFilters: [IsNotNull(id_aluno), IsNotNull(ano)]" in plan
 
 
+def test_only_students_with_several_rows_are_shuffled_on_their_way_into_silver(work, lake, written_plans):
+    results, table = work.raw("alunos"), lake.silver["alunos"]
+    write_students(results, table)
+    unrivalled, _, contested = written_plans[-1].partition("LeftAnti")
+    assert not shuffles(unrivalled) and "LeftSemi" in contested.partition("Exchange hashpartitioning")[2]
+    assert_same_rows(table.read().select(results.columns), clean_students(results).select(results.columns))
+
+
 def test_the_indicator_reads_no_spare_column(work):
     plan = executed_plan(municipality_indicator(work.students(), work.directory()))
     assert not re.search(r"id_escola|rede|nome_uf", plan)
@@ -52,6 +61,10 @@ def test_rejects_parse_a_score_once_to_find_faults_and_once_to_settle_rivals(wor
     assert executed_plan(rejected_results(work.raw("alunos"))).count("RLIKE") == 2
 
 
+def test_rejects_carry_no_second_copy_of_their_columns_through_a_shuffle(work):
+    assert "struct(" not in executed_plan(rejected_results(work.raw("alunos")))
+
+
 def test_the_copies_of_one_student_are_rejected_by_many_tasks(spark):
     one_student = {"id_aluno": F.when(F.col("id") >= 0, "s"), "ano": F.lit(2026), "proficiencia": F.lit("750")}
     copies = spark.range(0, 64_000, 1, 16).withColumns(one_student | {"peso_aluno": F.lit(1.0)})
