@@ -2,9 +2,13 @@
 
 Spark's own streaming aggregate could keep the best result, but not tell which one it displaced, and totals need
 that. The functions that run in tasks are nested, so that they travel whole and executors need no copy of the library.
+
+Handing a key's state to Python costs far more than comparing two results. So a key is not one student, but all
+students of a year whose ids hash alike, and the calls of a batch are bounded however many events it has.
 """
 
 import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,11 +23,14 @@ from cartilha.silver.students import BEST_RESULT, flag_literate, usable_results
 
 _KEY, _HIGHEST, _LOWEST = list(STUDENT_KEY), list(BEST_RESULT.highest), ["id_municipio", "rede"]
 
+# Keys of the state per year. Checkpoints depend on this number.
+STATE_GROUPS = 4096
+
 
 def best_result_changes(events: DataFrame, cutoff: float = LITERACY_CUTOFF) -> DataFrame:
     """A stream of the results that begin to count (``sign`` 1) and of those that they displace (-1).
 
-    A batch reads and writes the state of its own students only. Worse, equal and repeated results give nothing.
+    A batch reads and writes the state of its own students' groups only. Worse, equal and repeated results give nothing.
     """
 
     def local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,18 +47,26 @@ def best_result_changes(events: DataFrame, cutoff: float = LITERACY_CUTOFF) -> D
         return highest + [(name not in result, result.get(name, "")) for name in _LOWEST]
 
     def duel(_: tuple, challengers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        standing = list(state.getOption or ())
-        best = min([*standing, *(min(frame["result"], key=rank) for frame in challengers)], key=rank)
-        if best not in standing:
-            state.update((best,))
-            yield pd.DataFrame({"result": [best, *standing], "sign": [1, -1][: 1 + len(standing)]})
+        standing, winners = json.loads(zlib.decompress(state.get[0])) if state.exists else {}, {}
+        for frame in challengers:
+            for student, result in zip(frame["id_aluno"].tolist(), frame["result"].tolist(), strict=True):
+                rival = winners.get(student) or standing.get(student)
+                if rival is None or rank(result) < rank(rival):
+                    winners[student] = result
+        if winners:
+            displaced = [standing[student] for student in winners if student in standing]
+            state.update((zlib.compress(json.dumps(standing | winners).encode(), zlib.Z_BEST_SPEED),))
+            signs = [1] * len(winners) + [-1] * len(displaced)
+            yield pd.DataFrame({"result": [*winners.values(), *displaced], "sign": signs})
 
     results = usable_results(events).select(*_KEY, *_HIGHEST, *_LOWEST)
+    group = F.pmod(F.xxhash64("id_aluno"), F.lit(STATE_GROUPS)).alias("group")
+    result = F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("result")
     changes = (
         results.mapInArrow(local_winners, results.schema)
-        .select(*_KEY, F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("result"))
-        .groupBy(_KEY)
-        .applyInPandasWithState(duel, "result string, sign int", "result string", "append", GroupStateTimeout.NoTimeout)
+        .select("ano", group, F.col("id_aluno").cast("string"), result)
+        .groupBy("ano", "group")
+        .applyInPandasWithState(duel, "result string, sign int", "best binary", "append", GroupStateTimeout.NoTimeout)
         .withColumn("result", F.from_json("result", results.schema))
     )
     return flag_literate(changes.select("result.*", "sign"), cutoff)
