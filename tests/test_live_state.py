@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cartilha.silver.targets import clean_targets
 from cartilha.streaming import live
 from cartilha.streaming.runner import Schedule
 from tests.support import event, register, rows, source
@@ -28,3 +29,11 @@ def test_students_who_share_a_key_of_the_state_are_replaced_one_by_one(spark, la
         query = live.start_live_indicator(stream_after(spark, tmp_path, *batch), towns, table, schedule)
         assert keys_in_state(query) < STUDENTS / 2
     assert rows(table.read()) == [("AA", 2026, STUDENTS - 500, 0, 0.0, 700.0), ("BB", 2026, 500, 500, 100.0, 800.0)]
+
+
+def test_an_alert_counts_every_student_although_they_share_keys_of_the_state(spark, lake, tmp_path):
+    half = source(spark, "meta_municipio", [("A", 2023, "municipal", None, *[50.0] * 7)])
+    events, targets = stream_after(spark, tmp_path, STUDENTS, 700.0, "A"), clean_targets({"municipio": half})
+    networks, alerts, schedule = lake.gold["networks"], lake.gold["alerts"], Schedule(lake.checkpoint("alerts"))
+    assert keys_in_state(live.start_target_alerts(events, targets, networks, alerts, schedule)) < STUDENTS / 2
+    assert rows(alerts.read(), "students", "shortfall") == [(STUDENTS, 50.0)]
