@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
-from cartilha.operators.joins import KeyFilter, narrow_to_keys
+from cartilha.operators.joins import KeyFilter, keys_of
 from cartilha.operators.merge import merge_changes
 from cartilha.operators.reshape import union_aligned
 from cartilha.session import run_together, set_default
@@ -110,9 +110,13 @@ def considered_events(table: Table, events: DataFrame) -> DataFrame:
 
 
 def upsert_outcomes(table: Table, events: DataFrame) -> DataFrame:
-    """The row of each student whom the events score, with its ``merge_action`` since the last full write."""
-    now = narrow_to_keys(table.read(), events, _KEY)
-    at_start = narrow_to_keys(table.read_version(-1), events, _KEY)
+    """The row of each student whom the events score, with its ``merge_action`` since the last full write.
+
+    The other students are left out before the stored rows meet the upserted ones, so they are never shuffled.
+    """
+    stored = table.read_stored()
+    measured = keys_of(events, _KEY, stored)
+    now, at_start = table.read_over(measured.possible(stored)), measured.possible(table.read_version(-1))
     result, before = F.struct([name for name in now.columns if name not in _KEY]), F.col("_before")
     action = F.when(before.isNull(), "inserted").when(before == result, "unchanged").otherwise("updated")
     return (

@@ -155,6 +155,14 @@ class Table:
         definition = self._own()
         return self._rows(replace(definition, query="SELECT * FROM {added}")) if definition.since else None
 
+    def read_over(self, stored: DataFrame) -> DataFrame:
+        """What the table would give if its last write had left only ``stored``, a part of :meth:`read_stored`."""
+        definition = self._own()
+        if not definition.since:
+            return stored
+        self.spark.catalog.refreshTable(self._external_name(definition.label, "added"))
+        return self.spark.sql(self._query(definition, stored="{part}"), part=stored)
+
     def versions(self) -> list[str]:
         """The times at which the table was computed or loaded as a whole, oldest first."""
         times, label = [], self._own().label
@@ -327,8 +335,8 @@ class Table:
             create("added", columns, home, [SINCE], self._added_partition(definition))
             catalog.move_table(self.spark, self._external_name(definition.label, "added"), f"{self.location}/added")
 
-    def _query(self, definition: Definition) -> str:
-        stored, added = (self._external_name(definition.label, part) for part in ("stored", "added"))
+    def _query(self, definition: Definition, stored: str | None = None) -> str:
+        stored, added = stored or self._external_name(definition.label), self._external_name(definition.label, "added")
         columns = ", ".join(f"`{name}`" for name in StructType.fromDDL(definition.columns).names)
         since = f"(SELECT * EXCEPT ({SINCE}) FROM {added} WHERE {SINCE} = '{definition.since}')"
         return definition.query.format(columns=columns, stored=stored, added=since)
