@@ -1,15 +1,19 @@
-"""Checks of raw tables, column by column. Each takes the tables by name and scans each of them once."""
+"""Checks of raw tables, column by column. Each takes the tables by name."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import INTENDED_KEYS, NETWORKS, SCORE_SCALE, TARGET_YEARS, target_column
+from cartilha.functions.nulls import present
 from cartilha.functions.numbers import percent, with_finite
 from cartilha.operators.joins import orphan_codes
 from cartilha.operators.reshape import union_aligned
+from cartilha.session import run_together
 
 type Tables = Mapping[str, DataFrame]
 
@@ -76,8 +80,12 @@ def null_profile(tables: Tables) -> DataFrame:
     return profile.withColumn("missing_pct", percent(missing, "row_count"))
 
 
-def content_profile(tables: Tables) -> DataFrame:
-    """Per column, its nulls, exact distinct values and length of text: a fingerprint for comparing two copies."""
+def content_profile(tables: Tables, values_per_task: int = 400_000) -> DataFrame:
+    """Per column, its nulls, exact distinct values and length of text: a fingerprint for comparing two copies.
+
+    No task holds much more than ``values_per_task`` distinct values. Columns that a sketch shows to have few are
+    counted in one pass, and each of the others is dealt over as many tasks as it needs. Calling this runs jobs.
+    """
 
     def measures(name: str, kind: str) -> dict[str, Column]:
         return {
@@ -87,10 +95,18 @@ def content_profile(tables: Tables) -> DataFrame:
             "text_length": F.zeroifnull(F.sum(F.length(name))) if kind == "string" else F.lit(None).cast("bigint"),
         }
 
-    return union_aligned(
-        _row_per_column(table, rows, {name: measures(name, kind) for name, kind in rows.dtypes})
-        for table, rows in tables.items()
-    )
+    def profile(table: str, rows: DataFrame) -> DataFrame:
+        figures = {name: measures(name, kind) for name, kind in rows.dtypes}
+        size, few = rows.count(), values_per_task // len(figures)
+        if size > few:
+            estimates = rows.agg(*map(F.approx_count_distinct, figures)).first()
+            varied = [name for name, estimate in zip(figures, estimates, strict=True) if estimate > few]
+            jobs = [partial(_count_distinct, rows, name, -(-size // values_per_task)) for name in varied]
+            for name, count in zip(varied, run_together(rows.sparkSession, jobs), strict=True):
+                figures[name]["distinct_values"] = F.lit(count).cast("bigint")
+        return _row_per_column(table, rows, figures)
+
+    return union_aligned(profile(table, rows) for table, rows in tables.items())
 
 
 def value_ranges(
@@ -171,6 +187,18 @@ def code_repairs(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KE
     return union_aligned(map(check, foreign_keys))
 
 
+def _count_distinct(rows: DataFrame, name: str, tasks: int) -> int:
+    """The exact number of a column's distinct values, of which each task gets its own share to hold."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop the repeats within each batch, so that the copies of a frequent value do not all reach one task."""
+        for batch in batches:
+            yield batch if pa.types.is_nested(batch[0].type) else pa.record_batch([batch[0].unique()], batch.schema)
+
+    values = rows.where(present(name)).select(name)
+    return values.mapInArrow(thinned, values.schema).repartition(tasks, name).distinct().count()
+
+
 def _row_per_column(table: str, rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Evaluate the aggregates of all columns in one pass, and lay them out with a row per column."""
     lines = [

@@ -13,7 +13,7 @@ from cartilha.silver.queries import students_with_stream
 from cartilha.silver.students import clean_students
 from cartilha.silver.targets import long_targets
 from cartilha.sources.scratch import small_frame
-from tests.support import assert_same_rows, event, register, result, rows, source, students_scoring
+from tests.support import assert_same_rows, event, executed_plan, register, result, rows, source, students_scoring
 
 
 def test_layers_that_lost_or_gained_rows_are_inconsistent(spark):
@@ -110,3 +110,12 @@ def test_a_download_goes_live_only_where_it_passes_and_a_repeat_changes_nothing(
         assert stored == [("A", 2.0, 9), ("B", 1.0, None), ("B", 1.0, None)]
     failures = dict(rows(held.read(), "id_municipio", "failed_checks"))
     assert failures == {"B": ["lost_keys"], "unknown": ["missing_values", "orphans"]}
+
+
+def test_columns_of_many_values_are_counted_exactly_and_outside_the_shared_pass(spark):
+    odd = [None, float("nan"), -float("nan"), 0.0, -0.0]
+    records = [(f"{n % 150} " if n % 7 else None, odd[n] if n < 5 else float(n), [n // 2], n % 2) for n in range(300)]
+    tables = {"t": small_frame(spark, records, "text string, real double, list array<int>, flag int").repartition(3)}
+    profile = content_profile(tables, values_per_task=40)
+    assert "Expand" not in executed_plan(profile)
+    assert rows(profile) == rows(content_profile(tables))
