@@ -8,7 +8,7 @@ from cartilha.gold.indicator import indicator_rows, municipality_indicator
 from cartilha.gold.tallies import TALLY_COLUMNS, mean_score, municipal_years, rate
 from cartilha.gold.targets import target_vs_actual
 from cartilha.gold.trends import indicator_evolution
-from cartilha.operators.joins import join_stored, narrow_to_keys
+from cartilha.operators.joins import join_stored, keys_of, narrow_to_keys
 from cartilha.operators.merge import DELETE, merge_changes
 from cartilha.session import run_together
 from cartilha.silver.student_table import unmerged_events, upsert_events
@@ -59,12 +59,19 @@ def refresh_indicator(
     a full rebuild. If the students were rewritten since the last refresh, all are counted again.
     """
     upsert_events(students, unmerged_events(students, events))
-    current, stored = students.read(), indicator.read()
+    earlier, added, stored = students.read_stored(), students.read_added(), indicator.read()
+    # Only students with an upserted result are shuffled to settle which one counts. The rest are counted in place.
+    measured = keys_of(added, STUDENT_KEY, earlier)
+    rivals = measured.possible(earlier)
+    current = measured.others(earlier).unionByName(students.read_over(rivals))
     written, properties = students.definition().version, indicator.properties()
     if written <= properties.get("students_written", properties[BUILT]):
-        affected = materialize(_places_of_changed_students(students))
-        current, stored = (join_stored(rows, affected, _INDICATOR_KEY, "left_semi") for rows in (current, stored))
-    outdated = audit.publish(_outdated(stored, municipal_years(current)))
+        affected = materialize(added.select(_INDICATOR_KEY).union(rivals.select(_INDICATOR_KEY)).distinct())
+        tallies = municipal_years(narrow_to_keys(current, affected, _INDICATOR_KEY))
+        tallies, stored = (join_stored(rows, affected, _INDICATOR_KEY) for rows in (tallies, stored))
+    else:
+        tallies = municipal_years(current)
+    outdated = audit.publish(_outdated(stored, tallies))
     is_new, is_gone = F.col("students_before") == 0, F.col("students") == 0
     merge_changes(indicator, indicator_rows(outdated, directory).withColumn(DELETE, is_gone), _INDICATOR_KEY)
     indicator.alter(students_written=written)
@@ -79,13 +86,6 @@ def refresh_indicator(
     )
 
 
-def _places_of_changed_students(students: Table) -> DataFrame:
-    """The municipalities and years of the upserted results, and of the stored results that they competed with."""
-    added = students.read_added()
-    rivals = narrow_to_keys(students.read_stored(), added, STUDENT_KEY)
-    return added.select(_INDICATOR_KEY).union(rivals.select(_INDICATOR_KEY)).distinct()
-
-
 def _outdated(stored: DataFrame, tallies: DataFrame) -> DataFrame:
     """The stored figures and the new tally of each municipality and year for which the two disagree."""
     before = [F.col(name).alias(f"{name}_before") for name in ("students", "literate", "mean_score")]

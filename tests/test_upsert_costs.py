@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.gold.build import refresh_indicator, write_indicator
+from cartilha.silver.indicators import municipality_directory
 from cartilha.silver.student_table import upsert_events, upsert_outcomes, write_students
 from cartilha.silver.students import unite_results
-from tests.support import event, result, rows, source
+from tests.support import event, register, result, rows, source
 
 pytestmark = pytest.mark.usefixtures("no_automatic_broadcast")
 
@@ -44,3 +46,18 @@ def test_the_outcomes_of_an_upsert_shuffle_only_its_students(students, events):
     outcomes = upsert_outcomes(students, events)
     assert largest_shuffle(outcomes) < 100
     assert rows(outcomes, "id_aluno", "merge_action") == [("1", "updated"), ("2", "unchanged"), ("new", "inserted")]
+
+
+def test_a_refresh_counts_the_unmeasured_students_without_shuffling_them(spark, lake, students, events, monkeypatch):
+    towns, indicator, audit = municipality_directory(register(spark, A="AA")), lake.gold["rates"], lake.ops["audit"]
+    write_indicator(students.read(), towns, indicator)
+    sizes, publish = [], audit.publish
+
+    def watched_publish(outdated):
+        sizes.append(largest_shuffle(outdated))
+        return publish(outdated)
+
+    monkeypatch.setattr(audit, "publish", watched_publish)
+    changes = refresh_indicator(events, students, indicator, towns, audit)
+    assert max(sizes) < 100
+    assert rows(changes, "id_municipio", "students_after", "literate_after") == [("A", STUDENTS, 1), ("B", 1, 1)]
