@@ -6,16 +6,31 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from cartilha.session import set_default
+
 _ROWS_AT_ONCE = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 1024**2
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the bytes of the session's Arrow batches, unless it has a bound of its own. No result depends on it.
+
+    Spark's default lets ten thousand whole texts into a batch, which is then held several times outside the heap: as
+    vectors, as a message and in Python. The setting has to stay, as Spark reads it only when a frame is computed.
+    """
+    set_default(spark, BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream the rows of each partition, as tuples, through a generator of rows of ``schema``."""
+    keep_batches_small(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cartilha.llm.frames import doc_id, whole_text
-from cartilha.llm.tasks import slices_by_size
+from cartilha.llm.tasks import keep_batches_small, slices_by_size
 
 # Ids are stored as trainers map them into memory: a binary of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -30,6 +30,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     A null or empty text has only ``end_id``. Ids may be null or repeated, other columns are ignored, and no rows
     give no rows. The file is read here and sent to the executors.
     """
+    keep_batches_small(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

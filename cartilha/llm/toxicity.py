@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType
 from cartilha.llm.frames import doc_id, unit_interval, whole_text
 from cartilha.llm.ftrl import Ftrl, sigmoid
 from cartilha.llm.hashing import distinct, gram_hashes, word_hashes
-from cartilha.llm.tasks import per_text
+from cartilha.llm.tasks import keep_batches_small, per_text
 from cartilha.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,7 @@ def fit_toxicity(
     id, the one whose text sorts last is the example. A null text is empty. Without any example the model scores
     every text 0, and a warning is logged.
     """
+    keep_batches_small(docs.sparkSession)
     sample = F.broadcast(_label_sample(labels, max_examples))
     labelled = docs.select(doc_id(), whole_text()).join(sample, "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
@@ -113,6 +114,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel):
+    keep_batches_small(docs.sparkSession)
     # Plain arrays are broadcast, since a broadcast would name the model's class and not carry it.
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return per_text(lambda text: ToxicityModel(*shared.value).score(text), DoubleType())
