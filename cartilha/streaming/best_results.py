@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartilha.domain import LITERACY_CUTOFF, STUDENT_KEY
+from cartilha.functions.nulls import parsed_once
 from cartilha.silver.students import BEST_RESULT, flag_literate, usable_results
 
 _KEY, _HIGHEST, _LOWEST = list(STUDENT_KEY), list(BEST_RESULT.highest), ["id_municipio", "rede"]
@@ -69,4 +70,4 @@ def best_result_changes(events: DataFrame, cutoff: float = LITERACY_CUTOFF) -> D
         .applyInPandasWithState(duel, "result string, sign int", "best binary", "append", GroupStateTimeout.NoTimeout)
         .withColumn("result", F.from_json("result", results.schema))
     )
-    return flag_literate(changes.select("result.*", "sign"), cutoff)
+    return flag_literate(parsed_once(changes, "result").select("result.*", "sign"), cutoff)

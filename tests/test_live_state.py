@@ -37,3 +37,16 @@ def test_an_alert_counts_every_student_although_they_share_keys_of_the_state(spa
     networks, alerts, schedule = lake.gold["networks"], lake.gold["alerts"], Schedule(lake.checkpoint("alerts"))
     assert keys_in_state(live.start_target_alerts(events, targets, networks, alerts, schedule)) < STUDENTS / 2
     assert rows(alerts.read(), "students", "shortfall") == [(STUDENTS, 50.0)]
+
+
+def test_the_alerts_parse_each_result_once_although_they_leave_out_those_without_a_town(spark, lake, tmp_path, capsys):
+    half = source(spark, "meta_municipio", [("A", 2023, "municipal", None, *[50.0] * 7)])
+    networks, alerts, schedule = lake.gold["networks"], lake.gold["alerts"], Schedule(lake.checkpoint("alerts"))
+    for batch in [(30, 700.0, "A"), (5, 800.0, None)]:
+        events, targets = stream_after(spark, tmp_path, *batch), clean_targets({"municipio": half})
+        query = live.start_target_alerts(events, targets, networks, alerts, schedule)
+        query.awaitTermination()
+    assert rows(networks.read(), "id_municipio", "students") == [("A", 25)]
+    assert rows(alerts.read(), "students", "shortfall") == [(25, 50.0)]
+    query.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
